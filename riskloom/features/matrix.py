@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.features import histories
 from riskloom.features.applications import numeric_application_features, stack_applications, with_affordability_ratios
+from riskloom.functions.sql_text import quoted
 from riskloom.operators.encoding import CategoryEncoding, Vocabulary, learn_vocabulary
 from riskloom.parallel import map_concurrently
 from riskloom.sources.schemas import APPLICANT
@@ -48,6 +49,9 @@ def _with_histories(
         histories.installment_features(tables["installments_payments"]),
         histories.credit_card_features(*source("credit_card_balance")),
     )
-    for rollup in rollups:
-        applications = applications.join(rollup, APPLICANT, "left")
-    return applications
+    # A rollup travels as one struct, which a join copies as a block and not field by field.
+    joined = applications
+    for number, rollup in enumerate(rollups):
+        features = ", ".join(map(quoted, rollup.drop(APPLICANT).columns))
+        joined = joined.join(rollup.selectExpr(APPLICANT, f"struct({features}) AS history_{number}"), APPLICANT, "left")
+    return joined.selectExpr(*map(quoted, applications.columns), *[f"history_{number}.*" for number in range(len(rollups))])

@@ -31,6 +31,11 @@ def array_of(expressions: Iterable[str]) -> str:
     return f"array({', '.join(expressions)})"
 
 
+def vector_of(columns: Iterable[str]) -> str:
+    """The named numeric columns as one ``array<double>``."""
+    return f"CAST({array_of(map(quoted, columns))} AS ARRAY<DOUBLE>)"
+
+
 def struct_of(**fields: str) -> str:
     """A struct with one named field per expression."""
     return f"named_struct({', '.join(f'{literal(name)}, {value}' for name, value in fields.items())})"

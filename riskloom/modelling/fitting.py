@@ -11,19 +11,20 @@ from riskloom.functions.metrics import COST, Stakes
 from riskloom.modelling.classifiers import Classifier
 from riskloom.modelling.risk_model import RiskModel, with_features
 from riskloom.operators import resampling
-from riskloom.operators.preprocessing import FeatureScaling, Preprocessing, scaled_vector
+from riskloom.operators.preprocessing import FeatureScaling, Preprocessing, scaled_columns
 from riskloom.operators.thresholds import ThresholdGrid, best_thresholds, sweep_thresholds
 from riskloom.sources.schemas import APPLICANT, LABEL
-from riskloom.workspace import cached, checkpointed
+from riskloom.workspace import checkpointed
 
 SAMPLING_METHODS = ("none", "class_weight", "undersample", "smote")
 
 # Lower than any real value, so that a tree can split the missing rows off.
 MISSING_FOR_TREES = -1e30
 
-# Feature values per training task. A fit runs hundreds of short stages, so tasks below the first size would be all
-# overhead; the second keeps a task's rows within an executor's memory.
-_MIN_TASK_VALUES = 400_000
+# A fit runs hundreds of short stages, so a task with fewer rows than this would be all overhead.
+_MIN_TASK_ROWS = 20_000
+
+# A task with more feature values than this would strain an executor's memory.
 _MAX_TASK_VALUES = 16_000_000
 
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -45,7 +46,7 @@ class Sampling:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows ready for any number of fits: ``examples`` has the label and MLlib's ``features``."""
+    """Rows ready for any number of fits: ``examples`` comes from :func:`as_examples`."""
 
     preprocessing: Preprocessing
     examples: DataFrame
@@ -57,14 +58,10 @@ class TrainingSet:
         base_rate = self.class_counts.get(1, 0) / size if size else 0.5
         if len(self.class_counts) < 2 or not self.preprocessing:
             return RiskModel(self.preprocessing, None, base_rate)
-        estimator = classifier.estimator(size)
+        estimator, examples = classifier.estimator(size), self.examples
         if self.weighted or classifier.balanced:
             estimator.setWeightCol("weight")
-        examples = self.examples.select(
-            F.expr(f"double({LABEL})").alias("label", metadata=_TWO_CLASSES),
-            F.expr(f"{resampling.balanced_weight(self.class_counts, LABEL)} AS weight"),
-            "features",
-        )
+            examples = examples.selectExpr("*", f"{resampling.balanced_weight(self.class_counts, LABEL)} AS weight")
         fitted = estimator.fit(examples).setRawPredictionCol("").setPredictionCol("")
         return RiskModel(self.preprocessing, fitted, base_rate)
 
@@ -76,15 +73,20 @@ def unscaled(features: Sequence[str]) -> Preprocessing:
 
 def scaled_points(rows: DataFrame, preprocessing: Preprocessing, keep: Sequence[str] = ()) -> DataFrame:
     """``id``, the label and the filled and standardised ``vector`` of each application."""
-    return rows.selectExpr(f"{APPLICANT} AS id", LABEL, *keep, f"{scaled_vector(preprocessing)} AS vector")
+    return rows.selectExpr(f"{APPLICANT} AS id", LABEL, *keep, f"{scaled_columns(preprocessing)} AS vector")
 
 
 def as_examples(points: DataFrame, size: int, width: int) -> DataFrame:
-    """Lay points out for MLlib. Placing them by id makes a fit independent of how the input was stored."""
-    values, cores = size * width, points.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, math.ceil(values / _MIN_TASK_VALUES)), math.ceil(values / _MAX_TASK_VALUES))
+    """Lay points out for MLlib, with its ``label`` and ``features``.
+
+    Placing them by id makes a fit independent of how the input was stored. The lineage is cut because MLlib would
+    otherwise ship the whole plan again with each of its stages.
+    """
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(cores, math.ceil(size / _MIN_TASK_ROWS)), math.ceil(size * width / _MAX_TASK_VALUES))
     placed = points.repartition(tasks, "id").sortWithinPartitions("id", "vector")
-    return with_features(placed, "vector", width).drop("vector")
+    labelled = placed.select("*", F.expr(f"double({LABEL})").alias("label", metadata=_TWO_CLASSES))
+    return checkpointed(with_features(labelled, "vector", width).drop("vector"))
 
 
 def training_set(rows: DataFrame, preprocessing: Preprocessing, sampling: Sampling = Sampling()) -> TrainingSet:
@@ -104,9 +106,7 @@ def train(
     rows: DataFrame, preprocessing: Preprocessing, classifier: Classifier, sampling: Sampling = Sampling()
 ) -> RiskModel:
     """Fit one classifier."""
-    prepared = training_set(rows, preprocessing, sampling)
-    with cached([prepared.examples]):
-        return prepared.fit(classifier)
+    return training_set(rows, preprocessing, sampling).fit(classifier)
 
 
 def with_tuned_threshold(

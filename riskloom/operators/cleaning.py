@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from riskloom.functions.names import distinct_names, safe_name
 from riskloom.functions.numeric import finite, parse_number, present
 from riskloom.functions.sql_text import literal, quoted
-from riskloom.operators.reshaping import floating_columns, keep_columns, per_column, text_columns, with_expressions
+from riskloom.operators.reshaping import floating_columns, keep_columns, per_column, with_expressions
 
 MAX_MISSING_PCT = 50
 
@@ -32,9 +32,12 @@ def marker_to_null(rows: DataFrame, names: Sequence[str], marker: float, flag: b
 
 def coerce_numeric(rows: DataFrame, excluding: Collection[str] = ()) -> DataFrame:
     """Convert all columns to doubles; text that spells no number becomes null. Exclude ids, which need 64 bits."""
-    texts = set(text_columns(rows))
-    names = [name for name in rows.columns if name not in excluding]
-    return with_expressions(rows, {name: (parse_number if name in texts else present)(quoted(name)) for name in names})
+    converted = {
+        name: parse_number(quoted(name)) if data_type == "string" else f"double({quoted(name)})"
+        for name, data_type in rows.dtypes
+        if name not in excluding
+    }
+    return with_expressions(rows, converted)
 
 
 def with_safe_names(rows: DataFrame) -> DataFrame:

@@ -5,25 +5,22 @@ deviation and cannot skip missing values.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from riskloom.functions.numeric import finite
-from riskloom.functions.sql_text import array_of, literal, quoted
+from riskloom.functions.sql_text import array_of, literal, pick, quoted, vector_of
 from riskloom.operators.ordering import first_per_key
-from riskloom.operators.quantiles import quantile, ranked_values
-from riskloom.operators.reshaping import aggregate, cells, per_column, with_expressions
+from riskloom.operators.quantiles import describe
+from riskloom.operators.reshaping import aggregate, number_cells, with_expressions
 
 STRATEGIES = ("mean", "median", "most_frequent", "constant")
 
 # Stands for the held-out fold when none is held out. Folds are numbered from 1.
 NO_FOLD = 0
 
-_SKETCH_ACCURACY = 1_000
-
 Fills = Mapping[str, float | None]
 
 
@@ -35,30 +32,20 @@ class FeatureScaling:
     """
 
     name: str
-    fill: float | None
-    mean: float | None
-    scale: float | None
-
-    def expression(self, value: str) -> str:
-        if self.scale is None:
-            return "0D"
-        return f"(coalesce({finite(value)}, {literal(self.fill)}) - {literal(self.mean)}) / {literal(self.scale)}"
+    fill: float | None = None
+    mean: float | None = None
+    scale: float | None = None
 
 
 Preprocessing = Sequence[FeatureScaling]
 
 
-def scaled_vector(preprocessing: Preprocessing) -> str:
-    """The filled and standardised features of a row, read from the columns of their names, as an array."""
-    return array_of(feature.expression(quoted(feature.name)) for feature in preprocessing)
-
-
 def learn_fills(rows: DataFrame, features: Sequence[str], strategy: str, constant: float = 0.0) -> Fills:
     """The value that stands in for each feature's gaps; None for a feature without values.
 
     The median is exact, and the midpoint for an even count. Of equally frequent values the smallest is taken.
     """
-    values = cells(rows, [finite(quoted(name)) for name in features]).where("value IS NOT NULL")
+    values = number_cells(rows, features, clean=finite)
     match strategy:
         case "constant":
             return dict.fromkeys(features, constant)
@@ -67,7 +54,7 @@ def learn_fills(rows: DataFrame, features: Sequence[str], strategy: str, constan
         case "mean":
             fills = aggregate(values, ["position"], "avg(value)")
         case "most_frequent":
-            counts = aggregate(values, ["position", "value"], "count(*) AS frequency")
+            counts = aggregate(values, ["position", "value"], "count(value) AS frequency")
             fills = first_per_key(counts, ["position"], ["frequency DESC", "value"]).drop("frequency")
         case _:
             raise ValueError(f"Unknown strategy {strategy!r}; choose from {', '.join(STRATEGIES)}.")
@@ -82,120 +69,59 @@ def fill_gaps(rows: DataFrame, fills: Fills) -> DataFrame:
 
 def standardise(rows: DataFrame, features: Sequence[str], learn_from: DataFrame) -> DataFrame:
     """Centre each feature and divide by its population deviation, or by 1 if it is constant. Gaps stay null."""
-    summaries = _summarise(learn_from.selectExpr(*map(quoted, features), "1 AS fold"), features, bracket_median=False)
-    scalings = [summaries[1, name].scaling(name, fill=None) for name in features]
-    expressions = {
-        feature.name: "double(NULL)" if feature.scale is None else feature.expression(quoted(feature.name))
-        for feature in scalings
-    }
+    varies = "min(value) < max(value)"
+    learned = aggregate(
+        number_cells(learn_from, features, clean=finite),
+        ["position"],
+        f"IF({varies}, avg(value), min(value))",
+        f"IF({varies}, stddev_pop(value), 1D)",
+    )
+    expressions = dict.fromkeys(features, "double(NULL)")
+    for position, mean, scale in learned.collect():
+        name = features[position]
+        expressions[name] = f"try_divide({finite(quoted(name))} - {literal(mean)}, {literal(scale)})"
     return with_expressions(rows, expressions)
 
 
 def learn_preprocessing(rows: DataFrame, features: Sequence[str]) -> Preprocessing:
     """Each feature's median, and its mean and population deviation once the gaps hold that median."""
-    return learn_fold_preprocessing(rows.selectExpr(*map(quoted, features), "1 AS fold"), features, [NO_FOLD])[NO_FOLD]
+    return learn_fold_preprocessing(with_expressions(rows, {"fold": "1"}), features, [NO_FOLD])[NO_FOLD]
 
 
 def learn_fold_preprocessing(
     rows: DataFrame, features: Sequence[str], held_out_folds: Sequence[int]
 ) -> dict[int, Preprocessing]:
     """:func:`learn_preprocessing` on the rows outside each held-out ``fold``, in two passes for all of them."""
-    by_fold = _summarise(rows, features, bracket_median=True)
-    folds = sorted({fold for fold, _ in by_fold})
-
-    def summary(name: str, held_out: int) -> _Summary:
-        return sum((by_fold[fold, name] for fold in folds if fold != held_out), _Summary())
-
-    medians = _medians(rows, {name: summary(name, NO_FOLD) for name in features}, held_out_folds)
+    values = (
+        number_cells(rows, features, ["fold"], clean=finite)
+        .selectExpr("*", f"explode({array_of(map(str, held_out_folds))}) AS held_out", "1L AS frequency")
+        .where("fold != held_out")
+    )
+    described = describe(values, ["held_out", "position"], {"median": 0.5})
+    figures = {(row.held_out, row.position): row for row in described.collect()}
     return {
-        held_out: tuple(summary(name, held_out).scaling(name, medians.get((held_out, name))) for name in features)
+        held_out: tuple(_scaling(name, figures.get((held_out, position))) for position, name in enumerate(features))
         for held_out in held_out_folds
     }
 
 
-@dataclass(frozen=True)
-class _Summary:
-    """One feature over some rows. Adding two gives the summary of their rows together."""
-
-    gaps: int = 0
-    size: int = 0
-    mean: float = 0.0
-    spread: float = 0.0
-    lowest: float = math.inf
-    highest: float = -math.inf
-    median_from: float = math.inf
-    median_to: float = -math.inf
-
-    def __add__(self, other: "_Summary") -> "_Summary":
-        size = self.size + other.size
-        share, shift = other.size / max(size, 1), other.mean - self.mean
-        return _Summary(
-            self.gaps + other.gaps,
-            size,
-            self.mean + shift * share,
-            self.spread + other.spread + self.size * share * shift * shift,
-            min(self.lowest, other.lowest),
-            max(self.highest, other.highest),
-            min(self.median_from, other.median_from),
-            max(self.median_to, other.median_to),
-        )
-
-    def scaling(self, name: str, fill: float | None) -> FeatureScaling:
-        if not self.size:
-            return FeatureScaling(name, None, None, None)
-        filled = self if fill is None else self + _Summary(size=self.gaps, mean=fill)
-        deviation = math.sqrt(filled.spread / filled.size)
-        if self.lowest == self.highest or not deviation:
-            return FeatureScaling(name, fill, self.lowest, 1.0)
-        return FeatureScaling(name, fill, filled.mean, deviation)
-
-
-def _summarise(rows: DataFrame, features: Sequence[str], bracket_median: bool) -> dict[tuple[int, str], _Summary]:
-    """The summary of each fold and feature. The bracket lies two sketch errors either side of the middle."""
-    statistics = {
-        "gaps": "count(*) - count({0})",
-        "size": "count({0})",
-        "mean": "avg({0})",
-        "spread": "var_pop({0}) * count({0})",
-        "lowest": "min({0})",
-        "highest": "max({0})",
-    }
-    if bracket_median:
-        around_middle = array_of(literal(0.5 + errors / _SKETCH_ACCURACY) for errors in (-2, 2))
-        bracket = f"approx_percentile({{0}}, {around_middle}, {_SKETCH_ACCURACY})"
-        statistics |= {"median_from": f"{bracket}[0]", "median_to": f"{bracket}[1]"}
-    values = with_expressions(rows, {name: finite(quoted(name)) for name in features})
-    summaries = defaultdict(_Summary)
-    found = per_column(values, features, ["fold"], **{label: sql.format for label, sql in statistics.items()})
-    for fold, name, gaps, size, *figures in found.collect():
-        summaries[fold, name] = _Summary(gaps, size, *figures) if size else _Summary(gaps)
-    return summaries
-
-
-def _medians(
-    rows: DataFrame, summaries: Mapping[str, _Summary], held_out_folds: Sequence[int]
-) -> dict[tuple[int, str], float]:
-    """Exact medians by held-out fold and feature.
-
-    The median of any set of folds lies within the folds' brackets. Moving all values outside onto the bracket's ends
-    changes no median, and leaves only the few different values inside to be shuffled and ordered.
-    """
-    settled = {name: found.median_from for name, found in summaries.items() if found.median_from == found.median_to}
-    medians = {(held_out, name): median for held_out in held_out_folds for name, median in settled.items()}
-    clamped = {
-        name: f"""IF({finite(quoted(name))} IS NULL, NULL,
-            least(greatest(double({quoted(name)}), {literal(found.median_from)}), {literal(found.median_to)}))"""
-        for name, found in summaries.items()
-        if found.median_from < found.median_to
-    }
-    if not clamped:
-        return medians
-    values = cells(rows, list(clamped.values()), ["fold"]).where("value IS NOT NULL")
-    frequencies = (
-        aggregate(values, ["fold", "position", "value"], "count(*) AS frequency")
-        .selectExpr("*", f"explode({array_of(map(literal, held_out_folds))}) AS held_out")
-        .where("fold != held_out")
+def _scaling(name: str, figures: Row | None) -> FeatureScaling:
+    """The filled gaps are a second group of rows, all at the median; its moments are pooled with the first's."""
+    if figures is None or not figures.size:
+        return FeatureScaling(name)
+    rows, shift = figures.size + figures.gaps, figures.median - figures.mean
+    spread = figures.spread + figures.size * figures.gaps / rows * shift * shift
+    return FeatureScaling(name, figures.median, figures.mean + shift * figures.gaps / rows, math.sqrt(spread / rows) or 1.0)
+
+
+def scaled_vector(values: str, preprocessing: Preprocessing) -> str:
+    """An array of raw values, in the order of the preprocessing, filled and standardised."""
+    fill, mean, scale = (
+        f"double({pick([getattr(feature, field) for feature in preprocessing], 'at')})" for field in ("fill", "mean", "scale")
     )
-    group, names = ["held_out", "position"], list(clamped)
-    found = aggregate(ranked_values(frequencies, group), group, quantile(0.5))
-    return medians | {(held_out, names[position]): median for held_out, position, median in found.collect()}
+    return f"transform({values}, (value, at) -> coalesce((coalesce({finite('value')}, {fill}) - {mean}) / {scale}, 0D))"
+
+
+def scaled_columns(preprocessing: Preprocessing) -> str:
+    """:func:`scaled_vector` of the columns that bear the features' names."""
+    return scaled_vector(vector_of(feature.name for feature in preprocessing), preprocessing)

@@ -8,12 +8,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StructField
 
 from riskloom.functions.numeric import finite, is_infinite, present
-from riskloom.functions.sql_text import array_of, literal, quoted
+from riskloom.functions.sql_text import array_of, literal, pick, quoted
 from riskloom.operators.cleaning import nan_to_null
 from riskloom.operators.ordering import top_per_group
-from riskloom.operators.quantiles import QUARTILES, quantile, ranked_values
-from riskloom.operators.reshaping import aggregate, cells, for_each_table, numeric_columns, per_column, stack, text_cells
+from riskloom.operators.quantiles import QUARTILES, describe
+from riskloom.operators.reshaping import (
+    aggregate,
+    cells,
+    floating_columns,
+    for_each_table,
+    number_cells,
+    numeric_columns,
+    per_column,
+    stack,
+    text_cells,
+)
 from riskloom.sources.tables import small_table
+from riskloom.workspace import checkpointed
 
 # A sketched quantile is off by at most one part in this many of the rows.
 QUANTILE_ACCURACY = 2_000
@@ -30,26 +41,19 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     columns = [(table, field) for table, rows in tables.items() for field in rows.schema]
     columns.sort(key=lambda column: (column[0], _widest_type(column[1])))
-    frequencies = _value_frequencies(tables, columns)
-    counts = ("sum(frequency + gaps) AS row_count", "sum(gaps) AS missing_count", "count(value) AS distinct_count")
-    mean = "weighted_total / nullif(frequency_total, 0)"
-    variance = f"try_divide(sum(frequency * pow(value - {mean}, 2)), sum(frequency) - 1)"
-    figures = {
-        "mean_value": f"IF(min(value) = max(value), min(value), max({mean}))",
-        "std_dev": f"sqrt({variance}) * int(min(value) < max(value))",
-        "min_value": "min(value)",
-        **{name: quantile(probability) for name, probability in QUARTILES.items()},
-        "max_value": "max(value)",
-    }
     spark = next(iter(tables.values())).sparkSession
-    numbers = stack(
-        [small_table(spark, [], "column_id int, value double, frequency bigint, gaps bigint")]
-        + [counted for data_type, counted in frequencies.items() if data_type != "string"]
+    numbers = [small_table(spark, [], "column_id int, value double, frequency bigint")]
+    texts = [small_table(spark, [], "column_id int, value string, frequency bigint")]
+    for data_type, counted in _value_frequencies(tables, columns).items():
+        (texts if data_type == "string" else numbers).append(counted)
+    number_profiles = describe(checkpointed(stack(numbers)), ["column_id"], QUARTILES)
+    text_profiles = aggregate(
+        stack(texts),
+        ["column_id"],
+        "sum(IF(value IS NULL, 0, frequency)) AS size",
+        "sum(IF(value IS NULL, frequency, 0)) AS gaps",
+        "count(value) AS entries",
     )
-    ranked = ranked_values(numbers.selectExpr("*", "value * frequency AS weighted"), ["column_id"], ["weighted"])
-    profiles = [aggregate(ranked, ["column_id"], *counts, *[f"{present(sql)} AS {name}" for name, sql in figures.items()])]
-    if "string" in frequencies:
-        profiles.append(aggregate(frequencies["string"], ["column_id"], *counts))
     catalogue = small_table(
         spark,
         [
@@ -58,12 +62,18 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         ],
         "column_id int, table_name string, column_name string, kind string",
     )
-    return catalogue.join(F.broadcast(stack(profiles)), "column_id", "left").selectExpr(
+    return catalogue.join(F.broadcast(stack([number_profiles, text_profiles])), "column_id", "left").selectExpr(
         "table_name",
         "column_name",
         "kind",
-        *[f"coalesce({name}, 0) AS {name}" for name in ("row_count", "missing_count", "distinct_count")],
-        *figures,
+        "coalesce(size + gaps, 0) AS row_count",
+        "coalesce(gaps, 0) AS missing_count",
+        "coalesce(entries, 0) AS distinct_count",
+        "mean AS mean_value",
+        "sqrt(try_divide(spread, size - 1)) AS std_dev",
+        "lowest AS min_value",
+        *QUARTILES,
+        "highest AS max_value",
     )
 
 
@@ -77,7 +87,7 @@ def _widest_type(field: StructField) -> str:
 def _value_frequencies(
     tables: Mapping[str, DataFrame], columns: Sequence[tuple[str, StructField]]
 ) -> dict[str, DataFrame]:
-    """Per type, the ``frequency`` of each ``value`` of each ``column_id``; a null value has ``gaps`` instead.
+    """Per type, the ``frequency`` of each ``value`` of each ``column_id``, null included.
 
     ``columns`` is sorted by table and type, and a column's id is its place in that list.
     """
@@ -86,12 +96,11 @@ def _value_frequencies(
         runs[table, _widest_type(field)][column_id] = field.name
     parts = defaultdict(list)
     for (table, data_type), names in runs.items():
-        values = cells(nan_to_null(tables[table]), [f"{data_type}({quoted(name)})" for name in names.values()])
-        parts[data_type].append(values.selectExpr(f"position + {min(names)} AS column_id", "value"))
+        values = cells(tables[table], [f"{data_type}({quoted(name)})" for name in names.values()])
+        value = present("value") if data_type == "double" else "value"
+        parts[data_type].append(values.selectExpr(f"position + {min(names)} AS column_id", f"{value} AS value"))
     return {
-        data_type: aggregate(
-            stack(values), ["column_id", "value"], "count(value) AS frequency", "count_if(value IS NULL) AS gaps"
-        )
+        data_type: aggregate(stack(values), ["column_id", "value"], "count(*) AS frequency")
         for data_type, values in parts.items()
     }
 
@@ -123,26 +132,31 @@ def approx_distinct(rows: DataFrame) -> DataFrame:
 
 def missing_profile(rows: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     """Per column: ``row_count``, ``missing_count`` and ``missing_pct``. Infinities count as present."""
-    counts = per_column(
-        nan_to_null(rows),
-        rows.columns if names is None else names,
-        row_count=lambda _: "count(*)",
-        missing_count="count(*) - count({})".format,
+    names, floating = rows.columns if names is None else names, floating_columns(rows)
+    numbers = [quoted(name) if name in floating else f"IF({quoted(name)} IS NULL, NULL, 0D)" for name in names]
+    return aggregate(
+        cells(rows, numbers), ["position"], "count(*) AS row_count", f"count_if({present('value')} IS NULL) AS missing_count"
+    ).selectExpr(
+        f"{pick(names, 'position')} AS column_name",
+        "row_count",
+        "missing_count",
+        "100 * missing_count / row_count AS missing_pct",
     )
-    return counts.selectExpr("*", "try_divide(100 * missing_count, row_count) AS missing_pct")
 
 
 def infinity_profile(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per numeric column: its ``infinite_count``, and the gaps and extremes it has once those are blanked."""
-    return per_column(
-        rows,
-        names,
-        infinite_count=lambda column: f"count_if({is_infinite(column)})",
-        missing_count=lambda column: f"count(*) - count({finite(column)})",
-        missing_share=lambda column: f"try_divide(count(*) - count({finite(column)}), count(*))",
-        min_value=lambda column: f"min({finite(column)})",
-        max_value=lambda column: f"max({finite(column)})",
-    )
+    value = finite("value")
+    return aggregate(
+        number_cells(rows, names),
+        ["position"],
+        f"{pick(names, 'position')} AS column_name",
+        f"count_if({is_infinite('value')}) AS infinite_count",
+        f"count(*) - count({value}) AS missing_count",
+        f"(count(*) - count({value})) / count(*) AS missing_share",
+        f"min({value}) AS min_value",
+        f"max({value}) AS max_value",
+    ).drop("position")
 
 
 def duplicate_counts(rows: DataFrame) -> DataFrame:

@@ -1,27 +1,79 @@
-"""Exact quantiles of any number of values.
+"""Moments and exact quantiles of any number of values.
 
-Spark's own ``percentile`` gathers all different values of a group in one task. Here equal values are counted first
-and the counts are then ordered across the cluster.
+Spark's own ``percentile`` gathers all different values of a group in one task. Here a first pass counts the values in
+narrow buckets, which shows the few buckets that hold a wanted rank. A second pass sets only their values in order.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from riskloom.functions.numeric import present
 from riskloom.functions.sql_text import literal
-from riskloom.operators.ordering import running_totals
+from riskloom.operators.ordering import over, running_totals, sum_before
+from riskloom.operators.reshaping import aggregate
+from riskloom.workspace import checkpointed
 
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 
+# A bucket is a range 0.4% wide. The logarithm of a double lies within ±750, so there are at most 768,000 of them.
+_BUCKET = "IF(value = 0, 0, bigint(signum(value) * (ln(abs(value)) + 750) * 256))"
 
-def ranked_values(frequencies: DataFrame, by: Sequence[str], other_amounts: Sequence[str] = ()) -> DataFrame:
-    """Prepare a table of ``value`` and ``frequency`` for :func:`quantile`."""
-    return running_totals(frequencies, by, ["value"], ["frequency", *other_amounts])
 
+def describe(values: DataFrame, by: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
+    """Per group: ``size``, ``gaps``, ``mean``, ``spread``, ``lowest``, ``highest`` and the named quantiles.
 
-def quantile(probability: float) -> str:
-    """An aggregate over :func:`ranked_values` that interpolates linearly at zero-based position p(n - 1)."""
-    position = f"({literal(probability)} * (frequency_total - 1))"
-    lower = f"max(IF(frequency_before <= floor({position}), value, NULL))"
-    upper = f"max(IF(frequency_before <= ceil({position}), value, NULL))"
-    return f"IF({lower} = {upper}, {lower}, {lower} + ({upper} - {lower}) * max({position} % 1))"
+    ``values`` has a ``value``, null where it is missing, and the ``frequency`` with which that row counts. It is read
+    twice. A group stands for a column of some table, so there are few of them and their figures can be broadcast.
+
+    The spread is the sum of squared deviations, and ``entries`` counts the rows with a value whatever their frequency.
+    Quantile p interpolates linearly at zero-based position p(size - 1).
+    """
+    placed = values.selectExpr("*", f"{_BUCKET} AS bucket")
+    outline = F.broadcast(checkpointed(_outline(placed, by, list(quantiles.values()))))
+    located = placed.join(outline, list(by)).selectExpr("*", "try_element_at(starts, bucket) AS start")
+    details = aggregate(
+        located.selectExpr("*", "IF(start IS NULL, NULL, value) AS candidate"),
+        [*by, "start", "candidate"],
+        "sum(frequency) AS frequency",
+        "sum(frequency * (value - mean) * (value - mean)) AS spread",
+    )
+    ranked = running_totals(details, [*by, "start"], ["candidate"], ["frequency"]).join(outline, list(by))
+
+    def quantile(probability: float) -> str:
+        position = f"({literal(probability)} * (size - 1))"
+        lower, upper = (f"max(IF(start + frequency_before <= {end}({position}), candidate, NULL))" for end in ("floor", "ceil"))
+        return present(f"IF({lower} = {upper}, {lower}, {lower} + ({upper} - {lower}) * ({position} % 1))")
+
+    return aggregate(
+        ranked,
+        outline.drop("starts").columns,
+        f"{present('sum(spread)')} AS spread",
+        *[f"{quantile(probability)} AS {name}" for name, probability in quantiles.items()],
+    )
+
+
+def _outline(placed: DataFrame, by: Sequence[str], probabilities: Sequence[float]) -> DataFrame:
+    """Each group's counts, mean and extremes, and ``starts``: the first rank of each bucket that holds a wanted one."""
+    buckets = aggregate(
+        placed,
+        [*by, "bucket"],
+        "sum(IF(value IS NULL, 0, frequency)) AS size",
+        "sum(IF(value IS NULL, frequency, 0)) AS gaps",
+        "count(value) AS entries",
+        "sum(frequency * value) AS total",
+        "min(value) AS lowest",
+        "max(value) AS highest",
+    ).selectExpr("*", f"{sum_before('size', by, ['bucket'])} AS start", f"sum(size) {over(by)} - 1 AS last")
+    positions = [f"{literal(probability)} * last" for probability in probabilities]
+    wanted = " OR ".join(f"(start <= ceil({position}) AND floor({position}) < start + size)" for position in positions)
+    return aggregate(
+        buckets,
+        by,
+        *[f"sum({count}) AS {count}" for count in ("size", "gaps", "entries")],
+        f"IF(min(lowest) = max(highest), min(lowest), {present('sum(total) / nullif(sum(size), 0)')}) AS mean",
+        "min(lowest) AS lowest",
+        "max(highest) AS highest",
+        f"map_from_entries(collect_list(IF(size > 0 AND ({wanted}), struct(bucket, start), NULL))) AS starts",
+    )

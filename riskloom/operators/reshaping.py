@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
-from riskloom.functions.sql_text import array_of, literal, quoted, rows_of, struct_of
+from riskloom.functions.numeric import present
+from riskloom.functions.sql_text import array_of, literal, quoted, rows_of, struct_of, vector_of
 
 
 def numeric_columns(rows: DataFrame, excluding: Collection[str] = ()) -> list[str]:
@@ -66,7 +67,20 @@ def cells(rows: DataFrame, expressions: Sequence[str], keep: Sequence[str] = ())
 
     Grouping cells by position keeps the plan the same size however wide the table is.
     """
-    return rows.selectExpr(*keep, f"posexplode({array_of(expressions)}) AS (position, value)")
+    return _exploded(rows, array_of(expressions), keep)
+
+
+def number_cells(
+    rows: DataFrame, names: Sequence[str], keep: Sequence[str] = (), clean: Callable[[str], str] = present
+) -> DataFrame:
+    """:func:`cells` of numeric columns, as doubles. ``clean`` is applied to the cell rather than to every column."""
+    return with_expressions(_exploded(rows, vector_of(names), keep), {"value": clean("value")})
+
+
+def _exploded(rows: DataFrame, array: str, keep: Sequence[str]) -> DataFrame:
+    """Packing comes first, because Spark compiles no generator whose input has over a hundred columns."""
+    packed = rows.selectExpr(*keep, f"{array} AS _cells")
+    return packed.selectExpr("*", "posexplode_outer(_cells) AS (position, value)").drop("_cells")
 
 
 def text_cells(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -77,18 +91,19 @@ def text_cells(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return rows.unpivot(list(keep), list(map(quoted, names)), "column_name", "category")
 
 
-def per_column(
-    rows: DataFrame, names: Sequence[str], by: Sequence[str] = (), **statistics: Callable[[str], str]
-) -> DataFrame:
-    """One row per group and column, with ``column_name`` and the given aggregates, from a single pass."""
+def per_column(rows: DataFrame, names: Sequence[str], **statistics: Callable[[str], str]) -> DataFrame:
+    """One row per column, with ``column_name`` and the given aggregates, from a single pass.
+
+    This suits tens of columns of any types. For hundreds of numeric ones, grouping their :func:`cells` is faster.
+    """
     structs = [
         struct_of(column_name=literal(name), **{label: of(quoted(name)) for label, of in statistics.items()})
         for name in names
     ]
     if not structs:
         blank = struct_of(column_name="''", **{label: of("double(NULL)") for label, of in statistics.items()})
-        return aggregate(rows, by, rows_of([blank])).limit(0)
-    return aggregate(rows, by, f"{array_of(structs)} AS columns").selectExpr(*by, "inline(columns)")
+        return rows.selectExpr(rows_of([blank])).limit(0)
+    return rows.selectExpr(rows_of(structs))
 
 
 def _columns_of(rows: DataFrame, types: type | tuple[type, ...]) -> list[str]:

@@ -8,10 +8,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from riskloom.functions.numeric import finite, logistic
-from riskloom.functions.sql_text import array_of, literal, pick, quoted, struct_of
+from riskloom.functions.numeric import logistic
+from riskloom.functions.sql_text import array_of, literal, pick, struct_of, vector_of
 from riskloom.operators.ordering import first_per_key
-from riskloom.operators.preprocessing import FeatureScaling, Preprocessing
+from riskloom.operators.preprocessing import FeatureScaling, Preprocessing, scaled_vector
 from riskloom.operators.reshaping import computed_once
 from riskloom.operators.thresholds import with_decisions
 from riskloom.operators.vectors import to_matrix, to_vectors
@@ -74,18 +74,15 @@ class ServedModel:
 
     def with_table_inputs(self, rows: DataFrame) -> DataFrame:
         """:meth:`with_inputs` for a table that has one column per feature."""
-        values = array_of(f"double({quoted(column)})" for column in self.columns)
-        return self.with_inputs(computed_once(rows, struct_of(feature_values=values)), self.names)
+        return self.with_inputs(computed_once(rows, struct_of(feature_values=vector_of(self.columns))), self.names)
 
     def with_inputs(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Add ``input_data``, the filled and scaled features, from ``feature_values`` that come in the given order."""
-        fill, mean, scale = (
-            pick([getattr(feature, field) for feature in self.features], "at") for field in ("fill", "mean", "scale")
-        )
-        sources = array_of(str(order.index(name)) for name in self.names)
-        scaled = f"(coalesce({finite('feature_values[source]')}, {fill}) - {mean}) / {scale}"
-        inputs = f"IF(feature_values IS NULL, NULL, transform({sources}, (source, at) -> {scaled}))"
-        return computed_once(rows, struct_of(input_data=inputs))
+        values = "feature_values"
+        if list(order) != self.names:
+            sources = array_of(str(order.index(name)) for name in self.names)
+            values = f"IF(feature_values IS NULL, NULL, transform({sources}, source -> feature_values[source]))"
+        return computed_once(rows, struct_of(input_data=scaled_vector(values, self.features)))
 
     def with_scores(self, rows: DataFrame) -> DataFrame:
         """From ``input_data``, add ``margin``, both class probabilities and the decision."""
