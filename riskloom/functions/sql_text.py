@@ -49,3 +49,8 @@ def rows_of(structs: Iterable[str]) -> str:
 def pick(values: Iterable[str | float], position: str) -> str:
     """The constant at a zero-based position."""
     return f"{array_of(map(literal, values))}[{position}]"
+
+
+def let(name: str, value: str, body: str) -> str:
+    """``body``, in which ``name`` stands for a value that is computed only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"

@@ -4,6 +4,8 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
+from pyspark import SparkContext
+from pyspark.ml.classification import ProbabilisticClassificationModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,8 +64,17 @@ class TrainingSet:
         if self.weighted or classifier.balanced:
             estimator.setWeightCol("weight")
             examples = examples.selectExpr("*", f"{resampling.balanced_weight(self.class_counts, LABEL)} AS weight")
-        fitted = estimator.fit(examples).setRawPredictionCol("").setPredictionCol("")
-        return RiskModel(self.preprocessing, fitted, base_rate)
+        return RiskModel(self.preprocessing, _for_scoring(estimator.fit(examples)), base_rate)
+
+
+def _for_scoring(fitted: ProbabilisticClassificationModel) -> ProbabilisticClassificationModel:
+    """The model with probabilities as its only output, and without its training summary.
+
+    A summary holds the session, and so cannot be sent to tasks once any query of that session has observed metrics.
+    """
+    if getattr(fitted, "hasSummary", False):
+        fitted._java_obj.setSummary(SparkContext._jvm.scala.Option.empty())
+    return fitted.setRawPredictionCol("").setPredictionCol("")
 
 
 def unscaled(features: Sequence[str]) -> Preprocessing:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.functions.names import distinct_names, safe_name, safe_name_sql
 from riskloom.functions.sql_text import literal, quoted, rows_of, struct_of
 from riskloom.operators.joins import attach
-from riskloom.operators.reshaping import aggregate, text_cells, text_columns, with_expressions
+from riskloom.operators.reshaping import aggregate, category_counts, text_columns, with_expressions
 from riskloom.sources.tables import collect_at_most, small_table
 
 # Each category becomes a column. Beyond this many, some column holds free text and the caller should drop it.
@@ -39,7 +39,7 @@ class Indicator:
 def learn_vocabulary(rows: DataFrame) -> Vocabulary:
     """The different values of every string column, in code point order with null last, from one pass."""
     vocabulary = {name: [] for name in text_columns(rows)}
-    for name, category in collect_at_most(text_cells(rows).distinct(), MAX_CATEGORIES, "categories to encode"):
+    for name, category, _ in collect_at_most(category_counts(rows), MAX_CATEGORIES, "categories to encode"):
         vocabulary[name].append(category)
     return {name: sorted(values, key=lambda value: (value is None, value)) for name, values in vocabulary.items()}
 
@@ -127,13 +127,12 @@ class CategoryEncoding:
 
 
 def indicator_name_report(categories: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Give each different ``column_name`` and ``category`` a ``safe_name`` and say whether it ``collides``.
+    """Give each ``column_name`` and ``category`` a ``safe_name`` and say whether it ``collides``.
 
     Names collide when they are equal but for case, within a group. This runs on any number of categories.
     """
     named = (
         categories.select(*by, "column_name", "category")
-        .distinct()
         .selectExpr("*", f"concat(column_name, '_', {safe_name_sql('category')}) AS safe_name")
         .selectExpr("*", "lower(safe_name) AS folded_name")
     )

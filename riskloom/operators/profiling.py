@@ -1,7 +1,7 @@
 """What is in a table: gaps, different values, spread, repeats. Null and NaN both count as missing."""
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,24 +14,28 @@ from riskloom.operators.ordering import top_per_group
 from riskloom.operators.quantiles import QUARTILES, describe
 from riskloom.operators.reshaping import (
     aggregate,
+    category_counts,
     cells,
     floating_columns,
     for_each_table,
+    keep_columns,
     number_cells,
     numeric_columns,
     per_column,
     stack,
-    text_cells,
 )
 from riskloom.sources.tables import small_table
 from riskloom.workspace import checkpointed
 
-# A sketched quantile is off by at most one part in this many of the rows.
-QUANTILE_ACCURACY = 2_000
+# A KLL sketch of this size is off by less than 0.04% of the rows 99 times in 100, and practically never by 0.1%.
+QUANTILE_SKETCH_SIZE = 8_192
 
 # 2^14 registers give a standard error of 0.8% on a distinct count.
 DISTINCT_SKETCH_BITS = 14
 
+_SKETCHES_PER_MERGE = 512
+_COLUMN_SIZE_SCHEMA = "table_name string, column_name string, size bigint"
+
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table and column with its kind, counts, mean, sample deviation, extremes and exact quartiles.
@@ -105,29 +109,55 @@ def _value_frequencies(
     }
 
 
-def approx_quartiles(rows: DataFrame) -> DataFrame:
-    """Per numeric column: the exact count and extremes, and quartiles from a sketch. One pass, no shuffle of values."""
-    probabilities = array_of(map(literal, QUARTILES.values()))
-    sketches = per_column(
-        rows,
-        numeric_columns(rows),
-        value_count=lambda column: f"count({present(column)})",
-        min_value=lambda column: f"min({present(column)})",
-        max_value=lambda column: f"max({present(column)})",
-        quartiles=lambda column: f"approx_percentile({present(column)}, {probabilities}, {QUANTILE_ACCURACY})",
+def approx_quartiles(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table and numeric column: the exact count and extremes, and quartiles from a sketch."""
+    sketches = _sketch_columns(
+        {name: keep_columns(rows, numeric_columns(rows)) for name, rows in tables.items()},
+        lowest="double(min({}))".format,
+        highest="double(max({}))".format,
+        sketch=lambda column: f"kll_sketch_agg_double(double({column}), {QUANTILE_SKETCH_SIZE})",
+    )
+    merged = f"kll_merge_agg_double(sketch, {QUANTILE_SKETCH_SIZE})"
+    return aggregate(
+        sketches,
+        ["table_name", "column_name"],
+        "sum(size) AS value_count",
+        "min(lowest) AS min_value",
+        *[
+            f"IF(sum(size) > 0, kll_sketch_get_quantile_double({merged}, {literal(probability)}), NULL) AS {name}"
+            for name, probability in QUARTILES.items()
+        ],
+        "max(highest) AS max_value",
     )
-    quartiles = [f"quartiles[{position}] AS {name}" for position, name in enumerate(QUARTILES)]
-    return sketches.selectExpr("column_name", "value_count", "min_value", *quartiles, "max_value")
 
 
-def approx_distinct(rows: DataFrame) -> DataFrame:
-    """Per column: the exact number of values and an estimate of how many differ. One pass, no shuffle of values."""
+def approx_distinct(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table and column: the exact number of values and an estimate of how many differ."""
+    sketches = _sketch_columns(
+        tables,
+        sketch=lambda column: f"hll_sketch_agg(IF({column} IS NULL, NULL, xxhash64({column})), {DISTINCT_SKETCH_BITS})",
+    )
+    return aggregate(
+        sketches,
+        ["table_name", "column_name"],
+        "sum(size) AS value_count",
+        "least(hll_sketch_estimate(hll_union_agg(sketch)), sum(size)) AS distinct_estimate",
+    )
+
+
+def _sketch_columns(tables: Mapping[str, DataFrame], **statistics: Callable[[str], str]) -> DataFrame:
+    """Each column's ``size`` and statistics per few hundred tasks, so that no task has to merge all tasks' sketches.
+
+    Values are read once and never shuffled. A further row of size 0 keeps the columns of an empty table in the result.
+    """
 
-    def estimate(column: str) -> str:
-        sketch = f"hll_sketch_agg(IF({column} IS NULL, NULL, xxhash64({column})), {DISTINCT_SKETCH_BITS})"
-        return f"least(hll_sketch_estimate({sketch}), count({column}))"
+    def sketch(rows: DataFrame) -> DataFrame:
+        in_lots = nan_to_null(rows).selectExpr("*", f"spark_partition_id() DIV {_SKETCHES_PER_MERGE} AS _lot")
+        return per_column(in_lots, rows.columns, ["_lot"], size="count({})".format, **statistics)
 
-    return per_column(nan_to_null(rows), rows.columns, value_count="count({})".format, distinct_estimate=estimate)
+    sketches = for_each_table(tables, sketch)
+    columns = [(table, name, 0) for table, rows in tables.items() for name in rows.columns]
+    return stack([sketches, small_table(sketches.sparkSession, columns, _COLUMN_SIZE_SCHEMA)])
 
 
 def missing_profile(rows: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
@@ -169,11 +199,10 @@ def duplicate_counts(rows: DataFrame) -> DataFrame:
 def category_samples(tables: Mapping[str, DataFrame], count: int = 5) -> DataFrame:
     """The first different values of each string column, null included, in the order of the table's first column."""
 
-    def sightings(rows: DataFrame) -> DataFrame:
-        return text_cells(rows, [quoted(rows.columns[0])]).toDF("row_id", "column_name", "category")
+    def first_sightings(rows: DataFrame) -> DataFrame:
+        return category_counts(rows, lowest=rows.columns[0]).withColumnRenamed(rows.columns[0], "first_id")
 
-    column = ["table_name", "column_name"]
-    firsts = aggregate(for_each_table(tables, sightings), [*column, "category"], "min(row_id) AS first_id")
+    column, firsts = ["table_name", "column_name"], for_each_table(tables, first_sightings)
     samples = top_per_group(firsts, column, ["first_id NULLS LAST", "category NULLS LAST"], count, "sample_position")
     return samples.select(*column, "sample_position", "category", "first_id")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 from riskloom.functions.numeric import present
-from riskloom.functions.sql_text import array_of, literal, quoted, rows_of, struct_of, vector_of
+from riskloom.functions.sql_text import array_of, literal, pick, quoted, rows_of, struct_of, vector_of
 
 
 def numeric_columns(rows: DataFrame, excluding: Collection[str] = ()) -> list[str]:
@@ -83,16 +83,25 @@ def _exploded(rows: DataFrame, array: str, keep: Sequence[str]) -> DataFrame:
     return packed.selectExpr("*", "posexplode_outer(_cells) AS (position, value)").drop("_cells")
 
 
-def text_cells(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per input row and string column: ``keep``, ``column_name`` and ``category``, nulls included."""
-    names = text_columns(rows)
-    if not names:
-        return rows.limit(0).selectExpr(*keep, "string(NULL) AS column_name", "string(NULL) AS category")
-    return rows.unpivot(list(keep), list(map(quoted, names)), "column_name", "category")
+def category_counts(rows: DataFrame, by: Sequence[str] = (), lowest: str | None = None) -> DataFrame:
+    """Per group, string column and value, null included: ``column_name``, ``category`` and ``row_count``.
 
-
-def per_column(rows: DataFrame, names: Sequence[str], **statistics: Callable[[str], str]) -> DataFrame:
-    """One row per column, with ``column_name`` and the given aggregates, from a single pass.
+    With ``lowest``, the minimum of that column comes along.
+    """
+    names, extra = text_columns(rows), [quoted(lowest)] if lowest else []
+    values = cells(rows if names else rows.limit(0), list(map(quoted, names)) or ["''"], [*by, *extra])
+    counts = aggregate(
+        values, [*by, "position", "value"], "count(*) AS row_count", *[f"min({name}) AS {name}" for name in extra]
+    )
+    return counts.selectExpr(
+        *by, f"string({pick(names, 'position')}) AS column_name", "value AS category", "row_count", *extra
+    )
+
+
+def per_column(
+    rows: DataFrame, names: Sequence[str], by: Sequence[str] = (), **statistics: Callable[[str], str]
+) -> DataFrame:
+    """One row per group and column, with ``column_name`` and the given aggregates, from a single pass.
 
     This suits tens of columns of any types. For hundreds of numeric ones, grouping their :func:`cells` is faster.
     """
@@ -102,8 +111,8 @@ def per_column(rows: DataFrame, names: Sequence[str], **statistics: Callable[[st
     ]
     if not structs:
         blank = struct_of(column_name="''", **{label: of("double(NULL)") for label, of in statistics.items()})
-        return rows.selectExpr(rows_of([blank])).limit(0)
-    return rows.selectExpr(rows_of(structs))
+        return aggregate(rows, by, rows_of([blank])).limit(0)
+    return aggregate(rows, by, rows_of(structs))
 
 
 def _columns_of(rows: DataFrame, types: type | tuple[type, ...]) -> list[str]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from riskloom.functions.numeric import present
 from riskloom.functions.sql_text import quoted
 from riskloom.operators.ordering import over
-from riskloom.operators.reshaping import aggregate, text_cells
+from riskloom.operators.reshaping import aggregate, category_counts
 
 Statistics = Mapping[str, Sequence[str]]
 
@@ -82,8 +82,6 @@ def category_shares(rows: DataFrame, key: str) -> DataFrame:
 
     This long form needs no vocabulary and has no zeros. Rows with a null value count in the denominator.
     """
-    counts = aggregate(
-        text_cells(rows.where(f"{key} IS NOT NULL"), [key]), [key, "column_name", "category"], "count(*) AS row_count"
-    )
+    counts = category_counts(rows.where(f"{key} IS NOT NULL"), [key])
     shares = counts.selectExpr("*", f"row_count / sum(row_count) {over([key, 'column_name'])} AS share")
     return shares.where("category IS NOT NULL")

@@ -9,7 +9,7 @@ from riskloom.operators import cleaning
 from riskloom.operators.distributions import box_plot
 from riskloom.operators.encoding import CategoryEncoding, indicator_name_report
 from riskloom.operators.profiling import infinity_profile, missing_profile
-from riskloom.operators.reshaping import for_each_table, keep_columns, text_cells
+from riskloom.operators.reshaping import category_counts, for_each_table, keep_columns
 from riskloom.parallel import map_concurrently
 from riskloom.sources.schemas import APPLICANT, EARLIER_LOAN, LABEL, LOAN_TABLES, OUTSIDE_CREDIT, TABLES_WITH_TEXT
 from riskloom.sources.tables import read_table, read_tables, small_table, write_table
@@ -73,7 +73,7 @@ def encode_categoricals(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def sanitize_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make a safe column name for every category of the loan tables and flag the names that would collide."""
-    categories = for_each_table(read_tables(spark, data_dir, TABLES_WITH_TEXT), text_cells)
+    categories = for_each_table(read_tables(spark, data_dir, TABLES_WITH_TEXT), category_counts)
     return indicator_name_report(categories.where("category IS NOT NULL"), ["table_name"])
 
 

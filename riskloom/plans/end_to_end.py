@@ -16,11 +16,10 @@ from riskloom.operators.reshaping import keep_columns
 from riskloom.operators.splitting import held_out_rows, training_rows, with_holdout
 from riskloom.operators.thresholds import with_decisions
 from riskloom.plans.feature_selection import FINAL_TABLE
-from riskloom.serving.models import model_with_alias
 from riskloom.sources.files import is_finished
 from riskloom.sources.schemas import APPLICANT, LABEL
 from riskloom.sources.tables import read_table, read_tables, small_table, table_path, write_table
-from riskloom.tracking.registry import read_registry
+from riskloom.tracking.registry import read_champion
 from riskloom.workspace import checkpointed, output_folder
 
 _COUNTS = ("tn", "fp", "fn", "tp")
@@ -34,7 +33,7 @@ def run_experiment(
     ``output_dir`` is the experiment store. Each call appends a parent run with one child per family, saves the best model
     of each, and registers it as the next version of its name.
     """
-    features = model_with_alias(read_registry(spark, data_dir)).columns
+    features = read_champion(spark, data_dir).columns
     labelled = feature_matrix(read_tables(spark, data_dir)).where(f"{LABEL} IS NOT NULL")
     rows = with_holdout(checkpointed(keep_columns(labelled, [APPLICANT, LABEL, *features])), APPLICANT)
     runs = compare_families(training_rows(rows), held_out_rows(rows), features, settings)

@@ -15,13 +15,13 @@ def inspect_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_column_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the quartiles of every numeric column to within 0.05% of its rows, far cheaper than the exact profile."""
-    return for_each_table(read_tables(spark, data_dir), profiling.approx_quartiles)
+    """Estimate the quartiles of every numeric column to within 0.1% of its rows, in one pass that shuffles no values."""
+    return profiling.approx_quartiles(read_tables(spark, data_dir))
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different values each column holds, with a standard error below 1%."""
-    return for_each_table(read_tables(spark, data_dir), profiling.approx_distinct)
+    return profiling.approx_distinct(read_tables(spark, data_dir))
 
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.features.matrix import feature_matrix
-from riskloom.functions.numeric import finite
+from riskloom.functions.numeric import finite, present
 from riskloom.functions.sql_text import literal, pick, quoted
 from riskloom.operators.ordering import top_per_group
 from riskloom.operators.reshaping import aggregate, cells, stack
@@ -15,14 +15,14 @@ from riskloom.serving.requests import IS_VALID, judge_requests, with_feature_val
 from riskloom.serving.responses import DECISION_COLUMNS, EXPLANATION_COLUMNS, answer_requests, write_answers
 from riskloom.sources.schemas import APPLICANT, LOAN_TABLES
 from riskloom.sources.tables import read_table, read_tables, small_table, write_table
-from riskloom.tracking.registry import read_registry
+from riskloom.tracking.registry import read_champion, read_registry
 from riskloom.workspace import checkpointed, output_folder
 
 
 def validate_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every request against the champion's features; store the valid ones, and the others with their reason."""
     folder = output_folder(spark, output_dir, "validated_requests")
-    judged = checkpointed(judge_requests(_requests(spark, data_dir), _champion(spark, data_dir).names).drop("members"))
+    judged = checkpointed(judge_requests(_requests(spark, data_dir), read_champion(spark, data_dir).names).drop("members"))
     stored = run_concurrently(
         spark,
         lambda: write_table(judged.where(IS_VALID), folder, "valid_requests"),
@@ -33,8 +33,8 @@ def validate_requests(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def parse_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the valid requests as a table with one numeric column per served feature, and list their values."""
-    names = _champion(spark, data_dir).names
-    columns = [f"feature_values[{position}] AS {quoted(name)}" for position, name in enumerate(names)]
+    names = read_champion(spark, data_dir).names
+    columns = [f"{present(f'feature_values[{at}]')} AS {quoted(name)}" for at, name in enumerate(names)]
     parsed = _valid_requests(spark, data_dir, names).selectExpr("request_id", *columns)
     stored = write_table(parsed, output_folder(spark, output_dir, "parsed_requests"), "parsed_requests")
     return cells(stored, list(map(quoted, names)), ["request_id"]).selectExpr(
@@ -49,7 +49,7 @@ def score_requests(
 
     The champion comes from ``registry_dir``, or else from the folder of the requests.
     """
-    answers = checkpointed(answer_requests(_requests(spark, data_dir), _champion(spark, registry_dir or data_dir)))
+    answers = checkpointed(answer_requests(_requests(spark, data_dir), read_champion(spark, registry_dir or data_dir)))
     write_answers(answers, output_folder(spark, output_dir, "answers"))
     return answers.select("request_id", "outcome", *DECISION_COLUMNS, *EXPLANATION_COLUMNS)
 
@@ -80,7 +80,7 @@ def explain_linear_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact Shapley value of every feature for each valid request's score under the champion."""
-    model = _champion(spark, data_dir)
+    model = read_champion(spark, data_dir)
     explained = model.with_attributions(model.with_inputs(_valid_requests(spark, data_dir, model.names), model.names))
     parts = model.by_feature(explained, ["request_id", "base_value"])
     return parts.select("request_id", "feature", "scaled_value", "attribution", "base_value")
@@ -90,7 +90,7 @@ def score_new_applications(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, registry_dir: str | None = None
 ) -> DataFrame:
     """Build the champion's features for every new application from the raw tables, decide it and store the decisions."""
-    model = _champion(spark, registry_dir or data_dir)
+    model = read_champion(spark, registry_dir or data_dir)
     tables = read_tables(spark, data_dir, [name for name in LOAN_TABLES if name != "application_train"])
     decisions = model.with_scores(model.with_table_inputs(feature_matrix(tables))).selectExpr(
         APPLICANT,
@@ -105,7 +105,7 @@ def score_new_applications(
 
 def global_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the champion's features by how far they move its scores, on average over all applications."""
-    model = _champion(spark, data_dir)
+    model = read_champion(spark, data_dir)
     explained = model.with_attributions(model.with_table_inputs(feature_matrix(read_tables(spark, data_dir))))
     means = aggregate(
         model.by_feature(explained, []),
@@ -117,10 +117,6 @@ def global_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("feature", "list_position", "mean_abs_attribution", "mean_attribution")
 
 
-def _champion(spark: SparkSession, registry_dir: str) -> ServedModel:
-    return model_with_alias(read_registry(spark, registry_dir))
-
-
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per request; a request that is delivered again is an exact copy."""
     return read_table(spark, data_dir, "scoring_requests").distinct()

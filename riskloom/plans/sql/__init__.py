@@ -1,6 +1,7 @@
 """What the jobs return, stated independently in DuckDB SQL over views named like the input tables.
 
-The statements favour being plainly right over being fast, and the tests compare the jobs with them.
+The statements favour being plainly right over being fast, and the tests compare the jobs with them. Stored values are
+tested with isnan, because DuckDB concludes from Parquet statistics that a column never equals NaN.
 """
 
 import re

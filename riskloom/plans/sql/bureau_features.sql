@@ -1,7 +1,7 @@
 WITH credits AS (
     SELECT sk_id_curr,
            unnest(['all', 'state ' || credit_active]) AS segment,
-           nullif(COLUMNS('^(days_.*|amt_.*|cnt_.*|months_.*|credit_day_overdue)$')::DOUBLE, 'NaN'::DOUBLE) AS '\0'
+           [x FOR x IN [COLUMNS('^(days_.*|amt_.*|cnt_.*|months_.*|credit_day_overdue)$')::DOUBLE] IF NOT isnan(x)][1] AS '\0'
     FROM bureau LEFT JOIN {{credit_months}} USING (sk_id_bureau)
     WHERE sk_id_curr IS NOT NULL
 ), segments AS (

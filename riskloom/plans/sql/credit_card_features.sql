@@ -1,6 +1,6 @@
 WITH months AS (
     SELECT sk_id_curr,
-           nullif(COLUMNS('^(months_balance|amt_.*|cnt_.*|sk_dpd.*)$')::DOUBLE, 'NaN'::DOUBLE) AS 'cc_\0',
+           [x FOR x IN [COLUMNS('^(months_balance|amt_.*|cnt_.*|sk_dpd.*)$')::DOUBLE] IF NOT isnan(x)][1] AS 'cc_\0',
            (name_contract_status IS NOT DISTINCT FROM 'Active')::DOUBLE AS cc_name_contract_status_active
     FROM credit_card_balance
     WHERE sk_id_curr IS NOT NULL

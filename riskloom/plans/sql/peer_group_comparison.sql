@@ -1,6 +1,6 @@
 WITH measured AS (
     SELECT sk_id_curr, target, name_income_type, ceil(abs(days_birth) / 1825) AS band, feature,
-           nullif(value, 'NaN'::DOUBLE) AS value
+           if(isnan(value), NULL, value) AS value
     FROM {{applications}}
     UNPIVOT INCLUDE NULLS (value FOR feature IN (ext_source_2, ext_source_3, amt_income_total, amt_credit, amt_annuity))
 )

@@ -1,6 +1,6 @@
 """Models as the registry stores them, and the columns that they add to a table or a stream."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -122,15 +122,14 @@ class ServedModel:
     def _weighted_inputs(self) -> str:
         return f"zip_with(input_data, {array_of(map(literal, self.weights))}, (value, weight) -> value * weight)"
 
-    def _per_batch(self, compute, result_type: str) -> Column:
+    def _per_batch(self, compute: Callable[[np.ndarray], pa.Array], result_type: str) -> Column:
         """Trees are walked in NumPy: as SQL, their thousands of branches are more than the JVM will compile."""
         width = len(self.features)
 
         @F.arrow_udf(result_type)
-        def evaluate_trees(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for inputs in batches:
-                given = inputs.is_valid().to_numpy(zero_copy_only=False)
-                yield compute(to_matrix(inputs, width)).take(pa.array(np.cumsum(given) - 1, mask=~given))
+        def evaluate_trees(inputs: pa.Array) -> pa.Array:
+            given = inputs.is_valid().to_numpy(zero_copy_only=False)
+            return compute(to_matrix(inputs, width)).take(pa.array(np.cumsum(given) - 1, mask=~given))
 
         return evaluate_trees("input_data")
 

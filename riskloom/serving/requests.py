@@ -4,21 +4,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions.numeric import DECIMAL_NUMBER, present
-from riskloom.functions.sql_text import array_of, literal, struct_of
+from riskloom.functions.numeric import DECIMAL_NUMBER
+from riskloom.functions.sql_text import array_of, let, literal, struct_of
 from riskloom.operators.reshaping import computed_once
 
 VALID = "valid"
 IS_VALID = f"outcome = '{VALID}'"
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flaw')"
+_STRICT_JSON = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flaw')"
+)
 
-# Values arrive as text. Spark renders a JSON number too large for a double as "Infinity", quotes included.
+# Read as text, a JSON number too large for a double comes out as "Infinity", quotes included.
 _NUMERIC_TEXT = rf'\A(?: *{DECIMAL_NUMBER} *|NaN|"-?Infinity")\z'
 
 
 def judge_requests(requests: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add ``outcome``, ``feature_count`` and ``members``, the payload's feature values as text by name.
+    """Add ``outcome``, ``feature_count`` and ``members``, the payload's numbers by name.
 
     The outcome is the first that applies:
 
@@ -32,58 +34,69 @@ def judge_requests(requests: DataFrame, names: Sequence[str]) -> DataFrame:
     Of a repeated name only the last value counts. No payload makes the job fail.
     """
     served = array_of(map(literal, names))
-    last_values = """transform(
-        array_distinct(map_keys(given)),
-        name -> element_at(filter(map_entries(given), entry -> entry.key = name), -1).value)"""
-    members = f"""IF(
-        map_keys(given) = {served} OR size(array_distinct(map_keys(given))) = size(given),
+    different = "array_distinct(map_keys(given))"
+    last_values = f"transform({different}, name -> {_last_value('given', 'name')})"
+    without_repeats = f"""IF(
+        map_keys(given) = {served} OR size({different}) = size(given),
         given,
-        map_from_arrays(array_distinct(map_keys(given)), {last_values}))"""
+        map_from_arrays({different}, {last_values}))"""
     outcome = f"""CASE
         WHEN members IS NULL THEN 'malformed_request'
-        WHEN exists(map_values(members), text -> text IS NULL OR text NOT RLIKE {literal(_NUMERIC_TEXT)})
-            THEN 'non_numeric_value'
+        WHEN exists(map_values(members), number -> number IS NULL) THEN 'non_numeric_value'
         WHEN size(members) = 0 THEN 'empty_features'
         WHEN map_keys(members) = {served} THEN '{VALID}'
         WHEN size(array_except(map_keys(members), {served})) > 0 THEN 'unknown_features'
         WHEN size(members) < {len(names)} THEN 'missing_features'
         ELSE '{VALID}' END"""
-    parsed = computed_once(requests, _parse_sealed("struct<features: map<string, string>, seal: string>"))
-    given = parsed.selectExpr(*requests.columns, f"{_features_member()} AS given")
-    return computed_once(
-        given.selectExpr(*requests.columns, f"{members} AS members"),
-        struct_of(outcome=outcome, feature_count="array_size(map_keys(members))"),
-    )
+    members = let("given", f"coalesce({_plain_numbers()}, {_numbers_from_text()})", without_repeats)
+    parsed = computed_once(requests, struct_of(members=members))
+    return computed_once(parsed, struct_of(outcome=outcome, feature_count="array_size(map_keys(members))"))
 
 
 def with_feature_values(judged: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add ``feature_values``: for a valid request its numbers in the order of ``names``, with null for ``"NaN"``."""
+    """Add ``feature_values``: a valid request's numbers in the order of ``names``, with NaN for a missing value."""
     served = array_of(map(literal, names))
-    texts = f"IF(map_keys(members) = {served}, map_values(members), transform({served}, name -> members[name]))"
-    number = present("try_cast(btrim(text, '\"') AS DOUBLE)")
-    return judged.selectExpr("*", f"IF({IS_VALID}, transform({texts}, text -> {number}), NULL) AS feature_values")
+    values = f"IF(map_keys(members) = {served}, map_values(members), transform({served}, name -> members[name]))"
+    return computed_once(judged, struct_of(feature_values=f"IF({IS_VALID}, {values}, NULL)"))
 
 
-def _parse_sealed(part_type: str) -> str:
+def _plain_numbers() -> str:
+    """The features of the usual payload, in which all values are bare numbers; null for any other."""
+    return _features_as("double", accept="parsed.flaw IS NULL")
+
+
+def _numbers_from_text() -> str:
+    """The features of any well-formed payload, with null for what is no number. Several times slower.
+
+    A flaw in such a payload means a second ``features`` member of another type, and then the last one decides.
+    """
+    last_member = _last_value("get(again.parts, 1)", "'features'")
+    last_is_object = let("again", _sealed("map<string, string>"), f"again.flaw IS NULL AND {last_member} LIKE '{{%'")
+    texts = _features_as("string", accept=f"parsed.flaw IS NULL OR {last_is_object}")
+    number = f"""IF(text RLIKE {literal(_NUMERIC_TEXT)}, try_cast(btrim(text, '"') AS DOUBLE), NULL)"""
+    return f"transform_values({texts}, (name, text) -> {number})"
+
+
+def _features_as(value_type: str, accept: str) -> str:
+    features = "get(parsed.parts, 1).features"
+    intact = """size(parsed.parts) = 3
+        AND get(parsed.parts, 0).seal = string(xxhash64(payload))
+        AND get(parsed.parts, 2).seal = get(parsed.parts, 0).seal"""
+    parsed = _sealed(f"struct<features: map<string, {value_type}>, seal: string>")
+    return let("parsed", parsed, f"IF({features} IS NOT NULL AND {intact} AND ({accept}), {features}, NULL)")
+
+
+def _sealed(part_type: str) -> str:
     """The payload parsed as the middle one of three ``parts``, and ``flaw``, which is null unless parsing failed.
 
-    On its own Spark ignores whatever follows the first JSON value. Between two seals that carry its hash, a payload has
-    to be exactly one value for both seals to come out in place.
+    On its own Spark ignores whatever follows the first JSON value. Between two seals that carry its hash, a payload
+    has to be exactly one value for both seals to come out in place.
     """
     seal = """concat('{"seal":"', xxhash64(payload), '"}')"""
-    envelope = f"""concat('{{"parts":[', {seal}, ',', coalesce(payload, ''), ',', {seal}, ']}}')"""
+    envelope = f"""concat('{{"parts":[', {seal}, ',', payload, ',', {seal}, ']}}')"""
     return f"from_json({envelope}, 'parts array<{part_type}>, flaw string', {_STRICT_JSON})"
 
 
-def _features_member() -> str:
-    """The map in the payload's ``features`` member, or null if the payload is malformed.
-
-    A flaw next to such a map usually means a second ``features`` member of another type. Only then is the payload parsed
-    again, to check its syntax and to see which member came last.
-    """
-    sealed = "size(parts) = 3 AND get(parts, 0).seal = string(xxhash64(payload)) AND get(parts, 0).seal = get(parts, 2).seal"
-    last_member = "try_element_at(filter(map_entries(get(again.parts, 1)), entry -> entry.key = 'features'), -1).value"
-    last_is_object = f"""exists(
-        array({_parse_sealed("map<string, string>")}), again -> again.flaw IS NULL AND startswith({last_member}, '{{'))"""
-    features = "get(parts, 1).features"
-    return f"IF({sealed} AND {features} IS NOT NULL, IF(flaw IS NULL OR {last_is_object}, {features}, NULL), NULL)"
+def _last_value(members: str, name: str) -> str:
+    """Spark keeps the repeated names of a JSON object, and its own lookup would find the first."""
+    return f"try_element_at(filter(map_entries({members}), entry -> entry.key = {name}), -1).value"

@@ -5,9 +5,11 @@ from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
+from numpy.polynomial.legendre import leggauss
 
 # A leaf with at most this many features on its path has its Shapley values tabulated for every kind of row.
 _MAX_TABULATED_FEATURES = 8
+_SHORT_PATH_RULE = leggauss(_MAX_TABULATED_FEATURES // 2)
 
 
 class Node(NamedTuple):
@@ -108,6 +110,6 @@ def _shapley_values(path: dict[int, _Interval], inside: np.ndarray) -> np.ndarra
     quadrature integrates exactly.
     """
     shares = np.array([[limits.share] for limits in path.values()])
-    points, weights = np.polynomial.legendre.leggauss((len(path) + 1) // 2)
+    points, weights = _SHORT_PATH_RULE if len(path) <= _MAX_TABULATED_FEATURES else leggauss((len(path) + 1) // 2)
     factors = shares + (inside - shares) * ((points + 1) / 2)[:, None, None]
     return (inside - shares) * np.tensordot(weights / 2, factors.prod(axis=1, keepdims=True) / factors, axes=1)

@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.numeric import parse_number
-from riskloom.functions.sql_text import literal, quoted
+from riskloom.functions.numeric import parse_number, present
+from riskloom.functions.sql_text import let, literal, quoted
 
 # Field contents that mean "no value", besides an empty field.
 MISSING_TOKENS = ("NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
@@ -28,7 +28,7 @@ def read_csv(
     """
     types = dict(types or {})
     raw = spark.read.csv(path, header=True, escape='"', multiLine=multiline, enforceSchema=False, mode="FAILFAST")
-    fields = raw.selectExpr(*[f"{_without_tokens(quoted(name))} AS {quoted(name.lower())}" for name in raw.columns])
+    fields = raw.toDF(*map(str.lower, raw.columns))
     if absent := [name for name in types if name not in fields.columns]:
         raise ValueError(f"{path} lacks the columns {', '.join(absent)}.")
     types |= _infer_types(fields, [name for name in fields.columns if name not in types])
@@ -54,12 +54,13 @@ def _without_tokens(field: str) -> str:
 def _converted(name: str, data_type: str) -> str:
     field = quoted(name)
     if data_type == "string":
-        return field
-    complaint = f"concat({literal(f'Column {name} holds a value that is no {data_type}: ')}, {field})"
+        return _without_tokens(field)
+    complaint = f"raise_error(concat({literal(f'Column {name} holds a value that is no {data_type}: ')}, odd))"
     # Exports often write the whole numbers of a column with gaps as 12.0.
-    without_zero_decimals = f"regexp_replace({field}, '[.]0*$', '')"
-    return f"""IF({field} IS NULL, NULL, coalesce(
-        try_cast({field} AS {data_type}), try_cast({without_zero_decimals} AS {data_type}), raise_error({complaint})))"""
+    second_try = f"try_cast(regexp_replace(odd, '[.]0*$', '') AS {data_type})"
+    unusual = let("odd", field, f"IF({_without_tokens('odd')} IS NULL, NULL, coalesce({second_try}, {complaint}))")
+    value = f"IF({field} IS NULL, NULL, coalesce(try_cast({field} AS {data_type}), {unusual}))"
+    return present(value) if data_type == "double" else value
 
 
 def _infer_types(fields: DataFrame, names: list[str]) -> dict[str, str]:
@@ -69,6 +70,6 @@ def _infer_types(fields: DataFrame, names: list[str]) -> dict[str, str]:
         f"""CASE WHEN count({field}) > count({parse_number(field)}) THEN 'string'
                  WHEN count({field}) > 0 AND count({field}) = count(try_cast({field} AS BIGINT)) THEN 'bigint'
                  ELSE 'double' END"""
-        for field in map(quoted, names)
+        for field in map(_without_tokens, map(quoted, names))
     ]
     return dict(zip(names, fields.selectExpr(*verdicts).first()))

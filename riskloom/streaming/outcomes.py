@@ -27,14 +27,13 @@ def start_outcome_counts(
 ) -> StreamingQuery:
     """Upsert the hours that each batch changes into :func:`outcome_table`. A late row counts in its own hour."""
     judged = judge_requests(read_arrivals(spark, arrivals_dir, REQUEST_SCHEMA, pace), feature_names)
+    deliveries = judged.selectExpr("request_id AS request", f"{_UTC_HOUR} AS hour_start", "outcome")
     # Both counts read this one shuffle, so each payload is parsed once.
-    deliveries = judged.selectExpr("request_id", f"{_UTC_HOUR} AS hour_start", "outcome").repartition(
-        spark.sparkContext.defaultParallelism
-    )
+    shared = deliveries.repartition(spark.sparkContext.defaultParallelism)
     counts = aggregate(
-        with_sighting_rows(deliveries, deliveries.columns),
+        with_sighting_rows(shared, shared.columns),
         _KEY,
-        "count(IF(is_sighting, request_id, NULL)) AS request_count",
-        "count(IF(is_sighting, NULL, request_id)) AS delivery_count",
+        "count(IF(is_sighting, request, NULL)) AS request_count",
+        "count(IF(is_sighting, NULL, request)) AS delivery_count",
     )
     return start(counts, outcome_table(spark, output_dir).upsert, output_dir, pace)

@@ -7,6 +7,7 @@ from riskloom.functions.names import model_key
 from riskloom.operators.joins import attach
 from riskloom.operators.ordering import number_rows
 from riskloom.operators.reshaping import aggregate, stack
+from riskloom.serving.models import BOOSTED, ServedModel, model_with_alias
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.schemas import MODEL_DEFINITION_SCHEMA
 from riskloom.sources.tables import read_table, small_table
@@ -45,7 +46,7 @@ def mean_split_counts(entries: DataFrame) -> DataFrame:
     uses = """concat(
         transform(features, item -> named_struct('feature', item.name, 'splits', 0)),
         transform(array_compact(nodes.feature), name -> named_struct('feature', name, 'splits', 1)))"""
-    boosted = entries.where("model_kind = 'boosted'").selectExpr("run_id", f"inline({uses})")
+    boosted = entries.where(F.col("model_kind") == BOOSTED).selectExpr("run_id", f"inline({uses})")
     return aggregate(boosted, ["feature"], "sum(splits) / count(DISTINCT run_id) AS mean_importance")
 
 
@@ -103,3 +104,8 @@ def read_registry(spark: SparkSession, folder: str) -> DataFrame:
     """The entries of the :class:`ModelRegistry` in a folder if it has one, and else its ``model_registry`` table."""
     registry = ModelRegistry(spark, folder)
     return registry.entries() if registry.exists() else read_table(spark, folder, "model_registry")
+
+
+def read_champion(spark: SparkSession, folder: str) -> ServedModel:
+    """The model in production, with its scaling and threshold, from the registry in a folder."""
+    return model_with_alias(read_registry(spark, folder))

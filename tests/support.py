@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
+from riskloom.plans.sql import statement
 from riskloom.sources.schemas import LOAN_TABLES
 
 TABLES = (*LOAN_TABLES, "scoring_requests", "experiment_runs", "model_scores", "model_registry")
@@ -91,6 +92,13 @@ def stored(folder, name: str) -> pd.DataFrame:
     return pd.read_parquet(f"{folder}/{name}.parquet")
 
 
+def labelled_inputs(data_dir: str) -> tuple[pd.DataFrame, pd.Series]:
+    """The numeric answers and the labels of the labelled applications, by id."""
+    rows = run_sql(f"FROM ({statement('model_inputs')}) WHERE target IS NOT NULL", data_dir).to_pandas()
+    rows = rows.set_index("sk_id_curr").sort_index()
+    return rows.drop(columns="target"), rows["target"]
+
+
 def as_pandas(rows) -> pd.DataFrame:
     return rows.toArrow().to_pandas()
 
