@@ -5,13 +5,16 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from riskloom.features import histories
-from riskloom.features.applications import numeric_application_features, stack_applications, with_affordability_ratios
+from riskloom.features.applications import (
+    APPLICATION_TABLES,
+    numeric_application_features,
+    stack_applications,
+    with_affordability_ratios,
+)
 from riskloom.functions.sql_text import quoted
 from riskloom.operators.encoding import CategoryEncoding, Vocabulary, learn_vocabulary
 from riskloom.parallel import map_concurrently
-from riskloom.sources.schemas import APPLICANT
-
-_TABLES_WITH_CATEGORIES = ("bureau", "bureau_balance", "previous_application", "pos_cash_balance", "credit_card_balance")
+from riskloom.sources.schemas import APPLICANT, TABLES_WITH_TEXT
 
 
 def feature_matrix(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -26,11 +29,10 @@ def feature_matrix(tables: Mapping[str, DataFrame]) -> DataFrame:
 def encoded_feature_matrix(tables: Mapping[str, DataFrame]) -> DataFrame:
     """:func:`feature_matrix` plus the encoded answers of the form and the share of every history category."""
     applications = stack_applications(tables)
-    vocabularies = map_concurrently(
-        applications.sparkSession, lambda name: learn_vocabulary(tables[name]), _TABLES_WITH_CATEGORIES
-    )
+    names = [name for name in TABLES_WITH_TEXT if name not in APPLICATION_TABLES]
+    vocabularies = map_concurrently(applications.sparkSession, learn_vocabulary, [tables[name] for name in names])
     encoded = CategoryEncoding.fit(applications).apply(with_affordability_ratios(applications))
-    return _with_histories(encoded, tables, dict(zip(_TABLES_WITH_CATEGORIES, vocabularies)))
+    return _with_histories(encoded, tables, dict(zip(names, vocabularies)))
 
 
 def _with_histories(
@@ -54,4 +56,5 @@ def _with_histories(
     for number, rollup in enumerate(rollups):
         features = ", ".join(map(quoted, rollup.drop(APPLICANT).columns))
         joined = joined.join(rollup.selectExpr(APPLICANT, f"struct({features}) AS history_{number}"), APPLICANT, "left")
-    return joined.selectExpr(*map(quoted, applications.columns), *[f"history_{number}.*" for number in range(len(rollups))])
+    unpacked = [f"history_{number}.*" for number in range(len(rollups))]
+    return joined.selectExpr(*map(quoted, applications.columns), *unpacked)

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from riskloom.functions.numeric import rate
 from riskloom.functions.sql_text import literal
 
+CONFUSION_COUNTS = ("tn", "fp", "fn", "tp")
+
 COST = "custom_cost"
 SCORECARD_METRICS = ("accuracy", "roc_auc", "precision", "recall", "aucpr", "fbeta", COST)
 THRESHOLD_METRICS = ("accuracy", "precision", "recall", "specificity", "f1", "roc_auc", "fbeta", COST)

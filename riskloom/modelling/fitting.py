@@ -121,7 +121,11 @@ def train(
 
 
 def with_tuned_threshold(
-    model: RiskModel, rows: DataFrame, metric: str = COST, stakes: Stakes = Stakes(), grid: ThresholdGrid = ThresholdGrid()
+    model: RiskModel,
+    rows: DataFrame,
+    metric: str = COST,
+    stakes: Stakes = Stakes(),
+    grid: ThresholdGrid = ThresholdGrid(),
 ) -> RiskModel:
     """The model with the threshold that serves the metric best on these rows."""
     best = best_thresholds(sweep_thresholds(model.score(rows), [], grid), [], [metric], stakes)

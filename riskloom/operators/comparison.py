@@ -72,7 +72,8 @@ def place_among_peers(
         f"sum({label}) AS defaults",
     )
     newcomers = cells(with_expressions(new, traits), values, [*traits, key]).selectExpr("*", "FALSE AS is_peer")
-    placed = running_totals(stack([newcomers, peers]), group, ["value", "is_peer", key], ["peers", "amount", "defaults"])
+    order = ["value", "is_peer", key]
+    placed = running_totals(stack([newcomers, peers]), group, order, ["peers", "amount", "defaults"])
     return placed.where("NOT is_peer").selectExpr(
         key,
         f"{pick(features, 'position')} AS feature",

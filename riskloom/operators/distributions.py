@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.numeric import finite
 from riskloom.functions.sql_text import literal, pick
 from riskloom.operators.ordering import over
+from riskloom.operators.quantiles import QUARTILES
 from riskloom.operators.reshaping import aggregate, cells
 from riskloom.sources.tables import small_table
 
@@ -93,11 +94,11 @@ def box_plot(figures: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     with_quartiles = figures.selectExpr(
         *by,
         f"double({value}) AS value",
-        *[f"percentile({value}, {p}D) {over(by)} AS {name}" for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75))],
+        *[f"percentile({value}, {literal(level)}) {over(by)} AS {name}" for name, level in QUARTILES.items()],
     ).selectExpr("*", f"value BETWEEN q1 - {reach} AND q3 + {reach} AS inside")
     return aggregate(
         with_quartiles,
-        [*by, "q1", "median", "q3"],
+        [*by, *QUARTILES],
         "count(value) AS value_count",
         "least(min(IF(inside, value, NULL)), q1) AS whisker_low",
         "greatest(max(IF(inside, value, NULL)), q3) AS whisker_high",

@@ -60,7 +60,8 @@ def roc_auc(scores: DataFrame, by: Sequence[str]) -> DataFrame:
 def fold_and_overall_auc(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """:func:`roc_auc` for each ``fold``, and for all folds pooled under a null fold."""
     in_folds = scores.where("fold IS NOT NULL")
-    return roc_auc(in_folds.selectExpr(*by, "target", "probability", "explode(array(fold, NULL)) AS fold"), [*by, "fold"])
+    twice = in_folds.selectExpr(*by, "target", "probability", "explode(array(fold, NULL)) AS fold")
+    return roc_auc(twice, [*by, "fold"])
 
 
 def approx_roc_auc(scores: DataFrame, by: Sequence[str]) -> DataFrame:

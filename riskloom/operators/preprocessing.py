@@ -111,15 +111,18 @@ def _scaling(name: str, figures: Row | None) -> FeatureScaling:
         return FeatureScaling(name)
     rows, shift = figures.size + figures.gaps, figures.median - figures.mean
     spread = figures.spread + figures.size * figures.gaps / rows * shift * shift
-    return FeatureScaling(name, figures.median, figures.mean + shift * figures.gaps / rows, math.sqrt(spread / rows) or 1.0)
+    mean = figures.mean + shift * figures.gaps / rows
+    return FeatureScaling(name, figures.median, mean, math.sqrt(spread / rows) or 1.0)
 
 
 def scaled_vector(values: str, preprocessing: Preprocessing) -> str:
     """An array of raw values, in the order of the preprocessing, filled and standardised."""
-    fill, mean, scale = (
-        f"double({pick([getattr(feature, field) for feature in preprocessing], 'at')})" for field in ("fill", "mean", "scale")
-    )
-    return f"transform({values}, (value, at) -> coalesce((coalesce({finite('value')}, {fill}) - {mean}) / {scale}, 0D))"
+
+    def learned(field: str) -> str:
+        return f"double({pick([getattr(feature, field) for feature in preprocessing], 'at')})"
+
+    scaled = f"(coalesce({finite('value')}, {learned('fill')}) - {learned('mean')}) / {learned('scale')}"
+    return f"transform({values}, (value, at) -> coalesce({scaled}, 0D))"
 
 
 def scaled_columns(preprocessing: Preprocessing) -> str:

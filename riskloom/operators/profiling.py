@@ -162,11 +162,11 @@ def _sketch_columns(tables: Mapping[str, DataFrame], **statistics: Callable[[str
 
 def missing_profile(rows: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     """Per column: ``row_count``, ``missing_count`` and ``missing_pct``. Infinities count as present."""
-    names, floating = rows.columns if names is None else names, floating_columns(rows)
+    names = rows.columns if names is None else names
+    floating = set(floating_columns(rows))
     numbers = [quoted(name) if name in floating else f"IF({quoted(name)} IS NULL, NULL, 0D)" for name in names]
-    return aggregate(
-        cells(rows, numbers), ["position"], "count(*) AS row_count", f"count_if({present('value')} IS NULL) AS missing_count"
-    ).selectExpr(
+    gaps = f"count_if({present('value')} IS NULL) AS missing_count"
+    return aggregate(cells(rows, numbers), ["position"], "count(*) AS row_count", gaps).selectExpr(
         f"{pick(names, 'position')} AS column_name",
         "row_count",
         "missing_count",
@@ -220,4 +220,5 @@ def missing_patterns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     counted = for_each_table(tables, patterns)
     sizes = aggregate(counted, ["table_name"], "sum(row_count) AS table_rows")
-    return counted.join(F.broadcast(sizes), "table_name").selectExpr(*counted.columns, "row_count / table_rows AS share")
+    with_sizes = counted.join(F.broadcast(sizes), "table_name")
+    return with_sizes.selectExpr(*counted.columns, "row_count / table_rows AS share")

@@ -33,6 +33,7 @@ def describe(values: DataFrame, by: Sequence[str], quantiles: Mapping[str, float
     placed = values.selectExpr("*", f"{_BUCKET} AS bucket")
     outline = F.broadcast(checkpointed(_outline(placed, by, list(quantiles.values()))))
     located = placed.join(outline, list(by)).selectExpr("*", "try_element_at(starts, bucket) AS start")
+    # All values outside the wanted buckets fall together in one row per group, where they only add to the spread.
     details = aggregate(
         located.selectExpr("*", "IF(start IS NULL, NULL, value) AS candidate"),
         [*by, "start", "candidate"],
@@ -43,7 +44,8 @@ def describe(values: DataFrame, by: Sequence[str], quantiles: Mapping[str, float
 
     def quantile(probability: float) -> str:
         position = f"({literal(probability)} * (size - 1))"
-        lower, upper = (f"max(IF(start + frequency_before <= {end}({position}), candidate, NULL))" for end in ("floor", "ceil"))
+        lower = f"max(IF(start + frequency_before <= floor({position}), candidate, NULL))"
+        upper = f"max(IF(start + frequency_before <= ceil({position}), candidate, NULL))"
         return present(f"IF({lower} = {upper}, {lower}, {lower} + ({upper} - {lower}) * ({position} % 1))")
 
     return aggregate(

@@ -55,7 +55,8 @@ def kept_by_undersampling(
             limits = strategy
         else:
             limits = dict.fromkeys(counts, int(min(counts.values(), default=0) / wanted_ratio(strategy)))
-        return {value: [limit, counts[value] - limit] for value, limit in limits.items() if limit < counts.get(value, 0)}
+        surplus = {value: counts.get(value, 0) - limit for value, limit in limits.items()}
+        return {value: [limits[value], dropped] for value, dropped in surplus.items() if dropped > 0}
 
     return f"({random_parts(rows, key, sizes, seed, 'undersample', label)} = 1)"
 

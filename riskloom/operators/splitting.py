@@ -80,7 +80,7 @@ def _tickets_at(
 
 
 def with_holdout(rows: DataFrame, key: str, test_share: float = TEST_SHARE, seed: int = SPLIT_SEED) -> DataFrame:
-    """Add ``data_split``: ``test`` for the given share of the rows, taken up to a whole row, and ``train`` otherwise."""
+    """Add ``data_split``: ``test`` for ceil(share × rows) random rows and ``train`` for the others."""
 
     def sizes(counts: Mapping[int, int]) -> dict[int, list[int]]:
         held_out = {stratum: math.ceil(count * Fraction(str(test_share))) for stratum, count in counts.items()}
@@ -100,7 +100,9 @@ def held_out_rows(rows: DataFrame) -> DataFrame:
     return rows.where(IS_HELD_OUT)
 
 
-def with_folds(rows: DataFrame, key: str, folds: int, stratify_by: str | None = None, seed: int = FOLD_SEED) -> DataFrame:
+def with_folds(
+    rows: DataFrame, key: str, folds: int, stratify_by: str | None = None, seed: int = FOLD_SEED
+) -> DataFrame:
     """Add ``fold``, from 1. Fold sizes differ by one at most, in total and within each class of ``stratify_by``."""
 
     def sizes(counts: Mapping[int, int]) -> dict[int, list[int]]:

@@ -49,7 +49,8 @@ def sweep_thresholds(scores: DataFrame, by: Sequence[str], grid: ThresholdGrid =
     tallies = aggregate(counts, by, "collect_list(struct(reached, positives, negatives)) AS tallies")
 
     def total(outcome: str, comparison: str) -> str:
-        return f"aggregate(tallies, 0L, (so_far, tally) -> so_far + IF(tally.reached {comparison} step, tally.{outcome}, 0))"
+        counted = f"IF(tally.reached {comparison} step, tally.{outcome}, 0)"
+        return f"aggregate(tallies, 0L, (so_far, tally) -> so_far + {counted})"
 
     return tallies.selectExpr("*", f"explode(sequence(0, {grid.size - 1})) AS step").selectExpr(
         *by,
@@ -62,7 +63,9 @@ def sweep_thresholds(scores: DataFrame, by: Sequence[str], grid: ThresholdGrid =
     )
 
 
-def best_thresholds(sweep: DataFrame, by: Sequence[str], metrics: Sequence[str], stakes: Stakes = Stakes()) -> DataFrame:
+def best_thresholds(
+    sweep: DataFrame, by: Sequence[str], metrics: Sequence[str], stakes: Stakes = Stakes()
+) -> DataFrame:
     """Per group and ``metric``: the best ``threshold``, the lowest on a tie, and the ``metric_value`` there."""
     choices = [
         struct_of(

@@ -11,14 +11,17 @@ from riskloom.operators.encoding import CategoryEncoding, indicator_name_report
 from riskloom.operators.profiling import infinity_profile, missing_profile
 from riskloom.operators.reshaping import category_counts, for_each_table, keep_columns
 from riskloom.parallel import map_concurrently
-from riskloom.sources.schemas import APPLICANT, EARLIER_LOAN, LABEL, LOAN_TABLES, OUTSIDE_CREDIT, TABLES_WITH_TEXT
-from riskloom.sources.tables import read_table, read_tables, small_table, write_table
+from riskloom.sources.files import is_same_folder
+from riskloom.sources.schemas import APPLICANT, ID_COLUMNS, LABEL, LOAN_TABLES, TABLES_WITH_TEXT
+from riskloom.sources.tables import read_table, read_tables, small_table, write_output, write_table
 from riskloom.workspace import checkpointed, output_folder
 
 
 def drop_degenerate_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every loan table without its empty and constant columns, and report the verdict on each column."""
     folder = output_folder(spark, output_dir, "informative_columns")
+    if is_same_folder(spark, folder, data_dir):
+        raise ValueError("The narrowed tables keep their names, so they need a folder other than the input's.")
 
     def narrow(table: str) -> list[tuple[str, str, str]]:
         rows, outcomes = cleaning.drop_degenerate_columns(read_table(spark, data_dir, table))
@@ -38,17 +41,19 @@ def drop_sparse_columns(
     report = sparsity_report(table, max_missing_pct)
     verdicts = report.collect()
     narrowed = keep_columns(table, [APPLICANT, LABEL, *(row.feature for row in verdicts if row.kept)])
-    write_table(narrowed, output_folder(spark, output_dir, "well_filled_features"), "well_filled_features")
+    write_output(narrowed, output_dir, "well_filled_features")
     return small_table(spark, verdicts, report.schema.toDDL())
 
 
-def missing_rate_box(spark: SparkSession, data_dir: str, max_missing_pct: float = cleaning.MAX_MISSING_PCT) -> DataFrame:
+def missing_rate_box(
+    spark: SparkSession, data_dir: str, max_missing_pct: float = cleaning.MAX_MISSING_PCT
+) -> DataFrame:
     """Give box-plot figures for the features' missing percentages, before and after the sparse ones are dropped."""
     table = feature_matrix(read_tables(spark, data_dir))
     stages = f"IF({cleaning.is_well_filled(max_missing_pct)}, array('all', 'filtered'), array('all'))"
     counts = missing_profile(table, feature_names(table)).selectExpr("*", f"explode({stages}) AS stage")
     # Drawn on counts, where the fences are exact, and turned into percentages afterwards.
-    box = box_plot(counts, ["stage", "row_count"], "missing_count").withColumnRenamed("median", "median_pct")
+    box = box_plot(counts, ["stage", "row_count"], "missing_count").withColumnRenamed("median_value", "median_pct")
     figures = ("q1", "median_pct", "q3", "whisker_low", "whisker_high")
     percentages = [f"try_divide(100 * {name}, row_count) AS {name}" for name in figures]
     return box.selectExpr("stage", "value_count AS feature_count", *percentages, "outlier_count")
@@ -57,7 +62,7 @@ def missing_rate_box(spark: SparkSession, data_dir: str, max_missing_pct: float
 def infinity_cleanup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the wide table with the infinities of zero denominators blanked, and report the gaps that this leaves."""
     table = checkpointed(feature_matrix(read_tables(spark, data_dir)))
-    write_table(cleaning.infinity_to_null(table), output_folder(spark, output_dir, "finite_features"), "finite_features")
+    write_output(cleaning.infinity_to_null(table), output_dir, "finite_features")
     return infinity_profile(table, feature_names(table)).withColumnRenamed("column_name", "feature")
 
 
@@ -79,4 +84,4 @@ def sanitize_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coerce_numeric(spark: SparkSession, data_dir: str, table: str = "bureau_balance") -> DataFrame:
     """Convert all columns of a table but its ids to doubles, turning text that is no number into null."""
-    return cleaning.coerce_numeric(read_table(spark, data_dir, table), excluding=(APPLICANT, OUTSIDE_CREDIT, EARLIER_LOAN))
+    return cleaning.coerce_numeric(read_table(spark, data_dir, table), excluding=ID_COLUMNS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.features.applications import feature_names
 from riskloom.features.matrix import encoded_feature_matrix, feature_matrix
-from riskloom.functions.metrics import COST, SCORECARD_METRICS
+from riskloom.functions.metrics import CONFUSION_COUNTS, COST, SCORECARD_METRICS
 from riskloom.functions.sql_text import literal
 from riskloom.modelling.experiments import MODEL_FAMILIES, ExperimentStore, RunSettings, compare_families
 from riskloom.modelling.risk_model import RiskModel
@@ -22,16 +22,14 @@ from riskloom.sources.tables import read_table, read_tables, small_table, table_
 from riskloom.tracking.registry import read_champion
 from riskloom.workspace import checkpointed, output_folder
 
-_COUNTS = ("tn", "fp", "fn", "tp")
-
 
 def run_experiment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: RunSettings = RunSettings()
 ) -> DataFrame:
     """Tune, threshold and evaluate three model families on the champion's features.
 
-    ``output_dir`` is the experiment store. Each call appends a parent run with one child per family, saves the best model
-    of each, and registers it as the next version of its name.
+    ``output_dir`` is the experiment store. Each call appends a parent run with one child per family, saves the best
+    model of each, and registers it as the next version of its name.
     """
     features = read_champion(spark, data_dir).columns
     labelled = feature_matrix(read_tables(spark, data_dir)).where(f"{LABEL} IS NOT NULL")
@@ -45,8 +43,8 @@ def run_experiment(
             json.dumps(run.params),
             run.model.threshold,
             run.train[COST],
-            sum(run.test[count] for count in _COUNTS),
-            *(run.test[figure] for figure in (*_COUNTS, *SCORECARD_METRICS)),
+            sum(run.test[count] for count in CONFUSION_COUNTS),
+            *(run.test[figure] for figure in (*CONFUSION_COUNTS, *SCORECARD_METRICS)),
         )
         for run in runs
     ]
@@ -65,26 +63,38 @@ def raw_tables_to_decisions(
 ) -> DataFrame:
     """Build and select features, train and threshold a model, then decide every new application with it.
 
-    The feature table and the model are stored in ``output_dir`` as they are finished. Called again with the same folder,
-    the job goes on from them; use a new folder for new data.
+    The feature table and the model are stored in ``output_dir`` as they are finished. Called again with the same
+    folder, the job goes on from them; use a new folder for new data.
     """
     if family not in MODEL_FAMILIES:
         raise ValueError(f"Unknown model family {family!r}; choose from {', '.join(MODEL_FAMILIES)}.")
     folder = output_folder(spark, output_dir, "decisions")
-    if not is_finished(spark, table_path(folder, FINAL_TABLE)):
-        write_table(select_features(encoded_feature_matrix(read_tables(spark, data_dir)), rules).table, folder, FINAL_TABLE)
-    table = read_table(spark, folder, FINAL_TABLE)
+    table = _saved_feature_table(spark, data_dir, folder, rules)
     labelled = with_holdout(table.where(f"{LABEL} IS NOT NULL"), APPLICANT)
-    train, test = training_rows(labelled), held_out_rows(labelled)
+    model = _saved_model(ExperimentStore(spark, folder), labelled, family)
 
-    store = ExperimentStore(spark, folder)
-    if not store.registry.exists():
-        settings = RunSettings(run_type="production")
-        store.record(settings, compare_families(train, test, feature_names(table), settings, {family: MODEL_FAMILIES[family]}))
-    model = RiskModel.load(spark, store.model_folder(store.registry.entries().select("run_id").first().run_id))
-
-    threshold, auc = literal(model.threshold), literal(roc_auc(model.score(test), []).first().auc)
-    decisions = with_decisions(model.score(table.where(f"{LABEL} IS NULL")), "probability", threshold).selectExpr(
-        APPLICANT, "probability", f"double({threshold}) AS threshold", "prediction", f"double({auc}) AS holdout_auc"
+    auc = roc_auc(model.score(held_out_rows(labelled)), []).first().auc
+    scored = model.score(table.where(f"{LABEL} IS NULL")).selectExpr(
+        APPLICANT, "probability", f"double({literal(model.threshold)}) AS threshold"
     )
-    return write_table(decisions, folder, "decisions")
+    decisions = with_decisions(scored, "probability", "threshold").drop("predicted_class")
+    return write_table(decisions.selectExpr("*", f"double({literal(auc)}) AS holdout_auc"), folder, "decisions")
+
+
+def _saved_feature_table(spark: SparkSession, data_dir: str, folder: str, rules: SelectionRules) -> DataFrame:
+    """The final feature table, built unless an earlier call finished it."""
+    if not is_finished(spark, table_path(folder, FINAL_TABLE)):
+        selection = select_features(encoded_feature_matrix(read_tables(spark, data_dir)), rules)
+        write_table(selection.table, folder, FINAL_TABLE)
+    return read_table(spark, folder, FINAL_TABLE)
+
+
+def _saved_model(store: ExperimentStore, labelled: DataFrame, family: str) -> RiskModel:
+    """The production model as reloaded from the store, trained and recorded unless an earlier call did that."""
+    settings = RunSettings(run_type="production")
+    name = settings.model_name(family)
+    if not store.registry.has(name):
+        train, test = training_rows(labelled), held_out_rows(labelled)
+        runs = compare_families(train, test, feature_names(labelled), settings, {family: MODEL_FAMILIES[family]})
+        store.record(settings, runs)
+    return store.load_model(name)

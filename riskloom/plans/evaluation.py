@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.metrics import COST, SCORECARD_METRICS, THRESHOLD_METRICS, Stakes
+from riskloom.functions.metrics import CONFUSION_COUNTS, COST, SCORECARD_METRICS, THRESHOLD_METRICS, Stakes
 from riskloom.operators import evaluation
 from riskloom.operators.cleaning import nan_to_null
 from riskloom.operators.evaluation import confusion_counts, with_metrics
@@ -16,7 +16,6 @@ from riskloom.tracking.runs import THRESHOLD_METRIC, logged_metric
 
 _RUN = ("run_id",)
 _RUN_AND_SPLIT = ("run_id", "data_split")
-_COUNTS = ("tn", "fp", "fn", "tp")
 _THRESHOLD_PCT = "int(rint(100 * threshold)) AS threshold_pct"
 
 
@@ -27,7 +26,8 @@ def confusion_costs(spark: SparkSession, data_dir: str, stakes: Stakes = Stakes(
 
 def model_scorecard(spark: SparkSession, data_dir: str, stakes: Stakes = Stakes()) -> DataFrame:
     """Give each run's seven evaluation metrics from its untuned 0/1 predictions."""
-    return with_metrics(confusion_counts(_scores(spark, data_dir), _RUN_AND_SPLIT), SCORECARD_METRICS, stakes).drop(*_COUNTS)
+    counts = confusion_counts(_scores(spark, data_dir), _RUN_AND_SPLIT)
+    return with_metrics(counts, SCORECARD_METRICS, stakes).drop(*CONFUSION_COUNTS)
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,19 +45,20 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def threshold_sweep(spark: SparkSession, data_dir: str, stakes: Stakes = Stakes()) -> DataFrame:
     """Give each run's confusion counts and eight metrics at every threshold from 10% to 99%."""
     sweep = sweep_thresholds(_scores(spark, data_dir), _RUN_AND_SPLIT)
-    return with_metrics(sweep.selectExpr(*_RUN_AND_SPLIT, _THRESHOLD_PCT, *_COUNTS), THRESHOLD_METRICS, stakes)
+    return with_metrics(sweep.selectExpr(*_RUN_AND_SPLIT, _THRESHOLD_PCT, *CONFUSION_COUNTS), THRESHOLD_METRICS, stakes)
 
 
 def best_threshold(spark: SparkSession, data_dir: str, stakes: Stakes = Stakes()) -> DataFrame:
     """Find each run's best threshold on its training scores, for business cost and seven other metrics."""
-    return best_thresholds(sweep_thresholds(training_rows(_scores(spark, data_dir)), _RUN), _RUN, THRESHOLD_METRICS, stakes)
+    return best_thresholds(_training_sweep(spark, data_dir), _RUN, THRESHOLD_METRICS, stakes)
 
 
 def threshold_neighbourhood(spark: SparkSession, data_dir: str, steps: int = 2, stakes: Stakes = Stakes()) -> DataFrame:
     """Show the confusion counts at and near each run's cheapest threshold, to see how much the choice matters."""
-    sweep = with_steps_from_best(sweep_thresholds(training_rows(_scores(spark, data_dir)), _RUN), _RUN, COST, stakes)
-    nearby = sweep.where(f"abs(steps_from_best) <= {steps}").selectExpr("run_id", _THRESHOLD_PCT, "steps_from_best", *_COUNTS)
-    return with_metrics(nearby, [COST], stakes)
+    sweep = with_steps_from_best(_training_sweep(spark, data_dir), _RUN, COST, stakes)
+    nearby = sweep.where(f"abs(steps_from_best) <= {steps}")
+    counts = nearby.selectExpr("run_id", _THRESHOLD_PCT, "steps_from_best", *CONFUSION_COUNTS)
+    return with_metrics(counts, [COST], stakes)
 
 
 def tuned_threshold_holdout(spark: SparkSession, data_dir: str, stakes: Stakes = Stakes()) -> DataFrame:
@@ -68,7 +69,7 @@ def tuned_threshold_holdout(spark: SparkSession, data_dir: str, stakes: Stakes =
         with_metrics(sweep.where("steps_from_best = 0"), [COST], stakes),
         ["run_id", "threshold"],
         f"max(IF({IS_TRAINING}, {COST}, NULL)) AS train_cost",
-        *[f"sum(IF({IS_HELD_OUT}, {count}, 0)) AS {count}" for count in _COUNTS],
+        *[f"sum(IF({IS_HELD_OUT}, {count}, 0)) AS {count}" for count in CONFUSION_COUNTS],
         f"max(IF({IS_HELD_OUT}, {COST}, NULL)) AS test_cost",
     )
     untuned = with_metrics(confusion_counts(held_out_rows(scores), _RUN), [COST], stakes)
@@ -85,3 +86,7 @@ def apply_model_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "model_scores")
+
+
+def _training_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sweep_thresholds(training_rows(_scores(spark, data_dir)), _RUN)

@@ -83,7 +83,7 @@ def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each column of the new applications has drifted from those that the models learned from."""
     past, new = read_tables(spark, data_dir, APPLICATION_TABLES).values()
     report = column_drift(past, new, [name for name in new.columns if name != APPLICANT])
-    return report.withColumnsRenamed({"past_missing_share": "train_missing_share", "new_missing_share": "test_missing_share"})
+    return report.toDF("column_name", "kind", "train_missing_share", "test_missing_share", "distance")
 
 
 def peer_group_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,7 @@ from riskloom.operators import rollup
 from riskloom.operators.encoding import learn_vocabulary
 from riskloom.operators.reshaping import for_each_table, keep_columns
 from riskloom.sources.schemas import APPLICANT, EARLIER_LOAN, OUTSIDE_CREDIT
-from riskloom.sources.tables import read_table, read_tables, write_table
-from riskloom.workspace import output_folder
+from riskloom.sources.tables import read_table, read_tables, write_output
 
 _HISTORIES_WITH_CATEGORIES = ("bureau", "previous_application", "pos_cash_balance", "credit_card_balance")
 
@@ -22,28 +21,30 @@ def feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None =
     Like the jobs for its parts, this stores a column for every category found and returns the columns with fixed names.
     """
     tables = read_tables(spark, data_dir)
-    stored = _store(matrix.encoded_feature_matrix(tables), output_dir, "feature_matrix")
+    stored = write_output(matrix.encoded_feature_matrix(tables), output_dir, "feature_matrix")
     return keep_columns(stored, matrix.feature_matrix(tables).columns)
 
 
 def application_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean labelled and new applications, add five affordability ratios and store the encoded table."""
     applications = read_applications(spark, data_dir)
-    _store(encoded_application_features(applications), output_dir, "application_features")
+    write_output(encoded_application_features(applications), output_dir, "application_features")
     return numeric_application_features(applications)
 
 
 def credit_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each outside credit the span, length and status shares of its monthly history."""
     credits, months = read_tables(spark, data_dir, ("bureau", "bureau_balance")).values()
-    return histories.with_month_summary(credits.select(OUTSIDE_CREDIT, APPLICANT), histories.credit_month_summary(months))
+    summary = histories.credit_month_summary(months)
+    return histories.with_month_summary(credits.select(OUTSIDE_CREDIT, APPLICANT), summary)
 
 
 def bureau_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Summarise and store each applicant's credits at other lenders: all, active and closed."""
     credits, months = read_tables(spark, data_dir, ("bureau", "bureau_balance")).values()
     summary = histories.credit_month_summary(months, learn_vocabulary(months))
-    stored = _store(histories.bureau_features(credits, summary, learn_vocabulary(credits)), output_dir, "bureau_features")
+    features = histories.bureau_features(credits, summary, learn_vocabulary(credits))
+    stored = write_output(features, output_dir, "bureau_features")
     return keep_columns(stored, histories.bureau_features(credits, summary).columns)
 
 
@@ -61,7 +62,8 @@ def previous_application_features(spark: SparkSession, data_dir: str, output_dir
 
 def pos_cash_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Summarise and store each applicant's monthly goods and cash loan records."""
-    return _store_with_categories(histories.pos_cash_features, read_table(spark, data_dir, "pos_cash_balance"), output_dir)
+    months = read_table(spark, data_dir, "pos_cash_balance")
+    return _store_with_categories(histories.pos_cash_features, months, output_dir)
 
 
 def payment_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +74,7 @@ def payment_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
 def installment_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Summarise and store how each applicant pays instalments."""
     features = histories.installment_features(read_table(spark, data_dir, "installments_payments"))
-    return _store(features, output_dir, "installment_features")
+    return write_output(features, output_dir, "installment_features")
 
 
 def credit_card_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -87,10 +89,7 @@ def category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_each_table(tables, lambda rows: rollup.category_shares(rows, APPLICANT))
 
 
-def _store(features: DataFrame, output_dir: str | None, name: str) -> DataFrame:
-    return write_table(features, output_folder(features.sparkSession, output_dir, name), name)
-
-
 def _store_with_categories(recipe: Callable[..., DataFrame], history: DataFrame, output_dir: str | None) -> DataFrame:
-    stored = _store(recipe(history, learn_vocabulary(history)), output_dir, recipe.__name__)
+    """Store a rollup, under the recipe's name, with every category found; return its columns with fixed names."""
+    stored = write_output(recipe(history, learn_vocabulary(history)), output_dir, recipe.__name__)
     return keep_columns(stored, recipe(history).columns)

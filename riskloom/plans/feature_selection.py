@@ -10,7 +10,7 @@ from riskloom.modelling.selection import MAX_CORRELATION, SelectionRules, select
 from riskloom.operators.ordering import top_per_group
 from riskloom.operators.reshaping import keep_columns
 from riskloom.sources.schemas import APPLICANT, LABEL
-from riskloom.sources.tables import read_tables, small_table, write_table
+from riskloom.sources.tables import read_tables, small_table, write_output, write_table
 from riskloom.tracking.registry import mean_split_counts, read_registry
 from riskloom.workspace import checkpointed, output_folder
 
@@ -41,10 +41,11 @@ def prune_correlated(
 ) -> DataFrame:
     """Drop the less important of every two served features that are strongly correlated, and store the rest."""
     importance = {name.lower(): splits for name, splits in mean_split_counts(read_registry(spark, data_dir)).collect()}
-    table = checkpointed(keep_columns(feature_matrix(read_tables(spark, data_dir)), [APPLICANT, LABEL, *sorted(importance)]))
+    wide_table = feature_matrix(read_tables(spark, data_dir))
+    table = checkpointed(keep_columns(wide_table, [APPLICANT, LABEL, *sorted(importance)]))
     rivals = stronger_rivals(table, importance, limit)
     pruned = table.drop(*(name for name, winners in rivals.items() if winners))
-    write_table(pruned, output_folder(spark, output_dir, "pruned_features"), "pruned_features")
+    write_output(pruned, output_dir, "pruned_features")
     rows = [(name, importance[name], len(winners), not winners) for name, winners in rivals.items()]
     return small_table(spark, rows, "feature string, mean_importance double, lost_pairs bigint, kept boolean")
 
@@ -54,8 +55,8 @@ def select_model_features(
 ) -> DataFrame:
     """Go from the raw loan tables to the final feature table, and say what became of each feature.
 
-    A second cross-validation, on the selected features alone, shows what the narrowing has cost. The stored report covers
-    every encoded category too; the result covers the features with fixed names.
+    A second cross-validation, on the selected features alone, shows what the narrowing has cost. The stored report
+    covers every encoded category too; the result covers the features with fixed names.
     """
     folder = output_folder(spark, output_dir, FINAL_TABLE)
     tables = read_tables(spark, data_dir)

@@ -24,9 +24,11 @@ def ingest_loan_files(
 ) -> DataFrame:
     """Store the eight CSV loan files as typed tables and report what arrived, column by column.
 
-    ``data_dir`` holds ``<table>.csv``, in any case, as a file or a folder of parts. The report is taken from the stored
-    tables. Its ``value_total``, the sum of absolute values or of text lengths, is a checksum to compare with the sender's.
-    Many tasks can share one file of a table that has no text or is listed in ``single_line_tables``.
+    ``data_dir`` holds ``<table>.csv``, in upper or lower case, as a file or a folder of parts. Many tasks can share
+    one file of a table that has no text or is listed in ``single_line_tables``.
+
+    The report is taken from the stored tables. Its ``value_total``, the sum of absolute values or of text lengths, is
+    a checksum to compare with the sender's.
     """
     folder = output_folder(spark, output_dir, "loan_tables")
     delivered = {name.lower(): name for name in names_in(spark, data_dir)}
@@ -41,7 +43,7 @@ def ingest_loan_files(
     return for_each_table(dict(zip(LOAN_TABLES, map_concurrently(spark, ingest, LOAN_TABLES))), _control_totals)
 
 
-def column_descriptions(spark: SparkSession, data_dir: str, source_file: str = APPLICATION_FILES) -> DataFrame:
+def data_dictionary(spark: SparkSession, data_dir: str, source_file: str = APPLICATION_FILES) -> DataFrame:
     """Look up what the columns of one source file mean in the delivered column dictionary."""
     return read_column_descriptions(spark, f"{data_dir}/{DICTIONARY_FILE}", source_file)
 
@@ -54,5 +56,9 @@ def _control_totals(rows: DataFrame) -> DataFrame:
         return f"coalesce(sum(abs(double({size}))), 0D)"
 
     return per_column(
-        rows, rows.columns, row_count=lambda _: "count(*)", null_count="count(*) - count({})".format, value_total=value_total
+        rows,
+        rows.columns,
+        row_count=lambda _: "count(*)",
+        null_count="count(*) - count({})".format,
+        value_total=value_total,
     )

@@ -15,7 +15,7 @@ def inspect_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_column_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the quartiles of every numeric column to within 0.1% of its rows, in one pass that shuffles no values."""
+    """Estimate the quartiles of every numeric column to within 0.1% of its rows, without shuffling any value."""
     return profiling.approx_quartiles(read_tables(spark, data_dir))
 
 
@@ -44,6 +44,8 @@ def category_samples(spark: SparkSession, data_dir: str, count: int = 5) -> Data
     return profiling.category_samples(read_tables(spark, data_dir, TABLES_WITH_TEXT), count)
 
 
-def head_rows(spark: SparkSession, data_dir: str, table: str = "installments_payments", count: int = 10_000) -> DataFrame:
+def head_rows(
+    spark: SparkSession, data_dir: str, table: str = "installments_payments", count: int = 10_000
+) -> DataFrame:
     """Cut a repeatable extract from a table for debugging."""
     return ordering.head_rows(nan_to_null(read_table(spark, data_dir, table)), count)

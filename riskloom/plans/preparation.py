@@ -15,7 +15,7 @@ from riskloom.operators.reshaping import keep_columns, stack
 from riskloom.operators.splitting import TEST_SHARE, training_rows, with_folds, with_holdout
 from riskloom.parallel import map_concurrently
 from riskloom.sources.schemas import APPLICANT, LABEL
-from riskloom.sources.tables import read_table, write_table
+from riskloom.sources.tables import read_table, write_output, write_table
 from riskloom.workspace import output_folder
 
 
@@ -57,7 +57,8 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardise all applications with the means and deviations of the labelled ones."""
     rows = model_inputs(read_applications(spark, data_dir)).selectExpr("*", f"{LABEL} IS NOT NULL AS labelled")
     features = feature_names(rows)
-    return keep_columns(standardise(rows, features, learn_from=rows.where("labelled")), [APPLICANT, "labelled", *features])
+    scaled = standardise(rows, features, learn_from=rows.where("labelled"))
+    return keep_columns(scaled, [APPLICANT, "labelled", *features])
 
 
 def kfold_assign(spark: SparkSession, data_dir: str, folds: int = IMPORTANCE_FOLDS) -> DataFrame:
@@ -103,7 +104,9 @@ def approx_minority_neighbours(
     return _minority_neighbours(spark, data_dir, recall)
 
 
-def smote_oversample(spark: SparkSession, data_dir: str, output_dir: str | None = None, strategy: str = "auto") -> DataFrame:
+def smote_oversample(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strategy: str = "auto"
+) -> DataFrame:
     """Store a scaled training set whose classes are balanced by synthetic rows, and return those rows."""
     rows, features = read_training_inputs(spark, data_dir)
     points = scaled_points(rows, learn_preprocessing(rows, features))
@@ -113,7 +116,7 @@ def smote_oversample(spark: SparkSession, data_dir: str, output_dir: str | None
         *synthetic.drop("vector").columns,
         *[f"vector[{position}] AS {quoted(name)}" for position, name in enumerate(features)],
     )
-    stored = write_table(balanced, output_folder(spark, output_dir, "oversampled"), "oversampled")
+    stored = write_output(balanced, output_dir, "oversampled")
     return stored.where("synthetic_id IS NOT NULL").drop(APPLICANT)
 
 

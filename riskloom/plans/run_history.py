@@ -5,7 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.operators.ordering import first_per_key, number_rows
 from riskloom.sources.tables import read_table
 from riskloom.tracking import runs as tracked
-from riskloom.tracking.leaderboard import BEST_FIRST, CANDIDATE_COLUMNS, RANK_COLUMNS, SELECTION_KEYWORD, ranked_candidates
+from riskloom.tracking.leaderboard import (
+    BEST_FIRST,
+    CANDIDATE_COLUMNS,
+    RANK_COLUMNS,
+    SELECTION_KEYWORD,
+    ranked_candidates,
+)
 from riskloom.tracking.registry import ModelRegistry, read_registry, version_listing
 from riskloom.workspace import output_folder
 

@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.features.matrix import feature_matrix
 from riskloom.functions.numeric import finite, present
-from riskloom.functions.sql_text import literal, pick, quoted
+from riskloom.functions.sql_text import literal, pick, quoted, struct_of
+from riskloom.operators.cleaning import infinity_to_null
+from riskloom.operators.comparison import column_drift
 from riskloom.operators.ordering import top_per_group
-from riskloom.operators.reshaping import aggregate, cells, stack
+from riskloom.operators.reshaping import aggregate, cells, keep_columns, stack
 from riskloom.parallel import run_concurrently
 from riskloom.serving.models import LINEAR, ServedModel, latest_models, model_with_alias
 from riskloom.serving.requests import IS_VALID, judge_requests, with_feature_values
 from riskloom.serving.responses import DECISION_COLUMNS, EXPLANATION_COLUMNS, answer_requests, write_answers
-from riskloom.sources.schemas import APPLICANT, LOAN_TABLES
-from riskloom.sources.tables import read_table, read_tables, small_table, write_table
+from riskloom.sources.schemas import APPLICANT, LABEL, LOAN_TABLES
+from riskloom.sources.tables import read_table, read_tables, small_table, write_output, write_table
 from riskloom.tracking.registry import read_champion, read_registry
 from riskloom.workspace import checkpointed, output_folder
 
@@ -22,7 +24,8 @@ from riskloom.workspace import checkpointed, output_folder
 def validate_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every request against the champion's features; store the valid ones, and the others with their reason."""
     folder = output_folder(spark, output_dir, "validated_requests")
-    judged = checkpointed(judge_requests(_requests(spark, data_dir), read_champion(spark, data_dir).names).drop("members"))
+    names = read_champion(spark, data_dir).names
+    judged = checkpointed(judge_requests(_requests(spark, data_dir), names).drop("members"))
     stored = run_concurrently(
         spark,
         lambda: write_table(judged.where(IS_VALID), folder, "valid_requests"),
@@ -34,11 +37,12 @@ def validate_requests(spark: SparkSession, data_dir: str, output_dir: str | None
 def parse_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the valid requests as a table with one numeric column per served feature, and list their values."""
     names = read_champion(spark, data_dir).names
-    columns = [f"{present(f'feature_values[{at}]')} AS {quoted(name)}" for at, name in enumerate(names)]
-    parsed = _valid_requests(spark, data_dir, names).selectExpr("request_id", *columns)
-    stored = write_table(parsed, output_folder(spark, output_dir, "parsed_requests"), "parsed_requests")
+    stored = write_output(_request_table(spark, data_dir, names), output_dir, "parsed_requests")
     return cells(stored, list(map(quoted, names)), ["request_id"]).selectExpr(
-        "request_id", f"{pick(names, 'position')} AS feature", "position + 1 AS feature_position", "value AS feature_value"
+        "request_id",
+        f"{pick(names, 'position')} AS feature",
+        "position + 1 AS feature_position",
+        "value AS feature_value",
     )
 
 
@@ -59,8 +63,12 @@ def score_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = read_registry(spark, data_dir)
     names = model_with_alias(registry).names
     requests = checkpointed(_valid_requests(spark, data_dir, names))
+
+    def score(model: ServedModel) -> DataFrame:
+        return model.with_scores(model.with_inputs(requests, names))
+
     schema = "class_1 double, predicted_class int, prediction string"
-    return _for_each_model(spark, latest_models(registry), lambda model: model.with_scores(model.with_inputs(requests, names)), schema)
+    return _for_each_model(spark, latest_models(registry), score, schema)
 
 
 def explain_linear_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,10 +97,9 @@ def explain_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_new_applications(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, registry_dir: str | None = None
 ) -> DataFrame:
-    """Build the champion's features for every new application from the raw tables, decide it and store the decisions."""
+    """Build the champion's features for every new application from the raw tables, and store its decision."""
     model = read_champion(spark, registry_dir or data_dir)
-    tables = read_tables(spark, data_dir, [name for name in LOAN_TABLES if name != "application_train"])
-    decisions = model.with_scores(model.with_table_inputs(feature_matrix(tables))).selectExpr(
+    decisions = _scored_new_applications(spark, data_dir, model).selectExpr(
         APPLICANT,
         f"size(filter(feature_values, value -> {finite('value')} IS NULL)) AS filled_features",
         "class_0",
@@ -100,7 +107,42 @@ def score_new_applications(
         "predicted_class",
         "prediction",
     )
-    return write_table(decisions, output_folder(spark, output_dir, "decisions"), "decisions")
+    return write_output(decisions, output_dir, "decisions")
+
+
+def decision_reasons(spark: SparkSession, data_dir: str, count: int = 4) -> DataFrame:
+    """Name the features that pushed each new application furthest towards its decision, for an adviser to cite.
+
+    They raised the risk of a rejected application and lowered that of an accepted one; ties go by name.
+    """
+    model = read_champion(spark, data_dir)
+    explained = model.with_attributions(_scored_new_applications(spark, data_dir, model))
+    reason = struct_of(
+        resistance="IF(predicted_class = 1, -attribution, attribution)",
+        feature=pick(model.names, "at"),
+        feature_value=finite("feature_values[at]"),
+        attribution="attribution",
+    )
+    supporting = f"filter(transform(shap_values, (attribution, at) -> {reason}), reason -> reason.resistance < 0)"
+    strongest = f"posexplode(slice(sort_array({supporting}), 1, {count})) AS (position, reason)"
+    return explained.selectExpr(APPLICANT, "prediction", strongest).selectExpr(
+        APPLICANT,
+        "prediction",
+        "position + 1 AS reason_rank",
+        "reason.feature",
+        "reason.feature_value",
+        "reason.attribution",
+    )
+
+
+def request_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each served feature in the valid requests has drifted from the labelled applications."""
+    model = read_champion(spark, data_dir)
+    labelled = feature_matrix(read_tables(spark, data_dir)).where(f"{LABEL} IS NOT NULL")
+    past = keep_columns(labelled, model.columns).toDF(*model.names)
+    new = _request_table(spark, data_dir, model.names)
+    report = column_drift(infinity_to_null(past), infinity_to_null(new), model.names).drop("kind")
+    return report.toDF("feature", "train_missing_share", "request_missing_share", "distance")
 
 
 def global_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,13 +169,28 @@ def _valid_requests(spark: SparkSession, data_dir: str, names: Sequence[str]) ->
     return with_feature_values(valid, names).select("request_id", "feature_values")
 
 
+def _request_table(spark: SparkSession, data_dir: str, names: Sequence[str]) -> DataFrame:
+    columns = [f"{present(f'feature_values[{at}]')} AS {quoted(name)}" for at, name in enumerate(names)]
+    return _valid_requests(spark, data_dir, names).selectExpr("request_id", *columns)
+
+
+def _scored_new_applications(spark: SparkSession, data_dir: str, model: ServedModel) -> DataFrame:
+    tables = read_tables(spark, data_dir, [name for name in LOAN_TABLES if name != "application_train"])
+    return model.with_scores(model.with_table_inputs(feature_matrix(tables)))
+
+
 def _for_each_model(
-    spark: SparkSession, models: Mapping[tuple[str, int], ServedModel], apply: Callable[[ServedModel], DataFrame], schema: str
+    spark: SparkSession,
+    models: Mapping[tuple[str, int], ServedModel],
+    apply: Callable[[ServedModel], DataFrame],
+    schema: str,
 ) -> DataFrame:
     """The results of all models under their name and version; no rows, in the given schema, if there is no model."""
     empty = small_table(spark, [], f"request_id bigint, model_name string, model_version int, {schema}")
     results = (
-        apply(model).selectExpr("*", f"{literal(name)} AS model_name", f"{version} AS model_version").select(empty.columns)
+        apply(model).selectExpr(
+            "*", f"{literal(name)} AS model_name", f"{version} AS model_version"
+        ).select(empty.columns)
         for (name, version), model in models.items()
     )
     return stack([empty, *results])

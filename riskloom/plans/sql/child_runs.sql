@@ -6,4 +6,5 @@ WITH parents AS (
 )
 SELECT child.experiment, parents.run_name AS parent_run_name, child.run_id, child.run_name AS model, child.start_time,
        child.run_status
-FROM parents JOIN experiment_runs child ON child.experiment = parents.experiment AND child.parent_run_id = parents.run_id
+FROM parents
+JOIN experiment_runs child ON child.experiment = parents.experiment AND child.parent_run_id = parents.run_id

@@ -1,2 +1,3 @@
-SELECT sk_id_curr, target, count(*) OVER () / (count(DISTINCT target) OVER () * count(*) OVER (PARTITION BY target)) AS weight
+SELECT sk_id_curr, target,
+       count(*) OVER () / (count(DISTINCT target) OVER () * count(*) OVER (PARTITION BY target)) AS weight
 FROM application_train

@@ -1,6 +1,7 @@
 WITH measured AS (
     SELECT *
-    FROM (SELECT target, days_birth / 365 AS age_years, COLUMNS('^(ext_source_.*|.*_percent|income_per_person|payment_rate)$')
+    FROM (SELECT target, days_birth / 365 AS age_years,
+                 COLUMNS('^(ext_source_.*|.*_percent|income_per_person|payment_rate)$')
           FROM {{application_features}} WHERE target IS NOT NULL)
     UNPIVOT (value FOR feature IN (COLUMNS(* EXCLUDE (target))))
     WHERE isfinite(value)
@@ -13,7 +14,8 @@ WITH measured AS (
     SELECT *, low - 3 * bandwidth + point_index * (high - low + 6 * bandwidth) / 199 AS x
     FROM (SELECT *, unnest(range(200))::INT AS point_index FROM curves)
 ), heights AS (
-    SELECT feature, target, point_index, bandwidth, x, avg(exp(-pow((x - value) / bandwidth, 2) / 2)) / sqrt(2 * pi()) AS height
+    SELECT feature, target, point_index, bandwidth, x,
+           avg(exp(-pow((x - value) / bandwidth, 2) / 2)) / sqrt(2 * pi()) AS height
     FROM points JOIN measured USING (feature, target)
     GROUP BY ALL
 )

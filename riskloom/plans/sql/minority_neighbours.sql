@@ -1,8 +1,10 @@
 WITH filled AS (
-    SELECT sk_id_curr, COLUMNS(* EXCLUDE (strategy, sk_id_curr)) AS 'x_\0' FROM {{impute_missing}} WHERE strategy = 'median'
+    SELECT sk_id_curr, COLUMNS(* EXCLUDE (strategy, sk_id_curr)) AS 'x_\0'
+    FROM {{impute_missing}} WHERE strategy = 'median'
 ), scaled AS (
     SELECT sk_id_curr,
-           coalesce((COLUMNS('^x_.*') - avg(COLUMNS('^x_.*')) OVER ()) / nullif(stddev_pop(COLUMNS('^x_.*')) OVER (), 0), 0)
+           coalesce((COLUMNS('^x_.*') - avg(COLUMNS('^x_.*')) OVER ())
+               / nullif(stddev_pop(COLUMNS('^x_.*')) OVER (), 0), 0)
                AS '\0'
     FROM filled
 ), minority AS MATERIALIZED (

@@ -1,5 +1,6 @@
 WITH payments AS (
-    SELECT COLUMNS('^(sk|num)_.*'), [x FOR x IN [COLUMNS('^(days|amt)_.*')] IF NOT isnan(x)][1] AS '\0' FROM installments_payments
+    SELECT COLUMNS('^(sk|num)_.*'), [x FOR x IN [COLUMNS('^(days|amt)_.*')] IF NOT isnan(x)][1] AS '\0'
+    FROM installments_payments
 )
 SELECT *,
        nullif(amt_payment / amt_instalment, 'NaN'::DOUBLE) AS payment_perc,

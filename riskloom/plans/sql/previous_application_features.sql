@@ -1,7 +1,8 @@
 WITH earlier AS (
     SELECT sk_id_curr, name_type_suite, name_yield_group,
            unnest(['all', 'state ' || name_contract_status]) AS segment,
-           [x FOR x IN [COLUMNS('^(amt_.*|hour_.*|rate_.*|days_decision|cnt_payment)$')::DOUBLE] IF NOT isnan(x)][1] AS '\0',
+           [x FOR x IN [COLUMNS('^(amt_.*|hour_.*|rate_.*|days_decision|cnt_payment)$')::DOUBLE] IF NOT isnan(x)][1]
+               AS '\0',
            nullif(amt_application / amt_credit, 'NaN'::DOUBLE) AS app_credit_perc
     FROM previous_application
 ), segments AS (

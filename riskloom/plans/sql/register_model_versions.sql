@@ -9,6 +9,7 @@ WITH fresh AS (
     UNION ALL
     SELECT run_id, model_name,
            (coalesce(highest, 0) + row_number() OVER (PARTITION BY model_name ORDER BY start_time, run_id))::INT, NULL
-    FROM fresh LEFT JOIN (SELECT model_name, max(model_version) AS highest FROM model_registry GROUP BY ALL) USING (model_name)
+    FROM fresh
+    LEFT JOIN (SELECT model_name, max(model_version) AS highest FROM model_registry GROUP BY ALL) USING (model_name)
 )
 SELECT *, model_version = max(model_version) OVER (PARTITION BY model_name) AS is_latest FROM merged

@@ -1,5 +1,6 @@
 WITH inputs AS (
-    SELECT sk_id_curr, target IS NOT NULL AS labelled, COLUMNS(* EXCLUDE (sk_id_curr, target)) AS 'x_\0' FROM {{model_inputs}}
+    SELECT sk_id_curr, target IS NOT NULL AS labelled, COLUMNS(* EXCLUDE (sk_id_curr, target)) AS 'x_\0'
+    FROM {{model_inputs}}
 )
 SELECT sk_id_curr, labelled,
        (COLUMNS('^x_(.*)') - avg(if(labelled, COLUMNS('^x_(.*)'), NULL)) OVER ())

@@ -8,7 +8,8 @@ cells AS (
     UNION ALL
     SELECT sk_id_curr, feature, if(encoded_name = feature, encoded_value, 0)
     FROM encoded
-    JOIN (SELECT DISTINCT column_name, encoded_name AS feature FROM encoded WHERE encoded_name IS NOT NULL) USING (column_name)
+    JOIN (SELECT DISTINCT column_name, encoded_name AS feature FROM encoded WHERE encoded_name IS NOT NULL)
+        USING (column_name)
 )
 SELECT feature, count(value) AS pair_count,
        CASE WHEN min(value) < max(value) AND count(DISTINCT target) FILTER (value IS NOT NULL) = 2

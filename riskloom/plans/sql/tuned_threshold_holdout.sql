@@ -1,5 +1,6 @@
 SELECT best.run_id, best_pct / 100 AS threshold, train_cost,
-       coalesce(tuned.tn, 0) AS tn, coalesce(tuned.fp, 0) AS fp, coalesce(tuned.fn, 0) AS fn, coalesce(tuned.tp, 0) AS tp,
+       coalesce(tuned.tn, 0) AS tn, coalesce(tuned.fp, 0) AS fp,
+       coalesce(tuned.fn, 0) AS fn, coalesce(tuned.tp, 0) AS tp,
        tuned.custom_cost AS test_cost, untuned.custom_cost AS untuned_test_cost
 FROM {{cheapest_thresholds}} best
 LEFT JOIN {{threshold_sweep}} tuned

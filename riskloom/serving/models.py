@@ -53,7 +53,8 @@ class ServedModel:
         """The model as a row of ``MODEL_DEFINITION_SCHEMA``."""
         weights = self.weights or [None] * len(self.features)
         features = [
-            (item.name, None, None, item.fill, item.mean, item.scale, weight) for item, weight in zip(self.features, weights)
+            (item.name, None, None, item.fill, item.mean, item.scale, weight)
+            for item, weight in zip(self.features, weights)
         ]
         return run_id, self.kind, self.threshold, self.intercept, features, list(map(tuple, self.nodes))
 

@@ -57,6 +57,12 @@ def read_answers(spark: SparkSession, folder: str) -> DataFrame:
     responses = spark.read.json(f"{folder}/responses", schema=RESPONSE_SCHEMA, timestampFormat=_WITH_MICROSECONDS)
     rejected = spark.read.schema(f"{REQUEST_SCHEMA}, outcome string").parquet(table_path(folder, "rejected_requests"))
     flat = responses.selectExpr(
-        "request_id", "received_at", f"'{VALID}' AS outcome", "prediction", "predicted_class", "probabilities.*", "shap_values.*"
+        "request_id",
+        "received_at",
+        f"'{VALID}' AS outcome",
+        "prediction",
+        "predicted_class",
+        "probabilities.*",
+        "shap_values.*",
     )
     return stack([rejected.drop("batch"), flat])

@@ -48,7 +48,8 @@ class TreeEnsemble:
         def reached(node: Node) -> np.ndarray | float:
             if node.feature is None:
                 return node.leaf_value
-            return np.where(columns[self._columns[node.feature]] <= node.split_value, *map(reached, self._children(node)))
+            left, right = self._children(node)
+            return np.where(columns[self._columns[node.feature]] <= node.split_value, reached(left), reached(right))
 
         return sum(map(reached, self._roots), np.zeros(len(inputs)))
 

@@ -17,6 +17,12 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(marker)
 
 
+def is_same_folder(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two spellings name the same folder."""
+    located = (_locate(spark, location) for location in (first, second))
+    return len({file_system.makeQualified(path).toString() for file_system, path in located}) == 1
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

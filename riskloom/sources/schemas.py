@@ -3,6 +3,7 @@
 APPLICANT = "sk_id_curr"
 OUTSIDE_CREDIT = "sk_id_bureau"
 EARLIER_LOAN = "sk_id_prev"
+ID_COLUMNS = (APPLICANT, OUTSIDE_CREDIT, EARLIER_LOAN)
 LABEL = "target"
 
 # The source systems write this number of days where there is no date.

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from riskloom.parallel import map_concurrently
 from riskloom.sources.schemas import LOAN_TABLES
+from riskloom.workspace import output_folder
 
 
 def table_path(folder: str, name: str) -> str:
@@ -27,12 +28,16 @@ def read_tables(spark: SparkSession, folder: str, names: Iterable[str] = tuple(L
     return dict(zip(names, map_concurrently(spark, lambda name: read_table(spark, folder, name), names)))
 
 
-def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Store a table in place of any earlier version and return it as stored, so that it is computed only once."""
     path = table_path(folder, name)
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return stored.select(rows.columns) if partition_by else stored
+    rows.write.parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def write_output(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
+    """:func:`write_table` for a job with a single output, whose caller may have named no folder."""
+    return write_table(rows, output_folder(rows.sparkSession, output_dir, name), name)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

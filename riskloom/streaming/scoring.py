@@ -21,6 +21,8 @@ def start_scoring(
     def write_batch(requests: DataFrame, batch: int) -> None:
         answers = answer_requests(requests, model)
         with cached([answers]):
+            # Fill the cache first, or the two writes would each run the batch and update its state.
+            answers.count()
             write_answers(answers, output_dir, batch)
 
     requests = read_arrivals(spark, arrivals_dir, REQUEST_SCHEMA, pace)

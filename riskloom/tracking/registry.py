@@ -80,6 +80,9 @@ class ModelRegistry:
             versions = versions.join(definitions, "run_id", "left")
         self._table.upsert(stack([entries.limit(0), versions]))
 
+    def has(self, model_name: str) -> bool:
+        return not self.entries().where(F.col("model_name") == model_name).isEmpty()
+
     def find(self, model_name: str, alias: str | None = None) -> Row:
         """The entry of that name which has the alias if one is given, and otherwise the latest."""
         entries = self.entries().where(F.col("model_name") == model_name)

@@ -20,7 +20,9 @@ def _expected_leaf(tree, known, number=0):
     if node.feature is None:
         return node.leaf_value
     if node.feature in known:
-        return _expected_leaf(tree, known, node.left_node if known[node.feature] <= node.split_value else node.right_node)
+        return _expected_leaf(
+            tree, known, node.left_node if known[node.feature] <= node.split_value else node.right_node
+        )
     children = (node.left_node, node.right_node)
     return sum(tree[child].cover * _expected_leaf(tree, known, child) for child in children) / node.cover
 

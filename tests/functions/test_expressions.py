@@ -38,7 +38,9 @@ def test_only_plain_decimal_text_is_a_number(spark):
 
 
 def test_literals_and_names_survive_the_parser(spark):
-    values = ["it's", "a\\b", "${spark.app.name}", "line\nbreak", "\\%_", "物😀", -(2**63), 0.1 + 0.2, -1e-300, -INF, True]
+    values = [
+        "it's", "a\\b", "${spark.app.name}", "line\nbreak", "\\%_", "物😀", -(2**63), 0.1 + 0.2, -1e-300, -INF, True
+    ]
     assert list(spark.range(1).selectExpr(*map(literal, values)).first()) == values
     assert spark.range(1).toDF("a.b `c`").selectExpr(quoted("a.b `c`")).columns == ["a.b `c`"]
 

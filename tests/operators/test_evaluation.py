@@ -24,7 +24,9 @@ def test_exact_and_estimated_auc_with_ties_and_crowding(spark, many_tasks):
     runs = {"plain": signal, "tied": signal.round(1), "crowded": 0.3 + signal * 1e-9, "constant": signal * 0}
     rows = [(run, *pair) for run, values in runs.items() for pair in zip(targets.tolist(), values.tolist())]
     scores = small_table(spark, [*rows, ("a", 0, 0.2), *UNUSABLE], SCHEMA)
-    exact, estimated = ({row.run: row[1:] for row in operator(scores, ["run"]).collect()} for operator in (roc_auc, approx_roc_auc))
+    exact, estimated = (
+        {row.run: row[1:] for row in operator(scores, ["run"]).collect()} for operator in (roc_auc, approx_roc_auc)
+    )
     for run, values in runs.items():
         expected = (targets.sum(), 6_000 - targets.sum(), pairwise_auc(targets, values))
         assert exact[run] == pytest.approx(expected, abs=1e-12)

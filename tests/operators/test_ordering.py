@@ -57,12 +57,16 @@ def test_quantiles_and_moments_are_exact_for_awkward_distributions(spark):
         "single": np.array([-7.0]),
     }
     rows = [(name, float(value), 1 + at % 3) for name, values in samples.items() for at, value in enumerate(values)]
-    table = small_table(spark, [*rows, ("tied", None, 4), ("empty", None, 2)], "name string, value double, frequency bigint")
+    table = small_table(
+        spark, [*rows, ("tied", None, 4), ("empty", None, 2)], "name string, value double, frequency bigint"
+    )
     levels = {"bottom": 0.0, "q1": 0.25, "median": 0.5, "p90": 0.9, "top": 1.0}
     found = {row.name: row for row in describe(table, ["name"], levels).collect()}
     for name, values in samples.items():
         repeated = pd.Series(np.repeat(values, 1 + np.arange(len(values)) % 3))
-        assert [found[name][level] for level in levels] == pytest.approx(list(repeated.quantile(list(levels.values()))), rel=1e-13)
+        assert [found[name][level] for level in levels] == pytest.approx(
+            list(repeated.quantile(list(levels.values()))), rel=1e-13
+        )
         assert found[name].mean == pytest.approx(repeated.mean())
         assert found[name].spread == pytest.approx(repeated.var(ddof=0) * len(repeated))
     assert (found["constant"].mean, found["constant"].spread) == (0.11, 0)

@@ -16,7 +16,9 @@ STATISTICS = ("min", "max", "mean", "sum", "var", "size", "nunique")
 def test_statistics_of_gaps_infinities_and_equal_values(spark):
     groups = {1: [4, None], 2: [NAN, None], 3: [1, INF], 4: [INF, -INF], 5: [INF, INF], 6: [0.11] * 21, None: [7]}
     rows = small_table(spark, [(key, x) for key, values in groups.items() for x in values], "key int, x double")
-    found = {key: tuple(rest) for key, *rest in roll_up(rows.repartition(4), "key", Rollup("", {"x": STATISTICS})).collect()}
+    found = {
+        key: tuple(rest) for key, *rest in roll_up(rows.repartition(4), "key", Rollup("", {"x": STATISTICS})).collect()
+    }
     assert found == {
         1: (4, 4, 4, 4, None, 2, 1),
         2: (None, None, None, 0, None, 2, 0),
@@ -28,7 +30,9 @@ def test_statistics_of_gaps_infinities_and_equal_values(spark):
 
 
 def test_a_segment_without_rows_is_null_but_one_without_values_sums_to_zero(spark):
-    rows = small_table(spark, [(1, "Active", None), (2, "Closed", 5), (2, None, 6)], "key int, state string, debt double")
+    rows = small_table(
+        spark, [(1, "Active", None), (2, "Closed", 5), (2, None, 6)], "key int, state string, debt double"
+    )
     found = roll_up(rows, "key", Rollup("active_", {"debt": ("sum", "nunique")}, "state = 'Active'", count_rows=True))
     assert found.columns == ["key", "active_debt_sum", "active_debt_nunique", "active_count"]
     assert sorted(found.collect()) == [(1, 0, 0, 1), (2, None, None, None)]
@@ -47,7 +51,9 @@ def test_a_lookalike_category_does_not_take_a_served_name(spark):
 
 
 def test_a_credit_delivered_very_often_is_split_over_tasks(spark):
-    credits = spark.range(0, 60_000, 1, 6).selectExpr("IF(id % 2 = 0, 1, id) AS sk_id_bureau", "xxhash64(id) AS sk_id_curr")
+    credits = spark.range(0, 60_000, 1, 6).selectExpr(
+        "IF(id % 2 = 0, 1, id) AS sk_id_bureau", "xxhash64(id) AS sk_id_curr"
+    )
     months = spark.range(60_000).selectExpr("id AS sk_id_bureau", "-1L AS months_balance", "'C' AS status")
     small_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -60,7 +60,9 @@ def test_stratified_folds_are_even_by_class_and_in_total(spark, size, positives)
 )
 def test_undersampling_keeps_exact_counts(spark, positives, strategy, kept):
     rows = labelled(spark, 100, positives)
-    assert Counter(row.label for row in rows.where(kept_by_undersampling(rows, "id", "label", strategy)).collect()) == kept
+    assert Counter(
+        row.label for row in rows.where(kept_by_undersampling(rows, "id", "label", strategy)).collect()
+    ) == kept
 
 
 def test_a_ratio_above_one_is_refused():
@@ -103,7 +105,9 @@ def test_a_small_class_has_all_others_as_neighbours(spark, size):
     assert nearest_neighbours(as_points(spark, np.eye(3)[:size]), 3).count() == size * max(size - 1, 0)
 
 
-@pytest.mark.parametrize("positives, strategy, added", [(10, 0.5, 35), (3, "auto", 94), (1, "auto", 0), (50, "auto", 0)])
+@pytest.mark.parametrize(
+    "positives, strategy, added", [(10, 0.5, 35), (3, "auto", 94), (1, "auto", 0), (50, "auto", 0)]
+)
 def test_synthetic_rows_lie_between_near_minority_rows(spark, positives, strategy, added):
     vectors = np.random.default_rng(7).normal(size=(100, 2))
     points = as_points(spark, vectors).selectExpr("*", f"int(id < {positives}) AS label")

@@ -87,7 +87,11 @@ def test_drift_runs_from_zero_to_one_and_needs_values_on_both_sides(spark):
 
 
 def test_peers_count_only_when_strictly_below(spark):
-    past = small_table(spark, [(None, x, label) for x, label in ((1, 0), (2, 1), (2, 0), (7, 0), (None, 1))], "job string, x double, label int")
+    past = small_table(
+        spark,
+        [(None, x, label) for x, label in ((1, 0), (2, 1), (2, 0), (7, 0), (None, 1))],
+        "job string, x double, label int",
+    )
     new = small_table(spark, [(1, None, 2), (2, None, None), (3, "cook", 2)], "id int, job string, x double")
     assert sorted(place_among_peers(past, new, "id", "label", {"trait": "job"}, ["x"]).collect()) == [
         (1, "x", 2, 4, 3, 0.25, 0.25),
@@ -101,7 +105,9 @@ def test_sketches_stay_within_their_error(spark):
     big = spark.range(0, size, 1, 6).selectExpr("id", "string(id % 5000) AS text", "double('nan') AS empty")
     tables = {"big": big, "none": big.limit(0)}
     quartiles = {row[:2]: row[2:] for row in profiling.approx_quartiles(tables).collect()}
-    assert quartiles["big", "id"] == pytest.approx((size, 0, size / 4, size / 2, 3 * size / 4, size - 1), abs=size / 1000)
+    assert quartiles["big", "id"] == pytest.approx(
+        (size, 0, size / 4, size / 2, 3 * size / 4, size - 1), abs=size / 1000
+    )
     assert quartiles["big", "empty"] == quartiles["none", "id"] == (0, None, None, None, None, None)
     distinct = {row[:2]: row.distinct_estimate for row in profiling.approx_distinct(tables).collect()}
     assert [distinct["big", name] for name in big.columns] == pytest.approx([size, 5000, 0], rel=0.05)

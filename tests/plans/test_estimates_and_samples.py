@@ -32,7 +32,9 @@ def test_distinct_estimates_are_within_five_percent(spark, rough_dir):
 
 
 def test_auc_estimates_are_close(spark, rough_dir):
-    scores = stored(rough_dir, "model_scores").dropna(subset=["target", "probability"]).groupby(["run_id", "data_split"])
+    scores = stored(rough_dir, "model_scores").dropna(
+        subset=["target", "probability"]
+    ).groupby(["run_id", "data_split"])
     exact = {key: pairwise_auc(rows["target"], rows["probability"]) for key, rows in scores}
     estimated = {row[:2]: row.auc_estimate for row in evaluation.approx_roc_auc(spark, rough_dir).collect()}
     assert estimated == pytest.approx(exact, abs=0.0015)
@@ -40,12 +42,16 @@ def test_auc_estimates_are_close(spark, rough_dir):
 
 @pytest.mark.parametrize("training_only", [False, True])
 def test_the_split_holds_out_a_fifth_of_the_filled_rows(spark, rough_dir, tmp_path, training_only):
-    result = as_pandas(preparation.impute_split(spark, rough_dir, str(tmp_path), learn_from_training_only=training_only))
+    result = as_pandas(
+        preparation.impute_split(spark, rough_dir, str(tmp_path), learn_from_training_only=training_only)
+    )
     result = result.set_index("sk_id_curr").sort_index()
     inputs, _ = labelled_inputs(rough_dir)
     means = (inputs[result["data_split"] == "train"] if training_only else inputs).mean()
     pd.testing.assert_frame_equal(result[inputs.columns], inputs.fillna(means))
-    assert len(stored(tmp_path, "test_set")) == math.ceil(len(inputs) / 5) == len(inputs) - len(stored(tmp_path, "train_set"))
+    assert len(stored(tmp_path, "test_set")) == math.ceil(len(inputs) / 5) == len(inputs) - len(
+        stored(tmp_path, "train_set")
+    )
 
 
 def test_folds_are_even(spark, rough_dir):
@@ -62,7 +68,9 @@ def test_undersampled_sets_are_stored_whole(spark, rough_dir, tmp_path):
         sample, rare = stored(tmp_path, f"undersampled_{strategy}"), applications["target"].sum()
         assert sample["target"].value_counts().to_dict() == {0: times * rare, 1: rare}
         assert list(sample.columns) == list(applications.columns)
-        assert set(sample["sk_id_curr"]) == set(result.loc[result["kept"] & (result["strategy"] == strategy), "sk_id_curr"])
+        assert set(sample["sk_id_curr"]) == set(
+            result.loc[result["kept"] & (result["strategy"] == strategy), "sk_id_curr"]
+        )
 
 
 def test_synthetic_rows_balance_the_classes_between_true_neighbours(spark, rough_dir, tmp_path):
@@ -75,4 +83,6 @@ def test_synthetic_rows_balance_the_classes_between_true_neighbours(spark, rough
     exact = run_sql(statement("minority_neighbours"), rough_dir).to_pandas()
     pairs = set(zip(exact["sk_id_curr"], exact["neighbour_id"]))
     assert set(zip(rows["base_id"], rows["neighbour_id"])) <= pairs
-    assert {(row.sk_id_curr, row.neighbour_id) for row in preparation.approx_minority_neighbours(spark, rough_dir).collect()} == pairs
+    assert {
+        (row.sk_id_curr, row.neighbour_id) for row in preparation.approx_minority_neighbours(spark, rough_dir).collect()
+    } == pairs

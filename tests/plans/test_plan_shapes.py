@@ -16,11 +16,15 @@ pytestmark = pytest.mark.usefixtures("many_tasks")
 
 def test_a_few_features_read_only_the_tables_and_columns_they_need(spark, tiny_dir):
     plan = executed_plan(feature_matrix(read_tables(spark, tiny_dir)).select("sk_id_curr", "pos_sk_dpd_max"))
-    assert set(re.findall(r"ReadSchema: struct<(.*)>", plan)) == {"sk_id_curr:bigint", "sk_id_curr:bigint,sk_dpd:bigint"}
+    assert set(re.findall(r"ReadSchema: struct<(.*)>", plan)) == {
+        "sk_id_curr:bigint", "sk_id_curr:bigint,sk_dpd:bigint"
+    }
     assert "partial_max" in plan and "Python" not in plan
 
 
-@pytest.mark.parametrize("job", [feature_building.payment_behaviour, preparation.stratified_kfold_assign, preparation.standard_scale])
+@pytest.mark.parametrize(
+    "job", [feature_building.payment_behaviour, preparation.stratified_kfold_assign, preparation.standard_scale]
+)
 def test_row_level_results_are_not_shuffled(spark, tiny_dir, job):
     assert "Exchange" not in executed_plan(job(spark, tiny_dir))
 

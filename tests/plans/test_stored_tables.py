@@ -18,7 +18,9 @@ def test_csv_files_become_the_tables_they_were_exported_from(spark, tiny_dir, tm
         ingestion.ingest_loan_files(spark, str(tmp_path))
     for name in LOAN_TABLES:
         table = pq.read_table(f"{tiny_dir}/{name}.parquet")
-        pyarrow.csv.write_csv(table.rename_columns([*map(str.upper, table.column_names)]), tmp_path / f"{name.upper()}.csv")
+        pyarrow.csv.write_csv(
+            table.rename_columns([*map(str.upper, table.column_names)]), tmp_path / f"{name.upper()}.csv"
+        )
     report = as_pandas(ingestion.ingest_loan_files(spark, str(tmp_path), str(tmp_path / "tables")))
     for name in LOAN_TABLES:
         expected = stored(tiny_dir, name).replace({"": None, "N/A": None})
@@ -32,6 +34,11 @@ def test_narrowed_loan_tables_keep_every_row(spark, tiny_dir, tmp_path):
         pd.testing.assert_frame_equal(stored(tmp_path, name), stored(tiny_dir, name)[list(kept)])
 
 
+def test_narrowed_loan_tables_never_replace_their_input(spark, tmp_path):
+    with pytest.raises(ValueError, match="other than the input"):
+        cleaning.drop_degenerate_columns(spark, str(tmp_path), f"file:{tmp_path}/")
+
+
 def test_the_wide_table_is_stored_without_sparse_features(spark, tiny_dir, tmp_path):
     report = as_pandas(cleaning.drop_sparse_columns(spark, tiny_dir, str(tmp_path)))
     gaps = stored(tmp_path, "well_filled_features").drop(columns=["sk_id_curr", "target"]).isna().sum()
@@ -68,7 +75,9 @@ def test_stored_rollups_have_a_share_for_every_status(spark, small_dir, tmp_path
     table = stored(tmp_path, job.__name__).set_index("sk_id_curr").sort_index()
     for status in months["name_contract_status"].dropna().unique():
         shares = (months["name_contract_status"] == status).groupby(months["sk_id_curr"]).mean()
-        np.testing.assert_allclose(table[f"{prefix}_name_contract_status_{status.lower().replace(' ', '_')}_mean"], shares)
+        np.testing.assert_allclose(
+            table[f"{prefix}_name_contract_status_{status.lower().replace(' ', '_')}_mean"], shares
+        )
 
 
 def test_rejected_requests_are_stored_apart_with_their_payload(spark, small_dir, tmp_path):
@@ -76,14 +85,19 @@ def test_rejected_requests_are_stored_apart_with_their_payload(spark, small_dir,
     scoring.parse_requests(spark, small_dir, str(tmp_path))
     valid, rejected = stored(tmp_path, "valid_requests"), stored(tmp_path, "rejected_requests")
     assert set(valid["outcome"]) == {"valid"} and "valid" not in set(rejected["outcome"])
-    payloads = [rows.set_index("request_id")["payload"].to_dict() for rows in (valid, rejected, stored(small_dir, "scoring_requests"))]
+    payloads = [
+        rows.set_index("request_id")["payload"].to_dict()
+        for rows in (valid, rejected, stored(small_dir, "scoring_requests"))
+    ]
     assert payloads[0] | payloads[1] == payloads[2]
     assert stored(tmp_path, "parsed_requests").shape == (len(valid), 51)
 
 
 def test_responses_are_nested_json(spark, tiny_dir, tmp_path):
     answers = {row.request_id: row for row in scoring.score_requests(spark, tiny_dir, str(tmp_path)).collect()}
-    responses = [json.loads(line) for part in tmp_path.glob("responses/*.json") for line in part.read_text().splitlines()]
+    responses = [
+        json.loads(line) for part in tmp_path.glob("responses/*.json") for line in part.read_text().splitlines()
+    ]
     assert len(responses) + len(stored(tmp_path, "rejected_requests")) == len(answers)
     for response in responses:
         answer = answers[response["request_id"]]

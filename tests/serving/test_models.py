@@ -34,7 +34,9 @@ def random_tree(tree, names, random, depth, branching):
 def test_attributions_are_the_shapley_values_of_the_trees(width, depth, branching):
     random = np.random.default_rng(width)
     names = [f"f{number}" for number in range(width)]
-    nodes = [node for tree, size in enumerate((depth, 2, 0)) for node in random_tree(tree, names, random, size, branching)]
+    nodes = [
+        node for tree, size in enumerate((depth, 2, 0)) for node in random_tree(tree, names, random, size, branching)
+    ]
     ensemble = TreeEnsemble(nodes, [*names, "unused"])
     inputs = random.integers(-2, 3, (4, width + 1)).astype(float)
     attributions = ensemble.attributions(inputs)

@@ -42,7 +42,9 @@ OUTCOMES = {
     ],
     "non_numeric_value": [
         f'{{"features": {{"A": {value}, "other": 2}}}}'
-        for value in ("null", "true", '""', '"1d"', '"0x1F"', '"1,5"', '"Infinity"', '"nan"', '"1\\n"', "[1]", '{"x": 1}')
+        for value in (
+            "null", "true", '""', '"1d"', '"0x1F"', '"1,5"', '"Infinity"', '"nan"', '"1\\n"', "[1]", '{"x": 1}'
+        )
     ],
     "empty_features": ['{"features": {}}'],
     "unknown_features": ['{"features": {"a": 1}}', '{"features": {"A": 1, "é": 2, "A ": 3}}'],
@@ -97,7 +99,9 @@ def test_randomly_damaged_payloads_are_judged_like_a_strict_parser_does(spark):
     def damaged(payload):
         for _ in range(chance.randint(1, 3)):
             at = chance.randrange(len(payload) + 1)
-            payload = payload[:at] + chance.choice(["", "", *'{}[]",:\\ \t0-1.eA/']) + payload[at + chance.randint(0, 1) :]
+            payload = payload[:at] + chance.choice(["", "", *'{}[]",:\\ \t0-1.eA/']) + payload[
+                at + chance.randint(0, 1) :
+            ]
         return payload
 
     assert_judged_like_python(spark, [damaged(chance.choice(originals)) for _ in range(10_000)])

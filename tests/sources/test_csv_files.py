@@ -11,8 +11,12 @@ def delivered(tmp_path, text, encoding="utf-8"):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_tokens_become_null_and_other_text_survives(spark, tmp_path, line_end):
-    lines = ["NOTE,ID,Amount", '" a, ""b""\nc ",9007199254740993,1e-3', "N/A,NA,nan", '"",12.0,', " NA,1,None", "#\\,2,-0.5"]
-    rows = read_csv(spark, delivered(tmp_path, line_end.join(lines)), {"id": "bigint", "amount": "double", "note": "string"})
+    lines = [
+        "NOTE,ID,Amount", '" a, ""b""\nc ",9007199254740993,1e-3', "N/A,NA,nan", '"",12.0,', " NA,1,None", "#\\,2,-0.5"
+    ]
+    rows = read_csv(
+        spark, delivered(tmp_path, line_end.join(lines)), {"id": "bigint", "amount": "double", "note": "string"}
+    )
     assert rows.dtypes == [("note", "string"), ("id", "bigint"), ("amount", "double")]
     assert rows.collect() == [
         (' a, "b"\nc ', 9007199254740993, 0.001),

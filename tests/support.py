@@ -72,7 +72,9 @@ def _roughened(table: pa.Table, never_null: set[str], repeat: bool, random: np.r
         columns[name] = column
     rows = np.arange(len(table))
     if repeat:
-        rows = np.concatenate([rows, random.choice(rows, len(rows) // 20), np.full(len(rows) // 2, random.choice(rows))])
+        rows = np.concatenate(
+            [rows, random.choice(rows, len(rows) // 20), np.full(len(rows) // 2, random.choice(rows))]
+        )
     return pa.table(columns).take(rows)
 
 

@@ -33,7 +33,11 @@ def test_the_newest_parent_and_its_oldest_child_give_the_threshold(spark):
 
 
 def test_unnamed_entries_and_empty_lists_give_no_metrics(spark):
-    rows = [run("a", None, "x", 1, [(None, 1), ("m", 2), None, ("m", None)]), run("b", None, "x", 1, []), run("c", None, "x", 1)]
+    rows = [
+        run("a", None, "x", 1, [(None, 1), ("m", 2), None, ("m", None)]),
+        run("b", None, "x", 1, []),
+        run("c", None, "x", 1),
+    ]
     assert metrics_by_name(small_table(spark, rows, RUN_SCHEMA), ["run_id"]).collect() == [("a", "m", None)]
 
 
@@ -47,11 +51,15 @@ def test_an_absent_metric_adds_nothing_to_the_summed_ranks(spark):
         run("other", "q", "Other", 1, [("test_custom_cost", 0.1)]),
     ]
     found = ranked_candidates(small_table(spark, rows, RUN_SCHEMA)).collect()
-    assert {row.run_id: (row.composite_score, row.metrics_present) for row in found} == {"full": (3.5, 3), "part": (1.5, 1)}
+    assert {row.run_id: (row.composite_score, row.metrics_present) for row in found} == {
+        "full": (3.5, 3), "part": (1.5, 1)
+    }
 
 
 def test_versions_follow_on_and_no_run_is_registered_twice(spark, tmp_path):
-    first = [run("p", None, "Search", 1), run("late", "p", "My Model", 5), run("failed", "p", "My Model", 2, status="FAILED")]
+    first = [
+        run("p", None, "Search", 1), run("late", "p", "My Model", 5), run("failed", "p", "My Model", 2, status="FAILED")
+    ]
     more = [run("early", "p", "my model", 3), run("orphan", "gone", "My Model", 4), run("unnamed", "p", None, 4)]
     registry = ModelRegistry(spark, str(tmp_path))
     for rows in (first, first + more, first + more):
