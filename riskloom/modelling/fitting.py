@@ -6,12 +6,12 @@ from dataclasses import dataclass, replace
 
 from pyspark import SparkContext
 from pyspark.ml.classification import ProbabilisticClassificationModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.metrics import COST, Stakes
-from riskloom.modelling.classifiers import Classifier
-from riskloom.modelling.risk_model import RiskModel, with_features
+from riskloom.modelling.classifiers import Boosted, Classifier
+from riskloom.modelling.risk_model import RiskModel, log_odds, with_features
 from riskloom.operators import resampling
 from riskloom.operators.preprocessing import FeatureScaling, Preprocessing, scaled_columns
 from riskloom.operators.thresholds import ThresholdGrid, best_thresholds, sweep_thresholds
@@ -61,10 +61,20 @@ class TrainingSet:
         if len(self.class_counts) < 2 or not self.preprocessing:
             return RiskModel(self.preprocessing, None, base_rate)
         estimator, examples = classifier.estimator(size), self.examples
-        if self.weighted or classifier.balanced:
+        weighted = self.weighted or classifier.balanced
+        if weighted:
             estimator.setWeightCol("weight")
             examples = examples.selectExpr("*", f"{resampling.balanced_weight(self.class_counts, LABEL)} AS weight")
-        return RiskModel(self.preprocessing, _for_scoring(estimator.fit(examples)), base_rate)
+        model = RiskModel(self.preprocessing, _for_scoring(estimator.fit(examples)), base_rate)
+        return self._centred(model) if isinstance(classifier, Boosted) and not weighted else model
+
+    def _centred(self, model: RiskModel) -> RiskModel:
+        """Shift the model's log-odds so that its mean probability is close to the default rate.
+
+        MLlib starts boosting from even odds, and a few slow trees cannot get from there to a rare event's true rate.
+        """
+        mean = model.score_examples(self.examples).selectExpr("avg(probability)").first()[0]
+        return replace(model, offset=log_odds(model.base_rate) - log_odds(mean))
 
 
 def _for_scoring(fitted: ProbabilisticClassificationModel) -> ProbabilisticClassificationModel:
@@ -87,14 +97,19 @@ def scaled_points(rows: DataFrame, preprocessing: Preprocessing, keep: Sequence[
     return rows.selectExpr(f"{APPLICANT} AS id", LABEL, *keep, f"{scaled_columns(preprocessing)} AS vector")
 
 
+def training_tasks(spark: SparkSession, size: int, width: int) -> int:
+    """Over how many tasks to spread training rows of this size and width."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, min(cores, math.ceil(size / _MIN_TASK_ROWS)), math.ceil(size * width / _MAX_TASK_VALUES))
+
+
 def as_examples(points: DataFrame, size: int, width: int) -> DataFrame:
     """Lay points out for MLlib, with its ``label`` and ``features``.
 
     Placing them by id makes a fit independent of how the input was stored. The lineage is cut because MLlib would
     otherwise ship the whole plan again with each of its stages.
     """
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, math.ceil(size / _MIN_TASK_ROWS)), math.ceil(size * width / _MAX_TASK_VALUES))
+    tasks = training_tasks(points.sparkSession, size, width)
     placed = points.repartition(tasks, "id").sortWithinPartitions("id", "vector")
     labelled = placed.select("*", F.expr(f"double({LABEL})").alias("label", metadata=_TWO_CLASSES))
     return checkpointed(with_features(labelled, "vector", width).drop("vector"))

@@ -1,6 +1,6 @@
 """Joins that hold up when one key has a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from riskloom.functions.sql_text import quoted
 from riskloom.workspace import checkpointed
 
-MAX_BROADCAST_ROWS = 200_000
+# This many rows of a key and a value or two take a few tens of megabytes.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -32,3 +33,20 @@ def attach_by_few_keys(
     """
     in_use = checkpointed(attach(lookup, rows.select(*keys).distinct(), keys, "left_semi"))
     return attach(rows, F.broadcast(in_use) if in_use.count() <= max_broadcast_rows else in_use, keys)
+
+
+def semi_join_if_cheap(
+    tables: Mapping[str, DataFrame], wanted: DataFrame, key: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+) -> dict[str, DataFrame]:
+    """Cut each table that has the key down to the wanted keys, if those are few enough to broadcast.
+
+    Otherwise the tables come back whole, since shuffling them would cost more than it saves. This is a shortcut ahead
+    of work that ends in a join on the wanted keys anyway.
+    """
+    keys = wanted.select(key)
+    if keys.count() > max_broadcast_rows:
+        return dict(tables)
+    return {
+        name: rows.join(F.broadcast(keys), key, "left_semi") if key in rows.columns else rows
+        for name, rows in tables.items()
+    }

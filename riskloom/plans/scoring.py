@@ -9,29 +9,27 @@ from riskloom.functions.numeric import finite, present
 from riskloom.functions.sql_text import literal, pick, quoted, struct_of
 from riskloom.operators.cleaning import infinity_to_null
 from riskloom.operators.comparison import column_drift
+from riskloom.operators.joins import semi_join_if_cheap
 from riskloom.operators.ordering import top_per_group
 from riskloom.operators.reshaping import aggregate, cells, keep_columns, stack
-from riskloom.parallel import run_concurrently
 from riskloom.serving.models import LINEAR, ServedModel, latest_models, model_with_alias
 from riskloom.serving.requests import IS_VALID, judge_requests, with_feature_values
 from riskloom.serving.responses import DECISION_COLUMNS, EXPLANATION_COLUMNS, answer_requests, write_answers
 from riskloom.sources.schemas import APPLICANT, LABEL, LOAN_TABLES
-from riskloom.sources.tables import read_table, read_tables, small_table, write_output, write_table
+from riskloom.sources.tables import read_table, read_tables, small_table, write_output
 from riskloom.tracking.registry import read_champion, read_registry
 from riskloom.workspace import checkpointed, output_folder
 
 
 def validate_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Check every request against the champion's features; store the valid ones, and the others with their reason."""
-    folder = output_folder(spark, output_dir, "validated_requests")
-    names = read_champion(spark, data_dir).names
-    judged = checkpointed(judge_requests(_requests(spark, data_dir), names).drop("members"))
-    stored = run_concurrently(
-        spark,
-        lambda: write_table(judged.where(IS_VALID), folder, "valid_requests"),
-        lambda: write_table(judged.where(f"NOT {IS_VALID}"), folder, "rejected_requests"),
-    )
-    return stack(stored).select("request_id", "outcome", "feature_count")
+    """Check every request against the champion's features and give the reason for each rejection.
+
+    The requests are stored with payload and outcome, apart in the folders ``verdict=valid`` and ``verdict=rejected``.
+    """
+    judged = judge_requests(_requests(spark, data_dir), read_champion(spark, data_dir).names).drop("members")
+    with_verdict = judged.selectExpr("*", f"IF({IS_VALID}, 'valid', 'rejected') AS verdict")
+    stored = write_output(with_verdict, output_dir, "validated_requests", partition_by="verdict")
+    return stored.select("request_id", "outcome", "feature_count")
 
 
 def parse_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -176,7 +174,9 @@ def _request_table(spark: SparkSession, data_dir: str, names: Sequence[str]) ->
 
 def _scored_new_applications(spark: SparkSession, data_dir: str, model: ServedModel) -> DataFrame:
     tables = read_tables(spark, data_dir, [name for name in LOAN_TABLES if name != "application_train"])
-    return model.with_scores(model.with_table_inputs(feature_matrix(tables)))
+    new = tables.pop("application_test")
+    features = feature_matrix({"application_test": new, **semi_join_if_cheap(tables, new, APPLICANT)})
+    return model.with_scores(model.with_table_inputs(features))
 
 
 def _for_each_model(

@@ -28,16 +28,16 @@ def read_tables(spark: SparkSession, folder: str, names: Iterable[str] = tuple(L
     return dict(zip(names, map_concurrently(spark, lambda name: read_table(spark, folder, name), names)))
 
 
-def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+def write_table(rows: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:
     """Store a table in place of any earlier version and return it as stored, so that it is computed only once."""
     path = table_path(folder, name)
-    rows.write.parquet(path, mode="overwrite")
+    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_output(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
+def write_output(rows: DataFrame, output_dir: str | None, name: str, partition_by: str | None = None) -> DataFrame:
     """:func:`write_table` for a job with a single output, whose caller may have named no folder."""
-    return write_table(rows, output_folder(rows.sparkSession, output_dir, name), name)
+    return write_table(rows, output_folder(rows.sparkSession, output_dir, name), name, partition_by)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 
 from riskloom.features import histories
 from riskloom.operators.encoding import learn_vocabulary
-from riskloom.operators.joins import attach_by_few_keys
+from riskloom.operators.joins import attach_by_few_keys, semi_join_if_cheap
 from riskloom.operators.rollup import Rollup, roll_up
 from riskloom.sources.tables import small_table
 from tests.support import executed_plan, session_settings
@@ -71,3 +71,10 @@ def test_a_lookup_is_broadcast_only_if_the_rows_in_use_are_few(spark, many_tasks
     joined = attach_by_few_keys(rows, spark.range(1000).selectExpr("id", "2 * id AS twice"), ["id"], limit)
     assert sorted(joined.collect()) == [(-1, None), (1, 2), (1, 2), (2, 4)]
     assert ("BroadcastHashJoin" in executed_plan(joined)) == broadcast
+
+
+@pytest.mark.parametrize("limit, rows_left", [(3, 3), (2, 10)])
+def test_histories_are_cut_down_only_to_a_few_keys(spark, limit, rows_left):
+    tables = {"keyed": spark.range(10), "other": spark.range(10).toDF("code")}
+    narrowed = semi_join_if_cheap(tables, spark.range(3), "id", limit)
+    assert (narrowed["keyed"].count(), narrowed["other"].count()) == (rows_left, 10)

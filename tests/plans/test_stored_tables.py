@@ -83,7 +83,8 @@ def test_stored_rollups_have_a_share_for_every_status(spark, small_dir, tmp_path
 def test_rejected_requests_are_stored_apart_with_their_payload(spark, small_dir, tmp_path):
     scoring.validate_requests(spark, small_dir, str(tmp_path))
     scoring.parse_requests(spark, small_dir, str(tmp_path))
-    valid, rejected = stored(tmp_path, "valid_requests"), stored(tmp_path, "rejected_requests")
+    folder = tmp_path / "validated_requests.parquet"
+    valid, rejected = pd.read_parquet(folder / "verdict=valid"), pd.read_parquet(folder / "verdict=rejected")
     assert set(valid["outcome"]) == {"valid"} and "valid" not in set(rejected["outcome"])
     payloads = [
         rows.set_index("request_id")["payload"].to_dict()
