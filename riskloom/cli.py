@@ -51,6 +51,7 @@ def job_arguments(chosen: argparse.Namespace) -> dict[str, Any]:
 
 
 def main(command_line: Sequence[str] | None = None) -> None:
+    """Run the job that the command line names."""
     parser = build_parser()
     chosen = parser.parse_args(command_line)
     try:

@@ -56,11 +56,12 @@ class TrainingSet:
     weighted: bool = False
 
     def fit(self, classifier: Classifier) -> RiskModel:
+        """Train one classifier on these rows."""
         size = sum(self.class_counts.values())
         base_rate = self.class_counts.get(1, 0) / size if size else 0.5
         if len(self.class_counts) < 2 or not self.preprocessing:
             return RiskModel(self.preprocessing, None, base_rate)
-        estimator, examples = classifier.estimator(size), self.examples
+        estimator, examples = classifier.estimator(size), classifier.prepared(self.examples)
         weighted = self.weighted or classifier.balanced
         if weighted:
             estimator.setWeightCol("weight")

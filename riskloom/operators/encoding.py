@@ -73,6 +73,7 @@ class CategoryEncoding:
 
     @classmethod
     def fit(cls, rows: DataFrame) -> "CategoryEncoding":
+        """Learn the categories of all string columns in one pass."""
         vocabulary = learn_vocabulary(rows)
         codes = {name: values for name, values in vocabulary.items() if len(values) <= 2}
         others = {name: values for name, values in vocabulary.items() if name not in codes}

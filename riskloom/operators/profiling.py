@@ -113,9 +113,10 @@ def approx_quartiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and numeric column: the exact count and extremes, and quartiles from a sketch."""
     sketches = _sketch_columns(
         {name: keep_columns(rows, numeric_columns(rows)) for name, rows in tables.items()},
-        lowest="double(min({}))".format,
-        highest="double(max({}))".format,
-        sketch=lambda column: f"kll_sketch_agg_double(double({column}), {QUANTILE_SKETCH_SIZE})",
+        prepare=present,
+        lowest="min({})".format,
+        highest="max({})".format,
+        sketch=lambda column: f"kll_sketch_agg_double({column}, {QUANTILE_SKETCH_SIZE})",
     )
     merged = f"kll_merge_agg_double(sketch, {QUANTILE_SKETCH_SIZE})"
     return aggregate(
@@ -134,8 +135,9 @@ def approx_quartiles(tables: Mapping[str, DataFrame]) -> DataFrame:
 def approx_distinct(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: the exact number of values and an estimate of how many differ."""
     sketches = _sketch_columns(
-        tables,
-        sketch=lambda column: f"hll_sketch_agg(IF({column} IS NULL, NULL, xxhash64({column})), {DISTINCT_SKETCH_BITS})",
+        {name: nan_to_null(rows) for name, rows in tables.items()},
+        prepare="IF({0} IS NULL, NULL, xxhash64({0}))".format,
+        sketch=lambda column: f"hll_sketch_agg({column}, {DISTINCT_SKETCH_BITS})",
     )
     return aggregate(
         sketches,
@@ -145,14 +147,18 @@ def approx_distinct(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _sketch_columns(tables: Mapping[str, DataFrame], **statistics: Callable[[str], str]) -> DataFrame:
+def _sketch_columns(
+    tables: Mapping[str, DataFrame], prepare: Callable[[str], str], **statistics: Callable[[str], str]
+) -> DataFrame:
     """Each column's ``size`` and statistics per few hundred tasks, so that no task has to merge all tasks' sketches.
 
-    Values are read once and never shuffled. A further row of size 0 keeps the columns of an empty table in the result.
+    Sketch aggregates are interpreted, so ``prepare`` is applied to the values beforehand, in compiled code. A further
+    row of size 0 keeps the columns of an empty table in the result.
     """
 
     def sketch(rows: DataFrame) -> DataFrame:
-        in_lots = nan_to_null(rows).selectExpr("*", f"spark_partition_id() DIV {_SKETCHES_PER_MERGE} AS _lot")
+        values = [f"{prepare(name)} AS {name}" for name in map(quoted, rows.columns)]
+        in_lots = rows.selectExpr(*values, f"spark_partition_id() DIV {_SKETCHES_PER_MERGE} AS _lot")
         return per_column(in_lots, rows.columns, ["_lot"], size="count({})".format, **statistics)
 
     sketches = for_each_table(tables, sketch)

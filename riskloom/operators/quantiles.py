@@ -18,7 +18,7 @@ from riskloom.workspace import checkpointed
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 
 # A bucket is a range 0.4% wide. The logarithm of a double lies within ±750, so there are at most 768,000 of them.
-_BUCKET = "IF(value = 0, 0, bigint(signum(value) * (ln(abs(value)) + 750) * 256))"
+_BUCKET = "IF(value = 0, 0, bigint(signum(value) * (least(ln(abs(value)), 750) + 750) * 256))"
 
 
 def describe(values: DataFrame, by: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:

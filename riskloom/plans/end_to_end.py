@@ -16,10 +16,11 @@ from riskloom.operators.reshaping import keep_columns
 from riskloom.operators.splitting import held_out_rows, training_rows, with_holdout
 from riskloom.operators.thresholds import with_decisions
 from riskloom.plans.feature_selection import FINAL_TABLE
+from riskloom.serving.models import model_with_alias
 from riskloom.sources.files import is_finished
 from riskloom.sources.schemas import APPLICANT, LABEL
 from riskloom.sources.tables import read_table, read_tables, small_table, table_path, write_table
-from riskloom.tracking.registry import read_champion
+from riskloom.tracking.registry import read_registry
 from riskloom.workspace import checkpointed, output_folder
 
 
@@ -28,14 +29,20 @@ def run_experiment(
 ) -> DataFrame:
     """Tune, threshold and evaluate three model families on the champion's features.
 
-    ``output_dir`` is the experiment store. Each call appends a parent run with one child per family, saves the best
-    model of each, and registers it as the next version of its name.
+    ``output_dir`` is the experiment store, whose registry starts as a copy of the one in ``data_dir``. Each call
+    appends a parent run with a child per family, and saves and registers each best model as its name's next version.
     """
-    features = read_champion(spark, data_dir).columns
+    registry = read_registry(spark, data_dir)
+    champion = model_with_alias(registry)
     labelled = feature_matrix(read_tables(spark, data_dir)).where(f"{LABEL} IS NOT NULL")
-    rows = with_holdout(checkpointed(keep_columns(labelled, [APPLICANT, LABEL, *features])), APPLICANT)
-    runs = compare_families(training_rows(rows), held_out_rows(rows), features, settings)
-    ExperimentStore(spark, output_folder(spark, output_dir, "experiments")).record(settings, runs)
+    # Under the champion's own feature names, a new model can take over its requests unchanged.
+    served = keep_columns(labelled, [APPLICANT, LABEL, *champion.columns]).toDF(APPLICANT, LABEL, *champion.names)
+    rows = with_holdout(checkpointed(served), APPLICANT)
+    runs = compare_families(training_rows(rows), held_out_rows(rows), champion.names, settings)
+
+    store = ExperimentStore(spark, output_folder(spark, output_dir, "experiments"))
+    store.registry.start_from(registry)
+    store.record(settings, runs)
     results = [
         (
             run.name,

@@ -95,7 +95,7 @@ def peer_group_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def application_exploration_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole exploration of the applications and store each section as a table.
 
-    The result lists every figure: its ``section``, the ``subject`` it is about, the ``measure`` and its ``value``.
+    The result, stored as ``report``, lists every figure with its ``section``, ``subject``, ``measure`` and ``value``.
     """
     folder = output_folder(spark, output_dir, "exploration_report")
 
@@ -110,7 +110,8 @@ def application_exploration_report(spark: SparkSession, data_dir: str, output_di
             ),
         )
 
-    return stack(map_concurrently(spark, lambda section: write_section(*section), _REPORT_SECTIONS))
+    figures = stack(map_concurrently(spark, lambda section: write_section(*section), _REPORT_SECTIONS))
+    return write_table(figures, folder, "report")
 
 
 def _application_profile(spark: SparkSession, data_dir: str) -> DataFrame:

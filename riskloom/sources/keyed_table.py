@@ -25,9 +25,11 @@ class KeyedTable:
     upserts_per_snapshot: int = 16
 
     def exists(self) -> bool:
+        """Whether any upsert has finished."""
         return bool(self._current_parts())
 
     def read(self) -> DataFrame:
+        """The table as of the last finished upsert."""
         paths = [f"{self.folder}/{name}" for name in self._current_parts()]
         if not paths:
             raise FileNotFoundError(f"Nothing has been stored in {self.folder} yet.")

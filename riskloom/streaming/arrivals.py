@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.operators.reshaping import stack
+from riskloom.session import session_settings
 
 # These apply unless the session has made its own choice.
 _STATE_SETTINGS = {
@@ -21,10 +22,14 @@ _STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream runs: every ``interval``, such as ``"1 minute"``, or else until it has caught up."""
+    """How a stream runs: every ``interval``, such as ``"1 minute"``, or else until it has caught up.
+
+    ``state_partitions`` counts at the first start only and then stays fixed; 0 takes the session's shuffle partitions.
+    """
 
     interval: str | None = None
     files_per_batch: int = 1_000
+    state_partitions: int = 0
 
 
 def read_arrivals(spark: SparkSession, folder: str, schema: str, pace: Pace) -> DataFrame:
@@ -60,14 +65,12 @@ def with_sighting_rows(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def start(stream: DataFrame, write_batch: Callable[[DataFrame, int], None], folder: str, pace: Pace) -> StreamingQuery:
     """Hand the new or changed rows of each batch to ``write_batch``, going on from the progress kept in ``folder``."""
-    conf = stream.sparkSession.conf
+    spark = stream.sparkSession
+    settings = {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
+    if pace.state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(pace.state_partitions)
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
-    unset = [name for name in _STATE_SETTINGS if conf.get(name, None) is None]
-    try:
-        for name in unset:
-            conf.set(name, _STATE_SETTINGS[name])
+    # A query takes its own copy of the settings as it starts.
+    with session_settings(spark, settings):
         return writer.start(checkpointLocation=f"{folder}/progress")
-    finally:
-        for name in unset:
-            conf.unset(name)

@@ -62,9 +62,11 @@ class ModelRegistry:
         self._table = KeyedTable(spark, f"{folder}/registry", ["run_id"])
 
     def exists(self) -> bool:
+        """Whether anything has been stored yet."""
         return self._table.exists()
 
     def entries(self) -> DataFrame:
+        """All versions of all models, in the columns of the ``model_registry`` table."""
         return self._table.read() if self.exists() else small_table(self._spark, [], _EMPTY_SCHEMA)
 
     def start_from(self, entries: DataFrame) -> None:
@@ -81,6 +83,7 @@ class ModelRegistry:
         self._table.upsert(stack([entries.limit(0), versions]))
 
     def has(self, model_name: str) -> bool:
+        """Whether any version of that name is registered."""
         return not self.entries().where(F.col("model_name") == model_name).isEmpty()
 
     def find(self, model_name: str, alias: str | None = None) -> Row:

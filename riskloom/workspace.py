@@ -10,6 +10,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.sources.files import is_same_folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _setup_lock = threading.Lock()
@@ -17,10 +19,11 @@ _setup_lock = threading.Lock()
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach."""
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get(SHARED_FOLDER_SETTING, None)
     with _setup_lock:
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(spark.conf.get(SHARED_FOLDER_SETTING, None) or _local_folder(context.master))
+        current = context.getCheckpointDir()
+        if current is None or (configured and not is_same_folder(spark, f"{current}/..", configured)):
+            context.setCheckpointDir(configured or _local_folder(context.master))
     return context.getCheckpointDir()
 
 

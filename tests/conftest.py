@@ -4,8 +4,8 @@ import os
 
 import pytest
 
-from riskloom.session import build_session
-from tests.support import session_settings, write_roughened_copy
+from riskloom.session import build_session, session_settings
+from tests.support import write_roughened_copy
 
 
 @pytest.fixture(scope="session")

@@ -6,8 +6,8 @@ from riskloom.functions.metrics import Stakes, metric
 from riskloom.functions.names import distinct_names, model_key, safe_name, safe_name_sql
 from riskloom.functions.numeric import finite, parse_number, positive_part, ratio
 from riskloom.functions.sql_text import literal, quoted
+from riskloom.session import session_settings
 from riskloom.sources.tables import small_table
-from tests.support import session_settings
 
 INF, NAN = math.inf, math.nan
 

@@ -46,6 +46,14 @@ def test_first_rows(spark):
     assert set(first_per_key(table, ["a"], ["b DESC"]).collect()) == {(1, 5), (2, 1), (None, 0)}
 
 
+def test_infinities_take_their_place_at_the_ends(spark):
+    table = small_table(
+        spark, [(0, value, 1) for value in (-np.inf, 1, 2, 3, np.inf)], "id int, value double, frequency int"
+    )
+    found = describe(table, ["id"], {"median": 0.5}).first()
+    assert (found.lowest, found.median, found.highest, found.mean) == (-np.inf, 2, np.inf, None)
+
+
 def test_quantiles_and_moments_are_exact_for_awkward_distributions(spark):
     random = np.random.default_rng(2)
     samples = {

@@ -6,8 +6,9 @@ from riskloom.features import histories
 from riskloom.operators.encoding import learn_vocabulary
 from riskloom.operators.joins import attach_by_few_keys, semi_join_if_cheap
 from riskloom.operators.rollup import Rollup, roll_up
+from riskloom.session import session_settings
 from riskloom.sources.tables import small_table
-from tests.support import executed_plan, session_settings
+from tests.support import executed_plan
 
 INF, NAN = math.inf, math.nan
 STATISTICS = ("min", "max", "mean", "sum", "var", "size", "nunique")

@@ -110,5 +110,6 @@ def test_responses_are_nested_json(spark, tiny_dir, tmp_path):
 def test_the_exploration_report_lists_the_figures_of_its_stored_sections(spark, rough_dir, tmp_path):
     report = as_pandas(exploration.application_exploration_report(spark, rough_dir, str(tmp_path)))
     figures = report.set_index(["section", "subject", "measure"], verify_integrity=True)["value"]
-    assert set(report["section"]) == {path.stem for path in tmp_path.iterdir()} and report["section"].nunique() == 8
+    assert report["section"].nunique() == 8
+    assert {"report", *report["section"]} == {path.stem for path in tmp_path.iterdir()}
     assert figures["class_balance", "1", "row_count"] == stored(rough_dir, "application_train")["target"].sum()

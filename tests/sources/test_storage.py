@@ -49,6 +49,7 @@ def test_an_unfinished_upsert_does_not_count(spark, tmp_path):
 def test_default_outputs_lie_in_the_shared_folder_and_differ(spark):
     first, second = (output_folder(spark, None, "job") for _ in range(2))
     assert first != second and spark.conf.get("spark.checkpoint.dir") in first
+    assert first.rsplit("/", 1)[0] == second.rsplit("/", 1)[0]
     assert output_folder(spark, "chosen", "job") == "chosen"
 
 

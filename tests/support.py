@@ -1,7 +1,6 @@
 """Helpers for building inputs and comparing results."""
 
 import math
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -32,21 +31,6 @@ NEVER_NULL = {
 WITHOUT_REPEATS = {"application_train", "application_test", "previous_application", "experiment_runs"}
 
 
-@contextmanager
-def session_settings(spark, settings):
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def write_roughened_copy(source: str, target: Path) -> str:
     """Copy the tables with made-up damage, shuffled and spread over several files."""
     random = np.random.default_rng(7)
