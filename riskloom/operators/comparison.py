@@ -1,6 +1,6 @@
 """Comparing new rows with past ones: whole columns for drift, and single rows among their peers."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,24 +8,27 @@ from pyspark.sql import functions as F
 from riskloom.functions.numeric import present
 from riskloom.functions.sql_text import literal, pick, quoted
 from riskloom.operators.ordering import running_totals
-from riskloom.operators.reshaping import aggregate, cells, stack, text_columns, with_expressions
+from riskloom.operators.reshaping import aggregate, cells, number_cells, stack, text_columns, with_expressions
 
 
-def column_drift(past: DataFrame, new: DataFrame, names: Sequence[str]) -> DataFrame:
+def column_drift(
+    past: DataFrame, new: DataFrame, names: Sequence[str], clean: Callable[[str], str] = present
+) -> DataFrame:
     """Per column: its ``kind``, both missing shares, and the ``distance`` between the two distributions.
 
     The distance is Kolmogorov-Smirnov for numbers and total variation for text. Both are exact and lie between 0 and 1.
+    ``clean`` decides which numbers count as missing.
     """
     texts = [name for name in names if name in text_columns(new)]
     numbers = [name for name in names if name not in texts]
     reports = []
     if numbers:
-        counts = _counts_side_by_side(past, new, [present(quoted(name)) for name in numbers])
+        counts = _counts_side_by_side(*(number_cells(rows, numbers, clean=clean) for rows in (past, new)))
         running = running_totals(counts, ["position"], ["value"], ["past", "new"])
         gap = "try_divide(past_before + past, past_total) - try_divide(new_before + new, new_total)"
         reports.append(_drift_report(running, numbers, "numeric", f"max(abs({gap}))"))
     if texts:
-        counts = _counts_side_by_side(past, new, list(map(quoted, texts)))
+        counts = _counts_side_by_side(*(cells(rows, list(map(quoted, texts))) for rows in (past, new)))
         totals = aggregate(counts, ["position"], "sum(past) AS past_total", "sum(new) AS new_total")
         gap = "try_divide(past, past_total) - try_divide(new, new_total)"
         distance = f"IF(sum(abs({gap})) > 2, 1, sum(abs({gap})) / 2)"
@@ -33,9 +36,9 @@ def column_drift(past: DataFrame, new: DataFrame, names: Sequence[str]) -> DataF
     return stack(reports)
 
 
-def _counts_side_by_side(past: DataFrame, new: DataFrame, values: Sequence[str]) -> DataFrame:
-    """Per column and value, the rows of each table; ``past`` and ``new`` leave out the missing ones."""
-    both = stack(cells(rows, values).selectExpr("*", f"{is_new} AS is_new") for rows, is_new in ((past, 0), (new, 1)))
+def _counts_side_by_side(past: DataFrame, new: DataFrame) -> DataFrame:
+    """Per column and value, the cells of each table; ``past`` and ``new`` leave out the missing ones."""
+    both = stack([past.selectExpr("*", "0 AS is_new"), new.selectExpr("*", "1 AS is_new")])
     counts = aggregate(both, ["position", "value"], "sum(1 - is_new) AS past_rows", "sum(is_new) AS new_rows")
     return counts.selectExpr("*", "IF(value IS NULL, 0, past_rows) AS past", "IF(value IS NULL, 0, new_rows) AS new")
 

@@ -15,6 +15,9 @@ from riskloom.sources.tables import collect_at_most, small_table
 # Each category becomes a column. Beyond this many, some column holds free text and the caller should drop it.
 MAX_CATEGORIES = 10_000
 
+# A column with at most this many values, null included, is coded in place.
+MAX_CODED_VALUES = 2
+
 Vocabulary = Mapping[str, Sequence[str | None]]
 
 
@@ -75,7 +78,7 @@ class CategoryEncoding:
     def fit(cls, rows: DataFrame) -> "CategoryEncoding":
         """Learn the categories of all string columns in one pass."""
         vocabulary = learn_vocabulary(rows)
-        codes = {name: values for name, values in vocabulary.items() if len(values) <= 2}
+        codes = {name: values for name, values in vocabulary.items() if len(values) <= MAX_CODED_VALUES}
         others = {name: values for name, values in vocabulary.items() if name not in codes}
         return cls(codes, indicators_for(present_categories(others), rows.columns))
 
@@ -84,13 +87,8 @@ class CategoryEncoding:
         coded = with_expressions(rows, {name: self._code(name) for name in self.codes})
         return with_indicators(coded, self.indicators).drop(*self._indicator_counts())
 
-    def names(self) -> dict[str, str]:
-        """The encoded name of each column that :meth:`apply` makes, by its stored name."""
-        coded = {name: name for name in self.codes}
-        return coded | {indicator.stored_name: indicator.encoded_name for indicator in self.indicators}
-
     def name_table(self, spark: SparkSession) -> DataFrame:
-        """:meth:`names` as a table, with each column's source and method."""
+        """For each column that :meth:`apply` makes: its source, its method, and its encoded and stored names."""
         rows = [(name, "label", name, name) for name in self.codes]
         rows += [(item.column, "one_hot", item.encoded_name, item.stored_name) for item in self.indicators]
         return small_table(spark, rows, "column_name string, method string, encoded_name string, stored_name string")

@@ -1,14 +1,12 @@
 """Which features move with default, and which with each other."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.features.applications import OUTSIDE_SCORES, clean_applications, feature_names, read_applications
 from riskloom.features.matrix import feature_matrix
 from riskloom.functions.sql_text import literal
 from riskloom.modelling import selection
 from riskloom.operators import correlation
-from riskloom.operators.encoding import CategoryEncoding
 from riskloom.operators.ordering import top_per_group
 from riskloom.sources.schemas import LABEL
 from riskloom.sources.tables import read_tables
@@ -20,12 +18,9 @@ _ORDER_DECIMALS = 9
 
 def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every numeric and encoded application column with default."""
-    applications = read_applications(spark, data_dir)
-    encoding = CategoryEncoding.fit(applications)
-    labelled = encoding.apply(clean_applications(applications.where(f"{LABEL} IS NOT NULL")))
-    found = correlation.correlations_with(labelled, [LABEL], feature_names(labelled))
-    named = found.join(F.broadcast(encoding.name_table(spark)), F.expr("feature = stored_name"), "left")
-    return named.selectExpr("coalesce(encoded_name, feature) AS feature", "pair_count", "correlation")
+    applications = clean_applications(read_applications(spark, data_dir))
+    numbers = correlation.correlations_with(applications, [LABEL], feature_names(applications)).drop("anchor")
+    return numbers.unionByName(correlation.category_correlations(applications, LABEL))
 
 
 def top_correlations(spark: SparkSession, data_dir: str, count: int = 15) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.features.matrix import feature_matrix
 from riskloom.functions.numeric import finite, present
 from riskloom.functions.sql_text import literal, pick, quoted, struct_of
-from riskloom.operators.cleaning import infinity_to_null
 from riskloom.operators.comparison import column_drift
 from riskloom.operators.joins import semi_join_if_cheap
 from riskloom.operators.ordering import top_per_group
@@ -139,7 +138,7 @@ def request_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = feature_matrix(read_tables(spark, data_dir)).where(f"{LABEL} IS NOT NULL")
     past = keep_columns(labelled, model.columns).toDF(*model.names)
     new = _request_table(spark, data_dir, model.names)
-    report = column_drift(infinity_to_null(past), infinity_to_null(new), model.names).drop("kind")
+    report = column_drift(past, new, model.names, clean=finite).drop("kind")
     return report.toDF("feature", "train_missing_share", "request_missing_share", "distance")
 
 

@@ -42,7 +42,7 @@ def answers(spark):
     return small_table(spark, rows, "id int, two string, three string, gappy string, odd string")
 
 
-def test_null_counts_as_a_value_when_choosing_the_encoding(answers):
+def test_null_counts_as_a_value_when_choosing_the_encoding(spark, answers):
     fitted = CategoryEncoding.fit(answers)
     assert fitted.apply(answers).toArrow().to_pydict() == {
         "id": [1, 2, 3],
@@ -54,7 +54,7 @@ def test_null_counts_as_a_value_when_choosing_the_encoding(answers):
         "odd_it_s___x_": [0, 0, 1],
         "odd_not_stated_2": [0, 1, 0],
     }
-    assert fitted.names()["odd_not_stated_2"] == "odd_not-stated"
+    assert ("odd", "one_hot", "odd_not-stated", "odd_not_stated_2") in fitted.name_table(spark).collect()
 
 
 def test_unseen_values_get_no_code_and_set_no_indicator(spark, answers):
