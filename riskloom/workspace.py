@@ -1,6 +1,7 @@
 """Where jobs keep intermediate results so that they survive the loss of an executor."""
 
 import atexit
+import posixpath
 import shutil
 import tempfile
 import threading
@@ -22,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     context, configured = spark.sparkContext, spark.conf.get(SHARED_FOLDER_SETTING, None)
     with _setup_lock:
         current = context.getCheckpointDir()
-        if current is None or (configured and not is_same_folder(spark, f"{current}/..", configured)):
+        if current is None or (configured and not is_same_folder(spark, posixpath.dirname(current), configured)):
             context.setCheckpointDir(configured or _local_folder(context.master))
     return context.getCheckpointDir()
 
