@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from riskloom.functions.numeric import positive_part, ratio
 from riskloom.operators.cleaning import marker_to_null, nan_to_null
 from riskloom.operators.encoding import Vocabulary, indicators_for, present_categories, with_indicators
-from riskloom.operators.joins import attach
+from riskloom.operators.joins import attach_salted
 from riskloom.operators.reshaping import numeric_columns, with_expressions
 from riskloom.operators.rollup import Rollup, Statistics, roll_up
 from riskloom.sources.schemas import APPLICANT, EARLIER_LOAN, NO_DATE, OUTSIDE_CREDIT
@@ -82,7 +82,7 @@ def credit_month_summary(months: DataFrame, vocabulary: Vocabulary | None = None
 
 def with_month_summary(credits: DataFrame, month_summary: DataFrame) -> DataFrame:
     """Every outside credit with its :func:`credit_month_summary`, which is null if it has no months."""
-    return attach(credits, month_summary, [OUTSIDE_CREDIT])
+    return attach_salted(credits, month_summary, OUTSIDE_CREDIT)
 
 
 def bureau_features(credits: DataFrame, month_summary: DataFrame, vocabulary: Vocabulary | None = None) -> DataFrame:

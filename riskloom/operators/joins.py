@@ -6,11 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql_text import quoted
+from riskloom.operators.reshaping import aggregate
 from riskloom.workspace import checkpointed
 
 # This many rows of a key and a value or two take a few tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# A key that is not among this many most frequent ones has less than that part of the rows.
+_MAX_SALTED_KEYS = 1_024
+_MAX_SALTS = 2_048
+_ROWS_PER_SALT = 1_000
+
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add the columns of ``lookup``, which has one row per key, to ``rows``. A null key matches a null key.
@@ -23,6 +29,24 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(lookup.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
 
 
+def attach_salted(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """A left join to a lookup with one row per key, for rows of which very many may be copies of each other.
+
+    Copies compress so well that adaptive execution, which goes by shuffled bytes, does not see them as skew. So the
+    most frequent keys are counted and broadcast, and their rows stay spread over as many tasks as read them.
+    """
+    salts = aggregate(rows, [key], f"int(least(count(*) DIV {_ROWS_PER_SALT}, {_MAX_SALTS})) AS _salts")
+    hot = F.broadcast(salts.where("_salts > 1").orderBy(F.desc("_salts"), key).limit(_MAX_SALTED_KEYS))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        return side.join(hot, key, "left").selectExpr("*", f"{salt} AS _salt").drop("_salts")
+
+    spread = salted(rows, "pmod(spark_partition_id(), coalesce(_salts, 1))")
+    replicas = salted(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    # Knowing the replicas to be unique, Catalyst leaves the join out when none of their columns is used.
+    return spread.join(replicas.dropDuplicates([key, "_salt"]), [key, "_salt"], "left").drop("_salt")
+
+
 def attach_by_few_keys(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], max_broadcast_rows: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:

@@ -45,39 +45,30 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     columns = [(table, field) for table, rows in tables.items() for field in rows.schema]
     columns.sort(key=lambda column: (column[0], _widest_type(column[1])))
-    spark = next(iter(tables.values())).sparkSession
-    numbers = [small_table(spark, [], "column_id int, value double, frequency bigint")]
-    texts = [small_table(spark, [], "column_id int, value string, frequency bigint")]
-    for data_type, counted in _value_frequencies(tables, columns).items():
-        (texts if data_type == "string" else numbers).append(counted)
-    number_profiles = describe(checkpointed(stack(numbers)), ["column_id"], QUARTILES)
-    text_profiles = aggregate(
-        stack(texts),
-        ["column_id"],
-        "sum(IF(value IS NULL, 0, frequency)) AS size",
-        "sum(IF(value IS NULL, frequency, 0)) AS gaps",
-        "count(value) AS entries",
-    )
+    described = describe(checkpointed(_value_frequencies(tables, columns)), ["column_id"], QUARTILES)
     catalogue = small_table(
-        spark,
+        described.sparkSession,
         [
             (column_id, table, field.name, "text" if _widest_type(field) == "string" else "numeric")
             for column_id, (table, field) in enumerate(columns)
         ],
         "column_id int, table_name string, column_name string, kind string",
     )
-    return catalogue.join(F.broadcast(stack([number_profiles, text_profiles])), "column_id", "left").selectExpr(
+    figures = {
+        "mean_value": "mean",
+        "std_dev": "sqrt(try_divide(spread, size - 1))",
+        "min_value": "lowest",
+        **{name: name for name in QUARTILES},
+        "max_value": "highest",
+    }
+    return catalogue.join(F.broadcast(described), "column_id", "left").selectExpr(
         "table_name",
         "column_name",
         "kind",
         "coalesce(size + gaps, 0) AS row_count",
         "coalesce(gaps, 0) AS missing_count",
         "coalesce(entries, 0) AS distinct_count",
-        "mean AS mean_value",
-        "sqrt(try_divide(spread, size - 1)) AS std_dev",
-        "lowest AS min_value",
-        *QUARTILES,
-        "highest AS max_value",
+        *[f"IF(kind = 'numeric', {figure}, NULL) AS {name}" for name, figure in figures.items()],
     )
 
 
@@ -88,25 +79,25 @@ def _widest_type(field: StructField) -> str:
     return "double" if isinstance(field.dataType, NumericType) else "string"
 
 
-def _value_frequencies(
-    tables: Mapping[str, DataFrame], columns: Sequence[tuple[str, StructField]]
-) -> dict[str, DataFrame]:
-    """Per type, the ``frequency`` of each ``value`` of each ``column_id``, null included.
+def _value_frequencies(tables: Mapping[str, DataFrame], columns: Sequence[tuple[str, StructField]]) -> DataFrame:
+    """One row per ``column_id`` and different value, null included: its ``frequency``, and the ``value`` as a double.
 
-    ``columns`` is sorted by table and type, and a column's id is its place in that list.
+    Any text stands as 0. ``columns`` is sorted by table and type, and a column's id is its place in that list.
     """
-    runs = defaultdict(dict)
+    blocks = defaultdict(dict)
     for column_id, (table, field) in enumerate(columns):
-        runs[table, _widest_type(field)][column_id] = field.name
-    parts = defaultdict(list)
-    for (table, data_type), names in runs.items():
+        blocks[table, _widest_type(field)][column_id] = field.name
+    cells_by_type = defaultdict(list)
+    for (table, data_type), names in blocks.items():
         values = cells(tables[table], [f"{data_type}({quoted(name)})" for name in names.values()])
-        value = present("value") if data_type == "double" else "value"
-        parts[data_type].append(values.selectExpr(f"position + {min(names)} AS column_id", f"{value} AS value"))
-    return {
-        data_type: aggregate(stack(values), ["column_id", "value"], "count(*) AS frequency")
-        for data_type, values in parts.items()
-    }
+        cells_by_type[data_type].append(values.selectExpr(f"position + {min(names)} AS column_id", "value"))
+
+    def counted(data_type: str) -> DataFrame:
+        number = "IF(value IS NULL, NULL, 0D)" if data_type == "string" else present("value")
+        counts = aggregate(stack(cells_by_type[data_type]), ["column_id", "value"], "count(*) AS frequency")
+        return counts.selectExpr("column_id", f"{number} AS value", "frequency")
+
+    return stack(map(counted, cells_by_type))
 
 
 def approx_quartiles(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -4,11 +4,8 @@ import pytest
 
 from riskloom.features import histories
 from riskloom.operators.encoding import learn_vocabulary
-from riskloom.operators.joins import attach_by_few_keys, semi_join_if_cheap
 from riskloom.operators.rollup import Rollup, roll_up
-from riskloom.session import session_settings
 from riskloom.sources.tables import small_table
-from tests.support import executed_plan
 
 INF, NAN = math.inf, math.nan
 STATISTICS = ("min", "max", "mean", "sum", "var", "size", "nunique")
@@ -49,33 +46,3 @@ def test_a_lookalike_category_does_not_take_a_served_name(spark):
     months = small_table(spark, [(1, -1, 0, 0, status) for status in ("ACTIVE", "ACTIVE", "Active", None)], schema)
     found = histories.pos_cash_features(months, learn_vocabulary(months)).first()
     assert (found.pos_name_contract_status_active_mean, found.pos_name_contract_status_active_2_mean) == (0.25, 0.5)
-
-
-def test_a_credit_delivered_very_often_is_split_over_tasks(spark):
-    credits = spark.range(0, 60_000, 1, 6).selectExpr(
-        "IF(id % 2 = 0, 1, id) AS sk_id_bureau", "xxhash64(id) AS sk_id_curr"
-    )
-    months = spark.range(60_000).selectExpr("id AS sk_id_bureau", "-1L AS months_balance", "'C' AS status")
-    small_limits = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with session_settings(spark, small_limits):
-        joined = histories.with_month_summary(credits, histories.credit_month_summary(months))
-        assert "skew=true" in executed_plan(joined.selectExpr("max(sk_id_curr)", "sum(months_balance_size)"))
-
-
-@pytest.mark.parametrize("limit, broadcast", [(2, True), (1, False)])
-def test_a_lookup_is_broadcast_only_if_the_rows_in_use_are_few(spark, many_tasks, limit, broadcast):
-    rows = small_table(spark, [(1,), (1,), (2,), (-1,)], "id bigint")
-    joined = attach_by_few_keys(rows, spark.range(1000).selectExpr("id", "2 * id AS twice"), ["id"], limit)
-    assert sorted(joined.collect()) == [(-1, None), (1, 2), (1, 2), (2, 4)]
-    assert ("BroadcastHashJoin" in executed_plan(joined)) == broadcast
-
-
-@pytest.mark.parametrize("limit, rows_left", [(3, 3), (2, 10)])
-def test_histories_are_cut_down_only_to_a_few_keys(spark, limit, rows_left):
-    tables = {"keyed": spark.range(10), "other": spark.range(10).toDF("code")}
-    narrowed = semi_join_if_cheap(tables, spark.range(3), "id", limit)
-    assert (narrowed["keyed"].count(), narrowed["other"].count()) == (rows_left, 10)

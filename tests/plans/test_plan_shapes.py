@@ -22,6 +22,11 @@ def test_a_few_features_read_only_the_tables_and_columns_they_need(spark, tiny_d
     assert "partial_max" in plan and "Python" not in plan
 
 
+def test_monthly_histories_are_read_only_for_features_that_use_them(spark, tiny_dir):
+    plan = executed_plan(feature_matrix(read_tables(spark, tiny_dir)).select("active_days_credit_max"))
+    assert "bureau_balance" not in plan and plan.count("FileScan") == 3
+
+
 @pytest.mark.parametrize(
     "job", [feature_building.payment_behaviour, preparation.stratified_kfold_assign, preparation.standard_scale]
 )
