@@ -4,6 +4,7 @@ import argparse
 import dataclasses
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any
@@ -58,6 +59,8 @@ def main(command_line: Sequence[str] | None = None) -> None:
         arguments = job_arguments(chosen)
     except ValueError as refusal:
         parser.error(str(refusal))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     result = chosen.job(build_session(chosen.master), chosen.data_dir, **arguments)
     if chosen.result_dir:
         result.write.parquet(chosen.result_dir)
@@ -87,8 +90,9 @@ def _assembled(path: str, default: Any, values: Mapping[str, Any]) -> Any:
 
 def _option(annotation: Any, default: Any) -> dict[str, Any]:
     if default is inspect.Parameter.empty:
-        return {"required": True}
-    option = {"default": default, "help": None if default is None else f"default: {default}"}
+        option = {"required": True}
+    else:
+        option = {"default": default, "help": None if default is None else f"default: {default}"}
     if annotation is bool:
         return option | {"action": argparse.BooleanOptionalAction}
     option |= {"metavar": "VALUE", "type": annotation if annotation in (int, float) else str}

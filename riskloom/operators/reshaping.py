@@ -67,18 +67,22 @@ def cells(rows: DataFrame, expressions: Sequence[str], keep: Sequence[str] = ())
 
     Grouping cells by position keeps the plan the same size however wide the table is.
     """
-    return _exploded(rows, array_of(expressions), keep)
+    return _exploded(rows if expressions else rows.limit(0), array_of(expressions), keep)
 
 
 def number_cells(
     rows: DataFrame, names: Sequence[str], keep: Sequence[str] = (), clean: Callable[[str], str] = present
 ) -> DataFrame:
     """:func:`cells` of numeric columns, as doubles. ``clean`` is applied to the cell rather than to every column."""
-    return with_expressions(_exploded(rows, vector_of(names), keep), {"value": clean("value")})
+    values = _exploded(rows if names else rows.limit(0), vector_of(names), keep)
+    return with_expressions(values, {"value": clean("value")})
 
 
 def _exploded(rows: DataFrame, array: str, keep: Sequence[str]) -> DataFrame:
-    """Packing comes first, because Spark compiles no generator whose input has over a hundred columns."""
+    """Packing comes first, because Spark compiles no generator whose input has over a hundred columns.
+
+    For a plain ``posexplode``, Catalyst would add a filter on the array and so build it a second time.
+    """
     packed = rows.selectExpr(*keep, f"{array} AS _cells")
     return packed.selectExpr("*", "posexplode_outer(_cells) AS (position, value)").drop("_cells")
 
@@ -88,13 +92,14 @@ def category_counts(rows: DataFrame, by: Sequence[str] = (), lowest: str | None
 
     With ``lowest``, the minimum of that column comes along.
     """
-    names, extra = text_columns(rows), [quoted(lowest)] if lowest else []
-    values = cells(rows if names else rows.limit(0), list(map(quoted, names)) or ["''"], [*by, *extra])
+    names = text_columns(rows)
+    extra = [quoted(lowest)] if lowest else []
+    values = cells(rows, list(map(quoted, names)), [*by, *extra])
     counts = aggregate(
         values, [*by, "position", "value"], "count(*) AS row_count", *[f"min({name}) AS {name}" for name in extra]
     )
     return counts.selectExpr(
-        *by, f"string({pick(names, 'position')}) AS column_name", "value AS category", "row_count", *extra
+        *by, f"string({pick(names, 'position')}) AS column_name", "string(value) AS category", "row_count", *extra
     )
 
 

@@ -1,6 +1,7 @@
 """The long jobs that go from the raw loan tables to recorded models and credit decisions."""
 
 import json
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +24,8 @@ from riskloom.sources.tables import read_table, read_tables, small_table, table_
 from riskloom.tracking.registry import read_registry
 from riskloom.workspace import checkpointed, output_folder
 
+_log = logging.getLogger(__name__)
+
 
 def run_experiment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: RunSettings = RunSettings()
@@ -90,7 +93,9 @@ def raw_tables_to_decisions(
 
 def _saved_feature_table(spark: SparkSession, data_dir: str, folder: str, rules: SelectionRules) -> DataFrame:
     """The final feature table, built unless an earlier call finished it."""
-    if not is_finished(spark, table_path(folder, FINAL_TABLE)):
+    if is_finished(spark, table_path(folder, FINAL_TABLE)):
+        _log.info("Going on from the feature table in %s; %s is not read", folder, data_dir)
+    else:
         selection = select_features(encoded_feature_matrix(read_tables(spark, data_dir)), rules)
         write_table(selection.table, folder, FINAL_TABLE)
     return read_table(spark, folder, FINAL_TABLE)
@@ -100,7 +105,9 @@ def _saved_model(store: ExperimentStore, labelled: DataFrame, family: str) -> Ri
     """The production model as reloaded from the store, trained and recorded unless an earlier call did that."""
     settings = RunSettings(run_type="production")
     name = settings.model_name(family)
-    if not store.registry.has(name):
+    if store.registry.has(name):
+        _log.info("Going on with the registered model %s", name)
+    else:
         train, test = training_rows(labelled), held_out_rows(labelled)
         runs = compare_families(train, test, feature_names(labelled), settings, {family: MODEL_FAMILIES[family]})
         store.record(settings, runs)

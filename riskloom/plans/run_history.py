@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.ordering import first_per_key, number_rows
+from riskloom.serving.models import CHAMPION
 from riskloom.sources.tables import read_table
 from riskloom.tracking import runs as tracked
 from riskloom.tracking.leaderboard import (
@@ -68,6 +69,15 @@ def register_model_versions(spark: SparkSession, data_dir: str, output_dir: str
     return version_listing(registry.entries())
 
 
+def promote_model(
+    spark: SparkSession, data_dir: str, model_name: str, version: int, alias: str = CHAMPION
+) -> DataFrame:
+    """Make one version in an experiment store the champion, and list the versions that have an alias."""
+    registry = ModelRegistry(spark, data_dir)
+    registry.move_alias(alias, model_name, version)
+    return version_listing(registry.entries()).where("model_alias IS NOT NULL")
+
+
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "experiment_runs")
 

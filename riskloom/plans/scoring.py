@@ -185,11 +185,8 @@ def _for_each_model(
     schema: str,
 ) -> DataFrame:
     """The results of all models under their name and version; no rows, in the given schema, if there is no model."""
-    empty = small_table(spark, [], f"request_id bigint, model_name string, model_version int, {schema}")
-    results = (
-        apply(model).selectExpr(
-            "*", f"{literal(name)} AS model_name", f"{version} AS model_version"
-        ).select(empty.columns)
-        for (name, version), model in models.items()
-    )
-    return stack([empty, *results])
+    results = [small_table(spark, [], f"request_id bigint, model_name string, model_version int, {schema}")]
+    for (name, version), model in models.items():
+        named = apply(model).selectExpr("*", f"{literal(name)} AS model_name", f"{version} AS model_version")
+        results.append(named.select(results[0].columns))
+    return stack(results)

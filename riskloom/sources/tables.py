@@ -1,5 +1,6 @@
 """Parquet tables, kept as ``<folder>/<name>.parquet``, and the passage of small tables to and from Python."""
 
+import logging
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -11,6 +12,8 @@ from riskloom.parallel import map_concurrently
 from riskloom.sources.schemas import LOAN_TABLES
 from riskloom.workspace import output_folder
 
+_log = logging.getLogger(__name__)
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a table lies. One job's output folder is therefore a valid input folder for the next."""
@@ -32,6 +35,7 @@ def write_table(rows: DataFrame, folder: str, name: str, partition_by: str | Non
     """Store a table in place of any earlier version and return it as stored, so that it is computed only once."""
     path = table_path(folder, name)
     rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    _log.info("Wrote %s", path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

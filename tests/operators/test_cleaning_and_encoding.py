@@ -62,6 +62,10 @@ def test_unseen_values_get_no_code_and_set_no_indicator(spark, answers):
     assert CategoryEncoding.fit(answers).apply(unseen).collect() == [(4, None, None, 0, 0, 0, 0, 0)]
 
 
+def test_a_table_without_text_is_left_as_it_is(spark):
+    assert CategoryEncoding.fit(spark.range(2)).apply(spark.range(2)).collect() == [(0,), (1,)]
+
+
 def test_free_text_is_refused_rather_than_cut_off(spark):
     with pytest.raises(ValueError, match="categories to encode"):
         CategoryEncoding.fit(spark.range(encoding.MAX_CATEGORIES + 1).selectExpr("string(id) AS remark"))

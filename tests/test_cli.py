@@ -6,6 +6,8 @@ from riskloom.functions.metrics import Stakes
 from riskloom.modelling.experiments import RunSettings
 from riskloom.modelling.fitting import Sampling
 from riskloom.modelling.search import Objective
+from riskloom.tracking.registry import read_champion
+from tests.support import stored
 
 
 def test_every_job_has_help(capsys):
@@ -32,3 +34,15 @@ def test_an_unknown_sampling_method_is_refused_before_any_work(capsys):
 def test_a_job_runs_and_stores_its_result(spark, tiny_dir, tmp_path):
     cli.main(["head_rows", tiny_dir, "--table", "bureau", "--count", "3", "--result-dir", str(tmp_path / "head")])
     assert list(pd.read_parquet(tmp_path / "head")["row_position"]) == [1, 2, 3]
+
+
+def test_runs_are_registered_once_and_a_version_can_be_promoted(spark, tiny_dir, tmp_path):
+    store = str(tmp_path / "store")
+    for attempt in ("first", "second"):
+        cli.main(["register_model_versions", tiny_dir, "--output-dir", store, "--result-dir", str(tmp_path / attempt)])
+    first, second = (pd.read_parquet(tmp_path / name).set_index("run_id").sort_index() for name in ("first", "second"))
+    assert first.equals(second)
+
+    linear = next(row for row in stored(tiny_dir, "model_registry").itertuples() if row.model_kind == "linear")
+    cli.main(["promote_model", store, "--model-name", linear.model_name, "--version", str(linear.model_version)])
+    assert read_champion(spark, store).intercept == linear.intercept
