@@ -10,8 +10,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 
-from riskloom.functions.numeric import finite
-from riskloom.functions.sql_text import array_of, literal, pick, quoted, vector_of
+from riskloom.functions.numeric import INFINITY, finite
+from riskloom.functions.sql_text import array_of, literal, pick, quoted
 from riskloom.operators.ordering import first_per_key
 from riskloom.operators.quantiles import describe
 from riskloom.operators.reshaping import aggregate, number_cells, with_expressions
@@ -21,6 +21,8 @@ STRATEGIES = ("mean", "median", "most_frequent", "constant")
 # Stands for the held-out fold when none is held out. Folds are numbered from 1.
 NO_FOLD = 0
 
+_STEADY_DIGITS = 11
+
 Fills = Mapping[str, float | None]
 
 
@@ -112,19 +114,37 @@ def _scaling(name: str, figures: Row | None) -> FeatureScaling:
     rows, shift = figures.size + figures.gaps, figures.median - figures.mean
     spread = figures.spread + figures.size * figures.gaps / rows * shift * shift
     mean = figures.mean + shift * figures.gaps / rows
-    return FeatureScaling(name, figures.median, mean, math.sqrt(spread / rows) or 1.0)
-
+    scale = math.sqrt(spread / rows)
+    if not scale:
+        return FeatureScaling(name, figures.median, mean, 1.0)
+    return FeatureScaling(name, figures.median, _steadied(mean, scale), _steadied(scale, scale))
 
-def scaled_vector(values: str, preprocessing: Preprocessing) -> str:
-    """An array of raw values, in the order of the preprocessing, filled and standardised."""
 
-    def learned(field: str) -> str:
-        return f"double({pick([getattr(feature, field) for feature in preprocessing], 'at')})"
+def _steadied(figure: float, scale: float) -> float:
+    """The figure without its last digits, which depend on the order in which rows were summed.
 
-    scaled = f"(coalesce({finite('value')}, {learned('fill')}) - {learned('mean')}) / {learned('scale')}"
-    return f"transform({values}, (value, at) -> coalesce({scaled}, 0D))"
+    They would decide which way a value goes that lies exactly on a tree's split, and so make reruns differ.
+    """
+    magnitude = min(abs(figure), scale)
+    return round(figure, _STEADY_DIGITS - math.ceil(math.log10(magnitude))) if 0 < magnitude < math.inf else figure
 
 
 def scaled_columns(preprocessing: Preprocessing) -> str:
-    """:func:`scaled_vector` of the columns that bear the features' names."""
-    return scaled_vector(vector_of(feature.name for feature in preprocessing), preprocessing)
+    """The columns that bear the features' names, filled and standardised, as one array."""
+
+    def scaled(feature: FeatureScaling) -> str:
+        learned = map(literal, (feature.fill, feature.mean, feature.scale))
+        return "0D" if feature.scale is None else _scaled(f"double({quoted(feature.name)})", *learned)
+
+    return array_of(map(scaled, preprocessing))
+
+
+def scaled_vector(values: str, preprocessing: Preprocessing) -> str:
+    """:func:`scaled_columns` for an array of raw values, of features that all had training values."""
+    learned = zip(*((feature.fill, feature.mean, feature.scale) for feature in preprocessing))
+    return f"transform({values}, (value, at) -> {_scaled('value', *(pick(figures, 'at') for figures in learned))})"
+
+
+def _scaled(value: str, fill: str, mean: str, scale: str) -> str:
+    """The one comparison catches null, NaN and both infinities."""
+    return f"(IF(abs({value}) < {INFINITY}, {value}, {fill}) - {mean}) / {scale}"

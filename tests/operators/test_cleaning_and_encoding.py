@@ -91,8 +91,13 @@ def test_each_fold_is_preprocessed_without_its_own_rows(spark, many_tasks):
     rows = [(1, 1, None), (1, None, None), (2, 3, None), (2, None, None), (3, 1000, 4)]
     table = small_table(spark, rows, "fold int, x double, rare double")
     learned = learn_fold_preprocessing(table, ["x", "rare"], [NO_FOLD, 3])
-    assert learned[3] == (FeatureScaling("x", 2, 2, math.sqrt(0.5)), FeatureScaling("rare"))
+    assert learned[3] == (FeatureScaling("x", 2, 2, 0.70710678119), FeatureScaling("rare"))
     assert learned[NO_FOLD][1] == FeatureScaling("rare", 4, 4, 1)
     assert learned[NO_FOLD][0].fill == learn_preprocessing(table, ["x"])[0].fill == 3
     scaled = [row[0] for row in table.selectExpr(scaled_columns(learned[3])).collect()]
-    assert scaled[1] == [0, 0] and scaled[4] == [998 / math.sqrt(0.5), 0]
+    assert scaled[1] == [0, 0] and scaled[4] == [998 / 0.70710678119, 0]
+
+
+def test_learned_scaling_does_not_depend_on_how_the_rows_are_stored(spark):
+    rows = spark.range(5_000).selectExpr(*[f"sin(id) * {10**power} + sqrt(id) AS x{power}" for power in range(6)])
+    assert learn_preprocessing(rows.coalesce(1), rows.columns) == learn_preprocessing(rows.repartition(7), rows.columns)
