@@ -29,6 +29,11 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(lookup.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
 
 
+def broadcast_if_few(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count a stored, narrow table and mark it for broadcast if it is small. Otherwise its join is a shuffle."""
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
 def attach_salted(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """A left join to a lookup with one row per key, for rows of which very many may be copies of each other.
 
@@ -56,7 +61,7 @@ def attach_by_few_keys(
     the join is a shuffle with hot keys split.
     """
     in_use = checkpointed(attach(lookup, rows.select(*keys).distinct(), keys, "left_semi"))
-    return attach(rows, F.broadcast(in_use) if in_use.count() <= max_broadcast_rows else in_use, keys)
+    return attach(rows, broadcast_if_few(in_use, max_broadcast_rows), keys)
 
 
 def semi_join_if_cheap(

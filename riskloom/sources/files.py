@@ -1,4 +1,6 @@
-"""Questions about folders on any file system that Spark can reach."""
+"""Folders on any file system that Spark can reach."""
+
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +25,15 @@ def is_same_folder(spark: SparkSession, first: str, second: str) -> bool:
     return len({file_system.makeQualified(path).toString() for file_system, path in located}) == 1
 
 
+def temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a new name under ``parent``. The file system removes it when this process ends."""
+    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

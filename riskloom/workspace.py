@@ -8,10 +8,11 @@ import threading
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.sources.files import is_same_folder
+from riskloom.sources.files import is_same_folder, temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -39,6 +40,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """:func:`checkpointed` as compressed Parquet, for tables of which later steps read only some columns or rows."""
+    spark = rows.sparkSession
+    folder = f"{_scratch_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+    rows.write.parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(tables: Iterable[DataFrame]) -> Iterator[None]:
     """Keep tables on the executors while they are read repeatedly. Their lineage stays, so lost parts are rebuilt."""
@@ -50,9 +59,15 @@ def cached(tables: Iterable[DataFrame]) -> Iterator[None]:
             table.unpersist()
 
 
+@cache
+def _scratch_folder(spark: SparkSession, parent: str) -> str:
+    """A new folder for this process's intermediate tables, which goes when the process ends."""
+    return temporary_folder(spark, parent)
+
+
 def _local_folder(master: str) -> str:
-    """A temporary folder that lasts as long as the process; only a one-machine session may use it."""
-    if not master.startswith("local"):
+    """A temporary folder that lasts as long as the process; only a one-process session may use it."""
+    if master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
     folder = tempfile.mkdtemp(prefix="riskloom-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
