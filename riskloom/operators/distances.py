@@ -29,6 +29,15 @@ def nearest_target(queries: np.ndarray, targets: np.ndarray) -> np.ndarray:
     return np.concatenate([squares.argmin(axis=1) for _, squares in squared_distances(queries, targets)])
 
 
+def k_means(points: np.ndarray, clusters: int, rounds: int = 10) -> tuple[np.ndarray, np.ndarray]:
+    """At most ``clusters`` centres and how many points each attracts, starting from the first distinct points."""
+    centres = points[np.sort(np.unique(points, axis=0, return_index=True)[1])[:clusters]]
+    for _ in range(rounds):
+        _, homes, sizes = np.unique(nearest_target(points, centres), return_inverse=True, return_counts=True)
+        centres = np.column_stack([np.bincount(homes, column) for column in points.T]) / sizes[:, None]
+    return centres, sizes
+
+
 def nearest_within(
     queries: np.ndarray, targets: np.ndarray, count: int, radii: np.ndarray | float = np.inf
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
