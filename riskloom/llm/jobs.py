@@ -5,14 +5,22 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.bpe import read_ranks, with_decoded_bytes, with_token_ids
 from riskloom.llm.exact_dedup import exact_duplicates
+from riskloom.llm.language_model import score_documents
+from riskloom.llm.near_dedup import near_duplicates
 from riskloom.llm.packing import cut_into_pieces, pack_pieces
+from riskloom.llm.similarity import Similarity
 from riskloom.llm.token_counts import with_token_counts
 from riskloom.llm.tokenizer_files import tokenizer_path
+from riskloom.llm.toxicity import ToxicityModel, labelled_texts, train_toxicity, with_toxicity
+from riskloom.llm.vector_search import build_index, calibrate, search
 from riskloom.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4_096
 END_OF_DOCUMENT_ID = 1
 
+# A fifth of the ids, whose labels are kept for judging the toxicity model.
+HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
+
 EXACT_DUPLICATE_GROUPS_SQL = r"""
 WITH normalised AS (
     SELECT doc_id, length(coalesce(text, '')) AS code_points,
@@ -26,6 +34,11 @@ WINDOW by_claim AS (PARTITION BY content ORDER BY code_points DESC, doc_id NULLS
 """
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str, threshold: float = 0.85) -> DataFrame:
+    """Group the documents whose five-word shingles are linked by a Jaccard similarity of ``threshold`` or more."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), Similarity(threshold)).drop("text_hash")
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that differ at most in white space, and name the one of each group that stays."""
     groups = exact_duplicates(read_table(spark, data_dir, "documents"))
@@ -41,6 +54,19 @@ def document_token_counts(
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from four fifths of the labels and score every document."""
+    documents = read_table(spark, data_dir, "documents")
+    return with_toxicity(documents, toxicity_model(documents, read_table(spark, data_dir, "labels"))).selectExpr(
+        "doc_id", f"{HELD_OUT} AS held_out", "score", "int(score >= 0.5) AS predicted"
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by the trigram counts of all the others. Junk stands out by its high perplexity."""
+    return score_documents(read_table(spark, data_dir, "documents"))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again, giving digests of the ids and of the decoded bytes."""
     ranks = read_ranks(tokenizer_path("byte_bpe_50k.tiktoken", tokenizer_dir))
@@ -53,11 +79,24 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str, count: int = 10, recall: float = 0.95) -> DataFrame:
+    """Index all embeddings and find the nearest ones to each whose id is divisible by 100."""
+    vectors = read_table(spark, data_dir, "embeddings").selectExpr("vec_id AS id", "embedding AS vector")
+    index, queries = build_index(vectors), vectors.where("id % 100 = 0")
+    found = search(index, queries, calibrate(index, queries, count, recall).visits, count)
+    return found.selectExpr("query_id", "rank", "id AS vec_id", "distance AS score")
+
+
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 4,096 tokens and tell where each piece lies."""
     return packing_plan(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model of the documents' labels that are not held out."""
+    return train_toxicity(labelled_texts(documents, labels.where(f"NOT {HELD_OUT}")))
+
+
 def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each piece's place in its document and in its sequence, with a checksum instead of its ids."""
     tokenizer = tokenizer_path("word_bpe_49k.json", tokenizer_dir)
