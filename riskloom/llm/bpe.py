@@ -13,9 +13,10 @@ from heapq import heappop, heappush
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from riskloom.llm.documents import text_or_empty
 from riskloom.llm.spans import SpanEncoder
@@ -66,14 +67,15 @@ class BytePairEncoder:
     """Encodes each match of the split pattern on its own. A token's id is its rank; there are no special tokens."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = BYTE_LEVEL_PATTERN):
-        self._ranks, self._split = ranks, regex.compile(pattern).findall
-        self._queue = RankQueue(max(ranks.values()))
+        self._ranks, self._queue = ranks, RankQueue(max(ranks.values()))
+        # This matcher has the same Unicode tables as tiktoken's; the regex package knows thousands of newer letters.
+        self._split = Split(Regex(pattern), "removed", invert=True).pre_tokenize_str
 
     def encode(self, text: str) -> list[int]:
         """The ids of a text."""
         ids = []
-        for pre_token in map(str.encode, self._split(text)):
-            whole = self._ranks.get(pre_token)
+        for match, _ in self._split(text):
+            whole = self._ranks.get(pre_token := match.encode())
             ids += self._merge(pre_token) if whole is None else [whole]
         return ids
 
