@@ -15,8 +15,14 @@ _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flaw')"
 )
 
+# Read as text, a string loses its quotes and could pass for any other token. So every string that is no member's name
+# first gets a leading space, which no other token has.
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_NAME_OR_STRING = rf'(?s)("{_STRING_BODY}"\s*+:)|(")({_STRING_BODY}"?)'
+_WITH_STRINGS_MARKED = f"regexp_replace(payload, {literal(_NAME_OR_STRING)}, {literal('$1$2 $3')})"
+
 # Read as text, a JSON number too large for a double comes out as "Infinity", quotes included.
-_NUMERIC_TEXT = rf'\A(?: *{DECIMAL_NUMBER} *|NaN|"-?Infinity")\z'
+_NUMERIC_TEXT = rf'\A(?: *{DECIMAL_NUMBER} *| NaN|"-?Infinity")\z'
 
 
 def judge_requests(requests: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -62,7 +68,7 @@ def with_feature_values(judged: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def _plain_numbers() -> str:
     """The features of the usual payload, in which all values are bare numbers; null for any other."""
-    return _features_as("double", accept="parsed.flaw IS NULL")
+    return _features_as("payload", "double", accept="parsed.flaw IS NULL")
 
 
 def _numbers_from_text() -> str:
@@ -71,29 +77,30 @@ def _numbers_from_text() -> str:
     A flaw in such a payload means a second ``features`` member of another type, and then the last one decides.
     """
     last_member = _last_value("get(again.parts, 1)", "'features'")
-    last_is_object = let("again", _sealed("map<string, string>"), f"again.flaw IS NULL AND {last_member} LIKE '{{%'")
-    texts = _features_as("string", accept=f"parsed.flaw IS NULL OR {last_is_object}")
+    members = _sealed("marked", "map<string, string>")
+    last_is_object = let("again", members, f"again.flaw IS NULL AND {last_member} LIKE '{{%'")
+    texts = _features_as("marked", "string", accept=f"parsed.flaw IS NULL OR {last_is_object}")
     number = f"""IF(text RLIKE {literal(_NUMERIC_TEXT)}, try_cast(btrim(text, '"') AS DOUBLE), NULL)"""
-    return f"transform_values({texts}, (name, text) -> {number})"
+    return let("marked", _WITH_STRINGS_MARKED, f"transform_values({texts}, (name, text) -> {number})")
 
 
-def _features_as(value_type: str, accept: str) -> str:
+def _features_as(json: str, value_type: str, accept: str) -> str:
     features = "get(parsed.parts, 1).features"
     intact = """size(parsed.parts) = 3
         AND get(parsed.parts, 0).seal = string(xxhash64(payload))
         AND get(parsed.parts, 2).seal = get(parsed.parts, 0).seal"""
-    parsed = _sealed(f"struct<features: map<string, {value_type}>, seal: string>")
+    parsed = _sealed(json, f"struct<features: map<string, {value_type}>, seal: string>")
     return let("parsed", parsed, f"IF({features} IS NOT NULL AND {intact} AND ({accept}), {features}, NULL)")
 
 
-def _sealed(part_type: str) -> str:
+def _sealed(json: str, part_type: str) -> str:
     """The payload parsed as the middle one of three ``parts``, and ``flaw``, which is null unless parsing failed.
 
     On its own Spark ignores whatever follows the first JSON value. Between two seals that carry its hash, a payload
     has to be exactly one value for both seals to come out in place.
     """
     seal = """concat('{"seal":"', xxhash64(payload), '"}')"""
-    envelope = f"""concat('{{"parts":[', {seal}, ',', payload, ',', {seal}, ']}}')"""
+    envelope = f"""concat('{{"parts":[', {seal}, ',', {json}, ',', {seal}, ']}}')"""
     return f"from_json({envelope}, 'parts array<{part_type}>, flaw string', {_STRICT_JSON})"
 
 

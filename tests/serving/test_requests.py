@@ -31,6 +31,8 @@ OUTCOMES = {
         '{"features": [1, 2]}',
         '{"features": "{\\"A\\": 1, \\"é\\": 2}"}',
         '{"features": {"A": 1, "é": 2}, "features": 3}',
+        '{"features":{"A":1,"é":1},"features":"{x"}',
+        '{"features": {"A": 1, "é": 2}, "features": "\\u007b}"}',
         '{"features": {"A": 1, "é": 2}} and more',
         '{"features": {"A": 1, "é": 2}}, {}',
         '{}],"parts":[{},{"features": {"A": 1, "é": 2}}',
@@ -43,7 +45,8 @@ OUTCOMES = {
     "non_numeric_value": [
         f'{{"features": {{"A": {value}, "other": 2}}}}'
         for value in (
-            "null", "true", '""', '"1d"', '"0x1F"', '"1,5"', '"Infinity"', '"nan"', '"1\\n"', "[1]", '{"x": 1}'
+            "null", "true", '""', '"1d"', '"0x1F"', '"1,5"', '"Infinity"', '"nan"', '"1\\n"', "[1]", '{"x": 1}',
+            '" NaN"', '"\\"Infinity\\""', '"\\u0022-Infinity\\u0022"',
         )
     ],
     "empty_features": ['{"features": {}}'],
