@@ -24,8 +24,8 @@ def ingest_loan_files(
 ) -> DataFrame:
     """Store the eight CSV loan files as typed tables and report what arrived, column by column.
 
-    ``data_dir`` holds ``<table>.csv``, in upper or lower case, as a file or a folder of parts. Many tasks can share
-    one file of a table that has no text or is listed in ``single_line_tables``.
+    ``data_dir`` holds ``<table>.csv``, in upper or lower case, as a file or a folder of parts. Many tasks share each
+    file. Listing a table in ``single_line_tables`` promises that no field holds a line break, which saves a pass.
 
     The report is taken from the stored tables. Its ``value_total``, the sum of absolute values or of text lengths, is
     a checksum to compare with the sender's.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import parse_number, present
 from riskloom.functions.sql_text import let, literal, quoted
+from riskloom.sources.csv_records import read_text_fields
 
 # Field contents that mean "no value", besides an empty field.
 MISSING_TOKENS = ("NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
@@ -23,11 +24,13 @@ def read_csv(
     fits all their values. Missing-value tokens become null, all other text stays as it is, and a field that does not
     fit its type stops the job.
 
-    Spark cannot split a file whose quoted fields may hold line breaks, so large tables should be delivered in parts.
-    Where no field has a line break, ``multiline=False`` lets many tasks share one file.
+    Many tasks share one file. Finding its records takes one more pass if quoted fields may hold line breaks; where
+    none does, ``multiline=False`` saves that pass and also accepts stray quotes.
     """
     types = dict(types or {})
     raw = spark.read.csv(path, header=True, escape='"', multiLine=multiline, enforceSchema=False, mode="FAILFAST")
+    if multiline and raw.columns:
+        raw = read_text_fields(spark, path, raw.columns)
     fields = raw.toDF(*map(str.lower, raw.columns))
     if absent := [name for name in types if name not in fields.columns]:
         raise ValueError(f"{path} lacks the columns {', '.join(absent)}.")

@@ -1,5 +1,10 @@
+import csv
+import io
+import random
+
 import pytest
 
+from riskloom.session import session_settings
 from riskloom.sources.csv_files import read_column_descriptions, read_csv
 
 
@@ -52,3 +57,25 @@ def test_dictionary_is_latin_1_and_its_table_name_is_no_pattern(spark, tmp_path)
     text = ',Table,Row,Description\n1,a_{x|y}.csv,ÂGE," dit ""âge"",\nici "\n2,a_x.csv,B,other\n3,a_{x|y}.csv,C,\n'
     found = read_column_descriptions(spark, delivered(tmp_path, text, "latin-1"), "a_{x|y}.csv")
     assert found.collect() == [("ÂGE", ' dit "âge",\nici '), ("C", None)]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_with_quoted_line_breaks_is_read_unchanged_by_many_tasks(spark, many_tasks, tmp_path, line_end):
+    # Made-up notes that look like records, and one that is longer than several splits.
+    notes = ["plain", 'a\n7,"b"\n', "\n\n", '"', "\ufeffé\r\n😀", ",\r"] * 150 + ['"x"\n\n' * 1_500]
+    rows = [(note, number) for number, note in enumerate(random.Random(1).sample(notes, len(notes)))]
+    text = io.StringIO()
+    csv.writer(text, lineterminator=line_end).writerows([("NOTE", "ID"), *rows])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        found = read_csv(spark, delivered(tmp_path, text.getvalue(), "utf-8-sig"), {"id": "int", "note": "string"})
+        found = found.selectExpr("*", "spark_partition_id() AS task").orderBy("id").collect()
+    assert [row[:2] for row in found] == rows and len({row.task for row in found}) > 5
+
+
+def test_an_unpaired_quote_and_a_differing_header_stop_the_job(spark, tmp_path):
+    with pytest.raises(ValueError, match="unpaired quote"):
+        read_csv(spark, delivered(tmp_path, 'a,b\n1,"open\n'))
+    delivered(tmp_path, "a,b\n1,2\n")
+    (tmp_path / "second.csv").write_text("b,a\n3,4\n")
+    with pytest.raises(Exception, match="A file has the header"):
+        read_csv(spark, str(tmp_path), {"a": "int", "b": "int"}).collect()
