@@ -53,15 +53,16 @@ def exact_duplicates(
         {"digest": digest(F.col("content")), "salt": F.floor(F.spark_partition_id() / partitions_per_salt)}
     )
     salted = aggregate(rows, ["digest", "salt", "content"], "sort_array(collect_list(claim)) AS members")
-    salted = salted.selectExpr("*", "struct(members[0] AS claim, salt) AS entrant")
+    # The join key is never null, so no filter is pushed into one use of this table and both share its shuffle.
+    salted = salted.selectExpr("*", "struct(digest, members[0] AS claim, salt) AS entrant")
     finals = aggregate(
         salted, ["digest", "content"], "sum(size(members)) AS group_size", "collect_list(entrant) AS entrants"
     )
     outcomes = finals.where("size(entrants) > 1").selectExpr(
-        "digest", "group_size", "array_min(entrants) AS winner", "explode(entrants) AS entrant"
+        "group_size", "array_min(entrants) AS winner", "explode(entrants) AS entrant"
     )
     return (
-        salted.join(outcomes, ["digest", "entrant"], "left")
+        salted.join(outcomes, "entrant", "left")
         .selectExpr(
             "digest",
             "entrant",
