@@ -9,7 +9,7 @@ from riskloom.operators.splitting import with_folds, with_holdout
 from riskloom.sources.tables import small_table
 from tests.support import as_pandas
 
-SMALL_TILES = Tiling(min_cell_points=8, tile_points=40)
+SMALL_TILES = Tiling(cell_scale=0.35, tile_points=40)
 
 
 def labelled(spark, size, positives):
@@ -93,7 +93,7 @@ def test_exact_neighbours_with_copies_ties_and_outliers(spark, many_tasks):
 
 def test_approximate_neighbours_reach_their_recall_and_leave_nobody_out(spark):
     vectors = np.vstack([np.random.default_rng(6).normal(size=(2_000, 12)), np.full((1, 12), 50)])
-    found = as_pandas(nearest_neighbours(as_points(spark, vectors), 12, recall=0.95, tiling=Tiling(min_cell_points=32)))
+    found = as_pandas(nearest_neighbours(as_points(spark, vectors), 12, recall=0.95, tiling=Tiling(cell_scale=0.7)))
     distances = all_distances(vectors)
     assert len(found.drop_duplicates(["id", "neighbour_id"])) == len(found) == 5 * len(vectors)
     np.testing.assert_allclose(found["distance"], distances[found["id"], found["neighbour_id"]])

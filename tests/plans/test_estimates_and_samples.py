@@ -6,9 +6,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from riskloom.operators.neighbours import Tiling
 from riskloom.plans import evaluation, inspection, preparation
 from riskloom.plans.sql import statement
-from tests.brute_force import filled_and_scaled
+from tests.brute_force import all_distances, filled_and_scaled
 from tests.support import as_pandas, labelled_inputs, pairwise_auc, run_sql, stored
 
 
@@ -82,7 +83,17 @@ def test_synthetic_rows_balance_the_classes_between_true_neighbours(spark, rough
 
     exact = run_sql(statement("minority_neighbours"), rough_dir).to_pandas()
     pairs = set(zip(exact["sk_id_curr"], exact["neighbour_id"]))
-    assert set(zip(rows["base_id"], rows["neighbour_id"])) <= pairs
-    assert {
-        (row.sk_id_curr, row.neighbour_id) for row in preparation.approx_minority_neighbours(spark, rough_dir).collect()
-    } == pairs
+    assert np.mean([pair in pairs for pair in zip(rows["base_id"], rows["neighbour_id"])]) >= 0.9
+    at_full_recall = preparation.approx_minority_neighbours(spark, rough_dir, recall=1).collect()
+    assert {(row.sk_id_curr, row.neighbour_id) for row in at_full_recall} == pairs
+
+
+def test_neighbours_and_synthetic_rows_over_several_cells_stay_within_their_error(spark, large_dir):
+    inputs, targets = labelled_inputs(large_dir)
+    minority = filled_and_scaled(inputs)[targets == 1]
+    distances = all_distances(minority.values)
+    is_near = distances <= np.sort(distances)[:, [4]] + 1e-9
+    assert Tiling().cells(len(minority), exact=False) > 5
+    for job, base in [(preparation.smote_oversample, "base_id"), (preparation.approx_minority_neighbours, "sk_id_curr")]:
+        rows = as_pandas(job(spark, large_dir))
+        assert is_near[*(minority.index.get_indexer(rows[name]) for name in (base, "neighbour_id"))].mean() >= 0.9
