@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from riskloom.functions.numeric import present
 from riskloom.functions.sql_text import literal, pick, quoted
 from riskloom.operators.ordering import running_totals
-from riskloom.operators.reshaping import aggregate, cells, number_cells, stack, text_columns, with_expressions
+from riskloom.operators.reshaping import (
+    aggregate,
+    by_position,
+    cells,
+    number_cells,
+    stack,
+    text_columns,
+    with_expressions,
+)
 
 
 def column_drift(
@@ -44,15 +52,14 @@ def _counts_side_by_side(past: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _drift_report(counts: DataFrame, names: Sequence[str], kind: str, distance: str) -> DataFrame:
-    return aggregate(
+    figures = by_position(
         counts,
-        ["position"],
-        f"{pick(names, 'position')} AS column_name",
-        f"{literal(kind)} AS kind",
+        names,
         "try_divide(sum(past_rows - past), sum(past_rows)) AS past_missing_share",
         "try_divide(sum(new_rows - new), sum(new_rows)) AS new_missing_share",
         f"{distance} AS distance",
-    ).drop("position")
+    )
+    return figures.selectExpr("column_name", f"{literal(kind)} AS kind", *figures.columns[1:])
 
 
 def place_among_peers(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row
 from riskloom.functions.numeric import INFINITY, finite
 from riskloom.functions.sql_text import array_of, literal, pick, quoted
 from riskloom.operators.ordering import first_per_key
-from riskloom.operators.quantiles import describe
+from riskloom.operators.quantiles import describe, describe_pools
 from riskloom.operators.reshaping import aggregate, number_cells, with_expressions
 
 STRATEGIES = ("mean", "median", "most_frequent", "constant")
@@ -22,6 +22,7 @@ STRATEGIES = ("mean", "median", "most_frequent", "constant")
 NO_FOLD = 0
 
 _STEADY_DIGITS = 11
+_MEDIAN = {"median": 0.5}
 
 Fills = Mapping[str, float | None]
 
@@ -87,24 +88,23 @@ def standardise(rows: DataFrame, features: Sequence[str], learn_from: DataFrame)
 
 def learn_preprocessing(rows: DataFrame, features: Sequence[str]) -> Preprocessing:
     """Each feature's median, and its mean and population deviation once the gaps hold that median."""
-    return learn_fold_preprocessing(with_expressions(rows, {"fold": "1"}), features, [NO_FOLD])[NO_FOLD]
+    values = number_cells(rows, features, ["1L AS frequency"], clean=finite)
+    return _scalings(features, describe(values, ["position"], _MEDIAN).collect())
 
 
 def learn_fold_preprocessing(
     rows: DataFrame, features: Sequence[str], held_out_folds: Sequence[int]
 ) -> dict[int, Preprocessing]:
     """:func:`learn_preprocessing` on the rows outside each held-out ``fold``, in two passes for all of them."""
-    values = (
-        number_cells(rows, features, ["fold"], clean=finite)
-        .selectExpr("*", f"explode({array_of(map(str, held_out_folds))}) AS held_out", "1L AS frequency")
-        .where("fold != held_out")
-    )
-    described = describe(values, ["held_out", "position"], {"median": 0.5})
-    figures = {(row.held_out, row.position): row for row in described.collect()}
-    return {
-        held_out: tuple(_scaling(name, figures.get((held_out, position))) for position, name in enumerate(features))
-        for held_out in held_out_folds
-    }
+    values = number_cells(rows, features, ["fold", "1L AS frequency"], clean=finite)
+    pools = f"array_remove({array_of(map(str, held_out_folds))}, fold)"
+    figures = describe_pools(values, ["position"], "fold", pools, _MEDIAN).collect()
+    return {fold: _scalings(features, [row for row in figures if row.pool == fold]) for fold in held_out_folds}
+
+
+def _scalings(features: Sequence[str], figures: Sequence[Row]) -> Preprocessing:
+    by_position = {row.position: row for row in figures}
+    return tuple(_scaling(name, by_position.get(position)) for position, name in enumerate(features))
 
 
 def _scaling(name: str, figures: Row | None) -> FeatureScaling:

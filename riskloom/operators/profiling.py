@@ -14,6 +14,7 @@ from riskloom.operators.ordering import top_per_group
 from riskloom.operators.quantiles import QUARTILES, describe
 from riskloom.operators.reshaping import (
     aggregate,
+    by_position,
     category_counts,
     cells,
     floating_columns,
@@ -163,27 +164,22 @@ def missing_profile(rows: DataFrame, names: Sequence[str] | None = None) -> Data
     floating = set(floating_columns(rows))
     numbers = [quoted(name) if name in floating else f"IF({quoted(name)} IS NULL, NULL, 0D)" for name in names]
     gaps = f"count_if({present('value')} IS NULL) AS missing_count"
-    return aggregate(cells(rows, numbers), ["position"], "count(*) AS row_count", gaps).selectExpr(
-        f"{pick(names, 'position')} AS column_name",
-        "row_count",
-        "missing_count",
-        "100 * missing_count / row_count AS missing_pct",
-    )
+    counts = by_position(cells(rows, numbers), names, "count(*) AS row_count", gaps).fillna(0)
+    return counts.selectExpr("*", "try_divide(100 * missing_count, row_count) AS missing_pct")
 
 
 def infinity_profile(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per numeric column: its ``infinite_count``, and the gaps and extremes it has once those are blanked."""
     value = finite("value")
-    return aggregate(
+    return by_position(
         number_cells(rows, names),
-        ["position"],
-        f"{pick(names, 'position')} AS column_name",
+        names,
         f"count_if({is_infinite('value')}) AS infinite_count",
         f"count(*) - count({value}) AS missing_count",
         f"(count(*) - count({value})) / count(*) AS missing_share",
         f"min({value}) AS min_value",
         f"max({value}) AS max_value",
-    ).drop("position")
+    ).fillna(0, ["infinite_count", "missing_count"])
 
 
 def duplicate_counts(rows: DataFrame) -> DataFrame:

@@ -20,6 +20,10 @@ QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 # A bucket is a range 0.4% wide. The logarithm of a double lies within ±750, so there are at most 768,000 of them.
 _BUCKET = "IF(value = 0, 0, bigint(signum(value) * (least(ln(abs(value)), 750) + 750) * 256))"
 
+_COUNTS = ("size", "gaps", "entries")
+_EXTREMES = ("min(lowest) AS lowest", "max(highest) AS highest")
+_MEAN = f"IF(min(lowest) = max(highest), min(lowest), {present('sum(total) / nullif(sum(size), 0)')})"
+
 
 def describe(values: DataFrame, by: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
     """Per group: ``size``, ``gaps``, ``mean``, ``spread``, ``lowest``, ``highest`` and the named quantiles.
@@ -31,14 +35,51 @@ def describe(values: DataFrame, by: Sequence[str], quantiles: Mapping[str, float
     Quantile p interpolates linearly at zero-based position p(size - 1).
     """
     placed = values.selectExpr("*", f"{_BUCKET} AS bucket")
-    outline = F.broadcast(checkpointed(_outline(placed, by, list(quantiles.values()))))
+    outline = _outline(_buckets(placed, by), by, quantiles)
+    return _figures(placed, "frequency * (value - mean) * (value - mean)", outline, by, quantiles)
+
+
+def describe_pools(
+    values: DataFrame, by: Sequence[str], part: str, pools: str, quantiles: Mapping[str, float]
+) -> DataFrame:
+    """:func:`describe` per group and ``pool``, where ``pools`` is the array of the pools that a ``part`` belongs to.
+
+    Both passes reduce each part on its own. Only those results are copied into the pools, and not the values.
+    A pool without any value gets no row.
+    """
+    placed, pooled = values.selectExpr("*", f"{_BUCKET} AS bucket"), [*by, "pool"]
+    counted = checkpointed(_buckets(placed, [*by, part]))
+    totals = [f"sum({name}) AS {name}" for name in (*_COUNTS, "total")]
+    copies = counted.selectExpr("*", f"explode({pools}) AS pool").repartition(*pooled)
+    outline = _outline(aggregate(copies, [*pooled, "bucket"], *totals, *_EXTREMES), pooled, quantiles)
+
+    centres = aggregate(counted, [*by, part], f"{_MEAN} AS centre")
+    wanted = aggregate(outline, by, "flatten(collect_list(map_keys(starts))) AS wanted")
+    guided = placed.where("value IS NOT NULL").join(F.broadcast(centres), [*by, part]).join(F.broadcast(wanted), [*by])
+    kept = [f"IF(array_contains(wanted, bucket), {name}, NULL) AS {name}" for name in ("bucket", "value")]
+    reduced = aggregate(
+        guided.selectExpr(*by, part, "centre", "frequency", "value - centre AS deviation", *kept),
+        [*by, part, "centre", "bucket", "value"],
+        "sum(frequency) AS frequency",
+        "sum(frequency * deviation) AS deviations",
+        "sum(frequency * deviation * deviation) AS squares",
+    )
+    spread = "squares + (centre - mean) * (2 * deviations + frequency * (centre - mean))"
+    return _figures(reduced.selectExpr("*", f"explode({pools}) AS pool"), spread, outline, pooled, quantiles)
+
+
+def _figures(
+    placed: DataFrame, spread: str, outline: DataFrame, by: Sequence[str], quantiles: Mapping[str, float]
+) -> DataFrame:
+    """The second pass. ``spread`` is what a row adds to the sum of squared deviations from its group's ``mean``."""
+    outline = F.broadcast(outline)
     located = placed.join(outline, list(by)).selectExpr("*", "try_element_at(starts, bucket) AS start")
     # All values outside the wanted buckets fall together in one row per group, where they only add to the spread.
     details = aggregate(
         located.selectExpr("*", "IF(start IS NULL, NULL, value) AS candidate"),
         [*by, "start", "candidate"],
         "sum(frequency) AS frequency",
-        "sum(frequency * (value - mean) * (value - mean)) AS spread",
+        f"sum({spread}) AS spread",
     )
     ranked = running_totals(details, [*by, "start"], ["candidate"], ["frequency"]).join(outline, list(by))
 
@@ -56,9 +97,8 @@ def describe(values: DataFrame, by: Sequence[str], quantiles: Mapping[str, float
     )
 
 
-def _outline(placed: DataFrame, by: Sequence[str], probabilities: Sequence[float]) -> DataFrame:
-    """Each group's counts, mean and extremes, and ``starts``: the first rank of each bucket that holds a wanted one."""
-    buckets = aggregate(
+def _buckets(placed: DataFrame, by: Sequence[str]) -> DataFrame:
+    return aggregate(
         placed,
         [*by, "bucket"],
         "sum(IF(value IS NULL, 0, frequency)) AS size",
@@ -67,15 +107,19 @@ def _outline(placed: DataFrame, by: Sequence[str], probabilities: Sequence[float
         "sum(frequency * value) AS total",
         "min(value) AS lowest",
         "max(value) AS highest",
-    ).selectExpr("*", f"{sum_before('size', by, ['bucket'])} AS start", f"sum(size) {over(by)} - 1 AS last")
-    positions = [f"{literal(probability)} * last" for probability in probabilities]
+    )
+
+
+def _outline(buckets: DataFrame, by: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
+    """Each group's counts, mean and extremes, and ``starts``: the first rank of each bucket that holds a wanted one."""
+    positions = [f"{literal(probability)} * last" for probability in quantiles.values()]
     wanted = " OR ".join(f"(start <= ceil({position}) AND floor({position}) < start + size)" for position in positions)
-    return aggregate(
-        buckets,
+    outline = aggregate(
+        buckets.selectExpr("*", f"{sum_before('size', by, ['bucket'])} AS start", f"sum(size) {over(by)} - 1 AS last"),
         by,
-        *[f"sum({count}) AS {count}" for count in ("size", "gaps", "entries")],
-        f"IF(min(lowest) = max(highest), min(lowest), {present('sum(total) / nullif(sum(size), 0)')}) AS mean",
-        "min(lowest) AS lowest",
-        "max(highest) AS highest",
+        *[f"sum({count}) AS {count}" for count in _COUNTS],
+        f"{_MEAN} AS mean",
+        *_EXTREMES,
         f"map_from_entries(collect_list(IF(size > 0 AND ({wanted}), struct(bucket, start), NULL))) AS starts",
     )
+    return checkpointed(outline)

@@ -87,6 +87,13 @@ def _exploded(rows: DataFrame, array: str, keep: Sequence[str]) -> DataFrame:
     return packed.selectExpr("*", "posexplode_outer(_cells) AS (position, value)").drop("_cells")
 
 
+def by_position(values: DataFrame, names: Sequence[str], *aggregates: str) -> DataFrame:
+    """``column_name`` and the aggregates of each position's cells. Of an empty table, all aggregates are null."""
+    positions = values.sparkSession.range(0, len(names), 1, 1).selectExpr("int(id) AS position")
+    named = positions.selectExpr("position", f"string({pick(names, 'position')}) AS column_name")
+    return named.join(F.broadcast(aggregate(values, ["position"], *aggregates)), "position", "left").drop("position")
+
+
 def category_counts(rows: DataFrame, by: Sequence[str] = (), lowest: str | None = None) -> DataFrame:
     """Per group, string column and value, null included: ``column_name``, ``category`` and ``row_count``.
 

@@ -56,7 +56,9 @@ def missing_rate_box(
     box = box_plot(counts, ["stage", "row_count"], "missing_count").withColumnRenamed("median_value", "median_pct")
     figures = ("q1", "median_pct", "q3", "whisker_low", "whisker_high")
     percentages = [f"try_divide(100 * {name}, row_count) AS {name}" for name in figures]
-    return box.selectExpr("stage", "value_count AS feature_count", *percentages, "outlier_count")
+    both = small_table(spark, [("all",), ("filtered",)], "stage string").join(box, "stage", "left")
+    both = both.fillna(0, ["value_count", "outlier_count"])
+    return both.selectExpr("stage", "value_count AS feature_count", *percentages, "outlier_count")
 
 
 def infinity_cleanup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from riskloom.operators import correlation
 from riskloom.operators.ordering import top_per_group
 from riskloom.sources.schemas import LABEL
 from riskloom.sources.tables import read_tables
-from riskloom.workspace import checkpointed
+from riskloom.workspace import stored
 
 # Correlations that agree to this many decimals are listed by name, so that round-off never decides an order.
 _ORDER_DECIMALS = 9
@@ -59,6 +59,6 @@ def strong_correlates(spark: SparkSession, data_dir: str, limit: float = 0.2) ->
 
 def correlated_pairs(spark: SparkSession, data_dir: str, limit: float = selection.MAX_CORRELATION) -> DataFrame:
     """List the pairs of well-filled features that nearly repeat each other."""
-    table = checkpointed(feature_matrix(read_tables(spark, data_dir)))
+    table = stored(feature_matrix(read_tables(spark, data_dir)))
     well_filled = [row.feature for row in selection.sparsity_report(table).collect() if row.kept]
     return selection.correlated_pairs(table, well_filled, limit)
