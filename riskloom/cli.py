@@ -7,7 +7,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from typing import Any
+from typing import Any, get_args
 
 from pyspark.sql import DataFrame
 
@@ -59,6 +59,8 @@ def main(command_line: Sequence[str] | None = None) -> None:
         arguments = job_arguments(chosen)
     except ValueError as refusal:
         parser.error(str(refusal))
+    if arguments.get("output_dir", "") is None:
+        parser.error("This job writes tables or models. Say where with --output-dir.")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     result = chosen.job(build_session(chosen.master), chosen.data_dir, **arguments)
@@ -95,5 +97,6 @@ def _option(annotation: Any, default: Any) -> dict[str, Any]:
         option = {"default": default, "help": None if default is None else f"default: {default}"}
     if annotation is bool:
         return option | {"action": argparse.BooleanOptionalAction}
-    option |= {"metavar": "VALUE", "type": annotation if annotation in (int, float) else str}
-    return option | {"nargs": "*"} if isinstance(default, tuple) else option
+    if isinstance(default, tuple):
+        option, annotation = option | {"nargs": "*"}, get_args(annotation)[0]
+    return option | {"metavar": "VALUE", "type": annotation if annotation in (int, float) else str}

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.features import histories
 from riskloom.features.applications import (
@@ -13,26 +13,61 @@ from riskloom.features.applications import (
 )
 from riskloom.functions.sql_text import quoted
 from riskloom.operators.encoding import CategoryEncoding, Vocabulary, learn_vocabulary
+from riskloom.operators.joins import attach, with_likely_keys
+from riskloom.operators.reshaping import text_columns
 from riskloom.parallel import map_concurrently
-from riskloom.sources.schemas import APPLICANT, TABLES_WITH_TEXT
+from riskloom.sources.schemas import APPLICANT, LOAN_TABLES, OUTSIDE_CREDIT, TABLES_WITH_TEXT
+from riskloom.sources.tables import read_tables
 
+# The vocabulary of the application form, under this name, and that of each history table under its own.
+FORM = "applications"
+Categories = Mapping[str, Vocabulary]
 
-def feature_matrix(tables: Mapping[str, DataFrame]) -> DataFrame:
+_HISTORIES = tuple(name for name in LOAN_TABLES if name not in APPLICATION_TABLES)
+_HISTORIES_WITH_TEXT = tuple(name for name in _HISTORIES if name in TABLES_WITH_TEXT)
+
+
+def read_tables_for(spark: SparkSession, folder: str, application_table: str) -> dict[str, DataFrame]:
+    """One application table, and the histories without most rows of other applicants. The other one is not read."""
+    tables = read_tables(spark, folder, [application_table, *_HISTORIES])
+    keyed = [name for name in _HISTORIES if APPLICANT in tables[name].columns]
+    return tables | {name: with_likely_keys(tables[name], tables[application_table], APPLICANT) for name in keyed}
+
+
+def feature_matrix(tables: Mapping[str, DataFrame], categories: Categories | None = None) -> DataFrame:
     """Id, label and the features whose names do not depend on the data; about three hundred of them.
 
+    ``categories`` adds the encoded answers of the form and the share of every history category. Those columns follow
+    from the categories alone, so a model gets the same inputs from new tables as it had in training.
+
     Nothing is read until the result is used, so selecting a few features skips the work for all others. An applicant
     without some history has nulls for it, counts included.
     """
-    return _with_histories(numeric_application_features(stack_applications(tables)), tables, {})
+    applications = stack_applications(tables)
+    if categories is None:
+        return _with_histories(numeric_application_features(applications), tables, {})
+    encoding = CategoryEncoding.of(categories[FORM], applications.columns)
+    return _with_histories(encoding.apply(with_affordability_ratios(applications)), tables, categories)
+
+
+def learn_categories(tables: Mapping[str, DataFrame]) -> Categories:
+    """The values of every string column of the applications and of the histories."""
+    sources = {FORM: stack_applications(tables)} | {name: tables[name] for name in _HISTORIES_WITH_TEXT}
+    return dict(zip(sources, map_concurrently(sources[FORM].sparkSession, learn_vocabulary, sources.values())))
+
+
+def learn_own_categories(tables: Mapping[str, DataFrame]) -> Categories:
+    """:func:`learn_categories` from only those history rows that belong to one of the applications."""
 
+    def owned(name: str, owners: DataFrame, key: str) -> DataFrame:
+        combinations = tables[name].select(key, *text_columns(tables[name])).distinct()
+        return combinations.join(owners.select(key), key, "left_semi")
 
-def encoded_feature_matrix(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """:func:`feature_matrix` plus the encoded answers of the form and the share of every history category."""
     applications = stack_applications(tables)
-    names = [name for name in TABLES_WITH_TEXT if name not in APPLICATION_TABLES]
-    vocabularies = map_concurrently(applications.sparkSession, learn_vocabulary, [tables[name] for name in names])
-    encoded = CategoryEncoding.fit(applications).apply(with_affordability_ratios(applications))
-    return _with_histories(encoded, tables, dict(zip(names, vocabularies)))
+    credits = tables["bureau"].select(OUTSIDE_CREDIT, APPLICANT).distinct()
+    own_credits = attach(credits, applications.select(APPLICANT), [APPLICANT], "left_semi")
+    own = {name: owned(name, applications, APPLICANT) for name in _HISTORIES_WITH_TEXT if name != "bureau_balance"}
+    return learn_categories({**tables, **own, "bureau_balance": owned("bureau_balance", own_credits, OUTSIDE_CREDIT)})
 
 
 def _with_histories(

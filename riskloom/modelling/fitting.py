@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 
 from pyspark import SparkContext
 from pyspark.ml.classification import ProbabilisticClassificationModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.metrics import COST, Stakes
@@ -23,12 +23,6 @@ SAMPLING_METHODS = ("none", "class_weight", "undersample", "smote")
 # Lower than any real value, so that a tree can split the missing rows off.
 MISSING_FOR_TREES = -1e30
 
-# A fit runs hundreds of short stages, so a task with fewer rows than this would be all overhead.
-_MIN_TASK_ROWS = 20_000
-
-# A task with more feature values than this would strain an executor's memory.
-_MAX_TASK_VALUES = 16_000_000
-
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -46,6 +40,24 @@ class Sampling:
             resampling.wanted_ratio(self.strategy)
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How training rows are dealt into partitions. It follows from the table alone, and is saved with the model.
+
+    MLlib draws its samples per partition, so a layout that followed the cluster's size would change the model. A fit
+    runs hundreds of short stages, so a partition gets about ``min_rows`` rows until there are ``spread`` of them. More
+    are made only to keep each within ``max_values`` feature values, which an executor has to hold.
+    """
+
+    min_rows: int = 20_000
+    spread: int = 256
+    max_values: int = 16_000_000
+
+    def partitions(self, rows: int, width: int) -> int:
+        """The number of partitions for this many rows and features."""
+        return max(1, min(self.spread, math.ceil(rows / self.min_rows)), math.ceil(rows * width / self.max_values))
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Rows ready for any number of fits: ``examples`` comes from :func:`as_examples`."""
@@ -53,6 +65,7 @@ class TrainingSet:
     preprocessing: Preprocessing
     examples: DataFrame
     class_counts: Mapping[int, int]
+    partitions: int
     weighted: bool = False
 
     def fit(self, classifier: Classifier) -> RiskModel:
@@ -67,6 +80,7 @@ class TrainingSet:
             estimator.setWeightCol("weight")
             examples = examples.selectExpr("*", f"{resampling.balanced_weight(self.class_counts, LABEL)} AS weight")
         model = RiskModel(self.preprocessing, _for_scoring(estimator.fit(examples)), base_rate)
+        model = model.noting(partitions=self.partitions)
         return self._centred(model) if isinstance(classifier, Boosted) and not weighted else model
 
     def _centred(self, model: RiskModel) -> RiskModel:
@@ -98,25 +112,20 @@ def scaled_points(rows: DataFrame, preprocessing: Preprocessing, keep: Sequence[
     return rows.selectExpr(f"{APPLICANT} AS id", LABEL, *keep, f"{scaled_columns(preprocessing)} AS vector")
 
 
-def training_tasks(spark: SparkSession, size: int, width: int) -> int:
-    """Over how many tasks to spread training rows of this size and width."""
-    cores = spark.sparkContext.defaultParallelism
-    return max(1, min(cores, math.ceil(size / _MIN_TASK_ROWS)), math.ceil(size * width / _MAX_TASK_VALUES))
-
-
-def as_examples(points: DataFrame, size: int, width: int) -> DataFrame:
+def as_examples(points: DataFrame, partitions: int, width: int) -> DataFrame:
     """Lay points out for MLlib, with its ``label`` and ``features``.
 
     Placing them by id makes a fit independent of how the input was stored. The lineage is cut because MLlib would
     otherwise ship the whole plan again with each of its stages.
     """
-    tasks = training_tasks(points.sparkSession, size, width)
-    placed = points.repartition(tasks, "id").sortWithinPartitions("id", "vector")
+    placed = points.repartition(partitions, "id").sortWithinPartitions("id", "vector")
     labelled = placed.select("*", F.expr(f"double({LABEL})").alias("label", metadata=_TWO_CLASSES))
     return checkpointed(with_features(labelled, "vector", width).drop("vector"))
 
 
-def training_set(rows: DataFrame, preprocessing: Preprocessing, sampling: Sampling = Sampling()) -> TrainingSet:
+def training_set(
+    rows: DataFrame, preprocessing: Preprocessing, sampling: Sampling = Sampling(), layout: Layout = Layout()
+) -> TrainingSet:
     """Scale the rows and then rebalance them."""
     points = scaled_points(rows, preprocessing)
     if sampling.method == "undersample":
@@ -125,15 +134,20 @@ def training_set(rows: DataFrame, preprocessing: Preprocessing, sampling: Sampli
         synthetic = resampling.synthetic_minority_rows(points, LABEL, len(preprocessing), sampling.strategy)
         points = checkpointed(points.union(synthetic.select("synthetic_id", LABEL, "vector")))
     counts = resampling.class_counts(points, LABEL)
-    examples = as_examples(points, sum(counts.values()), len(preprocessing))
-    return TrainingSet(preprocessing, examples, counts, weighted=sampling.method == "class_weight")
+    partitions = layout.partitions(sum(counts.values()), len(preprocessing))
+    examples = as_examples(points, partitions, len(preprocessing))
+    return TrainingSet(preprocessing, examples, counts, partitions, weighted=sampling.method == "class_weight")
 
 
 def train(
-    rows: DataFrame, preprocessing: Preprocessing, classifier: Classifier, sampling: Sampling = Sampling()
+    rows: DataFrame,
+    preprocessing: Preprocessing,
+    classifier: Classifier,
+    sampling: Sampling = Sampling(),
+    layout: Layout = Layout(),
 ) -> RiskModel:
     """Fit one classifier."""
-    return training_set(rows, preprocessing, sampling).fit(classifier)
+    return training_set(rows, preprocessing, sampling, layout).fit(classifier)
 
 
 def with_tuned_threshold(

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.names import distinct_names, safe_name, safe_name_sql
-from riskloom.functions.sql_text import literal, quoted, rows_of, struct_of
+from riskloom.functions.sql_text import array_of, literal, quoted, rows_of, struct_of
 from riskloom.operators.joins import attach
 from riskloom.operators.reshaping import aggregate, category_counts, text_columns, with_expressions
 from riskloom.sources.tables import collect_at_most, small_table
@@ -68,7 +68,7 @@ class CategoryEncoding:
     """A learned encoding of all string columns, which can be applied to other tables and to streams.
 
     A column with at most two values, null counting as one, keeps its name and gets the codes 0 and 1. Any other is
-    replaced by one indicator per value; a null, or a value not seen in fitting, sets none of them.
+    replaced by one indicator per value, of which a null sets none. A value not seen in fitting gives 0 throughout.
     """
 
     codes: Vocabulary
@@ -77,10 +77,14 @@ class CategoryEncoding:
     @classmethod
     def fit(cls, rows: DataFrame) -> "CategoryEncoding":
         """Learn the categories of all string columns in one pass."""
-        vocabulary = learn_vocabulary(rows)
+        return cls.of(learn_vocabulary(rows), rows.columns)
+
+    @classmethod
+    def of(cls, vocabulary: Vocabulary, taken: Sequence[str]) -> "CategoryEncoding":
+        """The encoding of a vocabulary that was learned earlier, for a table with the ``taken`` column names."""
         codes = {name: values for name, values in vocabulary.items() if len(values) <= MAX_CODED_VALUES}
         others = {name: values for name, values in vocabulary.items() if name not in codes}
-        return cls(codes, indicators_for(present_categories(others), rows.columns))
+        return cls(codes, indicators_for(present_categories(others), taken))
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """The table with codes in place and indicators appended."""
@@ -118,8 +122,8 @@ class CategoryEncoding:
         return rows.selectExpr(key, rows_of(coded + spread))
 
     def _code(self, name: str) -> str:
-        cases = [f"WHEN {quoted(name)} <=> {literal(value)} THEN {code}" for code, value in enumerate(self.codes[name])]
-        return f"CASE {' '.join(cases)} END" if cases else "int(NULL)"
+        values = self.codes[name]
+        return f"int({quoted(name)} <=> {literal(values[1])})" if len(values) > 1 else "0"
 
     def _indicator_counts(self) -> Counter:
         return Counter(indicator.column for indicator in self.indicators)
@@ -137,3 +141,12 @@ def indicator_name_report(categories: DataFrame, by: Sequence[str] = ()) -> Data
     )
     namesakes = aggregate(named, [*by, "folded_name"], "count(*) > 1 AS collides")
     return attach(named, namesakes, [*by, "folded_name"]).drop("folded_name")
+
+
+def unseen_count(vocabulary: Vocabulary) -> str:
+    """An expression for how many of a row's strings are neither null nor in their column's vocabulary."""
+    flags = ["0"]
+    for name, values in vocabulary.items():
+        known = array_of(literal(value) for value in values if value is not None)
+        flags.append(f"int(array_contains({known}, {quoted(name)}) <=> FALSE)")
+    return " + ".join(flags)

@@ -29,16 +29,19 @@ def usable_scores(scores: DataFrame) -> DataFrame:
     return scores.where("target IN (0, 1) AND probability IS NOT NULL AND NOT isnan(probability)")
 
 
-def confusion_counts(scores: DataFrame, by: Sequence[str], rejected: str = UNTUNED_REJECTION) -> DataFrame:
-    """``tn``, ``fp``, ``fn`` and ``tp`` per group, predicting default where the condition ``rejected`` holds."""
-    return aggregate(
-        usable_scores(scores),
-        by,
+def confusion_aggregates(rejected: str) -> list[str]:
+    """``tn``, ``fp``, ``fn`` and ``tp``, predicting default where the condition ``rejected`` holds."""
+    return [
         f"count_if(target = 0 AND NOT ({rejected})) AS tn",
         f"count_if(target = 0 AND ({rejected})) AS fp",
         f"count_if(target = 1 AND NOT ({rejected})) AS fn",
         f"count_if(target = 1 AND ({rejected})) AS tp",
-    )
+    ]
+
+
+def confusion_counts(scores: DataFrame, by: Sequence[str], rejected: str = UNTUNED_REJECTION) -> DataFrame:
+    """The :func:`confusion_aggregates` of each group."""
+    return aggregate(usable_scores(scores), by, *confusion_aggregates(rejected))
 
 
 def with_metrics(counts: DataFrame, names: Sequence[str], stakes: Stakes = Stakes()) -> DataFrame:

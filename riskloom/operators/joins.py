@@ -1,6 +1,6 @@
 """Joins that hold up when one key has a large share of the rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,18 +64,13 @@ def attach_by_few_keys(
     return attach(rows, broadcast_if_few(in_use, max_broadcast_rows), keys)
 
 
-def semi_join_if_cheap(
-    tables: Mapping[str, DataFrame], wanted: DataFrame, key: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS
-) -> dict[str, DataFrame]:
-    """Cut each table that has the key down to the wanted keys, if those are few enough to broadcast.
+def with_likely_keys(rows: DataFrame, wanted: DataFrame, key: str, words: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """All rows whose key is in ``wanted``, and few others: a shortcut ahead of work that ends in a join on those keys.
 
-    Otherwise the tables come back whole, since shuffling them would cost more than it saves. This is a shortcut ahead
-    of work that ends in a join on the wanted keys anyway.
+    The wanted keys are hashed into a bitmap of at most ``words`` 64-bit words, which is broadcast. More keys only let
+    more of the other rows through, so the plan is the same at every size.
     """
-    keys = wanted.select(key)
-    if keys.count() > max_broadcast_rows:
-        return dict(tables)
-    return {
-        name: rows.join(F.broadcast(keys), key, "left_semi") if key in rows.columns else rows
-        for name, rows in tables.items()
-    }
+    hashed = f"xxhash64(CAST({key} AS {rows.schema[key].dataType.simpleString()}))"
+    word, bit = f"pmod(shiftright({hashed}, 6), {words})", f"shiftleft(1L, int({hashed} & 63))"
+    bitmap = aggregate(wanted.selectExpr(f"{word} AS _word", f"{bit} AS _bit"), ["_word"], "bit_or(_bit) AS _bits")
+    return rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word AND {bit} & _bits != 0"), "left_semi")

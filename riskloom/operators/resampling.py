@@ -58,7 +58,7 @@ def kept_by_undersampling(
         surplus = {value: counts.get(value, 0) - limit for value, limit in limits.items()}
         return {value: [limits[value], dropped] for value, dropped in surplus.items() if dropped > 0}
 
-    return f"({random_parts(rows, key, sizes, seed, 'undersample', label)} = 1)"
+    return f"({random_parts(rows, key, sizes, seed, 'undersample', label).part} = 1)"
 
 
 def synthetic_minority_rows(

@@ -11,6 +11,7 @@ from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -35,8 +36,15 @@ _BUCKET_BITS = 12
 PartSizes = Callable[[Mapping[int, int]], Mapping[int, Sequence[int]]]
 
 
-def random_parts(rows: DataFrame, key: str, sizes: PartSizes, seed: int, purpose: str, stratum: str = "0") -> str:
-    """An expression that deals the rows of each stratum at random into parts numbered from 1.
+class Deal(NamedTuple):
+    """The expression for each row's ``part``, and the number of ``rows`` that were counted on the way."""
+
+    part: str
+    rows: int
+
+
+def random_parts(rows: DataFrame, key: str, sizes: PartSizes, seed: int, purpose: str, stratum: str = "0") -> Deal:
+    """Deal the rows of each stratum at random into parts numbered from 1.
 
     ``sizes`` is given the number of rows per stratum and answers with each stratum's part sizes. Rows of a stratum that
     it does not mention all fall in part 1.
@@ -49,14 +57,14 @@ def random_parts(rows: DataFrame, key: str, sizes: PartSizes, seed: int, purpose
     for value, bucket, size in sorted(collect_at_most(counted, MAX_STRATA << _BUCKET_BITS, "strata and buckets")):
         bucket_sizes[value][bucket] = size
 
-    part_sizes = sizes({value: sum(buckets.values()) for value, buckets in bucket_sizes.items()})
-    ends = {value: list(accumulate(parts[:-1])) for value, parts in part_sizes.items()}
+    counts = {value: sum(buckets.values()) for value, buckets in bucket_sizes.items()}
+    ends = {value: list(accumulate(parts[:-1])) for value, parts in sizes(counts).items()}
     last_tickets = _tickets_at(tickets, bucket_sizes, ends)
     cases = []
     for value, positions in ends.items():
         passed = [f"int({ticket} > {literal(last_tickets[value, end])})" if end else "1" for end in positions]
         cases.append(f"WHEN {literal(value)} THEN {' + '.join(['1', *passed])}")
-    return f"CASE {stratum} {' '.join(cases)} ELSE 1 END" if cases else "1"
+    return Deal(f"CASE {stratum} {' '.join(cases)} ELSE 1 END" if cases else "1", sum(counts.values()))
 
 
 def _tickets_at(
@@ -86,7 +94,7 @@ def with_holdout(rows: DataFrame, key: str, test_share: float = TEST_SHARE, seed
         held_out = {stratum: math.ceil(count * Fraction(str(test_share))) for stratum, count in counts.items()}
         return {stratum: [size, counts[stratum] - size] for stratum, size in held_out.items()}
 
-    part = random_parts(rows, key, sizes, seed, "holdout")
+    part = random_parts(rows, key, sizes, seed, "holdout").part
     return rows.selectExpr("*", f"IF({part} = 1, 'test', 'train') AS data_split")
 
 
@@ -100,10 +108,8 @@ def held_out_rows(rows: DataFrame) -> DataFrame:
     return rows.where(IS_HELD_OUT)
 
 
-def with_folds(
-    rows: DataFrame, key: str, folds: int, stratify_by: str | None = None, seed: int = FOLD_SEED
-) -> DataFrame:
-    """Add ``fold``, from 1. Fold sizes differ by one at most, in total and within each class of ``stratify_by``."""
+def deal_folds(rows: DataFrame, key: str, folds: int, stratify_by: str | None = None, seed: int = FOLD_SEED) -> Deal:
+    """Folds from 1, whose sizes differ by one at most, in total and within each class of ``stratify_by``."""
 
     def sizes(counts: Mapping[int, int]) -> dict[int, list[int]]:
         # Each class hands out its spare rows from the fold where the class before it stopped.
@@ -112,4 +118,11 @@ def with_folds(
             for (stratum, count), dealt in zip(counts.items(), accumulate(counts.values(), initial=0))
         }
 
-    return rows.selectExpr("*", f"{random_parts(rows, key, sizes, seed, 'folds', stratify_by or '0')} AS fold")
+    return random_parts(rows, key, sizes, seed, "folds", stratify_by or "0")
+
+
+def with_folds(
+    rows: DataFrame, key: str, folds: int, stratify_by: str | None = None, seed: int = FOLD_SEED
+) -> DataFrame:
+    """Add each row's ``fold`` by :func:`deal_folds`."""
+    return rows.selectExpr("*", f"{deal_folds(rows, key, folds, stratify_by, seed).part} AS fold")

@@ -1,114 +1,136 @@
-"""The long jobs that go from the raw loan tables to recorded models and credit decisions."""
+"""The long jobs that go from the raw loan tables to a model in production and to credit decisions."""
 
-import json
 import logging
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.features.applications import feature_names
-from riskloom.features.matrix import encoded_feature_matrix, feature_matrix
-from riskloom.functions.metrics import CONFUSION_COUNTS, COST, SCORECARD_METRICS
-from riskloom.functions.sql_text import literal
-from riskloom.modelling.experiments import MODEL_FAMILIES, ExperimentStore, RunSettings, compare_families
+from riskloom.features.matrix import (
+    FORM,
+    Categories,
+    feature_matrix,
+    learn_categories,
+    learn_own_categories,
+    read_tables_for,
+)
+from riskloom.features.table import FeatureTable
+from riskloom.functions.numeric import finite
+from riskloom.functions.sql_text import array_of, literal, vector_of
+from riskloom.modelling.experiments import MODEL_FAMILIES, ExperimentStore, RunSettings
 from riskloom.modelling.risk_model import RiskModel
 from riskloom.modelling.selection import SelectionRules, select_features
-from riskloom.operators.evaluation import roc_auc
-from riskloom.operators.reshaping import keep_columns
-from riskloom.operators.splitting import held_out_rows, training_rows, with_holdout
+from riskloom.operators.encoding import unseen_count
 from riskloom.operators.thresholds import with_decisions
-from riskloom.plans.feature_selection import FINAL_TABLE
-from riskloom.serving.models import model_with_alias
-from riskloom.sources.files import is_finished
+from riskloom.serving.models import CHAMPION
 from riskloom.sources.schemas import APPLICANT, LABEL
-from riskloom.sources.tables import read_table, read_tables, small_table, table_path, write_table
-from riskloom.tracking.registry import read_registry
-from riskloom.workspace import checkpointed, output_folder
+from riskloom.sources.tables import fingerprint, read_tables, write_output, write_table
+from riskloom.tracking.registry import version_listing
+from riskloom.workspace import output_folder
 
 _log = logging.getLogger(__name__)
 
-
-def run_experiment(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: RunSettings = RunSettings()
-) -> DataFrame:
-    """Tune, threshold and evaluate three model families on the champion's features.
-
-    ``output_dir`` is the experiment store, whose registry starts as a copy of the one in ``data_dir``. Each call
-    appends a parent run with a child per family, and saves and registers each best model as its name's next version.
-    """
-    registry = read_registry(spark, data_dir)
-    champion = model_with_alias(registry)
-    labelled = feature_matrix(read_tables(spark, data_dir)).where(f"{LABEL} IS NOT NULL")
-    # Under the champion's own feature names, a new model can take over its requests unchanged.
-    served = keep_columns(labelled, [APPLICANT, LABEL, *champion.columns]).toDF(APPLICANT, LABEL, *champion.names)
-    rows = with_holdout(checkpointed(served), APPLICANT)
-    runs = compare_families(training_rows(rows), held_out_rows(rows), champion.names, settings)
-
-    store = ExperimentStore(spark, output_folder(spark, output_dir, "experiments"))
-    store.registry.start_from(registry)
-    store.record(settings, runs)
-    results = [
-        (
-            run.name,
-            settings.run_name,
-            json.dumps(run.params),
-            run.model.threshold,
-            run.train[COST],
-            sum(run.test[count] for count in CONFUSION_COUNTS),
-            *(run.test[figure] for figure in (*CONFUSION_COUNTS, *SCORECARD_METRICS)),
-        )
-        for run in runs
-    ]
-    schema = f"""model string, parent_run_name string, best_params string, threshold_optimal double,
-        train_custom_cost double, test_rows bigint, tn bigint, fp bigint, fn bigint, tp bigint,
-        {", ".join(f"test_{name} double" for name in SCORECARD_METRICS)}"""
-    return small_table(spark, results, schema)
+PRODUCTION = RunSettings(run_type="production")
+DEFAULT_FAMILY = "Logistic Regression"
 
 
 def raw_tables_to_decisions(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    family: str = "Logistic Regression",
+    family: str = DEFAULT_FAMILY,
     rules: SelectionRules = SelectionRules(),
 ) -> DataFrame:
     """Build and select features, train and threshold a model, then decide every new application with it.
 
     The feature table and the model are stored in ``output_dir`` as they are finished. Called again with the same
-    folder, the job goes on from them; use a new folder for new data.
+    folder, the job goes on from them if the input files and the rules are unchanged, and otherwise makes them anew.
     """
-    if family not in MODEL_FAMILIES:
-        raise ValueError(f"Unknown model family {family!r}; choose from {', '.join(MODEL_FAMILIES)}.")
-    folder = output_folder(spark, output_dir, "decisions")
-    table = _saved_feature_table(spark, data_dir, folder, rules)
-    labelled = with_holdout(table.where(f"{LABEL} IS NOT NULL"), APPLICANT)
-    model = _saved_model(ExperimentStore(spark, folder), labelled, family)
-
-    auc = roc_auc(model.score(held_out_rows(labelled)), []).first().auc
-    scored = model.score(table.where(f"{LABEL} IS NULL")).selectExpr(
-        APPLICANT, "probability", f"double({literal(model.threshold)}) AS threshold"
+    store = ExperimentStore(spark, output_folder(spark, output_dir, "decisions"))
+    table, model = _trained(store, data_dir, read_tables(spark, data_dir), learn_categories, family, rules)
+    return write_table(_decisions(table.rows.where(f"{LABEL} IS NULL"), model), store.folder, "decisions")
+
+
+def train_champion(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    family: str = DEFAULT_FAMILY,
+    rules: SelectionRules = SelectionRules(),
+) -> DataFrame:
+    """Learn categories, features, model and threshold from the labelled applications alone, and make that the champion.
+
+    ``output_dir`` is the experiment store. The result lists its versions.
+    """
+    store, tables = ExperimentStore(spark, output_dir), read_tables_for(spark, data_dir, "application_train")
+    _trained(store, data_dir, tables, learn_own_categories, family, rules)
+    entry = store.registry.find(PRODUCTION.model_name(family))
+    store.registry.move_alias(CHAMPION, entry.model_name, entry.model_version)
+    return version_listing(store.registry.entries())
+
+
+def decide_with_champion(
+    spark: SparkSession, data_dir: str, store_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Decide the new applications with the champion of an experiment store, and show the inputs behind each decision.
+
+    Nothing is learned and no labelled row is read. ``unseen_categories`` counts the answers that the model never met.
+    """
+    model = ExperimentStore(spark, store_dir).load_champion()
+    tables, categories = read_tables_for(spark, data_dir, "application_test"), model.provenance.categories
+    names = [feature.name for feature in model.preprocessing]
+    decisions = _decisions(
+        feature_matrix(tables, categories),
+        model,
+        f"CAST({array_of(map(literal, names))} AS ARRAY<STRING>) AS features",
+        f"transform({vector_of(names)}, value -> {finite('value')}) AS input_values",
     )
-    decisions = with_decisions(scored, "probability", "threshold").drop("predicted_class")
-    return write_table(decisions.selectExpr("*", f"double({literal(auc)}) AS holdout_auc"), folder, "decisions")
+    unseen = f"{unseen_count(categories[FORM] if categories else {})} AS unseen_categories"
+    novelty = tables["application_test"].selectExpr(APPLICANT, unseen)
+    return write_output(decisions.join(novelty, APPLICANT), output_dir, "decisions")
 
 
-def _saved_feature_table(spark: SparkSession, data_dir: str, folder: str, rules: SelectionRules) -> DataFrame:
-    """The final feature table, built unless an earlier call finished it."""
-    if is_finished(spark, table_path(folder, FINAL_TABLE)):
-        _log.info("Going on from the feature table in %s; %s is not read", folder, data_dir)
-    else:
-        selection = select_features(encoded_feature_matrix(read_tables(spark, data_dir)), rules)
-        write_table(selection.table, folder, FINAL_TABLE)
-    return read_table(spark, folder, FINAL_TABLE)
+def serve_selected_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    family: str = DEFAULT_FAMILY,
+    rules: SelectionRules = SelectionRules(),
+) -> DataFrame:
+    """Train a champion on selected features, then decide the new applications from nothing but what was saved."""
+    folder = output_folder(spark, output_dir, "champion")
+    train_champion(spark, data_dir, folder, family, rules)
+    return decide_with_champion(spark, data_dir, folder, folder)
 
 
-def _saved_model(store: ExperimentStore, labelled: DataFrame, family: str) -> RiskModel:
-    """The production model as reloaded from the store, trained and recorded unless an earlier call did that."""
-    settings = RunSettings(run_type="production")
-    name = settings.model_name(family)
-    if store.registry.has(name):
-        _log.info("Going on with the registered model %s", name)
+def _trained(
+    store: ExperimentStore,
+    data_dir: str,
+    tables: Mapping[str, DataFrame],
+    learn: Callable[[Mapping[str, DataFrame]], Categories],
+    family: str,
+    rules: SelectionRules,
+) -> tuple[FeatureTable, RiskModel]:
+    """The feature table and the model as reloaded from the store. Each is made unless it has this input's mark."""
+    if family not in MODEL_FAMILIES:
+        raise ValueError(f"Unknown model family {family!r}; choose from {', '.join(MODEL_FAMILIES)}.")
+    mark = f"{fingerprint(store.spark, data_dir, tables)} {rules}"
+    if table := FeatureTable.load_matching(store.spark, store.folder, mark):
+        _log.info("The input is unchanged; going on from the feature table in %s", store.folder)
     else:
-        train, test = training_rows(labelled), held_out_rows(labelled)
-        runs = compare_families(train, test, feature_names(labelled), settings, {family: MODEL_FAMILIES[family]})
-        store.record(settings, runs)
-    return store.load_model(name)
+        categories = learn(tables)
+        selection = select_features(feature_matrix(tables, categories), rules)
+        table = FeatureTable(selection.table, categories, mark).save(store.folder)
+
+    name = PRODUCTION.model_name(family)
+    if store.registry.has(name) and (model := store.load_model(name)).provenance.fingerprint == mark:
+        _log.info("Going on with the registered model %s", name)
+        return table, model
+    store.conduct(table, PRODUCTION, {family: MODEL_FAMILIES[family]})
+    return table, store.load_model(name)
+
+
+def _decisions(rows: DataFrame, model: RiskModel, *details: str) -> DataFrame:
+    threshold, auc = (f"double({literal(figure)})" for figure in (model.threshold, model.provenance.holdout_auc))
+    scored = model.score(rows).selectExpr(APPLICANT, *details, "probability", f"{threshold} AS threshold")
+    decided = with_decisions(scored, "probability", "threshold").drop("predicted_class")
+    return decided.selectExpr("*", f"{auc} AS holdout_auc")

@@ -21,7 +21,7 @@ def feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None =
     Like the jobs for its parts, this stores a column for every category found and returns the columns with fixed names.
     """
     tables = read_tables(spark, data_dir)
-    stored = write_output(matrix.encoded_feature_matrix(tables), output_dir, "feature_matrix")
+    stored = write_output(matrix.feature_matrix(tables, matrix.learn_categories(tables)), output_dir, "feature_matrix")
     return keep_columns(stored, matrix.feature_matrix(tables).columns)
 
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.features.applications import feature_names, read_training_inputs
-from riskloom.features.matrix import encoded_feature_matrix, feature_matrix
+from riskloom.features.matrix import feature_matrix, learn_categories
+from riskloom.features.table import FINAL_TABLE, FeatureTable
 from riskloom.modelling.classifiers import Boosted
 from riskloom.modelling.cross_validation import cross_validate
 from riskloom.modelling.selection import MAX_CORRELATION, SelectionRules, select_features, stronger_rivals
@@ -14,8 +15,6 @@ from riskloom.sources.tables import read_tables, small_table, write_output, writ
 from riskloom.tracking.registry import mean_split_counts, read_registry
 from riskloom.workspace import checkpointed, output_folder
 
-FINAL_TABLE = "model_features"
-
 
 def kfold_importance(spark: SparkSession, data_dir: str, classifier: Boosted = Boosted()) -> DataFrame:
     """Cross-validate boosted trees on the application form; report split counts and ROC AUC for every fold."""
@@ -60,9 +59,10 @@ def select_model_features(
     """
     folder = output_folder(spark, output_dir, FINAL_TABLE)
     tables = read_tables(spark, data_dir)
-    selection = select_features(encoded_feature_matrix(tables), rules)
-    final = write_table(selection.table, folder, FINAL_TABLE)
-    refit = cross_validate(final, feature_names(final), rules.classifier, rules.folds)
+    categories = learn_categories(tables)
+    selection = select_features(feature_matrix(tables, categories), rules)
+    final = FeatureTable(selection.table, categories).save(folder)
+    refit = rules.rank(final.rows, final.features)
     refit_importance, refit_auc = refit.mean_importance(), refit.auc().get(None)
     rows = {
         name: (

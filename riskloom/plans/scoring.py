@@ -4,17 +4,16 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.features.matrix import feature_matrix
+from riskloom.features.matrix import feature_matrix, read_tables_for
 from riskloom.functions.numeric import finite, present
 from riskloom.functions.sql_text import literal, pick, quoted, struct_of
 from riskloom.operators.comparison import column_drift
-from riskloom.operators.joins import semi_join_if_cheap
 from riskloom.operators.ordering import top_per_group
-from riskloom.operators.reshaping import aggregate, cells, keep_columns, stack
+from riskloom.operators.reshaping import by_position, cells, keep_columns, stack
 from riskloom.serving.models import LINEAR, ServedModel, latest_models, model_with_alias
 from riskloom.serving.requests import IS_VALID, judge_requests, with_feature_values
 from riskloom.serving.responses import DECISION_COLUMNS, EXPLANATION_COLUMNS, answer_requests, write_answers
-from riskloom.sources.schemas import APPLICANT, LABEL, LOAN_TABLES
+from riskloom.sources.schemas import APPLICANT
 from riskloom.sources.tables import read_table, read_tables, small_table, write_output
 from riskloom.tracking.registry import read_champion, read_registry
 from riskloom.workspace import checkpointed, output_folder
@@ -25,8 +24,8 @@ def validate_requests(spark: SparkSession, data_dir: str, output_dir: str | None
 
     The requests are stored with payload and outcome, apart in the folders ``verdict=valid`` and ``verdict=rejected``.
     """
-    judged = judge_requests(_requests(spark, data_dir), read_champion(spark, data_dir).names).drop("members")
-    with_verdict = judged.selectExpr("*", f"IF({IS_VALID}, 'valid', 'rejected') AS verdict")
+    judged = judge_requests(_deliveries(spark, data_dir).distinct(), read_champion(spark, data_dir).names)
+    with_verdict = judged.drop("members").selectExpr("*", f"IF({IS_VALID}, 'valid', 'rejected') AS verdict")
     stored = write_output(with_verdict, output_dir, "validated_requests", partition_by="verdict")
     return stored.select("request_id", "outcome", "feature_count")
 
@@ -50,7 +49,8 @@ def score_requests(
 
     The champion comes from ``registry_dir``, or else from the folder of the requests.
     """
-    answers = checkpointed(answer_requests(_requests(spark, data_dir), read_champion(spark, registry_dir or data_dir)))
+    champion = read_champion(spark, registry_dir or data_dir)
+    answers = checkpointed(answer_requests(_deliveries(spark, data_dir), champion, drop_repeats=True))
     write_answers(answers, output_folder(spark, output_dir, "answers"))
     return answers.select("request_id", "outcome", *DECISION_COLUMNS, *EXPLANATION_COLUMNS)
 
@@ -65,7 +65,7 @@ def score_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
         return model.with_scores(model.with_inputs(requests, names))
 
     schema = "class_1 double, predicted_class int, prediction string"
-    return _for_each_model(spark, latest_models(registry), score, schema)
+    return _for_each_model(spark, latest_models(registry, names), score, schema)
 
 
 def explain_linear_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def explain_linear_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         explained = model.with_attributions(model.with_scores(model.with_inputs(requests, names)))
         return model.by_feature(explained, ["request_id", "base_value", "margin"])
 
-    linear = {version: model for version, model in latest_models(registry).items() if model.kind == LINEAR}
+    linear = {version: model for version, model in latest_models(registry, names).items() if model.kind == LINEAR}
     schema = "feature string, scaled_value double, attribution double, base_value double, margin double"
     return _for_each_model(spark, linear, explain, schema).drop("model_version")
 
@@ -135,7 +135,7 @@ def decision_reasons(spark: SparkSession, data_dir: str, count: int = 4) -> Data
 def request_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each served feature in the valid requests has drifted from the labelled applications."""
     model = read_champion(spark, data_dir)
-    labelled = feature_matrix(read_tables(spark, data_dir)).where(f"{LABEL} IS NOT NULL")
+    labelled = feature_matrix(read_tables_for(spark, data_dir, "application_train"), model.categories)
     past = keep_columns(labelled, model.columns).toDF(*model.names)
     new = _request_table(spark, data_dir, model.names)
     report = column_drift(past, new, model.names, clean=finite).drop("kind")
@@ -145,25 +145,26 @@ def request_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def global_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the champion's features by how far they move its scores, on average over all applications."""
     model = read_champion(spark, data_dir)
-    explained = model.with_attributions(model.with_table_inputs(feature_matrix(read_tables(spark, data_dir))))
-    means = aggregate(
-        model.by_feature(explained, []),
-        ["feature"],
-        "avg(abs(attribution)) AS mean_abs_attribution",
-        "avg(attribution) AS mean_attribution",
-    )
+    features = feature_matrix(read_tables(spark, data_dir), model.categories)
+    explained = model.with_attributions(model.with_table_inputs(features))
+    means = by_position(
+        explained.selectExpr("posexplode_outer(shap_values) AS (position, value)"),
+        model.names,
+        "avg(abs(value)) AS mean_abs_attribution",
+        "avg(value) AS mean_attribution",
+    ).withColumnRenamed("column_name", "feature")
     ranked = top_per_group(means, [], ["mean_abs_attribution DESC", "feature"], len(model.names), "list_position")
     return ranked.select("feature", "list_position", "mean_abs_attribution", "mean_attribution")
 
 
-def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per request; a request that is delivered again is an exact copy."""
-    return read_table(spark, data_dir, "scoring_requests").distinct()
+def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A request that is delivered again is an exact copy."""
+    return read_table(spark, data_dir, "scoring_requests")
 
 
 def _valid_requests(spark: SparkSession, data_dir: str, names: Sequence[str]) -> DataFrame:
-    valid = judge_requests(_requests(spark, data_dir), names).where(IS_VALID)
-    return with_feature_values(valid, names).select("request_id", "feature_values")
+    valid = judge_requests(_deliveries(spark, data_dir), names).where(IS_VALID)
+    return with_feature_values(valid, names).select("request_id", "feature_values").dropDuplicates(["request_id"])
 
 
 def _request_table(spark: SparkSession, data_dir: str, names: Sequence[str]) -> DataFrame:
@@ -172,9 +173,7 @@ def _request_table(spark: SparkSession, data_dir: str, names: Sequence[str]) ->
 
 
 def _scored_new_applications(spark: SparkSession, data_dir: str, model: ServedModel) -> DataFrame:
-    tables = read_tables(spark, data_dir, [name for name in LOAN_TABLES if name != "application_train"])
-    new = tables.pop("application_test")
-    features = feature_matrix({"application_test": new, **semi_join_if_cheap(tables, new, APPLICANT)})
+    features = feature_matrix(read_tables_for(spark, data_dir, "application_test"), model.categories)
     return model.with_scores(model.with_table_inputs(features))
 
 

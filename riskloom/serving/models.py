@@ -1,6 +1,8 @@
 """Models as the registry stores them, and the columns that they add to a table or a stream."""
 
-from collections.abc import Callable, Sequence
+import json
+import logging
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from riskloom.features.matrix import Categories
 from riskloom.functions.numeric import logistic
 from riskloom.functions.sql_text import array_of, literal, pick, struct_of, vector_of
 from riskloom.operators.ordering import first_per_key
@@ -18,9 +21,14 @@ from riskloom.operators.vectors import to_matrix, to_vectors
 from riskloom.serving.trees import Node, TreeEnsemble
 from riskloom.sources.tables import collect_at_most
 
+_log = logging.getLogger(__name__)
+
 LINEAR, BOOSTED, FOREST = "linear", "boosted", "forest"
 CHAMPION = "champion"
 
+# A run can be registered without its weights or trees. Such a version is on record but cannot score.
+HAS_DEFINITION = "model_kind IS NOT NULL"
+
 MAX_MODELS_SERVED_TOGETHER = 256
 
 
@@ -29,7 +37,8 @@ class ServedModel:
     """The margin is ``intercept`` plus the weighted inputs (linear) or one leaf per tree (boosted and forest).
 
     It is the log-odds of default, except for a forest, whose margin is the probability itself. None of the methods
-    shuffles or drops a row, and a row with null inputs gets null results.
+    shuffles or drops a row, and a row with null inputs gets null results. A model that was trained on encoded
+    features has the ``categories`` with which to build them again.
     """
 
     kind: str
@@ -38,6 +47,7 @@ class ServedModel:
     features: Preprocessing
     weights: Sequence[float] = ()
     nodes: Sequence[Node] = ()
+    categories: Categories | None = None
 
     @classmethod
     def from_entry(cls, entry: Row) -> "ServedModel":
@@ -47,7 +57,8 @@ class ServedModel:
         features = tuple(FeatureScaling(item.name, item.fill, item.mean, item.scale) for item in entry.features)
         weights = [item.weight for item in entry.features] if entry.model_kind == LINEAR else ()
         nodes = [Node(**node.asDict()) for node in entry.nodes]
-        return cls(entry.model_kind, entry.threshold, entry.intercept, features, weights, nodes)
+        categories = json.loads(entry.asDict().get("categories") or "null")
+        return cls(entry.model_kind, entry.threshold, entry.intercept, features, weights, nodes, categories)
 
     def definition(self, run_id: str) -> tuple:
         """The model as a row of ``MODEL_DEFINITION_SCHEMA``."""
@@ -56,7 +67,8 @@ class ServedModel:
             (item.name, None, None, item.fill, item.mean, item.scale, weight)
             for item, weight in zip(self.features, weights)
         ]
-        return run_id, self.kind, self.threshold, self.intercept, features, list(map(tuple, self.nodes))
+        categories = self.categories and json.dumps(self.categories)
+        return run_id, self.kind, self.threshold, self.intercept, features, list(map(tuple, self.nodes)), categories
 
     @property
     def names(self) -> list[str]:
@@ -135,16 +147,35 @@ class ServedModel:
         return evaluate_trees("input_data")
 
 
-def model_with_alias(registry: DataFrame, alias: str = CHAMPION) -> ServedModel:
-    """The one registered model that carries the alias."""
+def entry_with_alias(registry: DataFrame, alias: str = CHAMPION) -> Row:
+    """The one registry row that carries the alias."""
     entries = collect_at_most(registry.where(F.col("model_alias") == alias), 1, f"model with the alias {alias!r}")
     if not entries:
         raise LookupError(f"No registered model has the alias {alias!r}.")
-    return ServedModel.from_entry(entries[0])
+    return entries[0]
 
 
-def latest_models(registry: DataFrame) -> dict[tuple[str, int], ServedModel]:
-    """The highest version of every registered model, by name and version."""
-    latest = first_per_key(registry, ["model_name"], ["model_version DESC"])
-    entries = collect_at_most(latest, MAX_MODELS_SERVED_TOGETHER, "model names to serve")
-    return {(entry.model_name, entry.model_version): ServedModel.from_entry(entry) for entry in entries}
+def model_with_alias(registry: DataFrame, alias: str = CHAMPION) -> ServedModel:
+    """The one registered model that carries the alias."""
+    return ServedModel.from_entry(entry_with_alias(registry, alias))
+
+
+def latest_models(registry: DataFrame, offered: Collection[str]) -> dict[tuple[str, int], ServedModel]:
+    """By name and version, the highest version with a definition of every model that the offered features can feed.
+
+    What is passed over is reported in a warning.
+    """
+    newest, defined = (
+        first_per_key(entries, ["model_name"], ["model_version DESC"])
+        for entries in (registry, registry.where(HAS_DEFINITION))
+    )
+    if undefined := newest.where(f"NOT {HAS_DEFINITION}").count():
+        _log.warning("Passed over the latest version of %d models, which has no stored weights or trees", undefined)
+    models = {}
+    for entry in collect_at_most(defined, MAX_MODELS_SERVED_TOGETHER, "model names to serve"):
+        model = ServedModel.from_entry(entry)
+        if lacking := set(model.names) - set(offered):
+            _log.warning("Passed over %s, which also needs %s", entry.model_name, ", ".join(sorted(lacking)))
+        else:
+            models[entry.model_name, entry.model_version] = model
+    return models

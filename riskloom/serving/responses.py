@@ -20,12 +20,17 @@ EXPLANATION_COLUMNS = ("base_value", "shap_values", "input_data")
 _WITH_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def answer_requests(requests: DataFrame, model: ServedModel) -> DataFrame:
-    """Per request: its outcome, and the decision and explanation if it is valid or else its payload. No shuffle."""
+def answer_requests(requests: DataFrame, model: ServedModel, drop_repeats: bool = False) -> DataFrame:
+    """Per request: its outcome, and the decision and explanation if it is valid or else its payload.
+
+    Only ``drop_repeats`` takes a shuffle, of the parsed numbers and not of the payloads that they came in.
+    """
     values = with_feature_values(judge_requests(requests, model.names), model.names)
     narrowed = values.selectExpr(
         "request_id", "received_at", f"IF({IS_VALID}, NULL, payload) AS payload", "outcome", "feature_values"
     )
+    if drop_repeats:
+        narrowed = narrowed.dropDuplicates(["request_id"])
     answers = model.with_attributions(model.with_scores(model.with_inputs(narrowed, model.names)))
     return answers.select("request_id", "received_at", "payload", "outcome", *DECISION_COLUMNS, *EXPLANATION_COLUMNS)
 

@@ -106,4 +106,5 @@ MODEL_DEFINITION_SCHEMA = """
         weight: double>>,
     nodes array<struct<
         tree: int, node: int, feature: string, split_value: double, left_node: int, right_node: int,
-        leaf_value: double, cover: bigint>>"""
+        leaf_value: double, cover: bigint>>,
+    categories string"""

@@ -57,3 +57,9 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     if len(collected) > limit:
         raise ValueError(f"Found more than {limit} {what}.")
     return collected
+
+
+def fingerprint(spark: SparkSession, folder: str, names: Iterable[str] = tuple(LOAN_TABLES)) -> str:
+    """A text that changes when a file of the tables is added, removed or rewritten. No file's content is read."""
+    files = spark.read.load([table_path(folder, name) for name in names], "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]

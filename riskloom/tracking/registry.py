@@ -7,7 +7,7 @@ from riskloom.functions.names import model_key
 from riskloom.operators.joins import attach
 from riskloom.operators.ordering import number_rows
 from riskloom.operators.reshaping import aggregate, stack
-from riskloom.serving.models import BOOSTED, ServedModel, model_with_alias
+from riskloom.serving.models import BOOSTED, HAS_DEFINITION, ServedModel, model_with_alias
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.schemas import MODEL_DEFINITION_SCHEMA
 from riskloom.sources.tables import read_table, small_table
@@ -97,11 +97,13 @@ class ModelRegistry:
         return entry
 
     def move_alias(self, alias: str, model_name: str, version: int) -> None:
-        """Give one version the alias, and take it from whichever version had it."""
+        """Give one version the alias, and take it from whichever version had it. The version must be able to score."""
         entries = self.entries()
         chosen = (F.col("model_name") == model_name) & (F.col("model_version") == version)
         if entries.where(chosen).isEmpty():
             raise LookupError(f"Version {version} of {model_name!r} is not registered.")
+        if entries.where(chosen).where(HAS_DEFINITION).isEmpty():
+            raise ValueError(f"Version {version} of {model_name!r} has no stored weights or trees to serve.")
         changed = entries.where(chosen | (F.col("model_alias") == alias))
         self._table.upsert(changed.withColumn("model_alias", F.when(chosen, alias)))
 

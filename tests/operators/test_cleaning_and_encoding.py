@@ -57,9 +57,9 @@ def test_null_counts_as_a_value_when_choosing_the_encoding(spark, answers):
     assert ("odd", "one_hot", "odd_not-stated", "odd_not_stated_2") in fitted.name_table(spark).collect()
 
 
-def test_unseen_values_get_no_code_and_set_no_indicator(spark, answers):
+def test_unseen_values_give_zero_in_every_code_and_indicator(spark, answers):
     unseen = small_table(spark, [(4, "?", "?", "?", "?")], answers.schema.toDDL())
-    assert CategoryEncoding.fit(answers).apply(unseen).collect() == [(4, None, None, 0, 0, 0, 0, 0)]
+    assert CategoryEncoding.fit(answers).apply(unseen).collect() == [(4, 0, 0, 0, 0, 0, 0, 0)]
 
 
 def test_a_table_without_text_is_left_as_it_is(spark):

@@ -2,7 +2,7 @@ from collections import Counter
 
 import pytest
 
-from riskloom.operators.joins import attach, attach_by_few_keys, attach_salted, semi_join_if_cheap
+from riskloom.operators.joins import attach, attach_by_few_keys, attach_salted, with_likely_keys
 from riskloom.operators.reshaping import aggregate
 from riskloom.session import session_settings
 from riskloom.sources.tables import small_table
@@ -39,8 +39,9 @@ def test_a_lookup_is_broadcast_only_if_the_rows_in_use_are_few(spark, many_tasks
     assert ("BroadcastHashJoin" in executed_plan(joined)) == broadcast
 
 
-@pytest.mark.parametrize("limit, rows_left", [(3, 3), (2, 10)])
-def test_histories_are_cut_down_only_to_a_few_keys(spark, limit, rows_left):
-    tables = {"keyed": spark.range(10), "other": spark.range(10).toDF("code")}
-    narrowed = semi_join_if_cheap(tables, spark.range(3), "id", limit)
-    assert (narrowed["keyed"].count(), narrowed["other"].count()) == (rows_left, 10)
+@pytest.mark.parametrize("words, most_rows", [(1_000_000, 101), (16, 1_500)])
+def test_a_bitmap_of_any_size_keeps_every_wanted_row(spark, many_tasks, words, most_rows):
+    narrowed = with_likely_keys(spark.range(10_000), spark.range(0, 10_000, 100), "id", words)
+    kept = {row.id for row in narrowed.collect()}
+    assert kept >= set(range(0, 10_000, 100)) and len(kept) <= most_rows
+    assert "BroadcastHashJoin" in executed_plan(narrowed)

@@ -4,10 +4,12 @@ import re
 
 import pytest
 
-from riskloom.features.matrix import feature_matrix
+from riskloom.features.matrix import feature_matrix, read_tables_for
+from riskloom.modelling.classifiers import Boosted
+from riskloom.modelling.selection import SelectionRules, select_features
 from riskloom.plans import evaluation, feature_building, preparation, run_history
 from riskloom.serving.responses import answer_requests
-from riskloom.sources.tables import read_table, read_tables
+from riskloom.sources.tables import read_table, read_tables, write_table
 from riskloom.tracking.registry import read_champion
 from tests.support import executed_plan
 
@@ -48,3 +50,24 @@ def test_answering_parses_once_and_shuffles_nothing(spark, tiny_dir):
     plan = executed_plan(answers.where("outcome = 'valid'"))
     assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
     assert sum("from_json" in line for line in plan.splitlines()) == 1
+
+
+def test_the_hot_credits_are_counted_once(spark, small_dir, tmp_path):
+    tables = read_tables(spark, small_dir)
+    copies = tables["bureau"].limit(1).selectExpr("*", "explode(sequence(1, 3000)) AS copy").drop("copy")
+    tables["bureau"] = write_table(tables["bureau"].union(copies), str(tmp_path), "bureau")
+    plan = executed_plan(feature_matrix(tables).select("buro_months_balance_size_sum"))
+    assert len(re.findall(r"keys=\[sk_id_bureau#\w+\], functions=\[partial_count", plan)) == 1
+
+
+def test_feature_selection_reads_only_the_columns_that_a_pass_needs(spark):
+    columns = ["id AS sk_id_curr", "int(id % 2) AS target", *[f"sin({n} * id) AS x{n}" for n in range(1, 9)]]
+    rules = SelectionRules(classifier=Boosted(tree_count=1, max_depth=1), folds=2)
+    table = select_features(spark.range(50).selectExpr(*columns), rules).table
+    assert "ReadSchema: struct<target:int>" in executed_plan(table.select("target"))
+
+
+def test_histories_are_cut_down_by_one_broadcast_bitmap(spark, tiny_dir):
+    features = feature_matrix(read_tables_for(spark, tiny_dir, "application_test"))
+    plan = executed_plan(features.select("pos_count", "instal_count", "cc_count"))
+    assert plan.count("LeftSemi") == 3 and plan.count("partial_bit_or") == 1

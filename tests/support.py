@@ -9,9 +9,11 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark.sql import SparkSession
 
 from riskloom.plans.sql import statement
 from riskloom.sources.schemas import LOAN_TABLES
+from riskloom.sources.tables import small_table, write_table
 
 TABLES = (*LOAN_TABLES, "scoring_requests", "experiment_runs", "model_scores", "model_registry")
 
@@ -62,14 +64,23 @@ def _roughened(table: pa.Table, never_null: set[str], repeat: bool, random: np.r
     return pa.table(columns).take(rows)
 
 
+def write_rows(folder: Path, name: str, schema: str, rows: list[tuple]) -> None:
+    """Store made-up rows as a table. It needs a running session."""
+    write_table(small_table(SparkSession.active(), rows, schema).coalesce(1), str(folder), name)
+
+
+def write_loan_table(folder: Path, name: str, columns: list[str], rows: list[tuple]) -> None:
+    """Store a loan table of which only some columns are filled."""
+    schema = ", ".join(map(" ".join, LOAN_TABLES[name].items()))
+    write_rows(folder, name, schema, [tuple(map(dict(zip(columns, row)).get, LOAN_TABLES[name])) for row in rows])
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over whichever tables the folder has."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

@@ -3,7 +3,7 @@ import pytest
 
 from riskloom import cli
 from riskloom.functions.metrics import Stakes
-from riskloom.modelling.experiments import RunSettings
+from riskloom.modelling.experiments import Grids, RunSettings
 from riskloom.modelling.fitting import Sampling
 from riskloom.modelling.search import Objective
 from riskloom.tracking.registry import read_champion
@@ -20,9 +20,12 @@ def test_every_job_has_help(capsys):
 
 def test_dotted_options_build_the_settings():
     options = "--settings.sampling.method smote --settings.objective.stakes.fn-weight 5 --no-settings.register"
+    options += " --grids.forest-max-depth 2 9"
     chosen = cli.build_parser().parse_args(["run_experiment", "in", "--output-dir", "out", *options.split()])
     settings = RunSettings(sampling=Sampling("smote"), objective=Objective(stakes=Stakes(fn_weight=5)), register=False)
-    assert cli.job_arguments(chosen) == {"output_dir": "out", "settings": settings}
+    assert cli.job_arguments(chosen) == {
+        "output_dir": "out", "settings": settings, "features_dir": None, "grids": Grids(forest_max_depth=[2, 9])
+    }
 
 
 def test_an_unknown_sampling_method_is_refused_before_any_work(capsys):
@@ -31,6 +34,12 @@ def test_an_unknown_sampling_method_is_refused_before_any_work(capsys):
     assert "Unknown sampling method 'luck'" in capsys.readouterr().err
 
 
+def test_a_job_that_writes_needs_a_folder(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["fit_random_forest", "in"])
+    assert "--output-dir" in capsys.readouterr().err
+
+
 def test_a_job_runs_and_stores_its_result(spark, tiny_dir, tmp_path):
     cli.main(["head_rows", tiny_dir, "--table", "bureau", "--count", "3", "--result-dir", str(tmp_path / "head")])
     assert list(pd.read_parquet(tmp_path / "head")["row_position"]) == [1, 2, 3]
