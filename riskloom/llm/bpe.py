@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
-from riskloom.llm.documents import text_or_empty
+from riskloom.llm.documents import ids_and_texts, text_or_empty
 from riskloom.llm.spans import SpanEncoder
 from riskloom.llm.tasks import offsets_of, once_per_worker
 from riskloom.llm.tokenizer_files import BYTE_LEVEL_PATTERN, read_tokenizer_file
@@ -146,6 +146,23 @@ def with_decoded_bytes(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame
     return rows.withColumn("decoded", decode("ids"))
 
 
+def round_trip(documents: DataFrame, ranks: Mapping[bytes, int], pattern: str = BYTE_LEVEL_PATTERN) -> DataFrame:
+    """``doc_id``, ``ids`` and the bytes ``decoded`` from those ids, for every document.
+
+    The result is that of :func:`with_token_ids` and then :func:`with_decoded_bytes`, but a task needs only one Python
+    worker and holds the ids of only a few megabytes of text.
+    """
+    encoder = once_per_worker(documents.sparkSession, partial(_span_encoder, pattern=pattern), ranks)
+    vocabulary = once_per_worker(documents.sparkSession, _tokens_by_id, ranks)
+
+    def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, ids, lengths in encoder().encode_batches(batches):
+            lists = pa.ListArray.from_arrays(offsets_of(lengths), ids)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": lists, "decoded": _decode(lists, vocabulary())})
+
+    return ids_and_texts(documents).mapInArrow(there_and_back, "doc_id bigint, ids array<int>, decoded binary")
+
+
 def _span_encoder(ranks: Mapping[bytes, int], pattern: str) -> SpanEncoder:
     encode = BytePairEncoder(ranks, pattern).encode
     return SpanEncoder(lambda texts: list(map(encode, texts)), cut=pattern == BYTE_LEVEL_PATTERN)

@@ -13,6 +13,11 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def ids_and_texts(documents: DataFrame) -> DataFrame:
+    """Only ``doc_id`` and a ``text`` that is never null."""
+    return documents.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
+
+
 def text_hash(text: Column) -> Column:
     """Tells apart the different texts of one ``doc_id``."""
     return F.xxhash64(text, text.isNull())

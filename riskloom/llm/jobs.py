@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.bpe import read_ranks, with_decoded_bytes, with_token_ids
+from riskloom.llm.bpe import read_ranks, round_trip
 from riskloom.llm.exact_dedup import exact_duplicates
 from riskloom.llm.language_model import score_documents
 from riskloom.llm.near_dedup import near_duplicates
@@ -70,8 +70,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again, giving digests of the ids and of the decoded bytes."""
     ranks = read_ranks(tokenizer_path("byte_bpe_50k.tiktoken", tokenizer_dir))
-    encoded = with_token_ids(read_table(spark, data_dir, "documents"), ranks).select("doc_id", "ids")
-    return with_decoded_bytes(encoded, ranks).selectExpr(
+    return round_trip(read_table(spark, data_dir, "documents"), ranks).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(CAST(ids AS ARRAY<STRING>), ' '), 256) AS ids_sha256",

@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql_text import quoted
-from riskloom.llm.documents import text_or_empty
-from riskloom.llm.spans import BATCH_BYTES
-from riskloom.llm.tasks import offsets_of, places_in_lists, slices_by_bytes
+from riskloom.llm.documents import ids_and_texts
+from riskloom.llm.tasks import offsets_of, places_in_lists
 from riskloom.llm.tokenizer_files import shared_encoder
 from riskloom.operators.reshaping import aggregate
 from riskloom.workspace import stored
@@ -75,13 +74,10 @@ def cut_into_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capa
     encoder = shared_encoder(documents.sparkSession, tokenizer_file)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices_by_bytes(batch["text"], BATCH_BYTES * 15 // 16):
-                ids, lengths = encoder().ids(batch["text"][part])
-                yield _pieces(batch["doc_id"][part], np.insert(ids, np.cumsum(lengths), end_id), lengths + 1, capacity)
+        for batch, ids, lengths in encoder().encode_batches(batches):
+            yield _pieces(batch["doc_id"], np.insert(ids, np.cumsum(lengths), end_id), lengths + 1, capacity)
 
-    texts = documents.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-    return texts.mapInArrow(cut, _PIECE_SCHEMA)
+    return ids_and_texts(documents).mapInArrow(cut, _PIECE_SCHEMA)
 
 
 def pack_pieces(

@@ -4,7 +4,7 @@ A *safe boundary* lies before ASCII white space that follows a visible character
 usual patterns never join the two, so the tokens of the spans between such boundaries are those of the whole text.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 
 from riskloom.llm.tasks import offsets_of, slices_by_bytes
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 MEMO_BYTES = 80 << 20
 
 # A tokenizer's own objects take a hundred times the memory of the text, so it gets little at a time.
@@ -79,6 +79,15 @@ class SpanEncoder:
             totals += lengths
         return np.concatenate(parts), totals
 
+    def encode_batches(
+        self, batches: Iterable[pa.RecordBatch]
+    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        """Rows with a ``text``, about one batch of bytes at a time, and their :meth:`ids`."""
+        for batch in batches:
+            # The last text of a slice runs over its budget, and should still fit in the same batch.
+            for rows in slices_by_bytes(batch["text"], self._batch_bytes * 15 // 16):
+                yield batch[rows], *self.ids(batch["text"][rows])
+
     def _batches(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Per batch, each span's slot in the memo and the tokens that it adds to each text."""
         for spans, firsts in span_batches(texts, self._batch_bytes, self._cut):
@@ -105,6 +114,8 @@ class SpanEncoder:
             offsets = offsets_of(np.fromiter(map(len, encoded), np.int64))
             parts.append(pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(encoded), np.int32)))
         self._spans, self._ids = pa.concat_arrays([self._spans, spans]), pa.concat_arrays(parts)
+        # Arrow would keep the memo's earlier copies, which are too small to be used again.
+        pa.default_memory_pool().release_unused()
 
     def _forget(self) -> None:
         self._spans, self._ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))

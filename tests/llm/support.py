@@ -2,6 +2,8 @@
 
 import random
 
+import pyarrow.parquet as pq
+
 from riskloom.sources.tables import small_table
 
 DOCUMENT_SCHEMA = "doc_id bigint, text string"
@@ -21,8 +23,8 @@ ODD_TEXTS = [
     "one",
     "It's  they'LL   we've\n\n\nend  ",
     "a  <|endoftext|> b<|endoftext|>\n<|startoftext|> c",
-    "no  break  em　 wide\u0085 next  ogham\x1f unit  line",
-    "é ́e ΟΔΟΣ İi ǅ ß 😀 👩‍👩‍👧 日本語の 文 ２０ 3.14 \x00 ﻿",
+    "no\u00a0 break\u2003 em\u3000 wide\u0085 next\u1680 ogham\x1f unit\u2028 line",
+    "e\u0301 \u0301e ΟΔΟΣ İi ǅ ß 😀 👩\u200d👩\u200d👧 日本語の 文 ２０ 3.14 \x00 \ufeff",
     "x" * 5_000,
     " " * 3_000 + "y",
 ]
@@ -44,6 +46,11 @@ def documents(spark, rows, partitions=3):
     return with_clashing_columns(small_table(spark, rows, DOCUMENT_SCHEMA).repartition(partitions))
 
 
+def stored_documents(data_dir):
+    """The ids and texts of a folder's documents, read without Spark."""
+    return list(zip(*pq.read_table(f"{data_dir}/documents.parquet", columns=["doc_id", "text"]).to_pydict().values()))
+
+
 def with_clashing_columns(rows):
     return rows.selectExpr("*", *[f"'extra' AS `{name}`" for name in CLASHING_NAMES])
 

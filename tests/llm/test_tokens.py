@@ -7,7 +7,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -15,16 +14,16 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from riskloom.llm.bpe import BytePairEncoder, RankQueue, read_ranks, with_decoded_bytes, with_token_ids
+from riskloom.llm.bpe import BytePairEncoder, RankQueue, read_ranks, round_trip, with_decoded_bytes, with_token_ids
 from riskloom.llm.jobs import bpe_round_trip, document_token_counts
 from riskloom.llm.spans import SpanEncoder, span_batches
 from riskloom.llm.token_counts import with_token_counts
 from riskloom.llm.tokenizer_files import BYTE_LEVEL_PATTERN, respects_safe_boundaries, tokenizer_path
 from riskloom.sources.tables import small_table
-from tests.llm.support import documents, in_order, odd_rows, prose, tuples
+from tests.llm.support import documents, in_order, odd_rows, prose, stored_documents, tuples
 from tests.support import executed_plan
 
-FRAGMENTS = [*" \t\n\r\v\x1c\x85\xa0 　́aZé9.'\"日😀“", "'s", "'ll", "  ", "<|endoftext|>", " the"]
+FRAGMENTS = [*" \t\n\r\v\x1c\x85\xa0\u2003\u3000\u0301aZé9.'\"日😀“", "'s", "'ll", "  ", "<|endoftext|>", " the"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), max_size=5)
 PROPERTY = settings(max_examples=300, deadline=None, database=None, derandomize=True)
 
@@ -36,7 +35,8 @@ def ranks():
 
 @pytest.fixture(scope="module")
 def library_ids(ranks):
-    return tiktoken.Encoding("test", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("test", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 def library_encoder(name):
@@ -85,7 +85,7 @@ def test_counts_of_odd_rows_are_the_librarys(spark, many_tasks, name):
 
 def test_the_counting_job_needs_no_shuffle(spark, tiny_dir):
     encode, counted = library_encoder("byte_bpe_50k.json"), document_token_counts(spark, tiny_dir)
-    lengths = [(row["doc_id"], len(encode(row["text"]))) for row in pq.read_table(f"{tiny_dir}/documents.parquet").to_pylist()]
+    lengths = [(doc_id, len(encode(text))) for doc_id, text in stored_documents(tiny_dir)]
     assert tuples(counted, "doc_id", "n_tokens", "over_limit") == in_order((*row, row[1] > 512) for row in lengths)
     assert "Exchange" not in executed_plan(counted)
 
@@ -117,6 +117,7 @@ def test_odd_rows_are_encoded_like_the_library_and_come_back(spark, many_tasks,
     found = with_decoded_bytes(with_token_ids(documents(spark, odd_rows()), ranks), ranks)
     expected = [(doc_id, library_ids(text or ""), (text or "").encode()) for doc_id, text in odd_rows()]
     assert tuples(found, "doc_id", "ids", "decoded") == in_order(expected)
+    assert tuples(round_trip(documents(spark, odd_rows()), ranks)) == in_order(expected)
 
 
 def test_unknown_ids_decode_to_null(spark, ranks):
@@ -130,14 +131,14 @@ def test_the_round_trip_job_encodes_once(spark, tiny_dir, library_ids):
         return hashlib.sha256(text.encode()).hexdigest()
 
     expected = [
-        (row["doc_id"], len(ids := library_ids(row["text"])), digest(" ".join(map(str, ids))), digest(row["text"]))
-        for row in pq.read_table(f"{tiny_dir}/documents.parquet").to_pylist()
+        (doc_id, len(ids := library_ids(text)), digest(" ".join(map(str, ids))), digest(text))
+        for doc_id, text in stored_documents(tiny_dir)
     ]
     found = bpe_round_trip(spark, tiny_dir)
-    assert tuples(found) == in_order(expected) and executed_plan(found).count("encode(") == 1
+    assert tuples(found) == in_order(expected) and executed_plan(found).count("Arrow") == 1
 
 
 def test_empty_tables_stay_empty(spark, ranks):
     empty = documents(spark, [])
     assert with_token_counts(empty, tokenizer_path("byte_bpe_50k.json")).collect() == []
-    assert with_decoded_bytes(with_token_ids(empty, ranks), ranks).collect() == []
+    assert with_decoded_bytes(with_token_ids(empty, ranks), ranks).collect() == round_trip(empty, ranks).collect() == []
