@@ -39,8 +39,10 @@ class Similarity:
     doubt: float = 5.0
 
     def __post_init__(self):
-        if not (0 < self.threshold < 1 and 0 < self.miss_chance < 1 and min(self.shingle_words, self.band_registers) > 0):
-            raise ValueError("Threshold and miss chance must lie between 0 and 1, and the sizes must be positive.")
+        if not (0 < self.threshold < 1 and 0 < self.miss_chance < 1):
+            raise ValueError("The threshold and the miss chance must lie between 0 and 1.")
+        if min(self.shingle_words, self.band_registers) < 1:
+            raise ValueError("A shingle needs a word, and a band a register.")
         if self.bands > MAX_BANDS:
             raise ValueError(f"A threshold of {self.threshold} needs fewer registers per band.")
 
@@ -129,7 +131,7 @@ def _likely_pairs(
         is_open &= similarity.is_reached(np.minimum(sizes[left], sizes[right]), np.maximum(sizes[left], sizes[right]))
         left, right = left[is_open], right[is_open]
 
-        agreement = (registers[left] == registers[right]).reshape(len(left), similarity.bands, similarity.band_registers)
+        agreement = (registers[left] == registers[right]).reshape(-1, similarity.bands, similarity.band_registers)
         is_due = (bands[left] == ANY_BAND) | (bands[left] == agreement.all(axis=2).argmax(axis=1))
         left, right = left[is_due], right[is_due]
 

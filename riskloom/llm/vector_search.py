@@ -103,7 +103,9 @@ def calibrate(
             return Calibration(visits, float(found.mean()))
 
 
-def search(index: VectorIndex, queries: DataFrame, visits: int, count: int = 10, tile_rows: int = TILE_ROWS) -> DataFrame:
+def search(
+    index: VectorIndex, queries: DataFrame, visits: int, count: int = 10, tile_rows: int = TILE_ROWS
+) -> DataFrame:
     """``query_id``, ``rank``, ``id`` and ``distance`` of the ``count`` nearest rows in each query's best leaves.
 
     Distances are exact, in double precision, and ties go to the smaller id. Rows with the query's own id are never
@@ -121,7 +123,8 @@ def search(index: VectorIndex, queries: DataFrame, visits: int, count: int = 10,
 
     def tiled(rows: DataFrame, is_query: bool, block: str, lane: str) -> DataFrame:
         placed = rows.join(layout, "leaf").selectExpr("*", f"{block} AS block", f"{lane} AS lane")
-        return placed.selectExpr("xxhash64(leaf, block, lane) AS tile", f"{is_query} AS is_query", "id", "vector", "leaf")
+        tile = F.xxhash64("leaf", "block", "lane").alias("tile")
+        return placed.select(tile, F.lit(is_query).alias("is_query"), "id", "vector", "leaf")
 
     def matches_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         residents = len(batch) - batch["is_query"].true_count

@@ -2,14 +2,13 @@ import hashlib
 import re
 from collections import defaultdict
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from riskloom.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from riskloom.llm.jobs import EXACT_DUPLICATE_GROUPS_SQL, exact_duplicate_groups
 from tests.llm.support import documents, in_order, odd_rows, tuples
-from tests.support import assert_same_rows, executed_plan
+from tests.support import assert_same_rows, executed_plan, run_sql
 
 COLUMNS = ("doc_id", "keep_id", "group_size", "kept")
 
@@ -23,7 +22,7 @@ def brute_force(rows):
 
 
 def test_the_longest_original_and_then_the_smallest_id_stays(spark):
-    rows = [(1, "ab"), (3, "a b"), (2, "a\tb"), (4, "AB"), (5, "a b"), (6, None), (7, " "), (None, "a\nb")]
+    rows = [(1, "ab"), (3, "a b"), (2, "a\tb"), (4, "AB"), (5, "a\u00a0b"), (6, None), (7, " "), (None, "a\nb")]
     found = exact_duplicates(documents(spark, rows))
     assert tuples(found, *COLUMNS) == [
         (1, 2, 4, False),
@@ -59,10 +58,7 @@ def test_an_empty_table_has_no_groups(spark):
 
 
 def test_the_job_matches_its_statement_in_one_scan_without_python(spark, small_dir, many_tasks):
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{small_dir}/documents.parquet").create_view("documents")
-        expected = connection.sql(EXACT_DUPLICATE_GROUPS_SQL).to_arrow_table()
-    assert_same_rows(exact_duplicate_groups(spark, small_dir).toArrow(), expected)
+    assert_same_rows(exact_duplicate_groups(spark, small_dir).toArrow(), run_sql(EXACT_DUPLICATE_GROUPS_SQL, small_dir))
 
     spread = spark.read.parquet(f"{small_dir}/documents.parquet").repartition(4)
     plan = executed_plan(exact_duplicates(spread, partitions_per_salt=1))

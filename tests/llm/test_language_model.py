@@ -1,13 +1,12 @@
 import math
 from collections import Counter
 
-import pyarrow.parquet as pq
 import pytest
 import regex
 
 from riskloom.llm.jobs import language_model_scores
 from riskloom.llm.language_model import StupidBackoff, score_documents
-from tests.llm.support import documents, in_order, odd_rows, prose
+from tests.llm.support import documents, in_order, odd_rows, prose, stored_documents
 from tests.support import executed_plan
 
 
@@ -67,7 +66,6 @@ def test_empty_tables_and_texts_without_words(spark):
 
 
 def test_the_job_agrees_with_brute_force_and_shuffles_its_ngrams_once(spark, tiny_dir):
-    rows = [(row["doc_id"], row["text"]) for row in pq.read_table(f"{tiny_dir}/documents.parquet").to_pylist()]
     found = language_model_scores(spark, tiny_dir)
-    assert_same_scores(found, brute_force(rows, None, 3))
+    assert_same_scores(found, brute_force(stored_documents(tiny_dir), None, 3))
     assert "ReusedExchange" in executed_plan(found)

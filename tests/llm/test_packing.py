@@ -3,14 +3,13 @@ import random
 import zlib
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
 from riskloom.llm.jobs import packed_documents
 from riskloom.llm.packing import BestFit, assemble_sequences, cut_into_pieces, pack_pieces
 from riskloom.llm.tokenizer_files import tokenizer_path
-from tests.llm.support import documents, in_order, odd_rows, prose, tuples
+from tests.llm.support import documents, in_order, odd_rows, prose, stored_documents, tuples
 from tests.support import as_pandas
 
 TOKENIZER = "word_bpe_49k.json"
@@ -66,8 +65,7 @@ def test_an_empty_table_gives_no_sequences(spark):
 
 def test_the_job_comes_within_a_percent_of_the_fewest_sequences(spark, small_dir):
     placed = packed_documents(spark, small_dir)
-    rows = [(row["doc_id"], row["text"]) for row in pq.read_table(f"{small_dir}/documents.parquet").to_pylist()]
-    expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in expected_pieces(rows, 4_096)]
+    expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in expected_pieces(stored_documents(small_dir), 4_096)]
     assert tuples(placed, "doc_id", "piece", "start", "length", "ids_crc32") == in_order(expected)
     assert_gapless(table := as_pandas(placed), 4_096)
     assert table["sequence_id"].nunique() <= 1.01 * math.ceil(table["length"].sum() / 4_096)

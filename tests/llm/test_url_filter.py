@@ -4,10 +4,11 @@ import random
 from datetime import UTC, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.llm.url_filter import validity_intervals, with_list_verdicts
 from riskloom.sources.tables import small_table
-from tests.llm.support import in_order, tuples, with_clashing_columns
+from tests.llm.support import tuples, with_clashing_columns
 
 
 def day(number):
@@ -39,9 +40,8 @@ def test_entries_become_intervals(spark):
         ("a", "", "block", 1),
         ("a", "spam.example", None, 2),
     ]
-    assert in_order(tuple(row.values()) for row in validity_intervals(entries(spark, listed)).selectExpr(
-        "list_name", "pattern", "action", "unix_seconds(valid_from)", "unix_seconds(valid_to)"
-    ).toArrow().to_pylist()) == [
+    intervals = validity_intervals(entries(spark, listed))
+    assert tuples(intervals, "list_name", "pattern", "action", *map(F.unix_seconds, ("valid_from", "valid_to"))) == [
         ("a", "spam.example", "block", day(0).timestamp(), day(400).timestamp()),
         ("a", "spam.example", "block", day(800).timestamp(), None),
         (None, "old.example/x", "block", None, None),

@@ -71,7 +71,8 @@ def test_an_empty_index_finds_nothing(spark):
 
 def test_the_job_reaches_its_recall_at_exact_distances(spark, large_dir):
     points = {row["vec_id"]: row["embedding"] for row in pq.read_table(f"{large_dir}/embeddings.parquet").to_pylist()}
-    queries, found = [row for row in points.items() if row[0] % 100 == 0], nearest_embeddings(spark, large_dir).collect()
+    queries = [row for row in points.items() if row[0] % 100 == 0]
+    found = nearest_embeddings(spark, large_dir).collect()
     assert len(found) == 10 * len(queries) and recall(found, brute_force(list(points.items()), queries, 10)) >= 0.9
     distances = [math.dist(points[row.query_id], points[row.vec_id]) for row in found]
     assert [row.score for row in found] == pytest.approx(distances, rel=1e-14)
