@@ -20,8 +20,6 @@ print(model.provenance.partitions, [row.probability for row in model.score(rows)
 
 
 def test_a_forest_on_several_partitions_is_the_same_on_any_number_of_cores():
-    one, three = (
-        subprocess.check_output([sys.executable, "-c", FIT_A_FOREST, master], cwd=Path(__file__).parents[2], timeout=600)
-        for master in ("local[1]", "local[3]")
-    )
+    command, root = [sys.executable, "-c", FIT_A_FOREST], Path(__file__).parents[2]
+    one, three = (subprocess.check_output([*command, f"local[{cores}]"], cwd=root, timeout=600) for cores in (1, 3))
     assert one.startswith(b"4 [0.") and one == three

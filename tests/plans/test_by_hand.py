@@ -119,7 +119,7 @@ def folder(spark, tmp_path_factory):
         ("b", "new", "Forest", 2, [("depth", "4"), ("weights", "None"), ("depth", "6"), (None, "x"), ("seed", None)]),
         ("c", "new", None, 2, [("depth", "8")]),
     ]
-    rows = [(key, "main", *names, datetime(2024, 1, day), "FINISHED", params, None) for key, *names, day, params in runs]
+    rows = [(key, "main", *names, datetime(2024, 1, day), "FINISHED", found, None) for key, *names, day, found in runs]
     write_rows(folder, "experiment_runs", RUN_SCHEMA, rows)
     return str(folder)
 

@@ -77,11 +77,11 @@ def test_a_champion_serves_other_tables_with_the_categories_that_it_learned(spar
 
     # The later tables have no labelled rows, lack one category and bring another.
     later = copy_tables(data_dir, tmp_path / "later", set(LOAN_TABLES) - {"application_train"})
-    rewrite(
-        later,
-        "application_test",
-        lambda table: with_answer(table, "occupation_type", pc.equal(table["occupation_type"], "Gambler"), "Pilot")[:60],
-    )
+
+    def with_new_occupation(table):
+        return with_answer(table, "occupation_type", pc.equal(table["occupation_type"], "Gambler"), "Pilot")
+
+    rewrite(later, "application_test", lambda table: with_new_occupation(table[:60]))
     second = by_id(end_to_end.decide_with_champion(spark, later, store, store))
     first = first.loc[second.index]
     changed = first["input_values"].str[features.index(TELLTALE)] == 1
@@ -108,8 +108,8 @@ def test_only_the_applicants_own_histories_teach_categories(spark, tmp_path):
 def test_experiments_take_a_stored_table_and_a_random_search_tries_part_of_the_grid(spark, small_dir, tmp_path):
     store, settings = str(tmp_path), RunSettings(search_type="random", folds=2, random_candidates=2)
     grids = Grids((0.1,), forest_max_depth=(1, 2, 3), forest_tree_count=(2, 3), boosted_max_depth=())
-    campaign = experiments.model_selection_campaign(spark, small_dir, store, settings=settings, grids=grids, rules=QUICK)
-    rows = as_pandas(campaign)
+    found = experiments.model_selection_campaign(spark, small_dir, store, settings=settings, grids=grids, rules=QUICK)
+    rows = as_pandas(found)
     best = rows[rows["is_best"]].sort_values("place")
     assert len(rows) == 6 and len(rows.dropna(subset="max_depth").drop_duplicates(["max_depth", "tree_count"])) == 2
     assert list(best["place"]) == [1, 2, 3, 4] and best["composite_score"].is_monotonic_increasing

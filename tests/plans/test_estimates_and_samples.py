@@ -94,6 +94,7 @@ def test_neighbours_and_synthetic_rows_over_several_cells_stay_within_their_erro
     distances = all_distances(minority.values)
     is_near = distances <= np.sort(distances)[:, [4]] + 1e-9
     assert Tiling().cells(len(minority), exact=False) > 5
-    for job, base in [(preparation.smote_oversample, "base_id"), (preparation.approx_minority_neighbours, "sk_id_curr")]:
+    bases = {preparation.smote_oversample: "base_id", preparation.approx_minority_neighbours: "sk_id_curr"}
+    for job, base in bases.items():
         rows = as_pandas(job(spark, large_dir))
         assert is_near[*(minority.index.get_indexer(rows[name]) for name in (base, "neighbour_id"))].mean() >= 0.9
