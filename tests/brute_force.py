@@ -61,3 +61,10 @@ def logistic_optimum(inputs: np.ndarray, targets: np.ndarray, weights: np.ndarra
         curvature = (design.T * (weights * probability * (1 - probability))) @ design + penalty
         solution -= np.linalg.solve(curvature, gradient)
     return solution
+
+
+def all_distances(vectors):
+    """The distance between every two vectors; infinite from a vector to itself."""
+    distances = np.array([np.linalg.norm(vectors - vector, axis=1) for vector in vectors])
+    np.fill_diagonal(distances, np.inf)
+    return distances

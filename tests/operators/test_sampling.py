@@ -7,6 +7,7 @@ from riskloom.operators.neighbours import Tiling, nearest_neighbours
 from riskloom.operators.resampling import kept_by_undersampling, synthetic_minority_rows, wanted_ratio
 from riskloom.operators.splitting import with_folds, with_holdout
 from riskloom.sources.tables import small_table
+from tests.brute_force import all_distances
 from tests.support import as_pandas
 
 SMALL_TILES = Tiling(cell_scale=0.35, tile_points=40)
@@ -20,12 +21,6 @@ def as_points(spark, vectors):
     return small_table(spark, enumerate(np.asarray(vectors, float).tolist()), "id bigint, vector array<double>")
 
 
-def all_distances(vectors):
-    distances = np.array([np.linalg.norm(vectors - vector, axis=1) for vector in vectors])
-    np.fill_diagonal(distances, np.inf)
-    return distances
-
-
 @pytest.mark.parametrize("size, held_out", [(0, 0), (1, 1), (15, 3), (20_001, 4_001)])
 def test_holdout_has_the_exact_size(spark, size, held_out):
     assert with_holdout(spark.range(size), "id").where("data_split = 'test'").count() == held_out
