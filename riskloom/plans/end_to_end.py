@@ -86,7 +86,9 @@ def decide_with_champion(
     )
     unseen = f"{unseen_count(categories[FORM] if categories else {})} AS unseen_categories"
     novelty = tables["application_test"].selectExpr(APPLICANT, unseen)
-    return write_output(decisions.join(novelty, APPLICANT), output_dir, "decisions")
+    inputs = [APPLICANT, "features", "input_values", "unseen_categories"]
+    explained = decisions.join(novelty, APPLICANT).select(*inputs, *decisions.drop(*inputs).columns)
+    return write_output(explained, output_dir, "decisions")
 
 
 def serve_selected_model(
