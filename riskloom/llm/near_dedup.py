@@ -118,12 +118,16 @@ def _with_texts(nodes: DataFrame, members: DataFrame, documents: DataFrame) -> D
     return found.dropDuplicates(["node"]).join(nodes.select("node", "n_shingles", "registers"), "node")
 
 
+def _cell_documents(block_documents: int) -> int:
+    return max(block_documents // _CELLS_PER_BLOCK, 2)
+
+
 def _cells_around_leaders(members: DataFrame, block_documents: int) -> DataFrame:
     """A large following is dealt into cells twice over, so that the cells overlap and their links connect."""
     followers = members.where("node != leader").groupBy("node", "load").agg(F.mode("leader", True).alias("leader"))
     leaders = members.join(followers.selectExpr("leader AS node").distinct(), "node", "left_semi")
     groups = followers.unionByName(leaders.selectExpr("node", "load", "node AS leader").distinct())
-    sizes = aggregate(groups, ["leader"], f"ceil(sum(load) / {max(block_documents // _CELLS_PER_BLOCK, 2)}) AS cells")
+    sizes = aggregate(groups, ["leader"], f"ceil(sum(load) / {_cell_documents(block_documents)}) AS cells")
     deals = "array_distinct(array(pmod(xxhash64(node, 0), cells), pmod(xxhash64(node, 1), cells)))"
     return (
         attach(groups, sizes, ["leader"])
@@ -133,7 +137,11 @@ def _cells_around_leaders(members: DataFrame, block_documents: int) -> DataFrame
 
 
 def _tiles_of_open_buckets(members: DataFrame, roots: DataFrame, block_documents: int) -> DataFrame:
-    """A tile pairs two blocks of a bucket. Its largest component fills the last blocks, which need not meet."""
+    """A tile pairs two blocks of a bucket. Its largest component fills the inner blocks, which need not meet.
+
+    Those are no larger than the outer ones, so a huge component with a few outsiders spreads over many small tiles.
+    """
+    inner_size = f"least(greatest(total - largest.load, {_cell_documents(block_documents)}), {block_documents})"
     placed = _moved_to_root(members.selectExpr("bucket", "node", "load", "node AS component"), roots)
     loads = aggregate(placed, ["bucket", "component"], "sum(load) AS load")
     layouts = (
@@ -143,7 +151,7 @@ def _tiles_of_open_buckets(members: DataFrame, roots: DataFrame, block_documents
             "bucket",
             "largest.component AS largest",
             f"ceil((total - largest.load) / {block_documents}) AS outer_blocks",
-            f"ceil(largest.load / {block_documents}) AS inner_blocks",
+            f"ceil(largest.load / {inner_size}) AS inner_blocks",
         )
     )
     inner_block, outer_block = "outer_blocks + pmod(hash(node), inner_blocks)", "pmod(hash(node), outer_blocks)"
