@@ -36,7 +36,7 @@ WINDOW by_claim AS (PARTITION BY content ORDER BY code_points DESC, doc_id NULLS
 
 def near_duplicate_components(spark: SparkSession, data_dir: str, threshold: float = 0.85) -> DataFrame:
     """Group the documents whose five-word shingles are linked by a Jaccard similarity of ``threshold`` or more."""
-    return near_duplicates(read_table(spark, data_dir, "documents"), Similarity(threshold)).drop("text_hash")
+    return near_duplicates(read_documents(spark, data_dir), Similarity(threshold)).drop("text_hash")
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,13 +50,13 @@ def document_token_counts(
 ) -> DataFrame:
     """Count the bytes and tokens of every document, and flag those with more tokens than ``limit``."""
     tokenizer = tokenizer_path("byte_bpe_50k.json", tokenizer_dir)
-    counted = with_token_counts(read_table(spark, data_dir, "documents"), tokenizer)
+    counted = with_token_counts(read_documents(spark, data_dir), tokenizer)
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn toxicity from four fifths of the labels and score every document."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = read_documents(spark, data_dir)
     return with_toxicity(documents, toxicity_model(documents, read_table(spark, data_dir, "labels"))).selectExpr(
         "doc_id", f"{HELD_OUT} AS held_out", "score", "int(score >= 0.5) AS predicted"
     )
@@ -64,13 +64,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by the trigram counts of all the others. Junk stands out by its high perplexity."""
-    return score_documents(read_table(spark, data_dir, "documents"))
+    return score_documents(read_documents(spark, data_dir))
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again, giving digests of the ids and of the decoded bytes."""
     ranks = read_ranks(tokenizer_path("byte_bpe_50k.tiktoken", tokenizer_dir))
-    return round_trip(read_table(spark, data_dir, "documents"), ranks).selectExpr(
+    return round_trip(read_documents(spark, data_dir), ranks).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(CAST(ids AS ARRAY<STRING>), ' '), 256) AS ids_sha256",
@@ -88,7 +88,13 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, count: int = 10, reca
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 4,096 tokens and tell where each piece lies."""
-    return packing_plan(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return packing_plan(read_documents(spark, data_dir), tokenizer_dir)
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, dealt out first if they have fewer splits than there are cores to do the costly work on texts."""
+    documents, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    return documents if documents.rdd.getNumPartitions() >= cores else documents.repartition(cores, "doc_id")
 
 
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:

@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import os
 import random
 from pathlib import Path
 
@@ -19,7 +20,8 @@ from riskloom.llm.jobs import bpe_round_trip, document_token_counts
 from riskloom.llm.spans import SpanEncoder, span_batches
 from riskloom.llm.token_counts import with_token_counts
 from riskloom.llm.tokenizer_files import BYTE_LEVEL_PATTERN, respects_safe_boundaries, tokenizer_path
-from riskloom.sources.tables import small_table
+from riskloom.session import session_settings
+from riskloom.sources.tables import small_table, write_table
 from tests.llm.support import documents, in_order, odd_rows, prose, stored_documents, tuples
 from tests.support import executed_plan
 
@@ -83,11 +85,13 @@ def test_counts_of_odd_rows_are_the_librarys(spark, many_tasks, name):
     assert tuples(counted, "doc_id", "n_bytes", "n_tokens") == in_order(expected)
 
 
-def test_the_counting_job_needs_no_shuffle(spark, tiny_dir):
+def test_the_counting_job_needs_no_shuffle_once_every_core_has_a_split(spark, tiny_dir, tmp_path):
     encode, counted = library_encoder("byte_bpe_50k.json"), document_token_counts(spark, tiny_dir)
     lengths = [(doc_id, len(encode(text))) for doc_id, text in stored_documents(tiny_dir)]
     assert tuples(counted, "doc_id", "n_tokens", "over_limit") == in_order((*row, row[1] > 512) for row in lengths)
-    assert "Exchange" not in executed_plan(counted)
+    write_table(documents(spark, list(enumerate(["text"] * 1_000)), 4 * os.cpu_count()), str(tmp_path), "documents")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        assert "Exchange" not in executed_plan(document_token_counts(spark, str(tmp_path)))
 
 
 def test_the_queue_gives_the_lowest_rank_and_then_the_leftmost_position():
