@@ -8,14 +8,11 @@ from riskloom.operators.ordering import over
 from riskloom.operators.reshaping import aggregate
 
 
-def with_adjacent(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], stretch: str, ties: Sequence[str] = ()
-) -> DataFrame:
+def with_adjacent(rows: DataFrame, by: Sequence[str], order: Sequence[str], stretch: str) -> DataFrame:
     """Add ``previous`` and ``next``: the ``order`` columns of the group's adjacent rows, as structs, null at its ends.
 
     ``stretch`` is an expression that rises with the order and cuts a group into parts that are sorted separately; a
     null stretch comes last. Each part is sent the nearest row of the part before it and of the part after it.
-    ``place`` is added too and rises within a part, ``ties`` deciding between rows that are equal in the order.
     """
     part = [*by, "stretch"]
     keyed = rows.selectExpr("*", f"{stretch} AS stretch", f"struct({', '.join(order)}) AS own", "0 AS side")
@@ -26,12 +23,10 @@ def with_adjacent(
         .selectExpr(*part, "stack(2, -1, before, 1, after) AS (side, own)")
         .where("own IS NOT NULL")
     )
-    within = over(part, ["side", "own", *ties])
+    within = over(part, ["side", "own"])
     return (
         keyed.unionByName(borders, allowMissingColumns=True)
-        .selectExpr(
-            "*", f"lag(own) {within} AS previous", f"lead(own) {within} AS next", f"row_number() {within} AS place"
-        )
+        .selectExpr("*", f"lag(own) {within} AS previous", f"lead(own) {within} AS next")
         .where("side = 0")
         .drop("stretch", "own", "side")
     )

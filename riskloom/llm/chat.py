@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from functools import reduce
 from itertools import batched, chain, groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,8 +17,9 @@ from pyspark.sql.types import StructType
 
 from riskloom.llm.adjacent import with_adjacent
 from riskloom.llm.documents import text_or_empty
+from riskloom.operators.reshaping import stack
 
-# Turns are sorted in stretches of 4,096 numbers, so a very long conversation is formatted by many tasks.
+# Turns are sorted in stretches of 4,096 numbers, so a very long conversation is checked by many tasks.
 _STRETCH = "shiftright(turn, 12)"
 _ROWS_PER_BATCH = 1_024
 _AUDIT_SCHEMA = (
@@ -54,7 +56,7 @@ class ChatTemplate:
     """A turn is written as ``turn_start``, role, ``role_end``, text, ``turn_end`` and ``separator``.
 
     Inside roles and texts the escape character is doubled, and it is put after the first character of every control
-    string. No control string survives there, and dropping each escape character's first occurrence restores the text.
+    string. No control string survives there, and :meth:`unescape` restores the text.
     """
 
     turn_start: str = "<|im_start|>"
@@ -115,21 +117,30 @@ class ChatTemplate:
         return reduce(lambda value, change: F.replace(value, *map(F.lit, change)), changes, text)
 
 
-def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """From ``conv_id``, ``turn``, ``role`` and ``text``, one row per turn with its ``segments`` and ``violation``.
+class FormattedChats(NamedTuple):
+    """``turns`` has ``conv_id``, ``turn``, ``role`` and ``segments``; ``violations`` a row for each turn out of order.
 
-    A conversation's text is its segments in the order of ``turn`` (nulls last) and ``place``. Rows with the same
-    number go by role and then text. A null role or text is empty, and the rows without an id form one conversation.
-    Other columns are ignored. No row is dropped: ``violation`` is null, or the first that applies of
-    ``unnumbered_turn``, ``repeated_turn``, ``unknown_role``, ``unexpected_role`` and, on a last turn, ``unfinished``.
+    A conversation's text is its segments in the order of ``turn``, nulls last, and then of ``role`` and ``segments``.
     """
-    rows = turns.select(
+
+    turns: DataFrame
+    violations: DataFrame
+
+
+def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> FormattedChats:
+    """Format and check rows of ``conv_id``, ``turn``, ``role`` and ``text``. Only numbers and roles are shuffled.
+
+    A null role or text is empty, the rows without an id form one conversation, and other columns are ignored. No row
+    is dropped, not even a repeated one. A ``violation`` is the first that applies of ``unnumbered_turn``,
+    ``repeated_turn``, ``unknown_role``, ``unexpected_role`` and, on a last turn, ``unfinished``.
+    """
+    role, machine = F.col("role"), template.roles
+    formatted = turns.select(
         F.col("conv_id").cast("bigint"),
         F.col("turn").cast("bigint"),
-        F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
-        text_or_empty().alias("text"),
-    )
-    role, machine = F.col("role"), template.roles
+        F.coalesce(role.cast("string"), F.lit("")).alias("role"),
+        "text",
+    ).select("conv_id", "turn", "role", template.segments(role, text_or_empty()).alias("segments"))
     violation = (
         F.when(F.isnull("turn"), "unnumbered_turn")
         .when(F.col("previous.turn") == F.col("turn"), "repeated_turn")
@@ -137,14 +148,13 @@ def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
         .when(~machine.allows(F.col("previous.role"), role), "unexpected_role")
         .when(F.isnull("next") & ~role.isin(*machine.closing), "unfinished")
     )
-    segments = template.segments(role, F.col("text"))
-    return with_adjacent(rows, ["conv_id"], ["turn", "role"], _STRETCH, ties=["text"]).select(
-        "conv_id", "turn", "place", segments.alias("segments"), violation.alias("violation")
-    )
+    in_context = with_adjacent(formatted.drop("segments"), ["conv_id"], ["turn", "role"], _STRETCH)
+    violations = in_context.select("conv_id", "turn", "role", violation.alias("violation"))
+    return FormattedChats(formatted, violations.where("violation IS NOT NULL"))
 
 
-def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Parse the output of :func:`format_turns` as plain text and describe what a trainer would find in it.
+def audit_conversations(chats: FormattedChats, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Parse formatted conversations as plain text and describe what a trainer would find in them.
 
     Per conversation: ``n_turns``; ``turns_sha256`` of role, line feed, text and line feed of each turn; ``loss_chars``
     and ``loss_sha256`` of the unescaped text under the mask; ``formatted_chars``; and the first ``violation``.
@@ -158,7 +168,8 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTempl
         for some in batched(reports, _ROWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(some), schema)
 
-    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "place")
+    order = F.asc_nulls_last("turn"), "role", "segments", F.desc("violation")
+    in_order = stack(chats).repartition("conv_id").sortWithinPartitions("conv_id", *order)
     return in_order.select("conv_id", "segments", "violation").mapInArrow(audit, _AUDIT_SCHEMA)
 
 
@@ -168,8 +179,9 @@ def _audit(rows: Iterable[dict], template: ChatTemplate) -> dict:
 
     def chunks() -> Iterator[str]:
         for row in rows:
-            chunk = "".join(segment["text"] for segment in row["segments"])
-            learned = template.unescape("".join(segment["text"] for segment in row["segments"] if segment["loss"]))
+            segments = row["segments"] or []
+            chunk = "".join(segment["text"] for segment in segments)
+            learned = template.unescape("".join(segment["text"] for segment in segments if segment["loss"]))
             loss_digest.update(learned.encode())
             report["loss_chars"] += len(learned)
             report["formatted_chars"] += len(chunk)
