@@ -48,3 +48,13 @@ def sorted_set(values: np.ndarray) -> np.ndarray:
     """The distinct values in ascending order; several times faster than ``np.unique`` on short arrays."""
     values = np.sort(values)
     return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
+
+
+def sorting_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable ``np.argsort``, but faster: a plain sort with positions for low bits leaves almost nothing to do."""
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~low
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    order = (tagged & low).view(np.int64)
+    return order[np.argsort(hashes[order], kind="stable")]

@@ -13,7 +13,7 @@ compressed columns in one row. The matches come back in the same order and need
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +23,12 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from riskloom.llm.documents import text_or_empty
-from riskloom.llm.hashing import bare_texts, ngram_hashes, sorted_set, word_hashes
-from riskloom.llm.tasks import offsets_of
+from riskloom.llm.documents import ids_and_texts
+from riskloom.llm.hashing import bare_texts, ngram_hashes, sorting_order, word_hashes
 
 # The empty n-gram occurs once per word, so its count is the size of the corpus.
-_EMPTY_NGRAM = 0
+_EMPTY_NGRAM = np.zeros(1, np.uint64)
 _BYTES_PER_ROW = 64
-_UNSTABLE_INPUT = "The documents changed between two reads. Store them first."
 
 
 @dataclass(frozen=True)
@@ -50,18 +48,22 @@ class StupidBackoff:
         if min(self.order, self.block_bytes, self.shard_bytes) < 1 or not 0 < self.discount <= 1:
             raise ValueError("The order and the sizes must be positive, and the discount above 0 and at most 1.")
 
-    def ngrams(self, bare_text: bytes) -> list[np.ndarray]:
-        """A text's n-grams, for each length from 0 to the order."""
-        words = word_hashes(bare_text)
-        return [np.full_like(words, _EMPTY_NGRAM), *ngram_hashes(words, self.order)]
-
-    def log10_score(self, counts: list[np.ndarray]) -> float:
-        """The summed score of a text's words, given the counts of its :meth:`ngrams`."""
-        logs = [np.log10(np.maximum(count, 1)) for count in counts]
-        scores = logs[1] - logs[0]
-        for length in range(2, self.order + 1):
+    def explode(self, lines: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The n-grams of bare texts, by text and then by length, and each text's numbers of n-grams and of words."""
+        words = [word_hashes(text) for text in lines.split(b"\n")]
+        ngrams = [ngram_hashes(hashes, self.order) for hashes in words]
+        sizes = np.array([sum(map(len, by_length)) for by_length in ngrams])
+        return np.concatenate(list(chain.from_iterable(ngrams))), sizes, np.array(list(map(len, words)))
+
+    def log10_score(self, counts: np.ndarray, words: int, corpus_words: int) -> float:
+        """The summed score of a text's words, given the counts of its exploded n-grams."""
+        logs = np.log10(np.maximum(counts, 1))
+        scores, contexts = logs[:words] - math.log10(max(corpus_words, 1)), slice(0, words)
+        for length in range(2, min(self.order, words) + 1):
+            ngrams = slice(contexts.stop, contexts.stop + words - length + 1)
             shorter = scores[length - 1 :] + math.log10(self.discount)
-            scores[length - 1 :] = np.where(counts[length] > 0, logs[length] - logs[length - 1][:-1], shorter)
+            scores[length - 1 :] = np.where(counts[ngrams] > 0, logs[ngrams] - logs[contexts][:-1], shorter)
+            contexts = ngrams
         return scores.sum()
 
 
@@ -84,7 +86,7 @@ def score_documents(
     # When both sides are the same table, Spark shuffles it once and reads it twice.
     counts = exploded if leave_one_out else _exploded_ngrams(counted, model, shards)
     matches = _grouped(exploded, "shard").cogroup(_grouped(counts, "shard"))
-    matches = matches.applyInArrow(_join_shard, "block binary, shard bigint, counts binary")
+    matches = matches.applyInArrow(_join_shard, "block binary, shard int, counts binary")
 
     def score(block: pa.Table, matched: pa.Table) -> pa.Table:
         return _score_block(block, matched, model, leave_one_out)
@@ -97,8 +99,7 @@ def score_documents(
 
 def _texts(documents: DataFrame) -> DataFrame:
     """Sorted within its partitions, so that every read, and every retry of a task, cuts the same blocks."""
-    texts = documents.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-    return texts.sortWithinPartitions("doc_id", "text")
+    return ids_and_texts(documents).sortWithinPartitions("doc_id", "text")
 
 
 def _total_bytes(texts: DataFrame) -> int:
@@ -131,13 +132,17 @@ def _blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[tup
 
 
 def _exploded_ngrams(texts: DataFrame, model: StupidBackoff, shards: int) -> DataFrame:
-    """Per block and shard, the block's distinct n-grams in that range of hashes, and how often it has each."""
+    """Per block and shard, the block's distinct n-grams in that range of hashes, and how often it has each.
+
+    Every shard is a partition of its own, so the tasks of the join keep their size as the corpus grows.
+    """
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, _, lines in _blocks(batches, model.block_bytes):
-            found = np.concatenate([hashes for text in lines.split(b"\n") for hashes in model.ngrams(text)])
-            ngrams, counts = np.unique(found, return_counts=True)
-            shard_of = ((ngrams >> 32) * shards >> 32).view(np.int64)
+            found, _, words = model.explode(lines)
+            ngrams, counts = np.unique(np.append(_EMPTY_NGRAM, found), return_counts=True)
+            counts[0] = words.sum()
+            shard_of = ((ngrams >> 32) * shards >> 32).astype(np.int32)
             bounds = [*np.flatnonzero(np.diff(shard_of, prepend=-1)).tolist(), len(ngrams)]
             rows = [
                 {
@@ -148,10 +153,10 @@ def _exploded_ngrams(texts: DataFrame, model: StupidBackoff, shards: int) -> Dat
                 }
                 for start, stop in pairwise(bounds)
             ]
-            if rows:
-                yield pa.RecordBatch.from_pylist(rows)
+            yield pa.RecordBatch.from_pylist(rows)
 
-    return texts.mapInArrow(explode, "shard bigint, block binary, ngrams binary, counts binary")
+    exploded = texts.mapInArrow(explode, "shard int, block binary, ngrams binary, counts binary")
+    return exploded.repartitionById(shards, "shard")
 
 
 def _packed_blocks(texts: DataFrame, model: StupidBackoff) -> DataFrame:
@@ -176,31 +181,44 @@ def _join_shard(exploded: pa.Table, counted: pa.Table) -> pa.Table:
 
 def _count_table(counted: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Sorted n-grams and their totals. It starts with the lowest possible hash, so every search lands on a row."""
-    nothing = np.zeros(1, np.uint64)
-    ngrams = np.concatenate([nothing, *(_unpack(gaps).cumsum() for gaps in counted["ngrams"])])
-    order = np.argsort(ngrams)
-    ngrams, counts = ngrams[order], np.concatenate([nothing, *map(_unpack, counted["counts"])])[order]
-    starts = np.flatnonzero(np.append(True, ngrams[1:] != ngrams[:-1]))
+    ngrams = np.concatenate([_EMPTY_NGRAM, *(_unpack(gaps).cumsum() for gaps in counted["ngrams"])])
+    order = sorting_order(ngrams)
+    ngrams, counts = ngrams[order], np.concatenate([np.zeros(1, np.uint64), *map(_unpack, counted["counts"])])[order]
+    starts = np.flatnonzero(_changes(ngrams))
     return ngrams[starts], np.add.reduceat(counts, starts)
 
 
 def _score_block(block: pa.Table, matched: pa.Table, model: StupidBackoff, leave_one_out: bool) -> pa.Table:
-    if len(block) != 1:
-        raise ValueError(_UNSTABLE_INPUT)
-    exploded = [model.ngrams(text) for text in zstandard.decompress(block["lines"][0].as_py()).split(b"\n")]
-    ngrams = sorted_set(np.concatenate([hashes for by_length in exploded for hashes in by_length]))
-    totals = np.concatenate([ngrams[:0], *map(_unpack, matched.sort_by("shard")["counts"])]).view(np.int64)
-    if len(totals) != len(ngrams):
-        raise ValueError(_UNSTABLE_INPUT)
-
-    scored = []
-    for by_length in exploded:
-        distinct, places, own = np.unique(np.concatenate(by_length), return_inverse=True, return_counts=True)
-        counts = totals[np.searchsorted(ngrams, distinct)] - (own if leave_one_out else 0)
-        counts = np.split(counts[places], offsets_of(list(map(len, by_length)))[1:-1])
-        scored.append((len(counts[1]), int(np.count_nonzero(counts[1] == 0)), model.log10_score(counts)))
-    columns = dict(zip(("n_words", "n_unseen", "log10_score"), map(pa.array, zip(*scored))))
-    return pa.table({"doc_id": block["doc_ids"][0].values} | columns)
+    if len(block) != 1 or not len(matched):
+        raise ValueError("The documents changed between two reads. Store them first.")
+    ngrams, sizes, words = model.explode(zstandard.decompress(block["lines"][0].as_py()))
+    totals = np.concatenate(list(map(_unpack, matched.sort_by("shard")["counts"]))).view(np.int64)
+
+    # The totals are those of the empty n-gram and then of the distinct n-grams in ascending order.
+    order = sorting_order(ngrams)
+    is_new = _changes(ngrams[order])
+    found = totals[is_new.cumsum()]
+    if leave_one_out:
+        is_new |= _changes(np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[order])
+        own = np.diff(np.flatnonzero(is_new), append=len(is_new))
+        found -= np.repeat(own, own)
+    counts = np.empty_like(found)
+    counts[order] = found
+
+    by_text = list(zip(np.split(counts, np.cumsum(sizes)[:-1]), words, totals[0] - words * leave_one_out))
+    return pa.table(
+        {
+            "doc_id": block["doc_ids"][0].values,
+            "n_words": words,
+            "n_unseen": [int(np.count_nonzero(own[:length] == 0)) for own, length, _ in by_text],
+            "log10_score": [model.log10_score(*text) for text in by_text],
+        }
+    )
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value is the first or differs from the one before it."""
+    return np.append(np.ones(len(values[:1]), bool), values[1:] != values[:-1])
 
 
 def _pack(numbers: np.ndarray) -> bytes:
