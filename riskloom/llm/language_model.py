@@ -8,12 +8,16 @@
 
 A row per n-gram would be several times the size of the text, so the n-grams of one block and shard travel as
 compressed columns in one row. The matches come back in the same order and need no keys. No count is pruned.
+
+Cut into millions of shards, a block would be back at a row per n-gram. It is therefore cut into a bounded number of
+wide shards at most. The parts of some blocks in one wide shard are summed into a *pool*, which is as large as a block
+and is cut again like one. The matches return through the pools.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import chain, count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,25 +32,42 @@ from riskloom.llm.hashing import bare_texts, ngram_hashes, sorting_order, word_h
 
 # The empty n-gram occurs once per word, so its count is the size of the corpus.
 _EMPTY_NGRAM = np.zeros(1, np.uint64)
+_NO_NUMBERS = np.empty(0, np.uint64)
 _BYTES_PER_ROW = 64
 
+# Beyond this many shards, a task takes several, one after the other.
+_MAX_TASKS = 65_536
+_PART_SCHEMA = "shard int, block binary, ngrams binary, counts binary"
+_MATCH_SCHEMA = "block binary, shard int, counts binary"
+
 
 @dataclass(frozen=True)
 class StupidBackoff:
     """A word scores its relative frequency after the longest context seen with it, times ``discount`` per word lost.
 
     ``block_bytes`` is the text that a task explodes at once, and ``shard_bytes`` the text per shard of the count
-    table. They bound the memory of a task and change no score.
+    table. They bound the memory of a task. ``fan_out`` is the most parts that a block or pool is cut into; by default
+    one level of pools serves from 32 GB to 128 TB of text. None of the three changes a score.
     """
 
     order: int = 3
     discount: float = 0.4
     block_bytes: int = 6 << 20
     shard_bytes: int = 8 << 20
+    fan_out: int = 4_096
 
     def __post_init__(self):
         if min(self.order, self.block_bytes, self.shard_bytes) < 1 or not 0 < self.discount <= 1:
             raise ValueError("The order and the sizes must be positive, and the discount above 0 and at most 1.")
+        if self.fan_out < 2:
+            raise ValueError("The fan-out must be at least 2.")
+
+    def shards_by_level(self, text_bytes: int) -> list[int]:
+        """The number of shards after each cut, in as few cuts of equal fan-out as will do."""
+        shards = text_bytes // self.shard_bytes + 1
+        cuts = next(cuts for cuts in count(1) if self.fan_out**cuts >= shards)
+        parts = next(parts for parts in count(1) if parts**cuts >= shards)
+        return [parts ** (level + 1) for level in range(cuts)]
 
     def explode(self, lines: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The n-grams of bare texts, by text and then by length, and each text's numbers of n-grams and of words."""
@@ -80,13 +101,10 @@ def score_documents(
     ``documents`` is read more than once. If its partitions then hold different rows, the job fails.
     """
     texts, leave_one_out = _texts(documents), corpus is None
-    counted = texts if leave_one_out else _texts(corpus.withColumn("doc_id", F.lit(None)))
-    shards = (_total_bytes(texts) + (0 if leave_one_out else _total_bytes(counted))) // model.shard_bytes + 1
-    exploded = _exploded_ngrams(texts, model, shards)
-    # When both sides are the same table, Spark shuffles it once and reads it twice.
-    counts = exploded if leave_one_out else _exploded_ngrams(counted, model, shards)
-    matches = _grouped(exploded, "shard").cogroup(_grouped(counts, "shard"))
-    matches = matches.applyInArrow(_join_shard, "block binary, shard int, counts binary")
+    others = None if leave_one_out else _texts(corpus.withColumn("doc_id", F.lit(None)))
+    levels = model.shards_by_level(_total_bytes(texts) + (0 if leave_one_out else _total_bytes(others)))
+    counted = None if leave_one_out else _exploded_ngrams(others, model, levels[0])
+    matches = _matched(_exploded_ngrams(texts, model, levels[0]), counted, levels)
 
     def score(block: pa.Table, matched: pa.Table) -> pa.Table:
         return _score_block(block, matched, model, leave_one_out)
@@ -132,31 +150,55 @@ def _blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[tup
 
 
 def _exploded_ngrams(texts: DataFrame, model: StupidBackoff, shards: int) -> DataFrame:
-    """Per block and shard, the block's distinct n-grams in that range of hashes, and how often it has each.
-
-    Every shard is a partition of its own, so the tasks of the join keep their size as the corpus grows.
-    """
+    """Per block and shard, the block's distinct n-grams in that range of hashes, and how often it has each."""
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, _, lines in _blocks(batches, model.block_bytes):
             found, _, words = model.explode(lines)
             ngrams, counts = np.unique(np.append(_EMPTY_NGRAM, found), return_counts=True)
             counts[0] = words.sum()
-            shard_of = ((ngrams >> 32) * shards >> 32).astype(np.int32)
-            bounds = [*np.flatnonzero(np.diff(shard_of, prepend=-1)).tolist(), len(ngrams)]
-            rows = [
-                {
-                    "shard": shard_of[start],
-                    "block": name,
-                    "ngrams": _pack(np.diff(ngrams[start:stop], prepend=np.uint64(0))),
-                    "counts": _pack(counts[start:stop]),
-                }
-                for start, stop in pairwise(bounds)
-            ]
-            yield pa.RecordBatch.from_pylist(rows)
-
-    exploded = texts.mapInArrow(explode, "shard int, block binary, ngrams binary, counts binary")
-    return exploded.repartitionById(shards, "shard")
+            yield _cut_by_shard(name, ngrams, counts, shards)
+
+    return texts.mapInArrow(explode, _PART_SCHEMA)
+
+
+def _cut_by_shard(block: bytes, ngrams: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
+    shard_of = ((ngrams >> 32) * shards >> 32).astype(np.int32)
+    bounds = [*np.flatnonzero(_changes(shard_of)).tolist(), len(ngrams)]
+    rows = [
+        {
+            "shard": shard_of[start],
+            "block": block,
+            "ngrams": _pack(np.diff(ngrams[start:stop], prepend=np.uint64(0))),
+            "counts": _pack(counts[start:stop]),
+        }
+        for start, stop in pairwise(bounds)
+    ]
+    return pa.RecordBatch.from_pylist(rows)
+
+
+def _matched(exploded: DataFrame, counted: DataFrame | None, levels: list[int]) -> DataFrame:
+    """For each part of ``exploded``, the totals of its n-grams over ``counted``, or else over ``exploded`` itself."""
+    shards, finer = levels[-1], levels[1:]
+    lanes = shards // levels[0]
+
+    def pooled(rows: DataFrame, pool: str = f"shard * {lanes} + pmod(hash(block), {lanes})") -> DataFrame:
+        return rows.selectExpr("*", f"{pool} AS pool").repartitionById(min(shards, _MAX_TASKS), "pool")
+
+    def merge(pool: pa.Table) -> pa.Table:
+        return pa.table(_cut_by_shard(pool["pool"][0].as_py().to_bytes(4), *_count_table(pool), finer[0]))
+
+    def merged(pools: DataFrame) -> DataFrame:
+        return _grouped(pools, "pool").applyInArrow(merge, _PART_SCHEMA)
+
+    # Spark shuffles this table once, however often it is read.
+    wanted = pooled(exploded)
+    if finer:
+        totals = _matched(merged(wanted), None if counted is None else merged(pooled(counted)), finer)
+        known, join = pooled(totals, "int(conv(hex(block), 16, 10))"), _join_pool
+    else:
+        known, join = wanted if counted is None else pooled(counted), _join_shard
+    return _grouped(wanted, "pool").cogroup(_grouped(known, "pool")).applyInArrow(join, _MATCH_SCHEMA)
 
 
 def _packed_blocks(texts: DataFrame, model: StupidBackoff) -> DataFrame:
@@ -169,9 +211,18 @@ def _packed_blocks(texts: DataFrame, model: StupidBackoff) -> DataFrame:
 
 
 def _join_shard(exploded: pa.Table, counted: pa.Table) -> pa.Table:
-    """Sum one shard of the count table and left-join each block's n-grams to it."""
-    ngrams, totals = _count_table(counted)
-    matched = []
+    """Sum one shard of the count table and join each block's n-grams to it."""
+    return _left_join(exploded, *_count_table(counted))
+
+
+def _join_pool(exploded: pa.Table, matched: pa.Table) -> pa.Table:
+    """Hand the totals that came back for a pool on to the blocks that it was made of."""
+    return _left_join(exploded, _count_table(exploded)[0], _totals_in_order(matched))
+
+
+def _left_join(exploded: pa.Table, ngrams: np.ndarray, totals: np.ndarray) -> pa.Table:
+    # With the lowest possible hash in front, every search lands on a row.
+    ngrams, totals, matched = np.insert(ngrams, 0, 0), np.insert(totals, 0, 0), []
     for gaps in exploded["ngrams"]:
         wanted = _unpack(gaps).cumsum()
         places = np.searchsorted(ngrams, wanted, side="right") - 1
@@ -180,19 +231,23 @@ def _join_shard(exploded: pa.Table, counted: pa.Table) -> pa.Table:
 
 
 def _count_table(counted: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted n-grams and their totals. It starts with the lowest possible hash, so every search lands on a row."""
-    ngrams = np.concatenate([_EMPTY_NGRAM, *(_unpack(gaps).cumsum() for gaps in counted["ngrams"])])
+    """The distinct n-grams of some parts in ascending order, and their totals."""
+    ngrams = np.concatenate([_NO_NUMBERS, *(_unpack(gaps).cumsum() for gaps in counted["ngrams"])])
     order = sorting_order(ngrams)
-    ngrams, counts = ngrams[order], np.concatenate([np.zeros(1, np.uint64), *map(_unpack, counted["counts"])])[order]
+    ngrams, counts = ngrams[order], np.concatenate([_NO_NUMBERS, *map(_unpack, counted["counts"])])[order]
     starts = np.flatnonzero(_changes(ngrams))
     return ngrams[starts], np.add.reduceat(counts, starts)
 
 
+def _totals_in_order(matched: pa.Table) -> np.ndarray:
+    return np.concatenate(list(map(_unpack, matched.sort_by("shard")["counts"])))
+
+
 def _score_block(block: pa.Table, matched: pa.Table, model: StupidBackoff, leave_one_out: bool) -> pa.Table:
     if len(block) != 1 or not len(matched):
         raise ValueError("The documents changed between two reads. Store them first.")
     ngrams, sizes, words = model.explode(zstandard.decompress(block["lines"][0].as_py()))
-    totals = np.concatenate(list(map(_unpack, matched.sort_by("shard")["counts"]))).view(np.int64)
+    totals = _totals_in_order(matched).view(np.int64)
 
     # The totals are those of the empty n-gram and then of the distinct n-grams in ascending order.
     order = sorting_order(ngrams)

@@ -59,6 +59,21 @@ def test_odd_rows_in_many_blocks_and_shards(spark, many_tasks, order, own_corpus
     assert_same_scores(found, brute_force(rows, corpus, order))
 
 
+@pytest.mark.parametrize("fan_out, own_corpus", [(2, True), (3, False)])
+def test_levels_of_pools_change_no_score(spark, fan_out, own_corpus):
+    rows = [(n, prose(n, n % 40, vocabulary=9)) for n in range(100)] + [(None, None), *[(7, "same " * 9)] * 30]
+    corpus = None if own_corpus else rows[3:4]
+    model = StupidBackoff(block_bytes=1_000, shard_bytes=1_000, fan_out=fan_out)
+    assert model.shards_by_level(sum(len(text or "") for _, text in rows)) in ([2, 4, 8], [3, 9])
+    found = score_documents(documents(spark, rows), corpus and documents(spark, corpus), model)
+    assert_same_scores(found, brute_force(rows, corpus, 3))
+
+
+def test_no_cut_exceeds_the_fan_out_at_any_size():
+    levels = [StupidBackoff().shards_by_level(size) for size in (0, 30 << 30, 100 << 40)]
+    assert levels == [[1], [3_841], [3_621, 3_621**2]]
+
+
 def test_empty_tables_and_texts_without_words(spark):
     assert score_documents(documents(spark, [])).collect() == []
     assert score_documents(documents(spark, [(1, None)])).first()[:] == (1, 0, 0, 0.0, None)
