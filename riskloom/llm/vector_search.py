@@ -3,7 +3,8 @@
 1. Every vector is stored under its leaf of a k-means tree.
 2. A bounded sample of the queries is answered by brute force. The number of leaves that a query visits, best bin
    first, is widened until that sample reaches the wanted recall.
-3. Queries and vectors meet by leaf, in tiles of bounded size. Each task keeps only its best few matches per query.
+3. Neighbouring leaves share a *shelf*, and a query is sent once to each shelf that holds some of its leaves. Queries
+   and vectors meet there in tiles of bounded size, and each task keeps only its best few matches per query.
 
 Vectors have ``id`` and ``vector``; other columns are ignored. A row takes no part if its id is null, or if its vector
 is null, all zero, holds a null or non-finite value, or is not of the length that most indexed vectors have.
@@ -12,7 +13,7 @@ is null, all zero, holds a null or non-finite value, or is not of the length tha
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from riskloom.operators.distances import SLACK, squared_distances
 from riskloom.operators.ordering import top_per_group
 from riskloom.operators.reshaping import aggregate
 from riskloom.operators.vectors import to_matrix
+from riskloom.sources.tables import small_table
 from riskloom.workspace import stored
 
 TRIAL_QUERIES = 512
@@ -51,6 +53,16 @@ class VectorIndex:
         """The length of the vectors."""
         return self.tree.centres.shape[1]
 
+    def shelves(self, shelf_rows: int) -> list[int]:
+        """The shelf of each node: consecutive leaves of at most ``shelf_rows`` rows together, or one larger leaf."""
+        shelves, shelf, held = [], 0, 0
+        for size in self.leaf_sizes.tolist():
+            if held and held + size > shelf_rows:
+                shelf, held = shelf + 1, 0
+            held += size
+            shelves.append(shelf)
+        return shelves
+
 
 @dataclass(frozen=True)
 class Calibration:
@@ -112,36 +124,14 @@ def search(
     returned. A query goes on beyond ``visits`` leaves until it has seen enough rows, or all. Of queries that share an
     id, the one with the least vector is answered.
     """
-    routes, width = stored(_routes(index, _distinct_queries(queries, index.width), visits, count)), index.width
-    probes = routes.selectExpr("id", "vector", "explode(leaves) AS leaf")
-    # One row per leaf. Each block of a leaf's rows meets each lane of its queries.
-    layout = F.broadcast(
-        aggregate(probes, ["leaf"], f"ceil(count(*) / {tile_rows}) AS lanes").join(
-            aggregate(index.rows, ["leaf"], f"ceil(count(*) / {tile_rows}) AS blocks"), "leaf"
-        )
-    )
-
-    def tiled(rows: DataFrame, is_query: bool, block: str, lane: str) -> DataFrame:
-        placed = rows.join(layout, "leaf").selectExpr("*", f"{block} AS block", f"{lane} AS lane")
-        tile = F.xxhash64("leaf", "block", "lane").alias("tile")
-        return placed.select(tile, F.lit(is_query).alias("is_query"), "id", "vector", "leaf")
-
-    def matches_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        residents = len(batch) - batch["is_query"].true_count
-        rows, visitors = batch[:residents], batch[residents:]
-        if len(rows) and len(visitors):
-            yield from _nearest(visitors["id"].to_numpy(), to_matrix(visitors["vector"], width), rows, count)
+    shelves, width = index.shelves(tile_rows), index.width
+    routes = stored(_routes(index, _distinct_queries(queries, width), visits, count, shelves))
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tiles = (batch[tile] for batch, tiles in whole_groups(batches, "tile") for tile in tiles)
-        yield _best_of((part for tile in tiles for part in matches_of(tile)), count)
+        yield _best_of((part for tile in tiles for part in _matches_in_tile(tile, width, count)), count)
 
-    # Repeated rows are told apart by their place in the stored file, so they spread over the blocks as well.
-    residents = index.rows.withColumn("place", index.rows.metadataColumn("_metadata")["row_index"])
-    both = tiled(residents, False, "pmod(xxhash64(id, place), blocks)", "explode(sequence(0, lanes - 1))").union(
-        tiled(probes, True, "explode(sequence(0, blocks - 1))", "pmod(xxhash64(id), lanes)")
-    )
-    matches = both.repartition("tile").sortWithinPartitions("tile", "is_query").mapInArrow(match, _MATCH_SCHEMA)
+    matches = _tiles(index, routes, shelves, tile_rows).mapInArrow(match, _MATCH_SCHEMA)
     return _ranked(matches, count).select("query_id", "rank", "id", "distance")
 
 
@@ -158,26 +148,64 @@ def _distinct_queries(queries: DataFrame, width: int) -> DataFrame:
     return aggregate(_usable(queries).where(F.size("vector") == width), ["id"], "min(vector) AS vector")
 
 
-def _routes(index: VectorIndex, queries: DataFrame, visits: int, count: int) -> DataFrame:
-    """Add the ``leaves`` that each query visits. It has to see ``count`` rows besides those with its own id."""
+def _routes(index: VectorIndex, queries: DataFrame, visits: int, count: int, shelves: list[int]) -> DataFrame:
+    """Add each query's ``stops``: its ``leaves`` by ``shelf``. It has to see ``count`` rows without its own id."""
     spark, width = queries.sparkSession, index.width
-    shared_tree, shared_sizes = index.tree.broadcast(spark), spark.sparkContext.broadcast(index.leaf_sizes)
+    shared_tree, shared_layout = index.tree.broadcast(spark), spark.sparkContext.broadcast((index.leaf_sizes, shelves))
 
-    def route(point: np.ndarray, needed: int) -> list[int]:
-        leaves = []
+    def route(point: np.ndarray, needed: int) -> list[tuple[int, list[int]]]:
+        (sizes, shelf_of), leaves = shared_layout.value, []
         for leaf in KMeansTree(*shared_tree.value).best_bins(point):
             leaves.append(leaf)
-            needed -= shared_sizes.value[leaf]
+            needed -= sizes[leaf]
             if len(leaves) >= visits and needed <= 0:
                 break
-        return leaves
+        return [(shelf, list(some)) for shelf, some in groupby(sorted(leaves), lambda leaf: shelf_of[leaf])]
 
-    @F.arrow_udf("array<bigint>")
-    def leaves_to_visit(vectors: pa.Array, needed: pa.Array) -> pa.Array:
-        return pa.array(map(route, to_matrix(vectors, width), needed.to_pylist()), pa.list_(pa.int64()))
+    @F.arrow_udf("array<struct<shelf: bigint, leaves: array<bigint>>>")
+    def stops(vectors: pa.Array, needed: pa.Array) -> pa.Array:
+        stop = pa.struct({"shelf": pa.int64(), "leaves": pa.list_(pa.int64())})
+        return pa.array(map(route, to_matrix(vectors, width), needed.to_pylist()), pa.list_(stop))
 
     own_rows = queries.join(index.rows.groupBy("id").count(), "id", "left").fillna({"count": 0})
-    return own_rows.select("id", "vector", leaves_to_visit("vector", F.col("count") + count).alias("leaves"))
+    return own_rows.select("id", "vector", stops("vector", F.col("count") + count).alias("stops"))
+
+
+def _tiles(index: VectorIndex, routes: DataFrame, shelves: list[int], tile_rows: int) -> DataFrame:
+    """Each block of a shelf's rows meets each lane of its queries. A tile has its rows by leaf, then its queries."""
+    spark, sizes = routes.sparkSession, np.bincount(shelves, index.leaf_sizes)
+    probes = routes.selectExpr("id", "vector", "inline(stops)")
+    # These tables have at most one row per node of the tree.
+    homes = small_table(spark, enumerate(shelves), "leaf bigint, shelf bigint")
+    blocks = [(shelf, math.ceil(size / tile_rows)) for shelf, size in enumerate(sizes) if size]
+    lanes = aggregate(probes, ["shelf"], f"ceil(count(*) / {tile_rows}) AS lanes")
+    layout = F.broadcast(lanes.join(small_table(spark, blocks, "shelf bigint, blocks bigint"), "shelf"))
+
+    def tiled(rows: DataFrame, block: str, lane: str, payload: str) -> DataFrame:
+        placed = rows.join(layout, "shelf").selectExpr("*", f"{block} AS block", f"{lane} AS lane")
+        return placed.selectExpr("xxhash64(shelf, block, lane) AS tile", "id", "vector", payload)
+
+    # Repeated rows are told apart by their place in the stored file, so they spread over the blocks as well.
+    numbered = index.rows.withColumn("place", index.rows.metadataColumn("_metadata")["row_index"])
+    shelved = numbered.join(F.broadcast(homes), "leaf")
+    residents = tiled(shelved, "pmod(xxhash64(id, place), blocks)", "explode(sequence(0, lanes - 1))", "leaf")
+    visitors = tiled(probes, "explode(sequence(0, blocks - 1))", "pmod(xxhash64(id), lanes)", "leaves")
+    both = residents.unionByName(visitors, allowMissingColumns=True)
+    return both.repartition("tile").sortWithinPartitions("tile", F.asc_nulls_last("leaf"))
+
+
+def _matches_in_tile(tile: pa.RecordBatch, width: int, count: int) -> Iterator[np.ndarray]:
+    """Search each leaf of a tile for the queries that visit it."""
+    residents = tile["leaves"].null_count
+    rows, visitors = tile[:residents], tile[residents:]
+    if not len(visitors):
+        return
+    ids, points = visitors["id"].to_numpy(), to_matrix(visitors["vector"], width)
+    visited = visitors["leaves"].flatten().to_numpy()
+    visitor = np.repeat(np.arange(len(visitors)), visitors["leaves"].value_lengths().to_numpy())
+    for leaf, start, size in zip(*np.unique(rows["leaf"].to_numpy(), return_index=True, return_counts=True)):
+        if len(present := visitor[visited == leaf]):
+            yield from _nearest(ids[present], points[present], rows.slice(start, size), count)
 
 
 def _nearest(query_ids: np.ndarray, points: np.ndarray, rows: pa.RecordBatch, count: int) -> Iterator[np.ndarray]:

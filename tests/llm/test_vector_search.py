@@ -6,7 +6,7 @@ import pytest
 
 from riskloom.llm.jobs import nearest_embeddings
 from riskloom.llm.kmeans_tree import KMeansTree, TreeShape
-from riskloom.llm.vector_search import build_index, calibrate, search
+from riskloom.llm.vector_search import VectorIndex, build_index, calibrate, search
 from riskloom.sources.tables import small_table
 from tests.llm.support import tuples, with_clashing_columns
 
@@ -37,6 +37,18 @@ def test_bins_come_best_first_across_branches():
     assert tree.leaves_of(np.array([[-0.7], [0.1], [99]])).tolist() == [4, 5, 6]
 
 
+def test_small_leaves_share_a_shelf_and_a_hot_leaf_has_its_own():
+    index = VectorIndex(tree=None, rows=None, leaf_sizes=np.array([0, 4, 6, 1, 90, 3, 0, 7]))
+    assert index.shelves(10) == [0, 0, 0, 1, 2, 3, 3, 3]
+
+
+def test_a_query_sees_only_its_own_leaves_whatever_the_shelves(spark):
+    rows = list(enumerate(np.random.default_rng(3).normal(size=(400, 8)).tolist()))
+    index, queries = build_index(vectors(spark, rows), SMALL_LEAVES), vectors(spark, rows[::10])
+    alone, together = (tuples(search(index, queries, visits=2, tile_rows=size)) for size in (8, 10**6))
+    assert alone == together and recall(together, brute_force(rows, rows[::10], 10)) < 0.9
+
+
 def test_visiting_every_leaf_is_exact_despite_a_hot_vector(spark, many_tasks):
     points = np.random.default_rng(1).integers(1, 6, (600, 4)).astype(float)
     points[::3] = 2
