@@ -2,8 +2,10 @@
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import chain
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -19,6 +21,11 @@ WORD_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+
 
 MAX_FILE_BYTES = 256 << 20
 
+# SentencePiece writes this for a space, and also before whatever it is given.
+_WORD_MARK = "\u2581"
+# About a thousand characters, up to a single space between two words. The mark before the next passage stands for it.
+_PASSAGE = re.compile(r"(?s)(.{1024,}?\w(?= \w)|.+) ?")
+
 _LOCAL_NORMALISERS = (
     {"type": "NFC"},
     {"type": "NFD"},
@@ -62,6 +69,16 @@ def respects_safe_boundaries(settings: dict) -> bool:
     )
 
 
+def merges_within_words(model: SentencePieceProcessor) -> bool:
+    """Whether a model is a BPE, whose scores are whole ranks, that marks each word's start and joins no two words."""
+    pieces = range(len(model))
+    return (
+        model.normalize("a b") == f"{_WORD_MARK}a{_WORD_MARK}b"
+        and all(model.get_score(piece).is_integer() for piece in pieces)
+        and not any(_WORD_MARK in model.id_to_piece(piece).lstrip(_WORD_MARK) for piece in pieces)
+    )
+
+
 def _splits_words(step: dict) -> bool:
     if step["type"] == "ByteLevel":
         return step.get("use_regex", True) and not step["add_prefix_space"]
@@ -94,5 +111,11 @@ def _json_encoder(content: bytes, batch_bytes: int) -> SpanEncoder:
 
 
 def _sentencepiece_encoder(content: bytes, batch_bytes: int) -> SpanEncoder:
-    """SentencePiece marks the start of whatever it is given, so no boundary is safe and texts stay whole."""
-    return SpanEncoder(partial(SentencePieceProcessor(model_proto=content).encode, num_threads=1), False, batch_bytes)
+    """A span would gain a second word mark, so long texts are cut into passages instead."""
+    model = SentencePieceProcessor(model_proto=content)
+    encode = partial(model.encode, num_threads=1)
+
+    def encode_passages(texts: list[str]) -> list[list[int]]:
+        return [list(chain.from_iterable(encode(_PASSAGE.findall(text)))) for text in texts]
+
+    return SpanEncoder(encode_passages if merges_within_words(model) else encode, False, batch_bytes)

@@ -19,7 +19,13 @@ from riskloom.llm.bpe import BytePairEncoder, RankQueue, read_ranks, round_trip,
 from riskloom.llm.jobs import bpe_round_trip, document_token_counts
 from riskloom.llm.spans import SpanEncoder, span_batches
 from riskloom.llm.token_counts import with_token_counts
-from riskloom.llm.tokenizer_files import BYTE_LEVEL_PATTERN, respects_safe_boundaries, tokenizer_path
+from riskloom.llm.tokenizer_files import (
+    BYTE_LEVEL_PATTERN,
+    merges_within_words,
+    respects_safe_boundaries,
+    shared_encoder,
+    tokenizer_path,
+)
 from riskloom.session import session_settings
 from riskloom.sources.tables import small_table, write_table
 from tests.llm.support import documents, in_order, odd_rows, prose, stored_documents, tuples
@@ -69,6 +75,15 @@ def test_a_long_text_is_spread_over_batches_of_equal_bytes():
     assert all(990 <= len(batch) <= 1_000 for batch in batches[:-2]) and batches[-1] == texts[-1]
 
 
+def test_cutting_into_passages_changes_no_sentencepiece_id(spark):
+    path = tokenizer_path("piece_bpe_32k.model")
+    model, encoder = SentencePieceProcessor(model_file=path), shared_encoder(spark, path)()
+    assert merges_within_words(model)
+    fragments = [*FRAGMENTS, "\u2581", "<s>", "a b"]
+    for text in ("".join(random.Random(seed).choices(fragments, k=seed * 100)) for seed in range(100)):
+        assert encoder.ids(pa.array([text]))[0].tolist() == model.encode(text)
+
+
 def test_texts_stay_whole_for_a_tokenizer_that_marks_their_start():
     definition = json.loads(Path(tokenizer_path("byte_bpe_50k.json")).read_text())
     assert respects_safe_boundaries(definition)
