@@ -6,6 +6,7 @@ as a million bytes of short ones, where rescanning for the best pair would take
 """
 
 import base64
+import re
 from collections.abc import Iterator, Mapping
 from functools import partial
 from heapq import heappop, heappush
@@ -19,7 +20,7 @@ from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
 from riskloom.llm.documents import ids_and_texts, text_or_empty
-from riskloom.llm.spans import SpanEncoder
+from riskloom.llm.spans import SpanEncoder, no_boundaries, safe_boundaries
 from riskloom.llm.tasks import offsets_of, once_per_worker
 from riskloom.llm.tokenizer_files import BYTE_LEVEL_PATTERN, read_tokenizer_file
 
@@ -27,6 +28,9 @@ _WORD_SHIFT = 8
 _WORD_MASK = (1 << _WORD_SHIFT) - 1
 _ROWS_DECODED_AT_ONCE = 512
 
+# Most spans are of this form, which is a single match of the byte-level pattern.
+_PLAIN_WORD = re.compile(" ?[A-Za-z]+")
+
 
 class RankQueue:
     """Positions by merge rank. A word has one bit per bucket in use, and the summary one bit per word in use."""
@@ -70,15 +74,21 @@ class BytePairEncoder:
         self._ranks, self._queue = ranks, RankQueue(max(ranks.values()))
         # This matcher has the same Unicode tables as tiktoken's; the regex package knows thousands of newer letters.
         self._split = Split(Regex(pattern), "removed", invert=True).pre_tokenize_str
+        self._is_byte_level = pattern == BYTE_LEVEL_PATTERN
 
     def encode(self, text: str) -> list[int]:
         """The ids of a text."""
         ids = []
-        for match, _ in self._split(text):
+        for match in self._matches(text):
             whole = self._ranks.get(pre_token := match.encode())
             ids += self._merge(pre_token) if whole is None else [whole]
         return ids
 
+    def _matches(self, text: str) -> list[str]:
+        if self._is_byte_level and _PLAIN_WORD.fullmatch(text):
+            return [text]
+        return [match for match, _ in self._split(text)]
+
     def _merge(self, data: bytes) -> list[int]:
         """A part is known by the position of its first byte; ``offered`` is its rank when joined to the next part."""
         rank_of, push, size = self._ranks.get, self._queue.push, len(data)
@@ -112,6 +122,18 @@ class BytePairEncoder:
         return ids
 
 
+def byte_level_boundaries(data: np.ndarray) -> np.ndarray:
+    """The safe boundaries, and those between an ASCII letter and any other ASCII character.
+
+    No match of the byte-level pattern goes on from a letter to anything else. Cut there, a word is merged once
+    whatever punctuation follows it.
+    """
+    is_letter = (data | 0x20) - np.uint8(ord("a")) <= ord("z") - ord("a")
+    safe = safe_boundaries(data)
+    safe[1:] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+    return safe
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """A file with one line per token: its bytes in Base64 and its rank. Every single byte must be a token."""
     lines = filter(None, map(bytes.split, read_tokenizer_file(path).splitlines()))
@@ -165,7 +187,8 @@ def round_trip(documents: DataFrame, ranks: Mapping[bytes, int], pattern: str =
 
 def _span_encoder(ranks: Mapping[bytes, int], pattern: str) -> SpanEncoder:
     encode = BytePairEncoder(ranks, pattern).encode
-    return SpanEncoder(lambda texts: list(map(encode, texts)), cut=pattern == BYTE_LEVEL_PATTERN)
+    cut = byte_level_boundaries if pattern == BYTE_LEVEL_PATTERN else no_boundaries
+    return SpanEncoder(lambda texts: list(map(encode, texts)), cut)
 
 
 def _tokens_by_id(ranks: Mapping[bytes, int]) -> pa.Array:

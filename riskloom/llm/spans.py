@@ -21,6 +21,9 @@ _BYTES_PER_CALL = 16 << 10
 
 Encode = Callable[[list[str]], list[list[int]]]
 
+# Tells, for each byte of UTF-8 text, whether the text may be cut before it.
+Boundaries = Callable[[np.ndarray], np.ndarray]
+
 
 def safe_boundaries(data: np.ndarray) -> np.ndarray:
     """Whether a safe boundary lies before each byte of UTF-8 text."""
@@ -33,11 +36,15 @@ def safe_boundaries(data: np.ndarray) -> np.ndarray:
     return safe
 
 
-def span_batches(texts: pa.Array, batch_bytes: int, cut: bool) -> Iterator[tuple[pa.Array, np.ndarray]]:
+def no_boundaries(data: np.ndarray) -> np.ndarray:
+    """Leaves every text whole."""
+    return np.zeros(len(data), bool)
+
+
+def span_batches(texts: pa.Array, batch_bytes: int, cut: Boundaries) -> Iterator[tuple[pa.Array, np.ndarray]]:
     """Batches of spans, each with the index of every text's first span in it and, last, the number of its spans.
 
     A long text continues over several batches. A batch exceeds ``batch_bytes`` only where a single span does.
-    Without ``cut``, every text is one span.
     """
     texts = texts.cast(pa.large_string())
     _, offset_buffer, data_buffer = texts.buffers()
@@ -46,7 +53,7 @@ def span_batches(texts: pa.Array, batch_bytes: int, cut: bool) -> Iterator[tuple
     while start < end:
         data = np.frombuffer(data_buffer, np.uint8)[start : min(start + reach, end)]
         borders = offsets - start
-        is_bound = np.append(safe_boundaries(data) if cut else np.zeros(len(data), bool), False)
+        is_bound = np.append(cut(data), False)
         is_bound[borders[borders <= len(data)].clip(0)] = True
         bounds = np.flatnonzero(is_bound)
         if len(bounds) == 1:
@@ -60,7 +67,7 @@ def span_batches(texts: pa.Array, batch_bytes: int, cut: bool) -> Iterator[tuple
 class SpanEncoder:
     """Applies an encoding function to Arrow arrays of texts without nulls, remembering the ids of recent spans."""
 
-    def __init__(self, encode: Encode, cut: bool, batch_bytes: int = BATCH_BYTES, memo_bytes: int = MEMO_BYTES):
+    def __init__(self, encode: Encode, cut: Boundaries, batch_bytes: int = BATCH_BYTES, memo_bytes: int = MEMO_BYTES):
         self._encode, self._cut, self._batch_bytes, self._memo_bytes = encode, cut, batch_bytes, memo_bytes
         self._forget()
 

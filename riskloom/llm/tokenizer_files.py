@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from riskloom.llm.spans import BATCH_BYTES, SpanEncoder
+from riskloom.llm.spans import BATCH_BYTES, SpanEncoder, no_boundaries, safe_boundaries
 from riskloom.llm.tasks import once_per_worker
 
 # The split patterns of the byte-level and of the word-level BPE vocabularies. No match crosses a safe boundary.
@@ -107,7 +107,8 @@ def _json_encoder(content: bytes, batch_bytes: int) -> SpanEncoder:
     def encode(texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    return SpanEncoder(encode, respects_safe_boundaries(json.loads(content)), batch_bytes)
+    cut = safe_boundaries if respects_safe_boundaries(json.loads(content)) else no_boundaries
+    return SpanEncoder(encode, cut, batch_bytes)
 
 
 def _sentencepiece_encoder(content: bytes, batch_bytes: int) -> SpanEncoder:
@@ -118,4 +119,4 @@ def _sentencepiece_encoder(content: bytes, batch_bytes: int) -> SpanEncoder:
     def encode_passages(texts: list[str]) -> list[list[int]]:
         return [list(chain.from_iterable(encode(_PASSAGE.findall(text)))) for text in texts]
 
-    return SpanEncoder(encode_passages if merges_within_words(model) else encode, False, batch_bytes)
+    return SpanEncoder(encode_passages if merges_within_words(model) else encode, no_boundaries, batch_bytes)

@@ -15,9 +15,17 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from riskloom.llm.bpe import BytePairEncoder, RankQueue, read_ranks, round_trip, with_decoded_bytes, with_token_ids
+from riskloom.llm.bpe import (
+    BytePairEncoder,
+    RankQueue,
+    byte_level_boundaries,
+    read_ranks,
+    round_trip,
+    with_decoded_bytes,
+    with_token_ids,
+)
 from riskloom.llm.jobs import bpe_round_trip, document_token_counts
-from riskloom.llm.spans import SpanEncoder, span_batches
+from riskloom.llm.spans import SpanEncoder, safe_boundaries, span_batches
 from riskloom.llm.token_counts import with_token_counts
 from riskloom.llm.tokenizer_files import (
     BYTE_LEVEL_PATTERN,
@@ -57,7 +65,7 @@ def library_encoder(name):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_cutting_batching_and_forgetting_change_no_id(name):
     encode = library_encoder(name)
-    encoder = SpanEncoder(lambda texts: list(map(encode, texts)), cut=True, batch_bytes=16, memo_bytes=2_000)
+    encoder = SpanEncoder(lambda texts: list(map(encode, texts)), safe_boundaries, batch_bytes=16, memo_bytes=2_000)
 
     @PROPERTY
     @given(TEXTS)
@@ -70,7 +78,7 @@ def test_cutting_batching_and_forgetting_change_no_id(name):
 
 def test_a_long_text_is_spread_over_batches_of_equal_bytes():
     texts = ["short", prose(1, 5_000), "", "z" * 3_000]
-    batches = ["".join(spans.to_pylist()) for spans, _ in span_batches(pa.array(texts), 1_000, cut=True)]
+    batches = ["".join(spans.to_pylist()) for spans, _ in span_batches(pa.array(texts), 1_000, safe_boundaries)]
     assert "".join(batches) == "".join(texts)
     assert all(990 <= len(batch) <= 1_000 for batch in batches[:-2]) and batches[-1] == texts[-1]
 
@@ -126,6 +134,27 @@ def test_very_long_pre_tokens_merge_like_the_library(ranks, library_ids):
         assert encoder.encode(text) == library_ids(text)
 
 
+def test_cutting_after_words_changes_no_id(ranks, library_ids):
+    encode = BytePairEncoder(ranks).encode
+    encoder = SpanEncoder(lambda texts: list(map(encode, texts)), byte_level_boundaries, batch_bytes=4_096)
+    fragments = [*FRAGMENTS * 5, *map(chr, range(128)), *["'re", "'r", "'l", "e", "l"] * 5]
+    texts = ["".join(random.Random(seed).choices(fragments, k=seed % 40)) for seed in range(5_000)]
+    ids, lengths = encoder.ids(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, np.cumsum(lengths))[:-1]] == list(map(library_ids, texts))
+
+
+def test_a_word_is_one_span_whatever_follows_it():
+    ((spans, _),) = span_batches(pa.array([" word, word. word's wordé"]), 100, byte_level_boundaries)
+    assert spans.to_pylist() == [" word", ",", " word", ".", " word", "'s", " wordé"]
+
+
+def test_another_split_pattern_gets_whole_texts(spark, ranks):
+    pattern, rows = r"[\s\S]{1,3}", [(1, "together"), (2, "a, b. c d")]
+    encode = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    found = with_token_ids(documents(spark, rows), ranks, pattern)
+    assert tuples(found, "doc_id", "ids") == [(doc_id, encode(text)) for doc_id, text in rows]
+
+
 def test_every_character_is_split_like_the_library(ranks, library_ids):
     characters = [chr(code) for code in [*range(0x3100), *range(0x3100, 0x34000, 7)] if not 0xD800 <= code < 0xE000]
     encoder = BytePairEncoder(ranks)
