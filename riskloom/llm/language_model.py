@@ -29,12 +29,16 @@ from xxhash import xxh3_128_digest
 
 from riskloom.llm.documents import ids_and_texts
 from riskloom.llm.hashing import bare_texts, ngram_hashes, sorting_order, word_hashes
+from riskloom.operators.reshaping import aggregate
 
 # The empty n-gram occurs once per word, so its count is the size of the corpus.
 _EMPTY_NGRAM = np.zeros(1, np.uint64)
 _NO_NUMBERS = np.empty(0, np.uint64)
 _BYTES_PER_ROW = 64
 
+# A row of a count table burdens a shard about as much as this many bytes of text do.
+_BYTES_PER_COUNT = 3
+
 # Beyond this many shards, a task takes several, one after the other.
 _MAX_TASKS = 65_536
 _PART_SCHEMA = "shard int, block binary, ngrams binary, counts binary"
@@ -101,10 +105,49 @@ def score_documents(
     ``documents`` is read more than once. If its partitions then hold different rows, the job fails.
     """
     texts, leave_one_out = _texts(documents), corpus is None
-    others = None if leave_one_out else _texts(corpus.withColumn("doc_id", F.lit(None)))
+    others = None if leave_one_out else _nameless_texts(corpus)
     levels = model.shards_by_level(_total_bytes(texts) + (0 if leave_one_out else _total_bytes(others)))
     counted = None if leave_one_out else _exploded_ngrams(others, model, levels[0])
-    matches = _matched(_exploded_ngrams(texts, model, levels[0]), counted, levels)
+    return _scored(texts, counted, levels, model)
+
+
+def count_ngrams(corpus: DataFrame, model: StupidBackoff = StupidBackoff()) -> DataFrame:
+    """The count table of every ``text``, for storing: the hash of each ``ngram`` and its ``count``.
+
+    Hash 0 stands for the empty n-gram, whose count is the number of words. A corpus without words gives no rows.
+    """
+
+    def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, lines in _blocks(batches, model.block_bytes):
+            ngrams, counts = _block_counts(lines, model)
+            yield pa.record_batch({"ngram": ngrams.view(np.int64), "count": counts})
+
+    by_block = _nameless_texts(corpus).mapInArrow(count_blocks, "ngram bigint, count bigint")
+    return aggregate(by_block.where("count > 0"), ["ngram"], "sum(count) AS count")
+
+
+def score_with_counts(documents: DataFrame, counts: DataFrame, model: StupidBackoff = StupidBackoff()) -> DataFrame:
+    """:func:`score_documents` against a stored result of :func:`count_ngrams`, so that a corpus is counted only once.
+
+    Repeated n-grams add up, so the union of two count tables is that of both corpora. Rows without an n-gram or
+    without a positive count are ignored.
+    """
+    texts, known = _texts(documents), counts.select("ngram", "count").where("ngram IS NOT NULL AND count > 0")
+    levels = model.shards_by_level(_total_bytes(texts) + known.count() * _BYTES_PER_COUNT)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            ngrams = batch["ngram"].to_numpy().view(np.uint64)
+            order = sorting_order(ngrams)
+            yield _cut_by_shard(xxh3_128_digest(ngrams), ngrams[order], batch["count"].to_numpy()[order], levels[0])
+
+    # Sorted, a batch falls into few shards, and a retried task cuts the same batches.
+    return _scored(texts, known.sortWithinPartitions("ngram", "count").mapInArrow(cut, _PART_SCHEMA), levels, model)
+
+
+def _scored(texts: DataFrame, counted: DataFrame | None, levels: list[int], model: StupidBackoff) -> DataFrame:
+    """The scores under the ``counted`` parts, or else under the counts of the other texts."""
+    matches, leave_one_out = _matched(_exploded_ngrams(texts, model, levels[0]), counted, levels), counted is None
 
     def score(block: pa.Table, matched: pa.Table) -> pa.Table:
         return _score_block(block, matched, model, leave_one_out)
@@ -120,6 +163,10 @@ def _texts(documents: DataFrame) -> DataFrame:
     return ids_and_texts(documents).sortWithinPartitions("doc_id", "text")
 
 
+def _nameless_texts(corpus: DataFrame) -> DataFrame:
+    return _texts(corpus.withColumn("doc_id", F.lit(None)))
+
+
 def _total_bytes(texts: DataFrame) -> int:
     return texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
 
@@ -154,14 +201,19 @@ def _exploded_ngrams(texts: DataFrame, model: StupidBackoff, shards: int) -> Dat
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, _, lines in _blocks(batches, model.block_bytes):
-            found, _, words = model.explode(lines)
-            ngrams, counts = np.unique(np.append(_EMPTY_NGRAM, found), return_counts=True)
-            counts[0] = words.sum()
-            yield _cut_by_shard(name, ngrams, counts, shards)
+            yield _cut_by_shard(name, *_block_counts(lines, model), shards)
 
     return texts.mapInArrow(explode, _PART_SCHEMA)
 
 
+def _block_counts(lines: bytes, model: StupidBackoff) -> tuple[np.ndarray, np.ndarray]:
+    """The empty n-gram and then a block's distinct n-grams in ascending order, and their counts."""
+    found, _, words = model.explode(lines)
+    ngrams, counts = np.unique(np.append(_EMPTY_NGRAM, found), return_counts=True)
+    counts[0] = words.sum()
+    return ngrams, counts
+
+
 def _cut_by_shard(block: bytes, ngrams: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
     shard_of = ((ngrams >> 32) * shards >> 32).astype(np.int32)
     bounds = [*np.flatnonzero(_changes(shard_of)).tolist(), len(ngrams)]

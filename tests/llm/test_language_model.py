@@ -5,7 +5,8 @@ import pytest
 import regex
 
 from riskloom.llm.jobs import language_model_scores
-from riskloom.llm.language_model import StupidBackoff, score_documents
+from riskloom.llm.language_model import StupidBackoff, count_ngrams, score_documents, score_with_counts
+from riskloom.sources.tables import small_table, write_table
 from tests.llm.support import documents, in_order, odd_rows, prose, stored_documents
 from tests.support import executed_plan
 
@@ -69,6 +70,27 @@ def test_levels_of_pools_change_no_score(spark, fan_out, own_corpus):
     assert_same_scores(found, brute_force(rows, corpus, 3))
 
 
+def test_the_count_table_has_every_ngram_once(spark):
+    expected = sum((ngram_counts(words_of(text), 3) for _, text in odd_rows()), Counter())
+    found = count_ngrams(documents(spark, odd_rows()), StupidBackoff(block_bytes=100)).toArrow()
+    assert sorted(found["count"].to_pylist()) == sorted(expected.values())
+
+
+def test_stored_count_tables_add_up_and_score_like_their_corpus(spark, tmp_path):
+    rows = [(n, prose(n, n % 40, vocabulary=9)) for n in range(100)] + [(None, None), *[(7, "same " * 9)] * 30]
+    model, corpus = StupidBackoff(block_bytes=1_000, shard_bytes=2_000, fan_out=3), rows[::3]
+    first, second = (count_ngrams(documents(spark, half), model) for half in (corpus[:20], corpus[20:]))
+    unusable = small_table(spark, [(None, 5), (0, None), (0, -1)], "ngram bigint, count bigint")
+    counts = write_table(first.union(second).union(unusable).selectExpr("*", "'extra' AS shard"), str(tmp_path), "lm")
+    assert_same_scores(score_with_counts(documents(spark, rows), counts, model), brute_force(rows, corpus, 3))
+
+
+def test_an_empty_count_table_knows_no_word(spark):
+    counts = count_ngrams(documents(spark, [(1, None), (2, "?")]))
+    assert counts.collect() == []
+    assert score_with_counts(documents(spark, [(1, "word")]), counts).first()[:] == (1, 1, 1, 0.0, 1.0)
+
+
 def test_no_cut_exceeds_the_fan_out_at_any_size():
     levels = [StupidBackoff().shards_by_level(size) for size in (0, 30 << 30, 100 << 40)]
     assert levels == [[1], [3_841], [3_621, 3_621**2]]
