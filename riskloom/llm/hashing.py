@@ -56,5 +56,6 @@ def sorting_order(hashes: np.ndarray) -> np.ndarray:
     tagged = hashes & ~low
     tagged |= np.arange(len(hashes), dtype=np.uint64)
     tagged.sort()
-    order = (tagged & low).view(np.int64)
+    tagged &= low
+    order = tagged.view(np.int64)
     return order[np.argsort(hashes[order], kind="stable")]

@@ -101,13 +101,11 @@ def score_documents(
     does not vouch for itself, though its copies do. Words are runs of letters, marks and digits, in lower case, and
     n-grams are known by 64-bit hashes. An unseen word counts as seen once. The first words of a text use the context
     they have, undiscounted. A null text, or one without words, scores 0 and has a null perplexity.
-
-    ``documents`` is read more than once. If its partitions then hold different rows, the job fails.
     """
     texts, leave_one_out = _texts(documents), corpus is None
     others = None if leave_one_out else _nameless_texts(corpus)
     levels = model.shards_by_level(_total_bytes(texts) + (0 if leave_one_out else _total_bytes(others)))
-    counted = None if leave_one_out else _exploded_ngrams(others, model, levels[0])
+    counted = None if leave_one_out else _exploded_ngrams(_packed_blocks(others, model), model, levels[0])
     return _scored(texts, counted, levels, model)
 
 
@@ -147,12 +145,14 @@ def score_with_counts(documents: DataFrame, counts: DataFrame, model: StupidBack
 
 def _scored(texts: DataFrame, counted: DataFrame | None, levels: list[int], model: StupidBackoff) -> DataFrame:
     """The scores under the ``counted`` parts, or else under the counts of the other texts."""
-    matches, leave_one_out = _matched(_exploded_ngrams(texts, model, levels[0]), counted, levels), counted is None
+    # Counting and scoring read the blocks from one shuffle, so the texts are cleaned only once.
+    blocks, leave_one_out = _packed_blocks(texts, model).repartition("block"), counted is None
+    matches = _matched(_exploded_ngrams(blocks, model, levels[0]), counted, levels)
 
     def score(block: pa.Table, matched: pa.Table) -> pa.Table:
         return _score_block(block, matched, model, leave_one_out)
 
-    scores = _grouped(_packed_blocks(texts, model), "block").cogroup(_grouped(matches, "block"))
+    scores = _grouped(blocks, "block").cogroup(_grouped(matches, "block"))
     return scores.applyInArrow(score, "doc_id bigint, n_words bigint, n_unseen bigint, log10_score double").selectExpr(
         "*", "pow(10, try_divide(-log10_score, n_words)) AS perplexity"
     )
@@ -196,20 +196,25 @@ def _blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[tup
         yield close()
 
 
-def _exploded_ngrams(texts: DataFrame, model: StupidBackoff, shards: int) -> DataFrame:
+def _exploded_ngrams(blocks: DataFrame, model: StupidBackoff, shards: int) -> DataFrame:
     """Per block and shard, the block's distinct n-grams in that range of hashes, and how often it has each."""
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, _, lines in _blocks(batches, model.block_bytes):
-            yield _cut_by_shard(name, *_block_counts(lines, model), shards)
+        for batch in batches:
+            for name, lines in zip(batch["block"].to_pylist(), batch["lines"]):
+                yield _cut_by_shard(name, *_block_counts(zstandard.decompress(lines.as_py()), model), shards)
 
-    return texts.mapInArrow(explode, _PART_SCHEMA)
+    return blocks.mapInArrow(explode, _PART_SCHEMA)
 
 
 def _block_counts(lines: bytes, model: StupidBackoff) -> tuple[np.ndarray, np.ndarray]:
     """The empty n-gram and then a block's distinct n-grams in ascending order, and their counts."""
-    found, _, words = model.explode(lines)
-    ngrams, counts = np.unique(np.append(_EMPTY_NGRAM, found), return_counts=True)
+    ngrams, _, words = model.explode(lines)
+    ngrams = np.append(_EMPTY_NGRAM, ngrams)
+    ngrams.sort()
+    is_new = _changes(ngrams)
+    ngrams = ngrams[is_new]
+    counts = _run_lengths(is_new)
     counts[0] = words.sum()
     return ngrams, counts
 
@@ -299,15 +304,16 @@ def _score_block(block: pa.Table, matched: pa.Table, model: StupidBackoff, leave
     if len(block) != 1 or not len(matched):
         raise ValueError("The documents changed between two reads. Store them first.")
     ngrams, sizes, words = model.explode(zstandard.decompress(block["lines"][0].as_py()))
-    totals = _totals_in_order(matched).view(np.int64)
-
-    # The totals are those of the empty n-gram and then of the distinct n-grams in ascending order.
     order = sorting_order(ngrams)
     is_new = _changes(ngrams[order])
+    del ngrams
+
+    # The totals are those of the empty n-gram and then of the distinct n-grams in ascending order.
+    totals = _totals_in_order(matched).view(np.int64)
     found = totals[is_new.cumsum()]
     if leave_one_out:
         is_new |= _changes(np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[order])
-        own = np.diff(np.flatnonzero(is_new), append=len(is_new))
+        own = _run_lengths(is_new)
         found -= np.repeat(own, own)
     counts = np.empty_like(found)
     counts[order] = found
@@ -328,6 +334,10 @@ def _changes(values: np.ndarray) -> np.ndarray:
     return np.append(np.ones(len(values[:1]), bool), values[1:] != values[:-1])
 
 
+def _run_lengths(is_new: np.ndarray) -> np.ndarray:
+    return np.diff(np.flatnonzero(np.append(is_new, True)))
+
+
 def _pack(numbers: np.ndarray) -> bytes:
     """Compress 64-bit numbers byte plane by byte plane, so that their leading zeros take no room."""
     return zstandard.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)

@@ -102,7 +102,7 @@ def test_empty_tables_and_texts_without_words(spark):
     assert score_documents(documents(spark, [(1, "word")]), documents(spark, [])).first()[:] == (1, 1, 1, 0.0, 1.0)
 
 
-def test_the_job_agrees_with_brute_force_and_shuffles_its_ngrams_once(spark, tiny_dir):
+def test_the_job_agrees_with_brute_force_and_shuffles_its_texts_and_ngrams_once(spark, tiny_dir):
     found = language_model_scores(spark, tiny_dir)
     assert_same_scores(found, brute_force(stored_documents(tiny_dir), None, 3))
-    assert "ReusedExchange" in executed_plan(found)
+    assert executed_plan(found).count("ReusedExchange") == 2
