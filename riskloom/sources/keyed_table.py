@@ -1,6 +1,6 @@
 """Upserts into plain Parquet."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,8 @@ from riskloom.operators.ordering import first_per_key
 from riskloom.operators.reshaping import stack
 from riskloom.sources.files import is_finished, names_in
 
+_UPSERTS_PER_SHELF = 1_000
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -17,6 +19,9 @@ class KeyedTable:
     An upsert writes only the changed rows, to a numbered folder that counts once its write has finished, so a stop
     never leaves half an update. Reading takes each key's newest row. Now and then the whole table is written as a
     snapshot; folders before the last snapshot are no longer read and can be expired.
+
+    The folders lie on shelves of a thousand numbers. Only the shelves back to the last snapshot are listed, so a
+    million upserts leave about two thousand names to list.
     """
 
     spark: SparkSession
@@ -42,17 +47,25 @@ class KeyedTable:
         """Insert or replace rows. A stream passes its batch ``number``, so a replayed batch replaces itself."""
         parts = self._current_parts()
         if number is None:
-            number = int(parts[0].split("-")[0]) + 1 if parts else 0
-        changes.write.parquet(f"{self.folder}/{number:010d}-changes", mode="overwrite")
+            number = int(parts[0].split("/")[-1].split("-")[0]) + 1 if parts else 0
+        stem = f"{self.folder}/{number // _UPSERTS_PER_SHELF:07d}/{number:010d}"
+        changes.write.parquet(f"{stem}-changes", mode="overwrite")
         if len(parts) > self.upserts_per_snapshot:
-            self.read().write.parquet(f"{self.folder}/{number:010d}-snapshot", mode="overwrite")
+            self.read().write.parquet(f"{stem}-snapshot", mode="overwrite")
 
     def _current_parts(self) -> list[str]:
         """The finished folders back to the last snapshot, newest first."""
         parts = []
-        for name in reversed(names_in(self.spark, self.folder)):
+        for name in self._newest_first():
             if is_finished(self.spark, f"{self.folder}/{name}"):
                 parts.append(name)
                 if name.endswith("-snapshot"):
                     break
         return parts
+
+    def _newest_first(self) -> Iterator[str]:
+        """The folders on the shelves, and then any that were written directly into the table before it had shelves."""
+        names = names_in(self.spark, self.folder)[::-1]
+        for shelf in filter(str.isdigit, names):
+            yield from (f"{shelf}/{name}" for name in reversed(names_in(self.spark, f"{self.folder}/{shelf}")))
+        yield from (name for name in names if not name.isdigit())

@@ -1,8 +1,10 @@
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
 from riskloom.parallel import map_concurrently
+from riskloom.sources import files, keyed_table
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.tables import collect_at_most, read_table, small_table, write_table
 from riskloom.workspace import output_folder, shared_folder
@@ -40,12 +42,23 @@ def test_an_unfinished_upsert_does_not_count(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.upsert(pairs(spark, (1, "a")))
     table.upsert(pairs(spark, (1, "half written"), (9, "half written")))
-    (tmp_path / "0000000001-changes" / "_SUCCESS").unlink()
+    (tmp_path / "0000000" / "0000000001-changes" / "_SUCCESS").unlink()
     assert table.read().collect() == [(1, "a")]
     table.upsert(pairs(spark, (2, "b")))
     assert dict(table.read().collect()) == {1: "a", 2: "b"}
 
 
+def test_shelves_before_the_last_snapshot_are_not_listed(spark, tmp_path, monkeypatch):
+    pairs(spark, (0, "unshelved"), (1, "unshelved")).write.parquet(str(tmp_path / "0000000998-changes"))
+    table = KeyedTable(spark, str(tmp_path), ["key"], upserts_per_snapshot=1)
+    table.upsert(pairs(spark, (1, "a")))
+    table.upsert(pairs(spark, (2, "b")))
+    table.upsert(pairs(spark, (2, "c")), number=5_000)
+    monkeypatch.setattr(keyed_table, "names_in", listing := Mock(wraps=files.names_in))
+    assert dict(table.read().collect()) == {0: "unshelved", 1: "a", 2: "c"}
+    assert [call.args[1].removeprefix(str(tmp_path)) for call in listing.mock_calls] == ["", "/0000005", "/0000001"]
+
+
 def test_default_outputs_lie_in_the_shared_folder_and_differ(spark):
     first, second = (output_folder(spark, None, "job") for _ in range(2))
     assert first != second and spark.conf.get("spark.checkpoint.dir") in first
