@@ -1,4 +1,4 @@
-"""Run a credit-risk job on a folder of tables."""
+"""Run a job on a folder of tables."""
 
 import argparse
 import dataclasses
@@ -29,11 +29,11 @@ def jobs() -> dict[str, Job]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """One command per job. Its parameters become options, and the fields of a settings object dotted options."""
     parser = argparse.ArgumentParser(prog="riskloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
         command.set_defaults(job=job)
@@ -51,9 +51,9 @@ def job_arguments(chosen: argparse.Namespace) -> dict[str, Any]:
     return {item.name: _assembled(item.name, item.default, vars(chosen)) for item in _parameters(chosen.job)}
 
 
-def main(command_line: Sequence[str] | None = None) -> None:
-    """Run the job that the command line names."""
-    parser = build_parser()
+def main(command_line: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
+    """Run the job that the command line names: one of those ``offered``, by default the credit jobs."""
+    parser = build_parser(offered)
     chosen = parser.parse_args(command_line)
     try:
         arguments = job_arguments(chosen)
