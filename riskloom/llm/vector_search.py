@@ -17,7 +17,7 @@ from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.randomness import random_ticket
@@ -26,8 +26,8 @@ from riskloom.llm.tasks import whole_groups
 from riskloom.operators.distances import SLACK, squared_distances
 from riskloom.operators.ordering import top_per_group
 from riskloom.operators.reshaping import aggregate
-from riskloom.operators.vectors import to_matrix
-from riskloom.sources.tables import small_table
+from riskloom.operators.vectors import to_matrix, to_vectors
+from riskloom.sources.tables import read_table, small_table, table_path
 from riskloom.workspace import stored
 
 TRIAL_QUERIES = 512
@@ -63,6 +63,27 @@ class VectorIndex:
             shelves.append(shelf)
         return shelves
 
+    def extended(self, vectors: DataFrame) -> "VectorIndex":
+        """The index with the usable ones of these rows added. The tree stays as it is, so calibrate again."""
+        added = _usable(vectors).where(F.size("vector") == self.width)
+        return _stored_index(self.tree, self.rows.unionByName(_with_leaves(added, self.tree)))
+
+    def save(self, folder: str) -> None:
+        """Write the tables ``vectors`` and ``tree``. A folder that already has an index is refused."""
+        first, count = self.tree.children.T
+        nodes = {"node": np.arange(len(first)), "centre": to_vectors(self.tree.centres), "size": self.leaf_sizes}
+        tree = pa.table(nodes | {"first_child": first, "children": count})
+        self.rows.write.parquet(table_path(folder, "vectors"))
+        self.rows.sparkSession.createDataFrame(tree).write.parquet(table_path(folder, "tree"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "VectorIndex":
+        """Read what :meth:`save` wrote. Only the tree is collected; the vectors stay in their files."""
+        nodes = read_table(spark, folder, "tree").toArrow().sort_by("node")
+        centres = to_matrix(nodes["centre"], len(nodes["centre"][0]))
+        tree = KMeansTree(centres, np.column_stack([nodes["first_child"], nodes["children"]]))
+        return cls(tree, read_table(spark, folder, "vectors"), nodes["size"].to_numpy())
+
 
 @dataclass(frozen=True)
 class Calibration:
@@ -79,9 +100,7 @@ def build_index(vectors: DataFrame, shape: TreeShape = TreeShape()) -> VectorInd
     width, rows = widths.orderBy(F.desc("count"), "width").first() or (1, 0)
     usable = usable.where(F.size("vector") == width)
     tree = grow_tree(usable, rows, width, shape)
-    indexed = stored(usable.withColumn("leaf", leaf_column(tree.broadcast(vectors.sparkSession))))
-    sizes = indexed.groupBy("leaf").count().toArrow()
-    return VectorIndex(tree, indexed, np.bincount(sizes["leaf"], sizes["count"], len(tree.centres)))
+    return _stored_index(tree, _with_leaves(usable, tree))
 
 
 def calibrate(
@@ -144,6 +163,16 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
+def _with_leaves(vectors: DataFrame, tree: KMeansTree) -> DataFrame:
+    return vectors.withColumn("leaf", leaf_column(tree.broadcast(vectors.sparkSession)))
+
+
+def _stored_index(tree: KMeansTree, rows: DataFrame) -> VectorIndex:
+    indexed = stored(rows)
+    sizes = indexed.groupBy("leaf").count().toArrow()
+    return VectorIndex(tree, indexed, np.bincount(sizes["leaf"], sizes["count"], len(tree.centres)))
+
+
 def _distinct_queries(queries: DataFrame, width: int) -> DataFrame:
     return aggregate(_usable(queries).where(F.size("vector") == width), ["id"], "min(vector) AS vector")
 

@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from riskloom.llm.jobs import nearest_embeddings
 from riskloom.llm.kmeans_tree import KMeansTree, TreeShape
@@ -76,6 +77,19 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     assert tuples(search(index, table, calibrate(index, table).visits)) == [(10, 1, 11, 5.0), (11, 1, 10, 5.0)]
 
 
+def test_a_saved_index_answers_alike_and_takes_more_rows(spark, tmp_path):
+    rows = list(enumerate(np.random.default_rng(4).normal(size=(200, 4)).tolist()))
+    index, queries = build_index(vectors(spark, rows[:120]), SMALL_LEAVES), vectors(spark, rows[::20])
+    index.save(str(tmp_path))
+    loaded = VectorIndex.load(spark, str(tmp_path))
+    with pytest.raises(AnalysisException, match="already exists"):
+        loaded.save(str(tmp_path))
+    assert tuples(search(loaded, queries, visits=1)) == tuples(search(index, queries, visits=1))
+    grown = loaded.extended(vectors(spark, [*rows[120:], (900, None), (901, [1.0])]))
+    assert grown.leaf_sizes.sum() == len(rows)
+    assert sorted(tuples(search(grown, queries, visits=10**6))) == list(brute_force(rows, rows[::20], 10))
+
+
 def test_an_empty_index_finds_nothing(spark):
     index, queries = build_index(vectors(spark, [])), vectors(spark, [(1, [1.0])])
     assert search(index, queries, calibrate(index, queries).visits).collect() == []
