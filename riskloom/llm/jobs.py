@@ -7,7 +7,7 @@ from riskloom.llm.bpe import read_ranks, round_trip
 from riskloom.llm.exact_dedup import exact_duplicates
 from riskloom.llm.language_model import score_documents
 from riskloom.llm.near_dedup import near_duplicates
-from riskloom.llm.packing import cut_into_pieces, pack_pieces
+from riskloom.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from riskloom.llm.similarity import Similarity
 from riskloom.llm.token_counts import with_token_counts
 from riskloom.llm.tokenizer_files import tokenizer_path
@@ -91,6 +91,14 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return packing_plan(read_documents(spark, data_dir), tokenizer_dir)
 
 
+def training_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_file: str, end_id: int, capacity: int = SEQUENCE_TOKENS
+) -> DataFrame:
+    """Tokenise and pack all documents, and give each sequence's ids with the places where its documents start."""
+    pieces = cut_into_pieces(read_documents(spark, data_dir), tokenizer_file, end_id, capacity)
+    return assemble_sequences(pack_pieces(pieces, capacity))
+
+
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents, dealt out first if they have fewer splits than there are cores to do the costly work on texts."""
     documents, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
