@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from riskloom.operators.joins import attach
+from riskloom.operators.joins import attach, broadcast_if_few
 from riskloom.operators.reshaping import aggregate
 from riskloom.workspace import stored
 
+# Every round broadcasts anew and the driver holds each broadcast for a while, so one may take only a few megabytes.
+MAX_BROADCAST_NODES = 50_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """From two columns of linked nodes, each ``node`` with the ``root``, the least node that it can reach.
@@ -15,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = _as_edges(links.toDF("one", "other"))
     while not _are_stars(edges):
-        parents = aggregate(edges, ["node"], "min(root) AS parent")
+        parents = aggregate(broadcast_if_few(edges, MAX_BROADCAST_NODES), ["node"], "min(root) AS parent")
         around = attach(attach(edges, parents, ["node"]), parents.toDF("root", "roots_parent"), ["root"])
         # A node's edge to its parent jumps on to the grandparent; any other edge moves to the parents of its ends.
         edges = _as_edges(

@@ -10,6 +10,8 @@
 Pairs exist only inside a task, which returns a spanning forest. No bucket is capped, so the only links lost are those
 that the sketches miss, with the chance that :class:`Similarity` states. Step 4 takes quadratic arithmetic for a large
 group whose members resemble each other without being linked.
+
+Texts and sketches never pass through the driver. Only a bitmap of bounded size and a counted few ids are broadcast.
 """
 
 from collections.abc import Iterator
@@ -19,12 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from riskloom.llm.components import connected_components
+from riskloom.llm.components import MAX_BROADCAST_NODES, connected_components
 from riskloom.llm.documents import keep_documents, text_hash, text_or_empty
 from riskloom.llm.setsketch import sketch
 from riskloom.llm.similarity import ANY_BAND, MAX_BANDS, Similarity, screen, verify
 from riskloom.llm.tasks import whole_groups
-from riskloom.operators.joins import attach, broadcast_if_few
+from riskloom.operators.joins import attach, attach_large, broadcast_if_few, never_broadcast, with_likely_keys
 from riskloom.operators.reshaping import aggregate
 from riskloom.workspace import stored
 
@@ -34,6 +36,8 @@ BLOCK_DOCUMENTS = 1_024
 _BYTES_PER_DOCUMENT = 8_192
 _CELLS_PER_BLOCK = 16
 _PLACEMENT = ("cell", "band", "side", "node", "component")
+_IDENTITY = "struct(doc_id IS NULL AS nameless, doc_id, text_hash)"
+_BITMAP_WORDS = 1 << 18
 
 
 def near_duplicates(
@@ -56,8 +60,8 @@ def near_duplicates(
     merged = connected_components(_links(tiles, candidates, similarity))
 
     placed = _moved_to_root(_moved_to_root(nodes.selectExpr("set_digest", "first", "node AS component"), roots), merged)
-    winners = attach(placed, aggregate(placed, ["component"], "min(first) AS winner"), ["component"])
-    return attach(sketches, winners.select("set_digest", "winner"), ["set_digest"]).selectExpr(
+    winners = attach_large(placed, aggregate(placed, ["component"], "min(first) AS winner"), ["component"])
+    return attach_large(sketches, winners.select("set_digest", "winner"), ["set_digest"]).selectExpr(
         "doc_id",
         "n_shingles",
         "IF(n_shingles = 0, doc_id, winner.doc_id) AS component_id",
@@ -94,8 +98,7 @@ def _sketches(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
     """One numbered ``node`` per non-empty set, with the ``first`` document that has it."""
-    first = "struct(doc_id IS NULL AS nameless, doc_id, text_hash) AS first"
-    one_each = f"min(struct({first}, load, n_shingles, registers)) AS chosen"
+    one_each = f"min(struct({_IDENTITY} AS first, load, n_shingles, registers)) AS chosen"
     sets = aggregate(sketches.where("n_shingles > 0"), ["set_digest"], one_each)
     return sets.selectExpr("monotonically_increasing_id() AS node", "set_digest", "chosen.*")
 
@@ -107,15 +110,21 @@ def _members_of_shared_buckets(nodes: DataFrame, similarity: Similarity) -> Data
     banded = nodes.selectExpr("node", "registers", f"explode(sequence(0, {similarity.bands - 1})) AS band")
     banded = banded.selectExpr("node", f"{bucket} AS bucket")
     shared = aggregate(banded, ["bucket"], "min(node) AS leader", "count(*) AS nodes").where("nodes > 1")
-    return attach(banded, shared.drop("nodes"), ["bucket"], "inner").join(nodes.select("node", "load"), "node")
+    members = attach_large(banded, shared.drop("nodes"), ["bucket"], "inner")
+    return members.join(never_broadcast(nodes.select("node", "load")), "node")
 
 
 def _with_texts(nodes: DataFrame, members: DataFrame, documents: DataFrame) -> DataFrame:
-    """``node``, ``n_shingles``, ``registers`` and ``text`` of the nodes that share a bucket."""
-    wanted = stored(nodes.join(members, "node", "left_semi").select("node", "first.doc_id", "first.text_hash"))
-    texts = documents.select("doc_id", "text", text_hash(F.col("text")).alias("text_hash"))
-    found = attach(texts, broadcast_if_few(wanted), ["doc_id", "text_hash"], "inner").select("node", "text")
-    return found.dropDuplicates(["node"]).join(nodes.select("node", "n_shingles", "registers"), "node")
+    """``node``, ``n_shingles``, ``registers`` and ``text`` of the nodes that share a bucket.
+
+    A bitmap of their hashes keeps most other texts out of the shuffle.
+    """
+    sharing = nodes.join(never_broadcast(members.select("node").distinct()), "node", "left_semi")
+    wanted = stored(sharing.select("node", "first", "n_shingles", "registers"))
+    texts = documents.select(F.col("doc_id").cast("bigint"), "text", text_hash(F.col("text")).alias("text_hash"))
+    likely = with_likely_keys(texts, wanted.select("first.text_hash"), "text_hash", _BITMAP_WORDS)
+    found = likely.selectExpr(f"{_IDENTITY} AS first", "text").dropDuplicates(["first"])
+    return found.join(never_broadcast(wanted), "first").drop("first")
 
 
 def _cell_documents(block_documents: int) -> int:
@@ -130,7 +139,7 @@ def _cells_around_leaders(members: DataFrame, block_documents: int) -> DataFrame
     sizes = aggregate(groups, ["leader"], f"ceil(sum(load) / {_cell_documents(block_documents)}) AS cells")
     deals = "array_distinct(array(pmod(xxhash64(node, 0), cells), pmod(xxhash64(node, 1), cells)))"
     return (
-        attach(groups, sizes, ["leader"])
+        attach_large(groups, sizes, ["leader"])
         .selectExpr("node", "leader", f"explode({deals}) AS part")
         .selectExpr("xxhash64(leader, part) AS cell", f"{ANY_BAND} AS band", "0 AS side", "node", "node AS component")
     )
@@ -156,7 +165,7 @@ def _tiles_of_open_buckets(members: DataFrame, roots: DataFrame, block_documents
     )
     inner_block, outer_block = "outer_blocks + pmod(hash(node), inner_blocks)", "pmod(hash(node), outer_blocks)"
     return (
-        attach(placed, layouts, ["bucket"], "inner")
+        attach_large(placed, layouts, ["bucket"], "inner")
         .selectExpr(
             "*",
             f"IF(component = largest, {inner_block}, {outer_block}) AS block",
@@ -194,9 +203,9 @@ def _links(placement: DataFrame, candidates: DataFrame, similarity: Similarity)
 
 
 def _by_cell(placement: DataFrame, candidates: DataFrame) -> DataFrame:
-    return attach(placement, candidates, ["node"], "inner").repartition("cell").sortWithinPartitions("cell", "node")
+    return attach_large(placement, candidates, ["node"], "inner").repartition("cell").sortWithinPartitions("cell", "node")
 
 
 def _moved_to_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    moved = attach(rows, roots.toDF("component", "root"), ["component"])
+    moved = attach(rows, broadcast_if_few(roots, MAX_BROADCAST_NODES).toDF("component", "root"), ["component"])
     return moved.withColumn("component", F.coalesce("root", "component")).drop("root")
