@@ -4,12 +4,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from riskloom.operators import profiling
+from riskloom.operators import correlation, profiling
 from riskloom.operators.comparison import column_drift, place_among_peers
 from riskloom.operators.correlation import correlation_matrix, correlations_with
 from riskloom.operators.distributions import Histogram, box_plot, density_curves, histograms, summarise_bands
+from riskloom.operators.vectors import to_vectors
 from riskloom.sources.tables import small_table
-from tests.support import as_pandas
+from tests.support import as_pandas, executed_plan
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -46,6 +47,19 @@ def test_both_correlation_operators_match_a_direct_computation(spark):
     assert by_anchor["base", "base"] == [400, 1]
 
 
+def test_the_moments_of_all_tasks_meet_neither_in_python_nor_in_one_task(spark):
+    table = spark.createDataFrame(pa.table(awkward_columns())).repartition(5)
+    plan = executed_plan(correlation_matrix(table, table.columns))
+    assert plan.count("MapInArrow") == 1 and "SinglePartition" not in plan
+
+
+def test_a_long_batch_is_measured_in_small_blocks_that_hold_every_row():
+    values = np.random.default_rng(12).normal(size=(10_000, 300))
+    blocks = list(correlation._blocks([pa.record_batch({"vector": to_vectors(values)})], 300))
+    assert max(block.nbytes for block in blocks) < values.nbytes / 10
+    np.testing.assert_array_equal(np.concatenate(blocks), values)
+
+
 def test_density_matches_the_sum_over_all_values_even_in_the_far_tails(spark):
     values = np.append(np.random.default_rng(4).lognormal(size=2000), 900.0)
     rows = [(0, float(x)) for x in values] + [(0, None), (0, np.inf), (None, 3.0), (1, 2.0), (1, 2.0)]
