@@ -134,7 +134,7 @@ def _cell_documents(block_documents: int) -> int:
 def _cells_around_leaders(members: DataFrame, block_documents: int) -> DataFrame:
     """A large following is dealt into cells twice over, so that the cells overlap and their links connect."""
     followers = members.where("node != leader").groupBy("node", "load").agg(F.mode("leader", True).alias("leader"))
-    leaders = members.join(followers.selectExpr("leader AS node").distinct(), "node", "left_semi")
+    leaders = members.join(never_broadcast(followers.selectExpr("leader AS node").distinct()), "node", "left_semi")
     groups = followers.unionByName(leaders.selectExpr("node", "load", "node AS leader").distinct())
     sizes = aggregate(groups, ["leader"], f"ceil(sum(load) / {_cell_documents(block_documents)}) AS cells")
     deals = "array_distinct(array(pmod(xxhash64(node, 0), cells), pmod(xxhash64(node, 1), cells)))"
